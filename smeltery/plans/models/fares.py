@@ -2,12 +2,12 @@
 
 from datetime import date
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.operators.joins import lookup
+from smeltery.operators.regression import fit_linear
 from smeltery.sources.raw import read_raw
 from smeltery.sources.scratch import materialize, materialize_measured
 
@@ -30,11 +30,8 @@ def predict_fares(training: DataFrame, trips: DataFrame) -> DataFrame:
     if not found["trips"]:
         return trips.withColumn("predicted_fare", F.lit(0.0))
 
-    readings = _meter_readings()
-    tariff = LinearRegression(labelCol="fare_amount", regParam=1e-3, solver="normal").fit(
-        examples.withColumn("features", array_to_vector(F.array(*readings)))
-    )
-    metered = sum((float(rate) * reading for rate, reading in zip(tariff.coefficients, readings, strict=True)), F.lit(tariff.intercept))
+    tariff = LinearRegression(labelCol="fare_amount", regParam=1e-3, solver="normal")
+    metered = fit_linear(tariff, examples, _meter_readings())
     examples, trips = examples.withColumn("predicted_fare", metered), trips.withColumn("predicted_fare", metered)
     for zone in ZONES:
         corrections = materialize(_zone_corrections(examples, zone))

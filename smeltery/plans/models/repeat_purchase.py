@@ -2,13 +2,11 @@
 
 from datetime import date, timedelta
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smeltery.operators.regression import fit_linear
 from smeltery.plans.reports.customers import purchases
 from smeltery.plans.silver.layer import open_silver
 from smeltery.sources.scratch import materialize, materialize_measured
@@ -46,13 +44,14 @@ def score_buyers(lines: DataFrame, day: date, horizon: timedelta = HORIZON) -> D
         returned=F.count_if(F.col("label") == 1),
         stayed_away=F.count_if(F.col("label") == 0),
     )
+    score = _learned_probability(training) if all(seen.values()) else F.expr("1 - exp(-fading_orders)")
     buyers = buyers_before(order_days, day, horizon)
-    if all(seen.values()):
-        stages = [VectorAssembler(inputCols=list(FEATURES), outputCol="features"), LogisticRegression(regParam=0.01, tol=1e-4)]
-        scored = Pipeline(stages=stages).fit(training).transform(buyers).withColumn("score", vector_to_array("probability")[1])
-    else:
-        scored = buyers.withColumn("score", F.expr("1 - exp(-fading_orders)"))
-    return scored.select("customer_id", "past_orders", "bought_again", "score")
+    return buyers.select("customer_id", "past_orders", "bought_again", score.alias("score"))
+
+
+def _learned_probability(training: DataFrame) -> Column:
+    log_odds = fit_linear(LogisticRegression(regParam=0.01, tol=1e-4), training, [F.col(name) for name in FEATURES])
+    return 1 / (1 + F.exp(-log_odds))
 
 
 def repeat_purchase_model(spark: SparkSession, data_dir: str, day: date = SCORING_DAY) -> DataFrame:
