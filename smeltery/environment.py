@@ -45,6 +45,11 @@ class Environment:
             self._tables[name] = Table(self.spark, f"{self.root}/{layer}/{name}", **LAYOUTS.get(name, {}))
         return self._tables[name]
 
+    def tables(self) -> list[Table]:
+        """All tables that exist, by layer and name."""
+        names = (name for layer in LAYERS for name in self.storage.folders(f"{self.root}/{layer}"))
+        return [table for table in map(self.table, names) if table.latest().exists]
+
     def landing(self, source: str) -> str:
         """The folder that a source system delivers its files to."""
         return f"{self.root}/landing/{source}"

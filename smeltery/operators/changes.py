@@ -94,17 +94,37 @@ def validity_periods(changes: DataFrame, key: str, date: str) -> DataFrame:
     return periods.where("operation != 'DELETE'").drop(date, "operation")
 
 
-def version_changes(table: Table, earlier: Version, later: Version, keys: Sequence[str]) -> DataFrame:
+def version_changes(
+    table: Table, earlier: Version, later: Version, keys: Sequence[str], compare: Sequence[str] = ()
+) -> DataFrame:
     """The keys whose rows differ between two versions, with the structs ``before`` and ``after``.
 
     A struct is null where the version lacks the key. Files that both versions share are not read.
+
+    :param compare: the columns that matter; by default all.
     """
-    values = F.struct(*(name for name in later.columns if name not in keys))
+    values = F.struct(*(compare or (name for name in later.columns if name not in keys)))
+    # Reading both with the later columns keeps the structs comparable after the table gained one.
     before = table.read(later, sorted(earlier.files.keys() - later.files.keys())).select(*keys, values.alias("before"))
     after = table.read_unshared(later, earlier).select(*keys, values.alias("after"))
     return before.join(after, list(keys), "full").where("NOT before <=> after")
 
 
+def change_feed(table: Table, earlier: Version, later: Version, keys: Sequence[str]) -> DataFrame:
+    """The rows that lead from one version to another, each with its ``change_type``.
+
+    That is ``insert``, ``delete``, or the pair ``update_before`` and ``update_after``.
+    """
+    images = """
+        stack(2,
+            IF(after IS NULL, 'delete', 'update_before'), before,
+            IF(before IS NULL, 'insert', 'update_after'), after
+        ) AS (change_type, image)
+    """
+    changed = version_changes(table, earlier, later, keys).selectExpr(*keys, images)
+    return changed.where("image IS NOT NULL").select("change_type", *keys, "image.*")
+
+
 def signed_changes(table: Table, earlier: Version, later: Version) -> DataFrame:
     """Rows that came since an earlier version with ``sign`` 1, and rows that went with ``sign`` -1.
 

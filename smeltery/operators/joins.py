@@ -16,20 +16,31 @@ from pyspark.sql import functions as F
 def lookup(rows: DataFrame, dimension: DataFrame, *keys: str) -> DataFrame:
     """Append the columns of a dimension that has one row per key. Null or unknown keys give nulls."""
     added = [name for name in dimension.columns if name not in keys]
-    return splittable_join(rows, dimension, keys, "left").select(*rows.columns, *added)
+    return _splittable_join(rows, dimension, keys, "left").select(*rows.columns, *added)
+
+
+def lookup_all(rows: DataFrame, options: DataFrame, key: str) -> DataFrame:
+    """Repeat each row for every option of its key, of which there must be few. No option gives nulls.
+
+    In an inner join Spark may broadcast ``rows`` instead, and leave all the output to the few tasks
+    that read the options.
+    """
+    added = [name for name in options.columns if name != key]
+    listed = options.groupBy(key).agg(F.collect_list(F.struct(*added)).alias("_options"))
+    return lookup(rows, listed, key).select(*rows.columns, F.inline_outer("_options"))
 
 
 def matching(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
     """The rows whose key occurs in ``others``. Null matches nothing."""
-    return splittable_join(rows, others.select(*keys).distinct(), keys, "left_semi").select(*rows.columns)
+    return _splittable_join(rows, others.select(*keys).distinct(), keys, "left_semi").select(*rows.columns)
 
 
 def not_matching(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
     """The rows whose key is null or does not occur in ``others``."""
-    return splittable_join(rows, others.select(*keys).distinct(), keys, "left_anti").select(*rows.columns)
+    return _splittable_join(rows, others.select(*keys).distinct(), keys, "left_anti").select(*rows.columns)
 
 
-def splittable_join(left: DataFrame, right: DataFrame, keys: tuple[str, ...], how: str) -> DataFrame:
+def _splittable_join(left: DataFrame, right: DataFrame, keys: tuple[str, ...], how: str) -> DataFrame:
     """An equi-join on columns of the same name and type whose skewed partitions Spark is free to split."""
     left_types, right_types = dict(left.dtypes), dict(right.dtypes)
     if unlike := [key for key in keys if left_types[key] != right_types[key]]:

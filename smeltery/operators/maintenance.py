@@ -9,13 +9,19 @@ from smeltery.sources.table import Table, Version
 
 log = logging.getLogger(__name__)
 
-TARGET_FILE_BYTES = 256 * 2**20
+MIN_FILE_BYTES = 2**20
+MAX_FILE_BYTES = 2**30
 RETENTION = timedelta(days=30)
 
 
-def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> Version:
-    """Rewrite the files below the target size into fewer. Larger files and all rows stay as they are."""
+def compact(table: Table, target_file_bytes: int | None = None) -> Version:
+    """Rewrite the files below the target size into fewer. Larger files and all rows stay as they are.
+
+    The default target is the largest size up to 1 GB that still leaves a file for every core.
+    """
     base = table.latest()
+    per_core = math.ceil(base.size_in_bytes / table.spark.sparkContext.defaultParallelism)
+    target_file_bytes = target_file_bytes or min(max(per_core, MIN_FILE_BYTES), MAX_FILE_BYTES)
     small = {file: size for file, size in base.files.items() if size < target_file_bytes}
     wanted = math.ceil(sum(small.values()) / target_file_bytes)
     if wanted >= len(small):

@@ -4,6 +4,7 @@ Each finds the files that hold affected rows, rewrites only those, and commits o
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,9 +22,9 @@ class MergeKeyError(ValueError):
     """The source of a merge holds a key twice, or a key with a null in it."""
 
 
-def merge(table: Table, source: DataFrame, keys: Sequence[str], **options) -> Version:
-    """Upsert the source into the table; see :func:`draft_merge` for the rules and options."""
-    return table.commit(draft_merge(table, source, keys, **options))
+def merge(table: Table, source: DataFrame, keys: Sequence[str], *, at: datetime | None = None, **options) -> Version:
+    """Upsert the source by the rules and options of :func:`draft_merge`. ``at`` dates the commit of a backfill."""
+    return table.commit(draft_merge(table, source, keys, **options), at)
 
 
 def draft_merge(
@@ -34,7 +35,7 @@ def draft_merge(
     precedence: Sequence[str] = (),
     allow_new_columns: bool = False,
     progress: Mapping[str, int] | None = None,
-    small_table_bytes: int = SMALL_TABLE_BYTES,
+    search_files: bool | None = None,
 ) -> Version:
     """Write, but do not commit, the table with matched keys updated and new keys inserted.
 
@@ -45,11 +46,15 @@ def draft_merge(
     :param precedence: if given, a stored row stays when its values in these columns are greater than
         the source's (nulls lose). Batches may then arrive in any order.
     :param allow_new_columns: let the table gain the source's extra columns, null in other rows.
+    :param search_files: whether to look for the files that hold source keys, or to rewrite all. By default
+        all but small tables are searched. That is wasted on a source that is known to cover the table.
     """
     base = table.latest()
     base.check_fit(source, allow_new_columns)
     touched = list(base.files)
-    if sum(base.files.values()) > small_table_bytes:
+    if search_files is None:
+        search_files = base.size_in_bytes > SMALL_TABLE_BYTES
+    if touched and search_files:
         source = materialize(source)
         touched = _files_with_keys(table, base, source, keys)
 
@@ -111,29 +116,26 @@ def delete_matching(table: Table, doomed: DataFrame, *keys: str) -> Version:
 
 
 def replace_where(table: Table, condition: Column, replacement: DataFrame, **options) -> Version:
-    """Swap the rows that meet a condition for others."""
-    return rewrite(
-        table,
-        "REPLACE WHERE",
-        lambda rows: rows.where(condition),
-        lambda rows: rows.where(~condition.eqNullSafe(True)).unionByName(replacement),
-        **options,
-    )
+    """Swap the rows that meet a condition for others. ``options`` are those of :meth:`Table.draft`."""
+    base = table.latest()
+    base.check_fit(replacement)
+    touched = table.files_holding(base, lambda rows: rows.where(condition))
+    others = table.read(base, touched).where(~condition.eqNullSafe(True))
+    rows = others.unionByName(replacement)
+    return table.commit(table.draft(base, "REPLACE WHERE", rows, replaces=touched, **options))
 
 
 def rewrite(
-    table: Table,
-    operation: str,
-    affected: Callable[[DataFrame], DataFrame],
-    change: Callable[[DataFrame], DataFrame],
-    **options,
+    table: Table, operation: str, affected: Callable[[DataFrame], DataFrame], change: Callable[[DataFrame], DataFrame]
 ) -> Version:
-    """Pass the files that hold ``affected`` rows through ``change``, and commit the result."""
+    """Pass the files that hold ``affected`` rows through ``change``. Without such rows no version is made."""
     base = table.latest()
     touched = table.files_holding(base, affected)
+    if not touched:
+        return base
     changed = change(table.read(base, touched))
     base.check_fit(changed)
-    return table.commit(table.draft(base, operation, changed.select(*base.columns), replaces=touched, **options))
+    return table.commit(table.draft(base, operation, changed.select(*base.columns), replaces=touched))
 
 
 def _files_with_keys(table: Table, base: Version, source: DataFrame, keys: Sequence[str]) -> list[str]:

@@ -16,6 +16,7 @@ DENIED = 403
 
 LOOK_BACK = timedelta(minutes=15)
 TEXT_PARAMETERS = ("client", "grantee", "privilege")
+GRANT_KEY = ("object_name", "grantee", "privilege")
 
 
 def unique_events(events: DataFrame, *columns: str) -> DataFrame:
@@ -61,12 +62,17 @@ def review_reads(events: DataFrame, layer: str) -> DataFrame:
     )
 
 
+def grant_changes(events: DataFrame) -> DataFrame:
+    """The successful grants and revokes that name an object, a grantee and a privilege."""
+    changes = events.where(F.col("action_name").isin("grant", "revoke") & (F.col("status_code") == DONE))
+    return with_parameters(changes).dropna(subset=GRANT_KEY)
+
+
 def grants_in_force(events: DataFrame) -> DataFrame:
     """Each object, grantee and privilege whose last successful grant or revoke is a grant."""
-    key = ["object_name", "grantee", "privilege"]
-    changes = events.where(F.col("action_name").isin("grant", "revoke") & (F.col("status_code") == DONE))
-    deciding = keep_greatest(with_parameters(changes).dropna(subset=key), key, ["event_time", "event_id"])
-    return deciding.where("action_name = 'grant'").selectExpr(*key, "event_time AS granted_at", "principal AS granted_by")
+    deciding = keep_greatest(grant_changes(events), GRANT_KEY, ["event_time", "event_id"])
+    granted = deciding.where("action_name = 'grant'")
+    return granted.selectExpr(*GRANT_KEY, "event_time AS granted_at", "principal AS granted_by")
 
 
 def silver_audit_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ def memberships(direct: DataFrame) -> DataFrame:
 
     Only the nesting of groups needs repeated passes. Accounts, of which there are far more, are joined once.
     """
-    nested = matching(direct, _group_names(direct), "member_name")
+    nested = matching(direct, group_names(direct), "member_name")
     above = shortest_paths(nested.selectExpr("member_name AS source", "group_name AS target"))
     inherited = direct.join(above, F.col("group_name") == F.col("source"))
     paths = direct.selectExpr("member_name", "group_name", "1 AS hops").union(
@@ -24,15 +24,16 @@ def memberships(direct: DataFrame) -> DataFrame:
 
 def accounts(direct: DataFrame) -> DataFrame:
     """The ``member_name`` of every user and service: the members that are not groups themselves."""
-    return not_matching(direct.select("member_name").distinct(), _group_names(direct), "member_name")
+    return not_matching(direct.select("member_name").distinct(), group_names(direct), "member_name")
 
 
-def _group_names(direct: DataFrame) -> DataFrame:
+def group_names(direct: DataFrame) -> DataFrame:
+    """Every group once, as a ``member_name``."""
     return direct.selectExpr("group_name AS member_name").distinct()
 
 
 def effective_group_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every direct and indirect member of every group; ``is_group`` marks members that are groups."""
     direct = read_raw(spark, data_dir, "group_members")
-    flagged = lookup(memberships(direct), _group_names(direct).withColumn("is_group", F.lit(True)), "member_name")
+    flagged = lookup(memberships(direct), group_names(direct).withColumn("is_group", F.lit(True)), "member_name")
     return flagged.fillna({"is_group": False})

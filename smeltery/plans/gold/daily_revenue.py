@@ -62,7 +62,7 @@ def refresh_gold_dates(env: Environment) -> Column:
         return F.lit(True)
 
     lines, dates = fact.latest(), calendar.latest()
-    moved = version_changes(fact, old_lines, lines, LINE_KEY)
+    moved = version_changes(fact, old_lines, lines, LINE_KEY, [*GOLD_KEY, "line_total", "landing_date"])
     line_dates = moved.selectExpr("explode(array_compact(array(before, after)).order_date) AS order_date")
     calendar_dates = version_changes(calendar, old_dates, dates, ["order_date"]).select("order_date")
     affected = _on_dates([day for (day,) in line_dates.union(calendar_dates).distinct().collect()])

@@ -4,8 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.environment import Environment
+from smeltery.functions.text import folded
 from smeltery.operators.changes import snapshot_changes, validity_periods
 from smeltery.operators.dedup import keep_least
+from smeltery.operators.joins import lookup
+from smeltery.plans.silver.layer import DerivedSilver
 from smeltery.sources.raw import read_raw
 
 
@@ -32,3 +35,27 @@ def scd2_from_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     changes = product_changes(read_raw(spark, data_dir, "product_snapshots"))
     history = validity_periods(changes, "product_id", "snapshot_date")
     return Environment.scratch(spark).table("silver_product_history").store(history)
+
+
+def revenue_by_category_at_sale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue by the category that each product had on the day it was sold.
+
+    Unlike Gold, these figures stay the same when a product later moves. ``listed`` is false for products
+    that no export listed on that day.
+    """
+    silver = DerivedSilver(spark, data_dir)
+    changes = product_changes(read_raw(spark, data_dir, "product_snapshots"))
+    period = F.struct("start_at", "end_at", folded("category_code").alias("category_code"))
+    # A product has one period per export at most, so its history fits one row.
+    by_product = validity_periods(changes, "product_id", "snapshot_date").groupBy("product_id")
+    histories = by_product.agg(F.collect_list(period).alias("periods"))
+    lines = silver.lines("product_id", "order_date", "line_total").where("order_date IS NOT NULL")
+    then = F.expr("get(filter(periods, p -> p.start_at <= order_date AND (order_date < p.end_at) IS NOT FALSE), 0)")
+    placed = lookup(lines, histories, "product_id").withColumn("period", then)
+    coded = placed.selectExpr(
+        "trunc(order_date, 'month') AS order_month", "period IS NOT NULL AS listed", "period.category_code", "line_total"
+    )
+    named = lookup(coded, silver.dimension("categories"), "category_code")
+    return named.groupBy("order_month", "listed", "category_name").agg(
+        F.sum("line_total").alias("revenue"), F.count("*").alias("line_items")
+    )

@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.operators.dedup import keep_least
-from smeltery.operators.joins import lookup, splittable_join
+from smeltery.operators.joins import lookup, lookup_all
 from smeltery.plans.silver.dimensions import PRODUCT_SIZES
 from smeltery.plans.silver.layer import open_silver
+from smeltery.session import spread
 from smeltery.sources.scratch import materialize_measured
 
 # A feature counts as if it had also been seen on this many products with the overall mix of categories.
@@ -33,7 +34,7 @@ def predict_categories(products: DataFrame) -> DataFrame:
     described, found = materialize_measured(
         products.select("product_id", "known_code", product_features().alias("features")), labels=F.count("known_code")
     )
-    features = described.select("product_id", "known_code", F.explode("features").alias("feature"))
+    features = spread(described, "product_id").select("product_id", "known_code", F.explode("features").alias("feature"))
     code = F.col("known_code").alias("code")
     counts = features.where("known_code IS NOT NULL").groupBy("feature", code).agg(F.count("*").alias("seen"))
     sizes = described.where("known_code IS NOT NULL").groupBy(code).agg(F.count("*").alias("size"))
@@ -44,7 +45,7 @@ def predict_categories(products: DataFrame) -> DataFrame:
     # Written this way, a feature never seen in a category adds 0 to its score and needs no row.
     evidence = F.when(F.col("feature") == ANY_PRODUCT, F.log(prior)).otherwise(F.log1p(seen / (SMOOTHING * prior)))
     scores = (
-        splittable_join(features, lookup(counts, sizes, "code"), ("feature",), "inner")
+        lookup_all(features, lookup(counts, sizes, "code"), "feature")
         .where(seen > 0)
         .groupBy("product_id", "code")
         .agg(F.sum(-evidence.cast("decimal(12,8)")).alias("doubt"))

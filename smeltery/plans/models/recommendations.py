@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from smeltery.operators.baskets import frequent_pairs
 from smeltery.operators.dedup import keep_greatest, top_per_key
-from smeltery.operators.joins import lookup, not_matching, splittable_join
+from smeltery.operators.joins import lookup, lookup_all, not_matching
 from smeltery.operators.windows import SlicedWindow
 from smeltery.plans.silver.layer import open_silver
 from smeltery.session import run_together
@@ -49,7 +49,7 @@ def _by_rules(owned: DataFrame, contents: DataFrame, popularity: DataFrame) -> D
         "stack(2, item_a, item_b, item_b, item_a) AS (item, suggested)", "shared"
     )
     rules = lookup(both_ways, popularity, "item").selectExpr("item", "suggested", "shared / orders AS score")
-    fired = splittable_join(owned, rules.where(F.col("score") >= MIN_CONFIDENCE), ("item",), "inner")
+    fired = lookup_all(owned, rules.where(F.col("score") >= MIN_CONFIDENCE), "item").where("suggested IS NOT NULL")
     return fired.selectExpr("customer_id", "suggested AS item", "score", "'bought_together' AS reason")
 
 
@@ -65,7 +65,7 @@ def _best_sellers(owned: DataFrame, popularity: DataFrame, per_customer: int) ->
     tastes = owned.groupBy("customer_id", "category").agg(F.count("*").alias("bought"))
     favourites = keep_greatest(tastes, ["customer_id"], ["bought", "category"])
     places = favourites.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("bought") + per_customer)))
-    offered = splittable_join(places, shares, ("category", "place"), "inner")
+    offered = lookup(places, shares, "category", "place").where("item IS NOT NULL")
     return offered.selectExpr("customer_id", "item", "bought * share AS score", "'category_best_seller' AS reason")
 
 

@@ -1,6 +1,5 @@
 """Loading raw order lines into the stored Silver fact table."""
 
-from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +14,6 @@ from smeltery.plans.silver.lines import (
     LOOKED_UP,
     PRECEDENCE,
     Assortment,
-    clean_lines,
     current_lines,
     report_dropped_lines,
 )
@@ -23,18 +21,16 @@ from smeltery.session import run_together
 from smeltery.sources.table import Table, Version
 
 
-def load_lines(
-    fact: Table, raw: DataFrame, assortment: Assortment | None = None, progress: Mapping[str, int] | None = None
-) -> Version:
+def load_lines(fact: Table, raw: DataFrame, assortment: Assortment | None = None, **options) -> Version:
     """Clean raw rows and merge them into the fact table, which the first load creates.
 
     A row replaces a stored line only if it ranks at least as high, so loads may be repeated and come
-    in any order. Brand and category are added if an assortment is given.
+    in any order. Brand and category are added if an assortment is given. ``options`` go to the merge.
     """
-    lines = current_lines(clean_lines(raw))
+    lines = current_lines(raw)
     if assortment:
         lines = assortment.enrich(lines)
-    return merge(fact, lines, LINE_KEY, precedence=PRECEDENCE, progress=progress)
+    return merge(fact, lines, LINE_KEY, precedence=PRECEDENCE, **options)
 
 
 def restate_lookups(fact: Table, assortment: Assortment) -> Version:
@@ -59,4 +55,4 @@ def silver_order_items(spark: SparkSession, data_dir: str, backfill_end: date =
     fact = new_fact_table(spark)
     backfill = raw.where(F.col("landing_date") < backfill_end)
     run_together(spark, lambda: load_lines(fact, backfill, assortment), lambda: report_dropped_lines(raw))
-    return fact.read(load_lines(fact, raw, assortment))
+    return fact.read(load_lines(fact, raw, assortment, search_files=False))

@@ -12,7 +12,7 @@ from smeltery.plans.silver.dimensions import (
     conform_product_codes,
     conform_products,
 )
-from smeltery.plans.silver.lines import LOOKED_UP, PRECEDENCE, Assortment, clean_lines, current_lines
+from smeltery.plans.silver.lines import LOOKED_UP, Assortment, current_lines
 from smeltery.sources.raw import read_raw
 
 # How each export becomes its Silver table. Customers pass through, repeats included.
@@ -72,13 +72,10 @@ class DerivedSilver(Silver):
 
     def lines(self, *columns: str) -> DataFrame:
         looked_up = tuple(name for name in columns if name in LOOKED_UP)
-        needed = {"landing_date", *columns, *(["product_id"] if looked_up else [])}
-        # Tie-breakers after the last needed column cannot change it, so they need not be shuffled.
-        last = max(place for place, name in enumerate(PRECEDENCE) if name in needed)
-        lines = current_lines(clean_lines(self.raw("order_items")).drop(*PRECEDENCE[last + 1 :]))
-        if looked_up:
-            lines = self.assortment().enrich(lines, looked_up)
-        return lines.select(*columns)
+        if not looked_up:
+            return current_lines(self.raw("order_items"), columns).select(*columns)
+        lines = current_lines(self.raw("order_items"), [*columns, "product_id"])
+        return self.assortment().enrich(lines, looked_up).select(*columns)
 
 
 def open_silver(spark: SparkSession, location: str) -> Silver:

@@ -1,6 +1,7 @@
 """From raw order lines to the lines that count: parse, reject, choose among corrections, and enrich."""
 
 import logging
+from collections.abc import Collection
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +11,7 @@ from smeltery.functions.dates import iso_date
 from smeltery.functions.numbers import amount, percent_as_fraction, whole_number
 from smeltery.operators.dedup import keep_greatest
 from smeltery.operators.joins import lookup
+from smeltery.session import spread
 from smeltery.sources.raw import read_raw
 
 log = logging.getLogger(__name__)
@@ -81,9 +83,12 @@ def report_dropped_lines(raw: DataFrame) -> LineCounts:
     return counts
 
 
-def current_lines(clean: DataFrame) -> DataFrame:
-    """The winning row of each line. Any columns missing from ``clean`` must be the last of ``PRECEDENCE``."""
-    return keep_greatest(clean, LINE_KEY, [name for name in PRECEDENCE if name in clean.columns])
+def current_lines(raw: DataFrame, needed: Collection[str] = PRECEDENCE) -> DataFrame:
+    """The winning clean row of each line, with its key and at least the ``needed`` columns."""
+    # Tie-breakers after the last needed column cannot change it, so they are not shuffled.
+    deciding = 1 + max((place for place, name in enumerate(PRECEDENCE) if name in needed), default=0)
+    clean = clean_lines(spread(raw, *LINE_KEY)).drop(*PRECEDENCE[deciding:])
+    return keep_greatest(clean, LINE_KEY, PRECEDENCE[:deciding])
 
 
 class Assortment(NamedTuple):

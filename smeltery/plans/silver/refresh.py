@@ -32,7 +32,7 @@ def refresh_silver(env: Environment, full: bool = False) -> list[TableReport]:
     latest = bronze.latest()
     merged = Version() if full else bronze.version_applied_by(env.table("silver_order_items").latest())
     exports = {name: env.table(f"bronze_{name}").read() for name in DIMENSIONS}
-    return refresh_silver_from(env, exports, bronze.read_unshared(latest, merged), {bronze.name: latest.number})
+    return refresh_silver_from(env, exports, bronze.read_added(latest, merged), {bronze.name: latest.number})
 
 
 def refresh_silver_from(
@@ -49,7 +49,7 @@ def refresh_silver_from(
     if fact.latest().exists:
         restate_lookups(fact, assortment)
     loaded, counts = run_together(
-        env.spark, lambda: load_lines(fact, raw_lines, assortment, progress), lambda: report_dropped_lines(raw_lines)
+        env.spark, lambda: load_lines(fact, raw_lines, assortment, progress=progress), lambda: report_dropped_lines(raw_lines)
     )
     return [*reports, TableReport(fact.name, counts.total, fact.read(loaded).count(), counts.dropped)]
 

@@ -19,3 +19,9 @@ def refresh_zone_fares(env: Environment, trips: DataFrame) -> DataFrame:
 def taxi_zone_fares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total fares per pickup zone; trips without a zone form one group."""
     return refresh_zone_fares(Environment.scratch(spark), read_raw(spark, data_dir, "taxi_trips"))
+
+
+def first_taxi_trips(spark: SparkSession, data_dir: str, rows: int = PREVIEW_ROWS) -> DataFrame:
+    """A preview that is the same on every run: the earliest trips. Each task keeps only its own first few."""
+    trips = read_raw(spark, data_dir, "taxi_trips")
+    return trips.orderBy(*map(F.asc_nulls_last, trips.columns)).limit(rows)

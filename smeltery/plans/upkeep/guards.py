@@ -74,13 +74,13 @@ def merge_restart_and_rerun(spark: SparkSession, data_dir: str, backfill_end: da
     _, lines = run_together(
         spark,
         lambda: load_lines(fact, raw.where(F.col("landing_date") < backfill_end)),
-        lambda: materialize(current_lines(clean_lines(raw))),
+        lambda: materialize(current_lines(raw)),
     )
     seen = {"first_load": fact.read()}
-    draft_merge(fact, lines, LINE_KEY)
+    draft_merge(fact, lines, LINE_KEY, search_files=False)
     seen["stopped_merge"] = fact.read()
     for run in range(1, reruns + 1):
-        merge(fact, lines, LINE_KEY)
+        merge(fact, lines, LINE_KEY, search_files=False)
         seen[f"run_{run}"] = fact.read()
     return reduce(DataFrame.union, (_control_totals(stage, rows) for stage, rows in seen.items()))
 

@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.environment import Environment
-from smeltery.operators.maintenance import RETENTION, TARGET_FILE_BYTES, Expiry, compact, expire_versions
-from smeltery.operators.merge import draft_merge
+from smeltery.operators.maintenance import RETENTION, Expiry, compact, expire_versions
 from smeltery.plans.loads import last_day, split_into_loads
-from smeltery.plans.silver.fact import new_fact_table
-from smeltery.plans.silver.lines import LINE_KEY, PRECEDENCE, clean_lines, current_lines
+from smeltery.plans.silver.fact import load_lines, new_fact_table
 from smeltery.plans.upkeep.time_travel import describe_history
 from smeltery.session import small_frame
 from smeltery.sources.raw import read_raw
@@ -36,7 +34,7 @@ def describe_expiry(fact: Table, expiry: Expiry) -> DataFrame:
     return small_frame(fact.spark, rows, EXPIRY_COLUMNS).join(readable, "version_no", "left")
 
 
-def compact_bronze_files(spark: SparkSession, data_dir: str, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+def compact_bronze_files(spark: SparkSession, data_dir: str, target_file_bytes: int | None = None) -> DataFrame:
     """Store the raw lines in daily files and compact them. Returns control totals per day and the file counts."""
     bronze = Environment.scratch(spark).table("bronze_order_items")
     raw = read_raw(spark, data_dir, "raw_order_items")
@@ -63,5 +61,5 @@ def expire_old_versions(
     moments = [now - timedelta(days=age) for age in load_ages]
     fact = new_fact_table(spark)
     for load, moment in zip(split_into_loads(raw, [moment.date() for moment in moments]), [*moments, now], strict=True):
-        fact.commit(draft_merge(fact, current_lines(clean_lines(load)), LINE_KEY, precedence=PRECEDENCE), at=moment)
+        load_lines(fact, load, at=moment)
     return describe_expiry(fact, expire_versions(fact, retention, now))

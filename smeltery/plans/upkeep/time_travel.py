@@ -23,10 +23,10 @@ HALF_MONTH_ENDS = (date(2025, 11, 15), date(2025, 11, 30), date(2025, 12, 15), d
 AFTER_NEW_YEAR = datetime(2026, 1, 2, tzinfo=UTC)
 
 
-def replay_loads(raw: DataFrame, load_ends: Sequence[date]) -> Table:
-    """A fresh fact table with one version per load, even for a load without rows."""
-    fact = new_fact_table(raw.sparkSession)
-    for load in split_into_loads(raw, load_ends):
+def replay_loads(loads: Sequence[DataFrame]) -> Table:
+    """A fresh fact table with one version per load of raw lines, even for a load without rows."""
+    fact = new_fact_table(loads[0].sparkSession)
+    for load in loads:
         load_lines(fact, load)
     return fact
 
@@ -53,10 +53,11 @@ def backfill_snapshots(table: Table, snapshots: DataFrame, day: str) -> None:
 
     One pass writes the files of all days; each version then names the files of its own day.
     """
-    written = table.draft(table.latest(), "REPLACE", snapshots.hint("rebalance", day), replaces=table.latest().files, files_by=day)
-    for number, (text, files) in enumerate(groupby(sorted(written.files), file_group), start=written.number):
-        snapshot = replace(written, number=number, files={file: written.files[file] for file in files}, counts={})
-        table.commit(replace(snapshot, operation="REPLACE"), at=datetime.fromisoformat(text).replace(tzinfo=UTC))
+    base = table.latest()
+    written = table.draft(base, "REPLACE", snapshots.hint("rebalance", day), replaces=base.files, files_by=day)
+    for text, files in groupby(sorted(written.files), file_group):
+        snapshot = base.successor("REPLACE", columns=written.columns, files={file: written.files[file] for file in files})
+        base = table.commit(snapshot, at=datetime.fromisoformat(text).replace(tzinfo=UTC))
 
 
 def undo_last_load(fact: Table) -> DataFrame:
@@ -74,14 +75,15 @@ def undo_last_load(fact: Table) -> DataFrame:
 
 def table_version_history(spark: SparkSession, data_dir: str, load_ends: Sequence[date] = HALF_MONTH_ENDS) -> DataFrame:
     """The versions of a fact table that was merged load by load, with what each inserted and updated."""
-    return describe_history(replay_loads(read_raw(spark, data_dir, "raw_order_items"), load_ends))
+    loads = split_into_loads(read_raw(spark, data_dir, "raw_order_items"), load_ends)
+    return describe_history(replay_loads(loads))
 
 
 def read_version_as_of(
     spark: SparkSession, data_dir: str, version_no: int = 3, load_ends: Sequence[date] = HALF_MONTH_ENDS
 ) -> DataFrame:
     """An earlier version of the fact table, read after all loads were merged."""
-    fact = replay_loads(read_raw(spark, data_dir, "raw_order_items"), load_ends)
+    fact = replay_loads(split_into_loads(read_raw(spark, data_dir, "raw_order_items"), load_ends))
     return fact.read(fact.version(version_no))
 
 
@@ -98,7 +100,11 @@ def read_timestamp_as_of(spark: SparkSession, data_dir: str, moment: datetime =
 
 def rollback_last_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that change when the merge of the last daily file is undone."""
-    fact = new_fact_table(spark)
-    for load in split_off_last_day(read_raw(spark, data_dir, "raw_order_items")):
-        load_lines(fact, load)
-    return undo_last_load(fact)
+    return undo_last_load(replay_loads(split_off_last_day(read_raw(spark, data_dir, "raw_order_items"))))
+
+
+def fact_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that the last daily file inserted or updated, for consumers that keep a copy of the fact table."""
+    fact = replay_loads(split_off_last_day(read_raw(spark, data_dir, "raw_order_items")))
+    before, after = fact.versions()
+    return change_feed(fact, before, after, LINE_KEY)

@@ -52,6 +52,15 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     return [step.result() for step in running]
 
 
+def spread(scan: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle a scan that would leave most cores idle, such as a single daily file, before costly work on its rows.
+
+    A later step that groups by ``keys`` reuses the shuffle. Scans with enough splits are left alone.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, *keys) if 4 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 def small_frame(spark: SparkSession, rows: Sequence[Sequence[Any]], columns: str) -> DataFrame:
     """A few rows of job figures as a DataFrame, handed over by Arrow so that no Python worker starts."""
     schema = StructType.fromDDL(columns)

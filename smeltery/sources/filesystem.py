@@ -25,10 +25,13 @@ class FileSystem:
         self._hadoop.deleteOnExit(self._path(path))
         return path
 
+    def folders(self, parent: str) -> list[str]:
+        return sorted(entry.getPath().getName() for entry in self._entries(parent) if entry.isDirectory())
+
     def file_sizes(self, folder: str) -> dict[str, int]:
         """Bytes of each visible file under a folder, by relative path. A missing folder is empty."""
         sizes: dict[str, int] = {}
-        for entry in self._hadoop.listStatus(self._path(folder)) if self.exists(folder) else ():
+        for entry in self._entries(folder):
             name = entry.getPath().getName()
             if name.startswith(("_", ".")):
                 continue
@@ -60,3 +63,6 @@ class FileSystem:
 
     def remove_file(self, path: str) -> None:
         self._hadoop.delete(self._path(path), False)
+
+    def _entries(self, folder: str) -> list:
+        return list(self._hadoop.listStatus(self._path(folder))) if self.exists(folder) else []

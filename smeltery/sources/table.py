@@ -15,6 +15,7 @@ import logging
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from itertools import pairwise
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -64,6 +65,10 @@ class Version:
     def exists(self) -> bool:
         return self.number >= 0
 
+    @property
+    def size_in_bytes(self) -> int:
+        return sum(self.files.values())
+
     def successor(self, operation: str, **changes) -> "Version":
         """The next version, not yet committed."""
         return dataclasses.replace(self, number=self.number + 1, operation=operation, **{"counts": {}, **changes})
@@ -135,6 +140,14 @@ class Table:
         """The rows in the files that ``version`` has and ``other`` lacks. Only these can differ."""
         return self.read(version, sorted(version.files.keys() - other.files.keys()))
 
+    def read_added(self, version: Version, since: Version) -> DataFrame:
+        """Like :meth:`read_unshared`, but an append-only table omits the old rows that compaction moved."""
+        steps = [self._load(number) for number in range(since.number + 1, version.number + 1)] if since.exists else []
+        if not steps or any(step.operation not in ("APPEND", "COMPACT", "TAG", "EXPIRE") for step in steps):
+            return self.read_unshared(version, since)
+        appends = [(before, after) for before, after in pairwise([since, *steps]) if after.operation == "APPEND"]
+        return self.read(version, [file for before, after in appends for file in after.files.keys() - before.files])
+
     def files_holding(self, version: Version, select: Callable[[DataFrame], DataFrame]) -> list[str]:
         """The files that hold a row kept by ``select``. Only the columns it uses are scanned."""
         selected = select(self.read(version).withColumn("_file", F.col("_metadata.file_path")))

@@ -31,7 +31,7 @@ def ingest_order_lines(env: Environment, files_per_batch: int | None = None) ->
 def describe_runs(bronze: Table, runs: Sequence[Version]) -> DataFrame:
     """Rows and orders by landing date and by the run that loaded them, given what each run returned."""
     loaded = (
-        bronze.read_unshared(after, before).withColumn("run_no", F.lit(number))
+        bronze.read_added(after, before).withColumn("run_no", F.lit(number))
         for number, (before, after) in enumerate(pairwise([Version(), *runs]), start=1)
     )
     by_delivery = reduce(DataFrame.union, loaded).groupBy("landing_date", "run_no")

@@ -70,4 +70,4 @@ def catch_up_totals(totals: Table, lines: Table) -> Version:
 
 def _load_once(fact: Table, batch: DataFrame, assortment: Assortment, position: Mapping[str, int]) -> None:
     if not fact.latest().has_applied(position):
-        load_lines(fact, batch, assortment, position)
+        load_lines(fact, batch, assortment, progress=position)
