@@ -1,7 +1,6 @@
 """Earlier versions of stored tables: listing them, reading them and going back to one."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import UTC, date, datetime
 from functools import reduce
 from itertools import groupby
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 
 from smeltery.environment import Environment
 from smeltery.functions.totals import money_total
-from smeltery.operators.changes import version_changes
+from smeltery.operators.changes import change_feed, version_changes
 from smeltery.plans.loads import split_into_loads, split_off_last_day
 from smeltery.plans.silver.fact import load_lines, new_fact_table
 from smeltery.plans.silver.lines import LINE_KEY
