@@ -1,6 +1,8 @@
 """The command line: one command per task, for a scheduler or for ``spark-submit``."""
 
 import argparse
+import importlib
+import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
@@ -8,13 +10,14 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
+from smeltery import plans
 from smeltery.environment import Environment
-from smeltery.operators.maintenance import RETENTION, compact, expire_versions
+from smeltery.operators.maintenance import RETENTION, compact, describe_commits, expire_versions
 from smeltery.plans.access.sql import create_table_as, query_as
 from smeltery.plans.bronze.dimensions import refresh_bronze_dimensions
 from smeltery.plans.bronze.orders import ingest_order_extract
 from smeltery.plans.bronze.raw_import import import_raw_tables
-from smeltery.plans.gold.daily_revenue import rebuild_gold, refresh_gold_dates
+from smeltery.plans.gold.daily_revenue import refresh_gold
 from smeltery.plans.gold.order_sales import refresh_daily_sales
 from smeltery.plans.nightly import run_nightly
 from smeltery.plans.silver.refresh import refresh_silver
@@ -24,118 +27,159 @@ from smeltery.sources.files import FORMATS
 from smeltery.sources.raw import read_raw
 from smeltery.streaming.ingest import ingest_order_lines
 
-Action = Callable[[Environment, argparse.Namespace], object]
+# Registers an action, which is called with the environment and with each further argument by name.
+AddCommand = Callable[[str, Callable[..., object]], argparse.ArgumentParser]
 
 DATA_DIR_HELP = "folder with the source tables as <name>.parquet"
+PRINTED_ROWS = 50
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = build_parser().parse_args(arguments)
+    """Run one command, by default the one in ``sys.argv``."""
+    options = vars(build_parser().parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("smeltery").setLevel(logging.INFO)
-    options.action(Environment(build_session(), options.root), options)
+    action, root = options.pop("action"), options.pop("root")
+    action(Environment(build_session(), root), **options)
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The parser of all commands. A command's help is the first line of its action's docstring."""
     parser = argparse.ArgumentParser(prog="smeltery", description="Bronze, Silver and Gold data jobs on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, summary: str, action: Action) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(name, help=summary, description=summary)
-        subparser.add_argument("root", help="root folder of the environment")
-        subparser.set_defaults(action=action)
-        return subparser
+    def add_command(name: str, action: Callable[..., object]) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=_summary(action), description=_summary(action))
+        command.add_argument("root", help="root folder of the environment")
+        command.set_defaults(action=action)
+        return command
 
-    _add_jobs(command)
-    _add_table_commands(command)
-    _add_readers(command)
+    _add_jobs(add_command)
+    _add_table_commands(add_command)
+    _add_readers(add_command)
     return parser
 
 
-def _add_jobs(command: Callable[[str, str, Action], argparse.ArgumentParser]) -> None:
-    load = command("import", "fill the landing folders", lambda env, given: import_raw_tables(env, given.data_dir))
-    load.add_argument("data_dir", help=DATA_DIR_HELP)
+def available_queries() -> dict[str, Callable[..., DataFrame]]:
+    """The functions under ``smeltery.plans`` that take a session and a data folder, by name."""
+    found = {}
+    for module in pkgutil.walk_packages(plans.__path__, f"{plans.__name__}."):
+        for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
+            if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
+                found[name] = function
+    return {name: found[name] for name in sorted(found) if found[name].__module__.startswith(plans.__name__)}
 
-    nightly = command("nightly", "run all layers", lambda env, given: run_nightly(env, given.changed_dates_only))
-    command("bronze-lines", "append new order line files", lambda env, _: ingest_order_lines(env))
-    command("bronze-dimensions", "replace the five exports", lambda env, _: refresh_bronze_dimensions(env))
-    silver = command("silver", "refresh the Silver layer", lambda env, given: refresh_silver(env, given.full))
+
+def _summary(function: Callable[..., object]) -> str:
+    return inspect.getdoc(function).splitlines()[0].replace("``", "")
+
+
+def _add_jobs(add_command: AddCommand) -> None:
+    landing = add_command("import", import_raw_tables)
+    landing.add_argument("data_dir", help=DATA_DIR_HELP)
+    landing.add_argument("--all-customers", action="store_true", help="also those that no order line refers to")
+
+    nightly = add_command("nightly", run_nightly)
+
+    lines = add_command("bronze-lines", ingest_order_lines)
+    lines.add_argument("--files-per-batch", type=int, help="commit after this many files")
+    add_command("bronze-dimensions", refresh_bronze_dimensions)
+
+    silver = add_command("silver", refresh_silver)
     silver.add_argument("--full", action="store_true", help="merge all Bronze lines again, not only the new ones")
-    gold = command("gold", "refresh the daily revenue table", _refresh_gold)
+
+    gold = add_command("gold", refresh_gold)
     for job in (nightly, gold):
         job.add_argument("--changed-dates-only", action="store_true", help="recompute only the affected dates of Gold")
 
-    orders = command("orders", "append an order extract and refresh the daily sales", _load_orders)
+    orders = add_command("orders", _load_orders)
     orders.add_argument("path", help="file or folder of the extract")
-    orders.add_argument("--format", choices=FORMATS, default="csv")
+    orders.add_argument("--format", dest="source_format", choices=FORMATS, help="by default told from the suffix")
 
-    taxi = command("taxi", "refresh the fares per pickup zone", _refresh_taxi)
-    taxi.add_argument("data_dir", help=DATA_DIR_HELP)
+    add_command("taxi", _refresh_taxi).add_argument("data_dir", help=DATA_DIR_HELP)
 
 
-def _add_table_commands(command: Callable[[str, str, Action], argparse.ArgumentParser]) -> None:
-    history = command("history", "list the versions of a table", _print_history)
-    restore = command("restore", "go back to a version", lambda env, given: env.table(given.table).restore(given.version))
-    compaction = command("compact", "rewrite small files into large ones", lambda env, given: compact(env.table(given.table)))
-    expire = command("expire", "retire old versions", _expire)
-    tag = command("tag", "tag a column for the access policies", _tag)
-    for subparser in (history, restore, compaction, expire, tag):
-        subparser.add_argument("table")
-    restore.add_argument("version", type=int)
+def _add_table_commands(add_command: AddCommand) -> None:
+    def add_table_command(name: str, action: Callable[..., object]) -> argparse.ArgumentParser:
+        command = add_command(name, action)
+        command.add_argument("table")
+        return command
+
+    add_table_command("history", _print_history)
+    add_table_command("restore", _restore).add_argument("version", type=int)
+    add_table_command("compact", _compact)
+
+    expire = add_table_command("expire", _expire)
     expire.add_argument("--days", type=int, default=RETENTION.days, help="how long versions stay readable")
+
+    tag = add_table_command("tag", _tag)
     tag.add_argument("column")
     tag.add_argument("tag", metavar="NAME[=VALUE]")
 
 
-def _add_readers(command: Callable[[str, str, Action], argparse.ArgumentParser]) -> None:
-    sql = command("sql", "query the tables through the access policies", _run_sql)
+def _add_readers(add_command: AddCommand) -> None:
+    sql = add_command("sql", _run_sql)
     sql.add_argument("statement")
     sql.add_argument("--groups", nargs="*", default=[], help="groups of the reader")
     sql.add_argument("--into", metavar="TABLE", help="create or replace this table with the result")
 
-    report = command("report", "run a report on an environment or on a folder of source tables", _run_report)
-    report.add_argument("name", help="function under smeltery.plans, such as reports.revenue.category_summary")
-    report.add_argument("--output", help="new folder for the whole result as Parquet")
+    queries = available_queries()
+    query = add_command("query", _run_query)
+    query.add_argument("name", choices=queries, metavar="NAME", help="one of the queries below")
+    query.add_argument("--output", help="new folder for the whole result as Parquet")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}\n    {_summary(function)}" for name, function in queries.items())
 
 
-def _refresh_gold(env: Environment, given: argparse.Namespace) -> None:
-    (refresh_gold_dates if given.changed_dates_only else rebuild_gold)(env)
+def _load_orders(env: Environment, path: str, source_format: str | None) -> None:
+    """Append an extract of order headers to Bronze and refresh the daily sales."""
+    ingest_order_extract(env.table("bronze_orders"), path, source_format)
+    refresh_daily_sales(env)
 
 
-def _load_orders(env: Environment, given: argparse.Namespace) -> None:
-    ingest_order_extract(env.table("bronze_orders"), given.path, given.format)
-    refresh_daily_sales(env)
+def _refresh_taxi(env: Environment, data_dir: str) -> None:
+    """Refresh the copy of the taxi trips and the fares per pickup zone."""
+    refresh_zone_fares(env, read_raw(env.spark, data_dir, "taxi_trips"))
+
+
+def _print_history(env: Environment, table: str) -> None:
+    """Print the versions of a table, newest first."""
+    describe_commits(env.table(table)).orderBy("version_no", ascending=False).show(PRINTED_ROWS, truncate=False)
 
 
-def _refresh_taxi(env: Environment, given: argparse.Namespace) -> None:
-    refresh_zone_fares(env, read_raw(env.spark, given.data_dir, "taxi_trips"))
+def _restore(env: Environment, table: str, version: int) -> None:
+    """Bring back an earlier version of a table as a new one."""
+    env.table(table).restore(version)
 
 
-def _print_history(env: Environment, given: argparse.Namespace) -> None:
-    for version in env.table(given.table).versions():
-        moment = version.committed_at.isoformat(timespec="seconds")
-        print(version.number, moment, version.operation, f"{len(version.files)} files", version.counts, sep="\t")
+def _compact(env: Environment, table: str) -> None:
+    """Rewrite a table's small files into large ones."""
+    compact(env.table(table))
 
 
-def _expire(env: Environment, given: argparse.Namespace) -> None:
-    expire_versions(env.table(given.table), timedelta(days=given.days))
+def _expire(env: Environment, table: str, days: int) -> None:
+    """Retire a table's old versions and list the files that are no longer needed."""
+    expire_versions(env.table(table), timedelta(days=days))
 
 
-def _tag(env: Environment, given: argparse.Namespace) -> None:
-    name, _, value = given.tag.partition("=")
-    env.table(given.table).tag(given.column, {name: value})
+def _tag(env: Environment, table: str, column: str, tag: str) -> None:
+    """Tag a column, which puts it under the access policies for that tag."""
+    name, _, value = tag.partition("=")
+    env.table(table).tag(column, {name: value})
 
 
-def _run_sql(env: Environment, given: argparse.Namespace) -> None:
-    if given.into:
-        create_table_as(env, given.into, given.statement, given.groups)
+def _run_sql(env: Environment, statement: str, groups: Sequence[str], into: str | None) -> None:
+    """Run a SELECT on the tables, through the access policies."""
+    if into:
+        create_table_as(env, into, statement, groups)
     else:
-        query_as(env, given.statement, given.groups).show(truncate=False)
+        query_as(env, statement, groups).show(PRINTED_ROWS, truncate=False)
 
 
-def _run_report(env: Environment, given: argparse.Namespace) -> None:
-    result: DataFrame = pkgutil.resolve_name(f"smeltery.plans.{given.name}")(env.spark, env.root)
-    if given.output:
-        result.write.parquet(given.output)
+def _run_query(env: Environment, name: str, output: str | None) -> None:
+    """Run a check, report or model on an environment, or any query on a folder of source tables."""
+    result = available_queries()[name](env.spark, env.root)
+    if output:
+        result.write.parquet(output)
     else:
-        result.show(truncate=False)
+        result.show(PRINTED_ROWS, truncate=False)

@@ -8,8 +8,13 @@ from smeltery.sources.table import Table
 
 LAYERS = ("bronze", "silver", "gold")
 
+# The order lines on their way through the layers.
+BRONZE_LINES = "bronze_order_items"
+FACT_TABLE = "silver_order_items"
+GOLD_TABLE = "gold_daily_category_revenue"
+
 # Corrections and Gold refreshes concern a few order dates, so the fact table keeps each date together.
-LAYOUTS = {"silver_order_items": {"cluster_by": ["order_date"], "sort_by": ["order_id"]}}
+LAYOUTS = {FACT_TABLE: {"cluster_by": ["order_date"], "sort_by": ["order_id"]}}
 
 
 class Environment:
@@ -31,6 +36,10 @@ class Environment:
         """A fresh environment in the cluster's shared folder, which lasts as long as the application."""
         return cls(spark, scratch_folder(spark, "environment"))
 
+    def exists(self) -> bool:
+        """Whether any layer has been created under the root."""
+        return any(self.storage.exists(f"{self.root}/{layer}") for layer in LAYERS)
+
     def create_layers(self, *layers: str) -> None:
         """Create the named layers, or all three, where they are missing."""
         for layer in layers or LAYERS:
@@ -55,4 +64,5 @@ class Environment:
         return f"{self.root}/landing/{source}"
 
     def checkpoint(self, stream: str) -> str:
+        """The folder in which a stream keeps its progress between runs."""
         return f"{self.root}/checkpoints/{stream}"

@@ -16,12 +16,13 @@ def json_object(text: Column | str, members: Sequence[str]) -> Column:
     """A struct of the named top-level members as variants; null unless the text is one JSON object.
 
     Spark stops reading after the first value and so accepts ``{} junk``. The text is therefore read
-    inside an array, where its own hash must be the next and last element.
+    inside an array, where its own hash must be the next and last element. A variant cannot hold a name
+    twice, so an object that repeats one inside a wanted member gives null too.
     """
-    seal = F.xxhash64(text)
-    envelope = F.concat(F.lit('{"items":['), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]}"))
+    seal = F.xxhash64(text).cast("string")
+    envelope = F.concat(F.lit('{"items":['), text, F.lit(',{"_seal":'), seal, F.lit("}]}"))
     fields = ", ".join(f"`{member}` variant" for member in members)
-    parsed = F.from_json(envelope, f"items array<struct<{fields}, _seal bigint>>, broken string", STRICT_JSON)
+    parsed = F.from_json(envelope, f"items array<struct<{fields}, _seal string>>, broken string", STRICT_JSON)
 
     def content(read: Column) -> Column:
         intact = read["broken"].isNull() & (F.get(read["items"], 1)["_seal"] == seal)

@@ -49,8 +49,11 @@ def _pairs_in_blocks(blocks: DataFrame) -> DataFrame:
 
 def _pairs_block_by_block(bulk: DataFrame, block_items: int) -> DataFrame:
     """Candidates from bulk baskets, which are hashed into blocks so that many tasks share each one."""
-    blocks = _blocks(bulk.withColumn("block", F.expr(f"pmod(xxhash64(item), ceil(size / {block_items}))")), "basket", "block")
-    visitors = blocks.where("block > 0").selectExpr("basket", "items AS others", "explode(sequence(0, block - 1)) AS block")
+    block = F.expr(f"pmod(xxhash64(item), ceil(size / {block_items}))")
+    blocks = _blocks(bulk.withColumn("block", block), "basket", "block")
+    visitors = blocks.where("block > 0").selectExpr(
+        "basket", "items AS others", "explode(sequence(0, block - 1)) AS block"
+    )
     # A row of two blocks is small but much work, so the rows are spread by number and not by size.
     tasks = int(bulk.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     across = (

@@ -1,5 +1,6 @@
 """Change data capture: from change logs and snapshots to current states, differences and histories."""
 
+import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -7,8 +8,10 @@ from pyspark.sql import functions as F
 
 from smeltery.operators.dedup import keep_greatest
 from smeltery.operators.joins import lookup
+from smeltery.operators.merge import merge
 from smeltery.operators.windows import MIN_SLICE_ROWS, SlicedWindow, hot_key_slices
-from smeltery.sources.table import Table, Version
+from smeltery.sources.table import Table
+from smeltery.sources.versions import Version
 
 
 def apply_log(initial: DataFrame, log: DataFrame, key: str, sequence: str, is_delete: Column) -> DataFrame:
@@ -94,6 +97,30 @@ def validity_periods(changes: DataFrame, key: str, date: str) -> DataFrame:
     return periods.where("operation != 'DELETE'").drop(date, "operation")
 
 
+def extend_periods(history: Table, snapshot: DataFrame, key: str, day: datetime.date) -> Version:
+    """Bring stored :func:`validity_periods` up to one more full snapshot, without reading the earlier ones.
+
+    Periods of changed and vanished keys are closed, and new ones are opened. A snapshot that is not
+    newer than the last one applied this way does nothing.
+    """
+    position = {"snapshot day": day.toordinal()}
+    base = history.latest()
+    if base.has_applied(position):
+        return base
+    attributes = [name for name in snapshot.columns if name != key]
+    opened = snapshot.withColumns({"start_at": F.lit(day), "end_at": F.lit(None).cast("date")})
+    if not base.exists:
+        return merge(history, opened, [key, "start_at"], progress=position)
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(key, F.struct(F.struct(*attributes).alias("values"), "start_at", "end_at").alias(name))
+
+    closed = history.read(base).where("end_at IS NULL").withColumn("end_at", F.lit(day))
+    differing = side(closed, "_old").join(side(opened, "_new"), key, "full").where("NOT _old.values <=> _new.values")
+    periods = differing.select(key, F.inline(F.array_compact(F.array("_old", "_new"))))
+    return merge(history, periods.select(key, "values.*", "start_at", "end_at"), [key, "start_at"], progress=position)
+
+
 def version_changes(
     table: Table, earlier: Version, later: Version, keys: Sequence[str], compare: Sequence[str] = ()
 ) -> DataFrame:
@@ -105,7 +132,7 @@ def version_changes(
     """
     values = F.struct(*(compare or (name for name in later.columns if name not in keys)))
     # Reading both with the later columns keeps the structs comparable after the table gained one.
-    before = table.read(later, sorted(earlier.files.keys() - later.files.keys())).select(*keys, values.alias("before"))
+    before = table.read(later, earlier.files.keys() - later.files.keys()).select(*keys, values.alias("before"))
     after = table.read_unshared(later, earlier).select(*keys, values.alias("after"))
     return before.join(after, list(keys), "full").where("NOT before <=> after")
 

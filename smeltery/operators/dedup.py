@@ -1,7 +1,7 @@
 """One row per key, chosen by a stated order so that reruns keep the same row.
 
-Spark plans these as a group limit that runs before the shuffle as well as after it. Each task
-therefore sends at most one row per key, however many copies the key has.
+Each of these runs before the shuffle as well as after it. A task therefore sends only its own best rows
+of a key, however many copies the key has.
 """
 
 from collections.abc import Sequence
@@ -17,8 +17,13 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], l
 
 
 def keep_greatest(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Each key's row with the greatest values in ``by``, compared in that order. Nulls lose."""
-    return top_per_key(rows, keys, [F.desc_nulls_last(name) for name in by], 1, "_rank").drop("_rank")
+    """Each key's row with the greatest values in ``by``, then in its other columns. Nulls lose.
+
+    Whole rows are compared, so select the columns that are needed first.
+    """
+    compared = [*by, *(name for name in rows.columns if name not in (*keys, *by))]
+    best = rows.groupBy(*keys).agg(F.max(F.struct(*compared)).alias("_best"))
+    return best.selectExpr(*(f"`{name}`" if name in keys else f"_best.`{name}`" for name in rows.columns))
 
 
 def keep_least(rows: DataFrame, keys: Sequence[str], by: Sequence[str] | None = None) -> DataFrame:

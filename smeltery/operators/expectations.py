@@ -6,9 +6,12 @@ from dataclasses import dataclass, replace
 from fractions import Fraction
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from smeltery.sources.table import Table
+from smeltery.sources.versions import Version
+
 log = logging.getLogger(__name__)
 
 
@@ -60,22 +63,38 @@ def judge_rules(rows: DataFrame, rules: Sequence[Rule], max_drop_rate: Fraction
     return verdicts.withColumn("rows_kept", F.expr("checked_rows - IF(decision = 'drop', violations, 0)"))
 
 
-def expect(rows: DataFrame, rules: Sequence[Rule], max_drop_rate: Fraction = Fraction(1)) -> DataFrame:
-    """Report each rule's violations, then return the rows that break no drop rule.
+def soften(rules: Sequence[Rule], rows: DataFrame, max_drop_rate: Fraction) -> list[Rule]:
+    """The rules with the actions that :func:`judge_rules` decides on for these rows."""
+    decisions = dict(judge_rules(rows, rules, max_drop_rate).select("rule_name", "decision").collect())
+    return [replace(rule, action=decisions[rule.name]) for rule in rules]
 
-    The added column ``warnings`` names the warn rules that a row breaks, joined by commas. A broken
-    fail rule raises :class:`ExpectationError` at once, before the caller can write anything.
-    """
-    verdicts = {verdict.rule_name: verdict for verdict in judge_rules(rows, rules, max_drop_rate).collect()}
-    for name, verdict in verdicts.items():
-        level = logging.WARNING if verdict.violations else logging.INFO
-        log.log(level, "%s (%s): %d of %d rows", name, verdict.decision, verdict.violations, verdict.checked_rows)
-    if failed := [name for name, verdict in verdicts.items() if verdict.decision == "fail" and verdict.violations]:
-        raise ExpectationError(f"rows break the rules {', '.join(failed)}")
-
-    decided = [replace(rule, action=verdicts[rule.name].decision) for rule in rules]
-    for rule in decided:
+
+def survivors(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The rows that break no drop rule. ``warnings`` names the warn rules that each breaks, joined by commas."""
+    for rule in rules:
         if rule.action == "drop":
             rows = rows.where(~rule.broken)
-    warnings = (F.when(rule.broken, rule.name) for rule in decided if rule.action == "warn")
+    warnings = (F.when(rule.broken, rule.name) for rule in rules if rule.action == "warn")
     return rows.withColumn("warnings", F.concat_ws(",", *warnings))
+
+
+def store_checked(table: Table, rows: DataFrame, rules: Sequence[Rule], columns: Sequence[str] = ("*",)) -> Version:
+    """Replace a table with the given columns of the :func:`survivors`, and report each rule's violations.
+
+    Rules are counted over all rows in the pass that writes them, and the counts stay with the version.
+    A broken fail rule raises :class:`ExpectationError`; the table is then unchanged and no file is left.
+    """
+    observation = Observation()
+    watched = rows.observe(observation, *(F.count_if(rule.broken).alias(rule.name) for rule in rules))
+    base = table.latest()
+    kept = survivors(watched, rules).select(*columns)
+    # No shuffle may follow the counters, or a retried task would be counted twice.
+    draft = table.draft(base, "REPLACE", kept, replaces=base.files, arranged=True)
+    violations = observation.get
+    for rule in rules:
+        level = logging.WARNING if violations[rule.name] else logging.INFO
+        log.log(level, "%s: %d rows break %s (%s)", table.name, violations[rule.name], rule.name, rule.action)
+    if failed := [rule.name for rule in rules if rule.action == "fail" and violations[rule.name]]:
+        table.discard(draft.files)
+        raise ExpectationError(f"{table.name}: rows break the rules {', '.join(failed)}")
+    return table.commit(replace(draft, counts=draft.counts | violations))

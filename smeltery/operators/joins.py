@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 def lookup(rows: DataFrame, dimension: DataFrame, *keys: str) -> DataFrame:
     """Append the columns of a dimension that has one row per key. Null or unknown keys give nulls."""
-    added = [name for name in dimension.columns if name not in keys]
-    return _splittable_join(rows, dimension, keys, "left").select(*rows.columns, *added)
+    return _splittable_join(rows, dimension, keys, "left")
 
 
 def lookup_all(rows: DataFrame, options: DataFrame, key: str) -> DataFrame:
@@ -32,12 +31,12 @@ def lookup_all(rows: DataFrame, options: DataFrame, key: str) -> DataFrame:
 
 def matching(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
     """The rows whose key occurs in ``others``. Null matches nothing."""
-    return _splittable_join(rows, others.select(*keys).distinct(), keys, "left_semi").select(*rows.columns)
+    return _splittable_join(rows, others.select(*keys).distinct(), keys, "left_semi")
 
 
 def not_matching(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
     """The rows whose key is null or does not occur in ``others``."""
-    return _splittable_join(rows, others.select(*keys).distinct(), keys, "left_anti").select(*rows.columns)
+    return _splittable_join(rows, others.select(*keys).distinct(), keys, "left_anti")
 
 
 def _splittable_join(left: DataFrame, right: DataFrame, keys: tuple[str, ...], how: str) -> DataFrame:
@@ -46,5 +45,7 @@ def _splittable_join(left: DataFrame, right: DataFrame, keys: tuple[str, ...], h
     if unlike := [key for key in keys if left_types[key] != right_types[key]]:
         raise TypeError(f"the two sides of the join differ in the type of {', '.join(unlike)}")
     key_hash = F.hash(*keys)
-    left, right = left.withColumn("_key_hash", key_hash), right.withColumn("_key_hash", key_hash)
-    return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
+    renamed = {key: f"_right_{key}" for key in (*keys, "_key_hash")}
+    right = right.withColumn("_key_hash", key_hash).withColumnsRenamed(renamed)
+    equal = F.expr(" AND ".join(f"`{own}` = `{other}`" for own, other in renamed.items()))
+    return left.withColumn("_key_hash", key_hash).join(right, equal, how).drop("_key_hash", *renamed.values())

@@ -1,11 +1,15 @@
-"""Housekeeping of stored tables: fewer files and fewer old versions."""
+"""Housekeeping of stored tables: their history, fewer files and fewer old versions."""
 
 import logging
 import math
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
-from smeltery.sources.table import Table, Version
+from pyspark.sql import DataFrame
+
+from smeltery.session import small_frame
+from smeltery.sources.table import Table
+from smeltery.sources.versions import Version
 
 log = logging.getLogger(__name__)
 
@@ -13,6 +17,20 @@ MIN_FILE_BYTES = 2**20
 MAX_FILE_BYTES = 2**30
 RETENTION = timedelta(days=30)
 
+COMMIT_COLUMNS = (
+    "version_no int, operation string, committed_at timestamp, data_files bigint, "
+    "written_rows bigint, inserted_rows bigint, updated_rows bigint"
+)
+
+
+def describe_commits(table: Table) -> DataFrame:
+    """One row per readable version with what its write recorded. No data file is read."""
+    rows = []
+    for version in table.versions():
+        counts = (version.counts.get(name, 0) for name in ("written", "inserted", "updated"))
+        rows.append((version.number, version.operation, version.committed_at, len(version.files), *counts))
+    return small_frame(table.spark, rows, COMMIT_COLUMNS)
+
 
 def compact(table: Table, target_file_bytes: int | None = None) -> Version:
     """Rewrite the files below the target size into fewer. Larger files and all rows stay as they are.
@@ -63,6 +81,6 @@ def expire_versions(table: Table, retention: timedelta = RETENTION, now: datetim
     removed = table.discard(unneeded)
     if left := sorted(unneeded.keys() - removed):
         listing = "".join(f"{table.file_path(file)}\n" for file in left)
-        table.storage.publish_text(f"{table.path}/unneeded", f"{expiry.number:010}.txt", listing)
+        table.storage.publish_text(f"{table.path}/unneeded/{expiry.number:010}.txt", listing)
     log.info("%s: retired %d versions, removed %d files, listed %d", table.name, len(retired), len(removed), len(left))
     return Expiry(retired, unneeded, removed)

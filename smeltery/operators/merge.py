@@ -3,6 +3,7 @@
 Each finds the files that hold affected rows, rewrites only those, and commits once.
 """
 
+import dataclasses
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
@@ -12,7 +13,10 @@ from pyspark.sql import functions as F
 from smeltery.operators.dedup import repeated_keys
 from smeltery.operators.joins import lookup, matching, not_matching
 from smeltery.sources.scratch import materialize
-from smeltery.sources.table import Table, Version
+from smeltery.sources.table import Table
+from smeltery.sources.versions import Version
+
+Step = Callable[[DataFrame], DataFrame]
 
 # A table up to this size is rewritten whole by a merge, which is quicker than searching it first.
 SMALL_TABLE_BYTES = 32 * 2**20
@@ -34,8 +38,8 @@ def draft_merge(
     *,
     precedence: Sequence[str] = (),
     allow_new_columns: bool = False,
-    progress: Mapping[str, int] | None = None,
     search_files: bool | None = None,
+    **options,
 ) -> Version:
     """Write, but do not commit, the table with matched keys updated and new keys inserted.
 
@@ -48,6 +52,7 @@ def draft_merge(
     :param allow_new_columns: let the table gain the source's extra columns, null in other rows.
     :param search_files: whether to look for the files that hold source keys, or to rewrite all. By default
         all but small tables are searched. That is wasted on a source that is known to cover the table.
+    :param options: those of :meth:`Table.draft`, such as ``progress``.
     """
     base = table.latest()
     base.check_fit(source, allow_new_columns)
@@ -58,35 +63,14 @@ def draft_merge(
         source = materialize(source)
         touched = _files_with_keys(table, base, source, keys)
 
-    columns = list(base.columns | dict(source.dtypes))
-    values = F.struct(*(name for name in columns if name not in keys))
-    rows = source.groupBy(*keys).agg(F.first(values).alias("_new"), F.count("*").alias("_copies"))
-    if touched:
-        gained = {name: F.lit(None).cast(kind) for name, kind in source.dtypes if name not in base.columns}
-        stored = table.read(base, touched).withColumns(gained)
-        rows = stored.select(*keys, values.alias("_old")).join(rows, list(keys), "full")
-    else:
-        rows = rows.withColumn("_old", F.lit(None).cast(rows.schema["_new"].dataType))
-
-    inserted = F.isnull("_old")
-    updated = F.isnotnull("_old") & F.isnotnull("_new")
-    if precedence:
-        updated &= _fields("_new", precedence) >= _fields("_old", precedence)
-    bad_key = F.isnotnull("_new") & F.greatest(F.col("_copies") > 1, *map(F.isnull, keys))
-    winner = F.when(inserted | updated, F.col("_new")).otherwise(F.col("_old"))
-    flags = {"inserted": inserted, "updated": updated, "bad_keys": bad_key}
-    outcome = F.struct(*(flag.alias(name) for name, flag in flags.items()))
-    merged = rows.select(*keys, winner.alias("_row"), outcome.alias("_outcome")).select(*keys, "_row.*", "_outcome")
-
-    draft = table.draft(
-        base,
-        "MERGE",
-        merged.select(*columns, "_outcome"),
-        replaces=touched,
-        progress=progress,
-        count={name: F.col(f"_outcome.{name}") for name in flags},
-        omit=["_outcome"],
+    columns = base.columns | dict(source.dtypes)
+    stored = table.read(dataclasses.replace(base, columns=columns), touched) if touched else None
+    pairs = _pair_by_key(stored, source, keys, [name for name in columns if name not in keys])
+    decided = _with_outcome(pairs, keys, precedence).selectExpr(
+        *(f"`{name}`" if name in keys else f"_row.`{name}`" for name in columns), "_outcome"
     )
+    outcomes = {name: F.col(f"_outcome.{name}") for name in ("inserted", "updated", "bad_keys")}
+    draft = table.draft(base, "MERGE", decided, replaces=touched, count=outcomes, omit=["_outcome"], **options)
     if draft.counts["bad_keys"]:
         table.discard(draft.files.keys() - base.files.keys())
         raise MergeKeyError(f"{table.name}: {draft.counts['bad_keys']} source keys are repeated or null")
@@ -125,9 +109,7 @@ def replace_where(table: Table, condition: Column, replacement: DataFrame, **opt
     return table.commit(table.draft(base, "REPLACE WHERE", rows, replaces=touched, **options))
 
 
-def rewrite(
-    table: Table, operation: str, affected: Callable[[DataFrame], DataFrame], change: Callable[[DataFrame], DataFrame]
-) -> Version:
+def rewrite(table: Table, operation: str, affected: Step, change: Step, **options) -> Version:
     """Pass the files that hold ``affected`` rows through ``change``. Without such rows no version is made."""
     base = table.latest()
     touched = table.files_holding(base, affected)
@@ -135,7 +117,7 @@ def rewrite(
         return base
     changed = change(table.read(base, touched))
     base.check_fit(changed)
-    return table.commit(table.draft(base, operation, changed.select(*base.columns), replaces=touched))
+    return table.commit(table.draft(base, operation, changed.select(*base.columns), replaces=touched, **options))
 
 
 def _files_with_keys(table: Table, base: Version, source: DataFrame, keys: Sequence[str]) -> list[str]:
@@ -146,5 +128,28 @@ def _files_with_keys(table: Table, base: Version, source: DataFrame, keys: Seque
     return table.files_holding(base, lambda rows: matching(rows.where(in_range), source, *keys))
 
 
-def _fields(struct: str, names: Sequence[str]) -> Column:
-    return F.struct(*(f"{struct}.{name}" for name in names))
+def _pair_by_key(stored: DataFrame | None, source: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """One row per key with the structs ``_old`` and ``_new``, and the number of ``_copies`` in the source."""
+    row = _struct(values)
+    arriving = source.groupBy(*keys).agg(F.expr(f"first({row}) AS _new"), F.expr("count(*) AS _copies"))
+    if stored is None:
+        return arriving.selectExpr("*", "IF(false, _new, NULL) AS _old")
+    return stored.select(*keys, F.expr(f"{row} AS _old")).join(arriving, list(keys), "full")
+
+
+def _with_outcome(pairs: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
+    """Add what the merge does to each key as ``_outcome``, and the values that it leaves as ``_row``."""
+    wins = f"{_struct(precedence, '_new.')} >= {_struct(precedence, '_old.')}" if precedence else "true"
+    has_null = " OR ".join(f"`{key}` IS NULL" for key in keys)
+    outcome = f"""struct(
+        _old IS NULL AS inserted,
+        _old IS NOT NULL AND _new IS NOT NULL AND {wins} AS updated,
+        _new IS NOT NULL AND (_copies > 1 OR {has_null}) AS bad_keys
+    )"""
+    judged = pairs.withColumn("_outcome", F.expr(outcome))
+    return judged.withColumn("_row", F.expr("IF(_outcome.inserted OR _outcome.updated, _new, _old)"))
+
+
+def _struct(names: Sequence[str], prefix: str = "") -> str:
+    fields = ", ".join(f"{prefix}`{name}`" for name in names)
+    return f"struct({fields})"

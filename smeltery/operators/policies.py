@@ -74,5 +74,6 @@ class Policies:
         rows = rows.where(self.visible(table, groups, tags))
         for policy in self.masks:
             if policy.exempt_groups.isdisjoint(groups):
-                rows = rows.withColumns({name: policy.mask(rows[name]) for name in policy.on.columns(table, tags or {})})
+                for column in policy.on.columns(table, tags or {}):
+                    rows = rows.withColumn(column, policy.mask(rows[column]))
         return rows

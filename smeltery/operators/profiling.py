@@ -1,7 +1,6 @@
 """The first step of profiling text: many columns reduced to their distinct values in one scan."""
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,12 +14,10 @@ def value_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     Every column has a row for null, with a count of 0 if need be, so an empty table is still listed.
     """
     texts = {name: [column for column, kind in rows.dtypes if kind == "string"] for name, rows in tables.items()}
-    cells = (
-        rows.unpivot([F.lit(name).alias("table_name")], texts[name], "column_name", "value").withColumn("row_count", F.lit(1))
-        for name, rows in tables.items()
-    )
     spark = next(iter(tables.values())).sparkSession
-    listed = [(name, column, None, 0) for name, columns in texts.items() for column in columns]
-    no_cells = small_frame(spark, listed, "table_name string, column_name string, value string, row_count int")
-    every_cell = reduce(DataFrame.unionByName, cells, no_cells.coalesce(1))
-    return every_cell.groupBy("table_name", "column_name", "value").agg(F.sum("row_count").alias("row_count"))
+    listed = [(name, 0, column, None) for name, columns in texts.items() for column in columns]
+    cells = small_frame(spark, listed, "table_name string, row_count int, column_name string, value string").coalesce(1)
+    for name, rows in tables.items():
+        labels = [F.lit(name).alias("table_name"), F.lit(1).alias("row_count")]
+        cells = cells.unionByName(rows.unpivot(labels, texts[name], "column_name", "value"))
+    return cells.groupBy("table_name", "column_name", "value").agg(F.sum("row_count").alias("row_count"))

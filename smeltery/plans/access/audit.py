@@ -70,7 +70,8 @@ def grant_changes(events: DataFrame) -> DataFrame:
 
 def grants_in_force(events: DataFrame) -> DataFrame:
     """Each object, grantee and privilege whose last successful grant or revoke is a grant."""
-    deciding = keep_greatest(grant_changes(events), GRANT_KEY, ["event_time", "event_id"])
+    changes = grant_changes(events).select(*GRANT_KEY, "event_time", "event_id", "action_name", "principal")
+    deciding = keep_greatest(changes, GRANT_KEY, ["event_time", "event_id"])
     granted = deciding.where("action_name = 'grant'")
     return granted.selectExpr(*GRANT_KEY, "event_time AS granted_at", "principal AS granted_by")
 

@@ -19,7 +19,14 @@ def memberships(direct: DataFrame) -> DataFrame:
     paths = direct.selectExpr("member_name", "group_name", "1 AS hops").union(
         inherited.selectExpr("member_name", "target", "hops + 1")
     )
-    return paths.where("member_name != group_name").groupBy("member_name", "group_name").agg(F.min("hops").alias("hops"))
+    others = paths.where("member_name != group_name")
+    return others.groupBy("member_name", "group_name").agg(F.min("hops").alias("hops"))
+
+
+def groups_of(direct: DataFrame, principal: str) -> frozenset[str]:
+    """All groups that one user or service is in, as the access policies want them."""
+    own = memberships(direct).where(F.col("member_name") == principal)
+    return frozenset(row.group_name for row in own.collect())
 
 
 def accounts(direct: DataFrame) -> DataFrame:

@@ -6,17 +6,17 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smeltery.environment import BRONZE_LINES, FACT_TABLE, GOLD_TABLE
 from smeltery.functions.totals import money_total
 from smeltery.operators.joins import lookup
 from smeltery.operators.policies import ColumnMask, ColumnTags, Named, Policies, RowFilter, Tagged
 from smeltery.plans.access.groups import accounts, memberships
-from smeltery.plans.gold.daily_revenue import GOLD_TABLE, daily_revenue, rebuild_gold, store_gold_inputs
-from smeltery.plans.silver.layer import DerivedSilver
+from smeltery.plans.gold.daily_revenue import daily_revenue, rebuild_gold, store_gold_inputs
+from smeltery.plans.silver.layer import open_silver
 from smeltery.sources.raw import read_raw
 from smeltery.sources.table import Table
 
 ADMINS = frozenset({"admins"})
-BRONZE_LINES = "bronze_order_items"
 
 POLICIES = Policies(
     row_filters=(
@@ -70,14 +70,21 @@ def visibility_by_role(raw_lines: DataFrame, category_revenue: DataFrame) -> Dat
 
 def channel_row_filter(spark: SparkSession, data_dir: str, groups: Collection[str] = ()) -> DataFrame:
     """The raw order lines that the channel filter shows to a member of ``groups``."""
-    return read_raw(spark, data_dir, "raw_order_items").where(POLICIES.visible(BRONZE_LINES, groups))
+    return open_silver(spark, data_dir).raw("order_items").where(POLICIES.visible(BRONZE_LINES, groups))
 
 
-def masked_order_items(spark: SparkSession, data_dir: str, readers: Mapping[str, Collection[str]] = ROLES) -> DataFrame:
+def masked_order_items(
+    spark: SparkSession, data_dir: str, readers: Mapping[str, Collection[str]] = ROLES
+) -> DataFrame:
     """The raw order lines as each reader sees them under the channel filter and the customer mask."""
-    raw = read_raw(spark, data_dir, "raw_order_items")
-    views = (POLICIES.serve(raw, BRONZE_LINES, groups).withColumn("reader_name", F.lit(name)) for name, groups in readers.items())
-    return reduce(DataFrame.union, views).select("reader_name", "order_id", "item_seq", "customer_id", "channel", "landing_date")
+    raw = open_silver(spark, data_dir).raw("order_items")
+    views = (
+        POLICIES.serve(raw, BRONZE_LINES, groups).select(
+            F.lit(name).alias("reader_name"), "order_id", "item_seq", "customer_id", "channel", "landing_date"
+        )
+        for name, groups in readers.items()
+    )
+    return reduce(DataFrame.union, views)
 
 
 def tag_mask_phones(
@@ -95,10 +102,10 @@ def tag_mask_phones(
 
 def tag_filter_gold(spark: SparkSession, data_dir: str, groups: Collection[str] = ()) -> DataFrame:
     """The Gold table as a member of ``groups`` sees it, after a refresh has replaced the tagged table."""
-    silver = DerivedSilver(spark, data_dir)
+    silver = open_silver(spark, data_dir)
     env = store_gold_inputs(silver, silver.raw("order_items"))
     gold = env.table(GOLD_TABLE)
-    gold.create_if_missing(daily_revenue(env.table("silver_order_items").read(), env.table("silver_dates").read()).schema)
+    gold.declare(daily_revenue(env.table(FACT_TABLE).read(), env.table("silver_dates").read()).schema)
     for column, tags in GOLD_TAGS.items():
         gold.tag(column, tags)
     rebuild_gold(env)
@@ -107,10 +114,11 @@ def tag_filter_gold(spark: SparkSession, data_dir: str, groups: Collection[str]
 
 def visible_data_by_principal(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every account: whether it is an admin through any chain of groups, and how much it can see."""
-    silver, direct = DerivedSilver(spark, data_dir), read_raw(spark, data_dir, "group_members")
+    silver, direct = open_silver(spark, data_dir), read_raw(spark, data_dir, "group_members")
     admins = memberships(direct).where(F.col("group_name").isin(*ADMINS)).selectExpr("member_name", "true AS is_admin")
     principals = lookup(accounts(direct), admins.distinct(), "member_name").fillna({"is_admin": False})
     lines = silver.lines("category_name", "line_total")
     category_revenue = lines.groupBy("category_name").agg(F.sum("line_total").alias("revenue"))
     visibility = visibility_by_role(silver.raw("order_items"), category_revenue)
+    # There is one row per role, so the broadcast cannot grow with the data.
     return lookup(principals.withColumnRenamed("member_name", "principal"), F.broadcast(visibility), "is_admin")

@@ -4,8 +4,8 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
-from smeltery.environment import Environment
-from smeltery.plans.access.policies import BRONZE_LINES, read_as
+from smeltery.environment import BRONZE_LINES, Environment
+from smeltery.plans.access.policies import read_as
 from smeltery.sources.raw import read_raw
 
 CHANNEL_SUMMARY = """
@@ -18,6 +18,17 @@ CHANNEL_SUMMARY = """
 """
 
 
+def register_views(env: Environment, groups: Collection[str]) -> list[str]:
+    """Let ``spark.table`` and ``spark.sql`` find each table by name, as a member of ``groups`` sees it now.
+
+    This suits a notebook, whose session has a single reader. Returns the names of the temporary views.
+    """
+    tables = env.tables()
+    for table in tables:
+        read_as(table, groups).createOrReplaceTempView(table.name)
+    return [table.name for table in tables]
+
+
 def query_as(env: Environment, statement: str, groups: Collection[str]) -> DataFrame:
     """Run a SELECT in which every table name stands for what a member of ``groups`` may see of that table.
 

@@ -10,18 +10,21 @@ from smeltery.functions.totals import count_total
 from smeltery.operators.profiling import value_counts
 from smeltery.session import run_together
 from smeltery.sources.files import read_delivery
-from smeltery.sources.raw import DIMENSIONS, SCHEMAS
+from smeltery.sources.raw import DIMENSIONS
 
 
 def refresh_bronze_dimensions(env: Environment) -> dict[str, int]:
-    """Replace each Bronze dimension with the export in its landing folder. Logs and returns the row counts."""
+    """Replace each Bronze dimension with the export in its landing folder. Logs and returns the row counts.
+
+    A table gets the columns that its export's header names, so a new column needs no change here.
+    """
     env.create_layers("bronze")
     return dict(run_together(env.spark, *(partial(_replace_with_export, env, name) for name in DIMENSIONS)))
 
 
 def _replace_with_export(env: Environment, name: str) -> tuple[str, int]:
     table = env.table(f"bronze_{name}")
-    stored = table.replace(read_delivery(env.spark, env.landing(name), "csv", SCHEMAS[f"raw_{name}"]))
+    stored = table.replace(read_delivery(env.spark, env.landing(name), "csv"))
     return table.name, stored.counts["written"]
 
 

@@ -3,13 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.sources.files import read_delivery
+from smeltery.sources.files import format_of, read_delivery
 from smeltery.sources.raw import SCHEMAS
-from smeltery.sources.table import Table, Version
+from smeltery.sources.table import Table
+from smeltery.sources.versions import Version
 
 
-def ingest_order_extract(bronze: Table, path: str, source_format: str) -> Version:
-    """Append one delivery, read with the declared schema and marked with its ``source_format``."""
+def ingest_order_extract(bronze: Table, path: str, source_format: str | None = None) -> Version:
+    """Append one delivery, read with the declared schema and marked with its ``source_format``.
+
+    Without a format, the suffix of the path decides.
+    """
+    source_format = source_format or format_of(path)
     rows = read_delivery(bronze.spark, path, source_format, SCHEMAS["raw_orders"])
     return bronze.append(rows.withColumn("source_format", F.lit(source_format)))
 

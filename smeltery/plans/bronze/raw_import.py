@@ -16,15 +16,20 @@ from smeltery.sources.raw import DIMENSIONS, SCHEMAS, read_raw
 log = logging.getLogger(__name__)
 
 
-def import_raw_tables(env: Environment, data_dir: str) -> None:
-    """Land the order lines and all five exports. Only customers with an order line are imported.
+def import_raw_tables(env: Environment, data_dir: str, all_customers: bool = False) -> None:
+    """Land the order lines and all five exports as CSV files.
 
     An export that is already there fails the import, before any order lines are landed a second time.
+
+    :param all_customers: also import the customers that no order line refers to.
     """
-    raw = partial(read_raw, env.spark, data_dir)
-    whole = [partial(land_export, env, name, raw(f"raw_{name}")) for name in DIMENSIONS if name != "customers"]
-    run_together(env.spark, *whole, lambda: land_referenced_customers(env, raw("raw_customers"), raw("raw_order_items")))
-    land_order_lines(env, raw("raw_order_items"))
+    exports = {name: read_raw(env.spark, data_dir, f"raw_{name}") for name in DIMENSIONS}
+    lines = read_raw(env.spark, data_dir, "raw_order_items")
+    steps = {name: partial(land_export, env, name, rows) for name, rows in exports.items()}
+    if not all_customers:
+        steps["customers"] = partial(land_referenced_customers, env, exports["customers"], lines)
+    run_together(env.spark, *steps.values())
+    land_order_lines(env, lines)
 
 
 def land_export(env: Environment, name: str, rows: DataFrame) -> int:

@@ -6,18 +6,17 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.environment import Environment
+from smeltery.environment import FACT_TABLE, GOLD_TABLE, Environment
 from smeltery.operators.changes import version_changes
 from smeltery.operators.joins import lookup
 from smeltery.operators.merge import replace_where
 from smeltery.plans.loads import split_off_last_day
 from smeltery.plans.silver.fact import load_lines
-from smeltery.plans.silver.layer import DerivedSilver
+from smeltery.plans.silver.layer import Silver, open_silver
 from smeltery.plans.silver.lines import LINE_KEY
 from smeltery.session import run_together
-from smeltery.sources.table import Version
+from smeltery.sources.versions import Version
 
-GOLD_TABLE = "gold_daily_category_revenue"
 GOLD_KEY = ("order_date", "category_name", "brand_name")
 CALENDAR_COLUMNS = ("order_date", "day_name", "quarter", "year")
 
@@ -34,18 +33,27 @@ def daily_revenue(lines: DataFrame, dates: DataFrame) -> DataFrame:
     )
 
 
+def refresh_gold(env: Environment, changed_dates_only: bool = False) -> DataFrame:
+    """Bring the daily revenue table up to date with Silver, and return it."""
+    if changed_dates_only:
+        refresh_gold_dates(env)
+    else:
+        rebuild_gold(env)
+    return env.table(GOLD_TABLE).read()
+
+
 def rebuild_gold(env: Environment, file_per_date: bool = False) -> Version:
     """Replace the Gold table as a whole from the stored Silver tables.
 
     :param file_per_date: lay the table out so that :func:`refresh_gold_dates` rewrites no other date.
     """
-    fact, calendar = env.table("silver_order_items"), env.table("silver_dates")
+    fact, calendar = env.table(FACT_TABLE), env.table("silver_dates")
     lines, dates = fact.latest(), calendar.latest()
     rows = daily_revenue(fact.read(lines), calendar.read(dates))
-    progress = {fact.name: lines.number, calendar.name: dates.number}
+    inputs = {fact.name: lines.number, calendar.name: dates.number}
     if file_per_date:
-        return env.table(GOLD_TABLE).replace(_spread_dates(rows), progress=progress, files_by="order_date")
-    return env.table(GOLD_TABLE).replace(rows, progress=progress)
+        return env.table(GOLD_TABLE).replace(_spread_dates(rows), built_from=inputs, files_by="order_date")
+    return env.table(GOLD_TABLE).replace(rows, built_from=inputs)
 
 
 def refresh_gold_dates(env: Environment) -> Column:
@@ -54,9 +62,9 @@ def refresh_gold_dates(env: Environment) -> Column:
     Whole dates are recomputed because distinct orders cannot be added to or subtracted from a count.
     If the Silver versions behind the stored Gold table are unknown or retired, all dates are rebuilt.
     """
-    gold, fact, calendar = env.table(GOLD_TABLE), env.table("silver_order_items"), env.table("silver_dates")
-    built = gold.latest()
-    old_lines, old_dates = fact.version_applied_by(built), calendar.version_applied_by(built)
+    gold, fact, calendar = env.table(GOLD_TABLE), env.table(FACT_TABLE), env.table("silver_dates")
+    built_from = gold.latest().built_from
+    old_lines, old_dates = fact.version_named_in(built_from), calendar.version_named_in(built_from)
     if not (old_lines.exists and old_dates.exists):
         rebuild_gold(env, file_per_date=True)
         return F.lit(True)
@@ -68,8 +76,8 @@ def refresh_gold_dates(env: Environment) -> Column:
     affected = _on_dates([day for (day,) in line_dates.union(calendar_dates).distinct().collect()])
 
     rows = daily_revenue(fact.read(lines).where(affected), calendar.read(dates))
-    progress = {fact.name: lines.number, calendar.name: dates.number}
-    replace_where(gold, affected, _spread_dates(rows), progress=progress, files_by="order_date")
+    inputs = {fact.name: lines.number, calendar.name: dates.number}
+    replace_where(gold, affected, _spread_dates(rows), built_from=inputs, files_by="order_date")
     return affected
 
 
@@ -83,12 +91,12 @@ def _spread_dates(gold_rows: DataFrame) -> DataFrame:
     return gold_rows.repartition(gold_rows.sparkSession.sparkContext.defaultParallelism, "order_date")
 
 
-def store_gold_inputs(silver: DerivedSilver, raw_lines: DataFrame) -> Environment:
+def store_gold_inputs(silver: Silver, raw_lines: DataFrame) -> Environment:
     """A fresh environment with the two Silver tables that Gold reads, loaded from the given lines."""
-    env = Environment.scratch(silver.spark)
+    env = Environment.scratch(raw_lines.sparkSession)
     run_together(
         env.spark,
-        lambda: load_lines(env.table("silver_order_items"), raw_lines, silver.assortment()),
+        lambda: load_lines(env.table(FACT_TABLE), raw_lines, silver.assortment()),
         lambda: env.table("silver_dates").replace(silver.dimension("dates")),
     )
     return env
@@ -96,17 +104,17 @@ def store_gold_inputs(silver: DerivedSilver, raw_lines: DataFrame) -> Environmen
 
 def gold_daily_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store Silver from the raw tables, build the Gold table from it and return that."""
-    silver = DerivedSilver(spark, data_dir)
+    silver = open_silver(spark, data_dir)
     env = store_gold_inputs(silver, silver.raw("order_items"))
     return env.table(GOLD_TABLE).read(rebuild_gold(env))
 
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Gold table after the last delivery was merged on its own; ``refreshed`` marks recomputed dates."""
-    silver = DerivedSilver(spark, data_dir)
+    silver = open_silver(spark, data_dir)
     earlier, last_delivery = split_off_last_day(silver.raw("order_items"))
     env = store_gold_inputs(silver, earlier)
     rebuild_gold(env, file_per_date=True)
-    load_lines(env.table("silver_order_items"), last_delivery, silver.assortment())
+    load_lines(env.table(FACT_TABLE), last_delivery, silver.assortment())
     refreshed = refresh_gold_dates(env)
     return env.table(GOLD_TABLE).read().withColumn("refreshed", refreshed)

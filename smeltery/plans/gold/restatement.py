@@ -3,24 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.environment import Environment
+from smeltery.environment import FACT_TABLE, GOLD_TABLE, Environment
 from smeltery.functions.totals import count_total, money_total
-from smeltery.plans.gold.daily_revenue import GOLD_KEY, GOLD_TABLE, rebuild_gold, store_gold_inputs
+from smeltery.plans.gold.daily_revenue import GOLD_KEY, rebuild_gold, store_gold_inputs
 from smeltery.plans.loads import split_off_last_day
+from smeltery.plans.silver.assortment import Assortment
 from smeltery.plans.silver.dimensions import conform_product_codes
 from smeltery.plans.silver.fact import restate_lookups
-from smeltery.plans.silver.layer import DerivedSilver
-from smeltery.plans.silver.lines import Assortment
+from smeltery.plans.silver.layer import open_silver
 from smeltery.session import run_together
 from smeltery.sources.raw import read_raw
 
 
-def restate_revenue(env: Environment, assortment: Assortment) -> DataFrame:
-    """Store new products, correct the fact and Gold tables, and return the Gold groups that moved."""
+def restate_revenue(env: Environment, assortment: Assortment, new_products: DataFrame) -> DataFrame:
+    """Store new conformed products, correct the fact and Gold tables, and return the Gold groups that moved.
+
+    :param assortment: the dimensions that the stored lines were looked up in.
+    """
     gold = env.table(GOLD_TABLE)
     before = gold.read()
-    products = env.table("silver_products").store(assortment.products)
-    restate_lookups(env.table("silver_order_items"), assortment._replace(products=products))
+    renewed = assortment._replace(products=env.table("silver_products").store(new_products))
+    restate_lookups(env.table(FACT_TABLE), renewed, previous=assortment, built_from={})
     return moved_groups(before, gold.read(rebuild_gold(env)))
 
 
@@ -38,9 +41,9 @@ def moved_groups(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def gold_restate_after_product_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """What moves in Gold when the newest product snapshot replaces the product export."""
-    silver = DerivedSilver(spark, data_dir)
+    silver = open_silver(spark, data_dir)
     assortment = silver.assortment()
     env = store_gold_inputs(silver, silver.raw("order_items"))
     run_together(spark, lambda: rebuild_gold(env), lambda: env.table("silver_products").replace(assortment.products))
     _, newest = split_off_last_day(read_raw(spark, data_dir, "product_snapshots"), "snapshot_date")
-    return restate_revenue(env, assortment._replace(products=conform_product_codes(newest)))
+    return restate_revenue(env, assortment, conform_product_codes(newest))

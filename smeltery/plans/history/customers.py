@@ -55,10 +55,11 @@ def with_customer_as_of(
     moments = raw_orders.select("customer_id", "order_time").union(log.select("customer_id", "changed_at"))
     slice_no = hot_key_slices(moments, "customer_id", "order_time", min_slice_rows)
     orders = current_orders(raw_orders).select("order_id", "customer_id", "order_time", "amount")
+    contact = ("email", "region", "loyalty_tier")
     return as_of(orders, states, "customer_id", "order_time", "state", slice_no).selectExpr(
         *orders.columns,
         "coalesce(state.found_in, 'unknown') AS found_in",
-        *(f"IF(state.found_in = 'deleted', NULL, state.{name}) AS {name}" for name in ("email", "region", "loyalty_tier")),
+        *(f"IF(state.found_in = 'deleted', NULL, state.{name}) AS {name}" for name in contact),
     )
 
 

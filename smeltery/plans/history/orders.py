@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.text import folded
 from smeltery.operators.dedup import keep_greatest
+from smeltery.plans.silver.layer import open_silver
 from smeltery.plans.silver.orders import HEADER_PRECEDENCE
-from smeltery.sources.raw import read_raw
 
 
 def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each change of status occurs and how many days it takes. Case and padding are no change."""
-    extracts = keep_greatest(read_raw(spark, data_dir, "raw_orders"), ["order_id", "extract_date"], HEADER_PRECEDENCE)
+    raw = open_silver(spark, data_dir).raw("orders")
+    extracts = keep_greatest(raw, ["order_id", "extract_date"], HEADER_PRECEDENCE)
     # An order now has one row per extract at most, so none can swamp the window.
     over_time = Window.partitionBy("order_id").orderBy("extract_date")
     steps = extracts.select(

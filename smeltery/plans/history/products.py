@@ -1,15 +1,20 @@
 """Products over time, from repeated full exports that say nothing about what changed."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.environment import Environment
 from smeltery.functions.text import folded
-from smeltery.operators.changes import snapshot_changes, validity_periods
+from smeltery.operators.changes import extend_periods, snapshot_changes, validity_periods
 from smeltery.operators.dedup import keep_least
 from smeltery.operators.joins import lookup
-from smeltery.plans.silver.layer import DerivedSilver
+from smeltery.plans.loads import last_day
+from smeltery.plans.silver.layer import open_silver
 from smeltery.sources.raw import read_raw
+from smeltery.sources.table import Table
+from smeltery.sources.versions import Version
 
 
 def product_changes(exports: DataFrame, include_first: bool = True) -> DataFrame:
@@ -25,6 +30,18 @@ def product_changes(exports: DataFrame, include_first: bool = True) -> DataFrame
     return changes.where(F.col("snapshot_date") > identified.agg(F.min("snapshot_date")).scalar())
 
 
+def product_history(exports: DataFrame) -> DataFrame:
+    """The periods in which each product was listed with unchanged attributes, from all exports at once."""
+    return validity_periods(product_changes(exports), "product_id", "snapshot_date")
+
+
+def record_export(history: Table, export: DataFrame, day: date) -> Version:
+    """Bring a stored :func:`product_history` up to the export of one more day."""
+    snapshot = keep_least(export.drop("snapshot_date").where("product_id IS NOT NULL"), ["product_id"])
+    # An export without any product is a failed delivery, not the end of the whole catalog.
+    return history.latest() if snapshot.isEmpty() else extend_periods(history, snapshot, "product_id", day)
+
+
 def cdc_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each product export changed against the one before it."""
     return product_changes(read_raw(spark, data_dir, "product_snapshots"), include_first=False)
@@ -32,28 +49,38 @@ def cdc_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scd2_from_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the periods in which each product was listed with unchanged attributes."""
-    changes = product_changes(read_raw(spark, data_dir, "product_snapshots"))
-    history = validity_periods(changes, "product_id", "snapshot_date")
+    history = product_history(read_raw(spark, data_dir, "product_snapshots"))
     return Environment.scratch(spark).table("silver_product_history").store(history)
 
 
+def scd2_add_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same history as a nightly job keeps it: stored up to the last export, which is then merged in alone."""
+    exports = read_raw(spark, data_dir, "product_snapshots")
+    day = last_day(exports, "snapshot_date") or date.today()
+    history = Environment.scratch(spark).table("silver_product_history")
+    history.replace(product_history(exports.where(F.col("snapshot_date") < day)))
+    return history.read(record_export(history, exports.where(F.col("snapshot_date") == day), day))
+
+
 def revenue_by_category_at_sale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue by the category that each product had on the day it was sold.
 
     Unlike Gold, these figures stay the same when a product later moves. ``listed`` is false for products
     that no export listed on that day.
     """
-    silver = DerivedSilver(spark, data_dir)
-    changes = product_changes(read_raw(spark, data_dir, "product_snapshots"))
+    silver = open_silver(spark, data_dir)
     period = F.struct("start_at", "end_at", folded("category_code").alias("category_code"))
     # A product has one period per export at most, so its history fits one row.
-    by_product = validity_periods(changes, "product_id", "snapshot_date").groupBy("product_id")
+    by_product = product_history(read_raw(spark, data_dir, "product_snapshots")).groupBy("product_id")
     histories = by_product.agg(F.collect_list(period).alias("periods"))
     lines = silver.lines("product_id", "order_date", "line_total").where("order_date IS NOT NULL")
     then = F.expr("get(filter(periods, p -> p.start_at <= order_date AND (order_date < p.end_at) IS NOT FALSE), 0)")
     placed = lookup(lines, histories, "product_id").withColumn("period", then)
     coded = placed.selectExpr(
-        "trunc(order_date, 'month') AS order_month", "period IS NOT NULL AS listed", "period.category_code", "line_total"
+        "trunc(order_date, 'month') AS order_month",
+        "period IS NOT NULL AS listed",
+        "period.category_code",
+        "line_total",
     )
     named = lookup(coded, silver.dimension("categories"), "category_code")
     return named.groupBy("order_month", "listed", "category_name").agg(

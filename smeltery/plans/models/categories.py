@@ -34,7 +34,7 @@ def predict_categories(products: DataFrame) -> DataFrame:
     described, found = materialize_measured(
         products.select("product_id", "known_code", product_features().alias("features")), labels=F.count("known_code")
     )
-    features = spread(described, "product_id").select("product_id", "known_code", F.explode("features").alias("feature"))
+    features = spread(described, "product_id").selectExpr("product_id", "known_code", "explode(features) AS feature")
     code = F.col("known_code").alias("code")
     counts = features.where("known_code IS NOT NULL").groupBy("feature", code).agg(F.count("*").alias("seen"))
     sizes = described.where("known_code IS NOT NULL").groupBy(code).agg(F.count("*").alias("size"))
@@ -58,4 +58,5 @@ def predict_product_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's known category, if its code is a real one, and the category that the model expects."""
     silver = open_silver(spark, data_dir)
     real_codes = silver.dimension("categories").selectExpr("category_code", "category_code AS known_code")
-    return predict_categories(lookup(silver.dimension("products").where("product_id IS NOT NULL"), real_codes, "category_code"))
+    products = silver.dimension("products").where("product_id IS NOT NULL")
+    return predict_categories(lookup(products, real_codes, "category_code"))

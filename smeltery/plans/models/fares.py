@@ -13,7 +13,11 @@ from smeltery.sources.scratch import materialize, materialize_measured
 
 TRAINING_END = date(2026, 1, 18)
 ZONES = ("pickup_zip", "dropoff_zip")
-USABLE = "pickup_time IS NOT NULL AND trip_distance > 0 AND fare_amount > 0 AND greatest(trip_distance, fare_amount) < double('inf')"
+# Spark sorts NaN above infinity, so the last test rules out both.
+USABLE = """
+    pickup_time IS NOT NULL AND trip_distance > 0 AND fare_amount > 0
+    AND greatest(trip_distance, fare_amount) < double('inf')
+"""
 
 # Beyond these a reading is a fault of the meter, not a trip.
 MAX_MINUTES = 180
@@ -43,7 +47,8 @@ def _plausible(trips: DataFrame) -> DataFrame:
     banded = trips.where(F.col("trip_distance") <= MAX_MILES).withColumn("band", F.floor(2 * F.log2("trip_distance")))
     medians = banded.groupBy("band").agg(F.percentile_approx("fare_amount", 0.5, 200).alias("median_fare"))
     ratio = F.col("fare_amount") / F.col("median_fare")
-    return lookup(banded, medians, "band").where(ratio.between(1 / MAX_FARE_RATIO, MAX_FARE_RATIO)).select(*trips.columns)
+    near_median = ratio.between(1 / MAX_FARE_RATIO, MAX_FARE_RATIO)
+    return lookup(banded, medians, "band").where(near_median).select(*trips.columns)
 
 
 def _meter_readings() -> list[Column]:
@@ -67,7 +72,8 @@ def _zone_corrections(examples: DataFrame, zone: str) -> DataFrame:
 
 
 def _corrected(trips: DataFrame, corrections: DataFrame, zone: str) -> DataFrame:
-    corrected = F.expr("predicted_fare + coalesce(trust * (mean_error + slope * (predicted_fare - mean_prediction)), 0)")
+    expected_error = F.expr("mean_error + slope * (predicted_fare - mean_prediction)")
+    corrected = F.col("predicted_fare") + F.zeroifnull(F.col("trust") * expected_error)
     return lookup(trips, corrections, zone).withColumn("predicted_fare", corrected).select(*trips.columns)
 
 

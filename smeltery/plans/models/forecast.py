@@ -23,7 +23,8 @@ def forecast_daily_revenue(daily: DataFrame, start: date, days: int) -> DataFram
     ignores sales peaks and single huge orders.
     """
     span = F.sequence(F.lit(start - timedelta(weeks=HISTORY_WEEKS)), F.lit(start + timedelta(days=days - 1)))
-    categories = daily.where(F.col("order_date") < start).groupBy("category_name").agg(F.min("order_date").alias("since"))
+    earlier = daily.where(F.col("order_date") < start)
+    categories = earlier.groupBy("category_name").agg(F.min("order_date").alias("since"))
     every_day = (
         categories.withColumn("order_date", F.explode(span))
         .join(daily, ["category_name", "order_date"], "left")
@@ -63,7 +64,9 @@ def _weekly_growth(history: DataFrame) -> float:
     return max(-MAX_WEEKLY_GROWTH, min(MAX_WEEKLY_GROWTH, median.first()[0] or 0.0))
 
 
-def forecast_category_revenue(spark: SparkSession, data_dir: str, start: date = FORECAST_START, days: int = 14) -> DataFrame:
+def forecast_category_revenue(
+    spark: SparkSession, data_dir: str, start: date = FORECAST_START, days: int = 14
+) -> DataFrame:
     """Two weeks of forecast revenue per category, beside what really happened."""
     daily = daily_category_revenue(spark, data_dir).where("category_name IS NOT NULL")
     return forecast_daily_revenue(materialize(daily), start, days)

@@ -29,16 +29,20 @@ def recommend(lines: DataFrame, products: DataFrame, per_customer: int) -> DataF
     catalog = products.selectExpr("product_id AS item", "coalesce(category_code, '') AS category")
     sales = lines.selectExpr("order_id AS basket", "customer_id", "product_id AS item")
     sales = materialize(lookup(sales, catalog, "item").where("category IS NOT NULL"))
+    to_customers = sales.where("customer_id IS NOT NULL")
     contents, owned = run_together(
         lines.sparkSession,
         lambda: materialize(sales.select("basket", "item", "category").distinct()),
-        lambda: materialize(sales.where("customer_id IS NOT NULL").select("customer_id", "item", "category").distinct()),
+        lambda: materialize(to_customers.select("customer_id", "item", "category").distinct()),
     )
     popularity = materialize(contents.groupBy("item", "category").agg(F.count("*").alias("orders")))
 
-    candidates = _by_rules(owned, contents.drop("category"), popularity).unionByName(_best_sellers(owned, popularity, per_customer))
+    by_rules = _by_rules(owned, contents.drop("category"), popularity)
+    candidates = by_rules.unionByName(_best_sellers(owned, popularity, per_customer))
     scored = not_matching(candidates, owned, "customer_id", "item").groupBy("customer_id", "item").agg(
-        F.expr("double(sum(CAST(score AS decimal(24,12)))) AS score"), F.expr("max(struct(score, reason)).reason AS reason")
+        # A sum of decimals does not depend on row order, so ties fall the same way in every run.
+        F.expr("double(sum(CAST(score AS decimal(24,12)))) AS score"),
+        F.expr("max(struct(score, reason)).reason AS reason"),
     )
     best = top_per_key(scored, ["customer_id"], [F.desc("score"), F.asc("item")], per_customer, "product_rank")
     return best.selectExpr("customer_id", "product_rank", "item AS product_id", "score", "reason")
@@ -60,7 +64,9 @@ def _best_sellers(owned: DataFrame, popularity: DataFrame, per_customer: int) ->
     window = SlicedWindow(["category"], "standing", F.expr("standing.fewer * 256 + shiftright(standing.lot, 24)"))
     charts = window.with_columns(ordered, place=window.running_sum(F.lit(1)))
     category_orders = popularity.groupBy("category").agg(F.sum("orders").alias("category_orders"))
-    shares = lookup(charts, category_orders, "category").selectExpr("category", "place", "item", "orders / category_orders AS share")
+    shares = lookup(charts, category_orders, "category").selectExpr(
+        "category", "place", "item", "orders / category_orders AS share"
+    )
 
     tastes = owned.groupBy("customer_id", "category").agg(F.count("*").alias("bought"))
     favourites = keep_greatest(tastes, ["customer_id"], ["bought", "category"])

@@ -26,8 +26,9 @@ def segment_buyers(lines: DataFrame, segments: int) -> DataFrame:
         F.count_distinct("order_id").alias("orders"),
         F.sum("line_total").alias("revenue"),
     )
-    buyers, found = materialize_measured(totals, buyers=F.count("*"))
-    buyers = buyers.withColumn("recency_days", F.datediff(F.lit(buyers.agg(F.max("last_date")).first()[0]), "last_date"))
+    last_day = F.unix_date("last_date")
+    buyers, found = materialize_measured(totals, buyers=F.count("*"), today=F.zeroifnull(F.max(last_day)))
+    buyers = buyers.withColumn("recency_days", found["today"] - last_day)
     if found["buyers"] < 2:
         return buyers.select("customer_id", *MEASURES, F.lit(1).alias("segment_no"))
 

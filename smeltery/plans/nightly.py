@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from smeltery.environment import Environment
 from smeltery.plans.bronze.dimensions import refresh_bronze_dimensions
-from smeltery.plans.gold.daily_revenue import GOLD_TABLE, rebuild_gold, refresh_gold_dates
+from smeltery.plans.gold.daily_revenue import refresh_gold
 from smeltery.plans.silver.refresh import refresh_silver
 from smeltery.session import run_together
 from smeltery.streaming.ingest import ingest_order_lines
@@ -21,8 +21,4 @@ def run_nightly(env: Environment, changed_dates_only: bool = False) -> DataFrame
     env.create_layers()
     run_together(env.spark, lambda: ingest_order_lines(env), lambda: refresh_bronze_dimensions(env))
     refresh_silver(env)
-    if changed_dates_only:
-        refresh_gold_dates(env)
-    else:
-        rebuild_gold(env)
-    return env.table(GOLD_TABLE).read()
+    return refresh_gold(env, changed_dates_only)

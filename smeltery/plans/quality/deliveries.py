@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from smeltery.functions.dates import iso_date
+from smeltery.plans.silver.layer import open_silver
 from smeltery.plans.silver.lines import LINE_KEY, NUMBERS
-from smeltery.sources.raw import read_raw
 
 BIGINT_TEXT = r"^ *[+-]?\d{1,18} *\z"
 DOUBLE_TEXT = r"^ *[+-]?\d+(\.\d+)? *\z"
@@ -30,9 +30,8 @@ def completeness_per_day(raw: DataFrame) -> DataFrame:
     )
     calendar = raw.selectExpr("explode(sequence(min(landing_date), max(landing_date))) AS landing_date")
     every_day = calendar.join(daily, "landing_date", "left").fillna(0)
-    return every_day.selectExpr(
-        "landing_date", "row_count", "row_count = 0 AS file_missing", "undated_rows", "late_rows", "max_days_late", "resent_rows"
-    )
+    lateness = ("undated_rows", "late_rows", "max_days_late")
+    return every_day.selectExpr("landing_date", "row_count", "row_count = 0 AS file_missing", *lateness, "resent_rows")
 
 
 def types_per_day(raw: DataFrame, columns: list[str]) -> DataFrame:
@@ -52,17 +51,17 @@ def types_per_day(raw: DataFrame, columns: list[str]) -> DataFrame:
 
 def landing_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing files, late rows and keys sent again, per calendar day."""
-    return completeness_per_day(read_raw(spark, data_dir, "raw_order_items"))
+    return completeness_per_day(open_silver(spark, data_dir).raw("order_items"))
 
 
 def landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a reader that infers types would have seen a column change its type."""
-    return types_per_day(read_raw(spark, data_dir, "raw_order_items"), ["dt", *NUMBERS])
+    return types_per_day(open_silver(spark, data_dir).raw("order_items"), ["dt", *NUMBERS])
 
 
 def distinct_landing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct raw row once, with how often it was delivered and when first and last."""
-    raw = read_raw(spark, data_dir, "raw_order_items")
+    raw = open_silver(spark, data_dir).raw("order_items")
     return raw.groupBy(*raw.drop("landing_date").columns).agg(
         F.count("*").alias("copies"),
         F.min("landing_date").alias("first_landed"),

@@ -11,7 +11,7 @@ from smeltery.functions.text import alphanumeric_code, folded
 from smeltery.functions.totals import count_total, money_total
 from smeltery.operators.dedup import repeated_keys
 from smeltery.operators.joins import lookup, not_matching
-from smeltery.plans.silver.layer import DerivedSilver, open_silver
+from smeltery.plans.silver.layer import open_silver
 from smeltery.plans.silver.orders import current_orders
 from smeltery.session import small_frame
 
@@ -22,7 +22,9 @@ ROUNDING_ALLOWANCE = "0.01"
 def duplicate_keys(rows: DataFrame, key: Column) -> DataFrame:
     """Each non-null ``business_key`` held more than once: its ``copies``, and how many ``variants`` they are."""
     variants = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    keys = variants.groupBy(key.alias("business_key")).agg(F.sum("_copies").alias("copies"), F.count("*").alias("variants"))
+    keys = variants.groupBy(key.alias("business_key")).agg(
+        F.sum("_copies").alias("copies"), F.count("*").alias("variants")
+    )
     return keys.where("business_key IS NOT NULL AND copies > 1")
 
 
@@ -36,8 +38,11 @@ def duplicate_business_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         "brands": alphanumeric_code("brand_code"),
         "categories": folded("category_code"),
     }
-    silver = DerivedSilver(spark, data_dir)
-    found = (duplicate_keys(silver.raw(name).drop("landing_date"), key).select(F.lit(f"raw_{name}").alias("table_name"), "*") for name, key in keys.items())
+    silver = open_silver(spark, data_dir)
+    found = (
+        duplicate_keys(silver.raw(name).drop("landing_date"), key).selectExpr(f"'raw_{name}' AS table_name", "*")
+        for name, key in keys.items()
+    )
     return reduce(DataFrame.union, found)
 
 
@@ -67,14 +72,19 @@ def join_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Copies per key are multiplied with totals per key, so the feared join never runs.
     """
-    silver = DerivedSilver(spark, data_dir)
+    silver = open_silver(spark, data_dir)
     raw_keys = _labelled_keys(
         (silver.raw("products"), {"raw_products": "product_id"}),
         (silver.raw("brands"), {"raw_brands": alphanumeric_code("brand_code")}),
         (silver.raw("categories"), {"raw_categories": folded("category_code")}),
         (silver.raw("dates"), {"raw_dates": day_first_date("date")}),
     )
-    line_keys = {"raw_products": "product_id", "raw_brands": "brand_code", "raw_categories": "category_code", "raw_dates": "order_date"}
+    line_keys = {
+        "raw_products": "product_id",
+        "raw_brands": "brand_code",
+        "raw_categories": "category_code",
+        "raw_dates": "order_date",
+    }
 
     # Totals per product and per date. The null in the other column matches nothing, like a real null.
     lines = silver.lines("product_id", "order_date", "line_total")
@@ -86,8 +96,8 @@ def join_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     multiplied = lookup(keyed, repeated_keys(raw_keys, ["label", "key"]), "label", "key").where("copies > 1")
 
     every_dimension = small_frame(spark, [(name,) for name in line_keys], "label string")
-    by_dimension = multiplied.unionByName(every_dimension, allowMissingColumns=True).groupBy(F.col("label").alias("dimension_name"))
-    return by_dimension.agg(
+    listed = multiplied.unionByName(every_dimension, allowMissingColumns=True)
+    return listed.groupBy(F.col("label").alias("dimension_name")).agg(
         count_total("lines").alias("multiplied_lines"),
         count_total(F.expr("lines * (copies - 1)")).alias("extra_rows"),
         money_total(F.expr("revenue * (copies - 1)")).alias("extra_revenue"),
@@ -109,7 +119,7 @@ def compare_headers_with_lines(orders: DataFrame, lines: DataFrame) -> DataFrame
 
 def orders_lines_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders on which the header extracts and the loaded lines disagree."""
-    silver = DerivedSilver(spark, data_dir)
+    silver = open_silver(spark, data_dir)
     return compare_headers_with_lines(current_orders(silver.raw("orders")), silver.lines("order_id", "line_total"))
 
 
@@ -117,7 +127,8 @@ def _labelled_keys(*sources: tuple[DataFrame, Mapping[str, Column | str]], keep:
     """Keys of several tables as rows of ``label`` and text ``key``, so that one scan and one join serve all."""
 
     def unpivoted(rows: DataFrame, keys: Mapping[str, Column | str]) -> DataFrame:
-        texts = [(F.col(key) if isinstance(key, str) else key).cast("string").alias(label) for label, key in keys.items()]
+        columns = {label: F.col(key) if isinstance(key, str) else key for label, key in keys.items()}
+        texts = [column.cast("string").alias(label) for label, column in columns.items()]
         return rows.select(*keep, *texts).unpivot(list(keep), list(keys), "label", "key")
 
     return reduce(DataFrame.union, (unpivoted(*source) for source in sources))

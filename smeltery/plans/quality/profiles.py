@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from smeltery.functions.text import ascii_folded, shape
 from smeltery.operators.profiling import value_counts
 from smeltery.plans.silver.dimensions import PRODUCT_SIZES
+from smeltery.plans.silver.layer import open_silver
 from smeltery.plans.silver.lines import ACCEPTED, NUMBERS, line_total, with_parsed_numbers
-from smeltery.sources.raw import read_raw
 
 # The spellings whose meaning survives the removal of everything but digits, points and minus signs.
 SAFE_MONEY = r"^ *-?\$?(\d+|\d{1,3}(,\d{3})++)(\.\d+)?( USD)? *\z"
@@ -20,7 +20,8 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A gap between ``distinct_values`` and ``distinct_folded`` shows values that differ only in case or padding.
     """
-    tables = {name: read_raw(spark, data_dir, name) for name in ("raw_order_items", "raw_products", "raw_customers")}
+    silver = open_silver(spark, data_dir)
+    tables = {f"raw_{name}": silver.raw(name) for name in ("order_items", "products", "customers")}
     by_folded_value = value_counts(tables).groupBy("table_name", "column_name", ascii_folded("value").alias("folded"))
     folded_values = by_folded_value.agg(
         F.expr("sum(row_count) AS rows"),
@@ -40,18 +41,18 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dirty_value_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every format that occurs in the raw number and date columns, however rare, with an example."""
+    silver = open_silver(spark, data_dir)
     examined = {
-        "raw_order_items": ["dt", *NUMBERS],
-        "raw_products": ["weight_grams", *PRODUCT_SIZES, "rating_count"],
+        "raw_order_items": silver.raw("order_items").select("dt", *NUMBERS),
+        "raw_products": silver.raw("products").select("weight_grams", *PRODUCT_SIZES, "rating_count"),
     }
-    values = value_counts({name: read_raw(spark, data_dir, name).select(*columns) for name, columns in examined.items()})
-    by_shape = values.where("row_count > 0").groupBy("column_name", shape("value").alias("shape"))
+    by_shape = value_counts(examined).where("row_count > 0").groupBy("column_name", shape("value").alias("shape"))
     return by_shape.agg(F.sum("row_count").alias("row_count"), F.min("value").alias("example"))
 
 
 def lossy_number_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted texts such as ``'(8.99)'`` that tolerant parsing may have misread, and the revenue on them."""
-    accepted = with_parsed_numbers(read_raw(spark, data_dir, "raw_order_items")).where(ACCEPTED)
+    accepted = with_parsed_numbers(open_silver(spark, data_dir).raw("order_items")).where(ACCEPTED)
     unsafe = {name: ~F.col(name).rlike(pattern) for name, pattern in SAFE_SPELLINGS.items()}
     cells = (
         F.struct(

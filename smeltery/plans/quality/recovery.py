@@ -8,7 +8,6 @@ from smeltery.functions.totals import count_total, money_total
 from smeltery.operators.joins import lookup, not_matching
 from smeltery.plans.silver.layer import open_silver
 from smeltery.plans.silver.lines import clean_lines
-from smeltery.sources.raw import read_raw
 
 # The English words for 1 to 12, in order.
 NUMBER_WORDS = ["one", "two", "three", "four", "five", "six", "seven", "eight", "nine", "ten", "eleven", "twelve"]
@@ -22,7 +21,7 @@ def with_spelled_quantities(raw: DataFrame) -> DataFrame:
 
 def recover_spelled_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rejected order lines that become clean lines once a quantity such as ``'Two'`` is read as 2."""
-    return clean_lines(with_spelled_quantities(read_raw(spark, data_dir, "raw_order_items")))
+    return clean_lines(with_spelled_quantities(open_silver(spark, data_dir).raw("order_items")))
 
 
 def brand_code_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,8 +31,9 @@ def brand_code_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     silver = open_silver(spark, data_dir)
     products, brands, _ = silver.assortment()
-    unbranded = not_matching(products, brands, "brand_code").withColumn("repaired_code", alphanumeric_code("brand_code"))
-    repairable = unbranded.join(brands.selectExpr("brand_code AS repaired_code", "brand_name"), "repaired_code")
+    unbranded = not_matching(products, brands, "brand_code")
+    recoded = unbranded.withColumn("repaired_code", alphanumeric_code("brand_code"))
+    repairable = recoded.join(brands.selectExpr("brand_code AS repaired_code", "brand_name"), "repaired_code")
     by_product = silver.lines("product_id", "line_total").groupBy("product_id")
     sales = by_product.agg(F.count("*").alias("lines"), F.sum("line_total").alias("sold"))
     by_code = lookup(repairable, sales, "product_id").groupBy("brand_code", "repaired_code", "brand_name")

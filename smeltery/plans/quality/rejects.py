@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from smeltery.environment import Environment
+from smeltery.plans.silver.layer import open_silver
 from smeltery.plans.silver.lines import ACCEPTED, LINE_KEY, clean_lines, rejected_lines, with_parsed_numbers
-from smeltery.session import run_together
-from smeltery.sources.raw import read_raw
+from smeltery.session import run_together, spread
 
 FATES = ("rejected_rows", "superseded_rows", "loaded_rows")
 
 
 def store_accepted_and_rejected(env: Environment, raw: DataFrame) -> DataFrame:
     """Store the readable rows and the others in separate tables, and return the others."""
+    raw = spread(raw, *LINE_KEY)
     _, quarantined = run_together(
         env.spark,
         lambda: env.table("silver_accepted_order_items").replace(clean_lines(raw)),
@@ -47,10 +48,10 @@ def reconcile(raw: DataFrame, fates: DataFrame) -> DataFrame:
 
 def quarantine_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order lines that Silver drops, in raw form and with the reasons, so that they can be repaired."""
-    return store_accepted_and_rejected(Environment.scratch(spark), read_raw(spark, data_dir, "raw_order_items"))
+    return store_accepted_and_rejected(Environment.scratch(spark), open_silver(spark, data_dir).raw("order_items"))
 
 
 def reconcile_fact_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw order line accounted for, by daily file, as rejected, superseded or loaded."""
-    raw = read_raw(spark, data_dir, "raw_order_items")
+    raw = open_silver(spark, data_dir).raw("order_items")
     return reconcile(raw, fates_per_delivery(raw))

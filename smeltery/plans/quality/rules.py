@@ -6,10 +6,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.environment import Environment
-from smeltery.operators.expectations import Rule, expect, judge_rules
-from smeltery.plans.silver.layer import DerivedSilver
+from smeltery.operators.expectations import Rule, judge_rules, store_checked
+from smeltery.plans.silver.layer import open_silver
 from smeltery.plans.silver.lines import LINE_KEY, clean_lines
-from smeltery.sources.raw import read_raw
+from smeltery.session import spread
 
 PLAUSIBLE_NUMBERS = (
     Rule("positive_quantity", "quantity > 0", "drop"),
@@ -36,14 +36,15 @@ MAX_DROP_RATE = Fraction(1, 5)
 
 def expect_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the readable order lines that survive the rules, each with its warnings."""
-    checked = expect(clean_lines(read_raw(spark, data_dir, "raw_order_items")), LINE_RULES)
-    survivors = checked.select(*LINE_KEY, "landing_date", "line_total", "warnings")
-    return Environment.scratch(spark).table("silver_checked_order_items").store(survivors)
+    lines = clean_lines(spread(open_silver(spark, data_dir).raw("order_items"), *LINE_KEY))
+    checked = Environment.scratch(spark).table("silver_checked_order_items")
+    columns = [*LINE_KEY, "landing_date", "line_total", "warnings"]
+    return checked.read(store_checked(checked, lines, LINE_RULES, columns))
 
 
 def violation_rates(spark: SparkSession, data_dir: str, max_drop_rate: Fraction = MAX_DROP_RATE) -> DataFrame:
     """How often each drop rule is broken, and whether it may therefore drop rows or should only warn."""
-    silver = DerivedSilver(spark, data_dir)
+    silver = open_silver(spark, data_dir)
     checks = (
         (silver.dimension("dates"), DATE_RULES),
         (silver.dimension("products"), PRODUCT_RULES),

@@ -7,18 +7,19 @@ from smeltery.operators.windows import rank_descending
 from smeltery.plans.gold.order_sales import revenue_per_customer
 from smeltery.plans.silver.dimensions import conform_customers
 from smeltery.plans.silver.layer import Silver, open_silver
+from smeltery.plans.silver.layer import open_silver
 from smeltery.plans.silver.orders import current_orders
-from smeltery.sources.raw import read_raw
 
 
 def purchases(silver: Silver, *columns: str) -> DataFrame:
     """The lines that have both a ``customer_id`` and an ``order_date``, with the given further columns."""
-    return silver.lines("customer_id", "order_date", *columns).where("customer_id IS NOT NULL AND order_date IS NOT NULL")
+    lines = silver.lines("customer_id", "order_date", *columns)
+    return lines.where("customer_id IS NOT NULL AND order_date IS NOT NULL")
 
 
 def customer_revenue_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """All customers ranked by the amount of their orders, highest first. Ties share a rank."""
-    revenue = revenue_per_customer(current_orders(read_raw(spark, data_dir, "raw_orders")))
+    revenue = revenue_per_customer(current_orders(open_silver(spark, data_dir).raw("orders")))
     return rank_descending(revenue, "revenue", "revenue_rank")
 
 
@@ -67,6 +68,5 @@ def weekly_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     # Every member is active in the cohort's own week, so its largest cell is its size.
     sized = cells.withColumn("cohort_size", F.max("active_customers").over(Window.partitionBy("cohort_week")))
-    return sized.selectExpr(
-        "cohort_week", "weeks_since", "active_customers", "cohort_size", "active_customers / cohort_size AS retention", "revenue"
-    )
+    retention = F.expr("active_customers / cohort_size AS retention")
+    return sized.select("cohort_week", "weeks_since", "active_customers", "cohort_size", retention, "revenue")

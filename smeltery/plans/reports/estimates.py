@@ -40,8 +40,12 @@ def daily_sketches(lines: DataFrame) -> DataFrame:
 
 def distinct_counts_by_period(sketches: DataFrame) -> DataFrame:
     """Distinct orders and customers by month, category, both and overall, from :func:`daily_sketches` alone."""
-    estimates = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"approx_{name}") for name in ("orders", "customers"))
-    return subtotals(sketches.withColumn("order_month", F.trunc("order_date", "month")), PERIOD_LEVELS, *estimates)
+    return subtotals(
+        sketches.withColumn("order_month", F.trunc("order_date", "month")),
+        PERIOD_LEVELS,
+        F.hll_sketch_estimate(F.hll_union_agg("orders")).alias("approx_orders"),
+        F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("approx_customers"),
+    )
 
 
 def line_total_quantiles(lines: DataFrame, group: str) -> DataFrame:
@@ -70,7 +74,10 @@ def hot_keys(rows: DataFrame, columns: Sequence[str], min_share: float) -> DataF
     counts just those candidates, which weeds out the false ones.
     """
     candidates = rows.stat.freqItems(list(columns), min_share / 2).first()
-    watched = rows.select(*(F.when(F.col(name).isin(values), F.col(name)).alias(name) for name, values in zip(columns, candidates, strict=True)))
+    # All other values become null, so they are counted together and the total comes from the same pass.
+    watched = rows.withColumns(
+        {name: F.when(F.col(name).isin(candidates[f"{name}_freqItems"]), F.col(name)) for name in columns}
+    )
     counts = watched.unpivot([], list(columns), "column_name", "key_value").groupBy("column_name", "key_value").count()
     shares = counts.withColumn("share", F.col("count") / F.sum("count").over(Window.partitionBy("column_name")))
     hot = shares.where(F.isnotnull("key_value") & (F.col("share") >= min_share))
@@ -104,4 +111,4 @@ def approx_audit_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_hot_keys(spark: SparkSession, data_dir: str, min_share: float = 0.015) -> DataFrame:
     """The products and customers that dominate the order lines, and so would skew a join or a window."""
-    return hot_keys(read_raw(spark, data_dir, "raw_order_items"), ["product_id", "customer_id"], min_share)
+    return hot_keys(open_silver(spark, data_dir).raw("order_items"), ["product_id", "customer_id"], min_share)

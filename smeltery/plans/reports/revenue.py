@@ -51,8 +51,9 @@ def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_products_per_category(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
     """The products with the most revenue in each month and category."""
     silver = open_silver(spark, data_dir)
-    lines = silver.lines("order_date", "product_id", "quantity", "line_total").dropna(subset=["order_date", "product_id"])
-    monthly = lines.groupBy(F.trunc("order_date", "month").alias("order_month"), "product_id").agg(
+    lines = silver.lines("order_date", "product_id", "quantity", "line_total")
+    placed = lines.where("order_date IS NOT NULL AND product_id IS NOT NULL")
+    monthly = placed.groupBy(F.trunc("order_date", "month").alias("order_month"), "product_id").agg(
         F.sum("line_total").alias("revenue"), F.sum("quantity").alias("units")
     )
     named = silver.assortment().enrich(monthly, ("category_name",))
@@ -89,7 +90,9 @@ def channel_weekday_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     silver = open_silver(spark, data_dir)
     lines = silver.lines("category_name", "order_date", "channel", "discount_pct", "line_total")
     daily = lines.groupBy("category_name", "order_date", folded("channel").alias("channel")).agg(
-        F.expr("sum(line_total) AS revenue"), F.expr("count(*) AS lines"), F.expr("count_if(discount_pct > 0) AS discounted")
+        F.expr("sum(line_total) AS revenue"),
+        F.expr("count(*) AS lines"),
+        F.expr("count_if(discount_pct > 0) AS discounted"),
     )
     named = lookup(daily, silver.dimension("dates").select("order_date", "day_name"), "order_date")
     return named.groupBy("category_name", "day_name").agg(

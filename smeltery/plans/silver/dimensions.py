@@ -1,8 +1,9 @@
 """Conformed dimensions: clean codes, typed values and exactly one row per key."""
 
 import logging
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.environment import Environment
@@ -19,18 +20,17 @@ PRODUCT_SIZES = ("length_cm", "width_cm", "height_cm")
 
 def conform_brands(raw: DataFrame) -> DataFrame:
     """One row per brand code. Symbols are typing slips there, so they are dropped."""
-    cleaned = raw.select(
-        alphanumeric_code("brand_code").alias("brand_code"),
-        F.trim("brand_name").alias("brand_name"),
-        folded("category_code").alias("category_code"),
-    )
-    return keep_least(cleaned, ["brand_code"])
+    cleaned = {
+        "brand_code": alphanumeric_code("brand_code"),
+        "brand_name": F.trim("brand_name"),
+        "category_code": folded("category_code"),
+    }
+    return _one_row_per_key(raw, cleaned)
 
 
 def conform_categories(raw: DataFrame) -> DataFrame:
     """One row per category code, so that looking up a category cannot multiply order lines."""
-    cleaned = raw.select(folded("category_code").alias("category_code"), F.trim("category_name").alias("category_name"))
-    return keep_least(cleaned, ["category_code"])
+    return _one_row_per_key(raw, {"category_code": folded("category_code"), "category_name": F.trim("category_name")})
 
 
 def conform_dates(raw: DataFrame) -> DataFrame:
@@ -50,7 +50,8 @@ def conform_dates(raw: DataFrame) -> DataFrame:
 
 def conform_product_codes(raw: DataFrame) -> DataFrame:
     """One row per product id with just its brand and category codes, as :func:`conform_products` has them."""
-    return keep_least(_with_folded_codes(raw).select("product_id", "brand_code", "category_code"), ["product_id"])
+    codes = _product_codes()
+    return _one_row_per_key(raw.select(*codes), codes)
 
 
 def conform_products(raw: DataFrame) -> DataFrame:
@@ -60,8 +61,7 @@ def conform_products(raw: DataFrame) -> DataFrame:
         **{size: decimal_comma_number(size) for size in PRODUCT_SIZES},
         "rating_count": whole_number("rating_count"),
     }
-    cleaned = _with_folded_codes(raw).withColumns(numbers)
-    return keep_least(cleaned.select("product_id", "brand_code", "category_code", *numbers, "title"), ["product_id"])
+    return _one_row_per_key(raw, _product_codes() | numbers)
 
 
 def conform_customers(raw: DataFrame) -> DataFrame:
@@ -80,8 +80,25 @@ def warn_of_invalid_weeks(raw_dates: DataFrame) -> int:
     return invalid
 
 
-def _with_folded_codes(products: DataFrame) -> DataFrame:
-    return products.withColumns({code: folded(code) for code in ("brand_code", "category_code")})
+def _product_codes() -> dict[str, Column]:
+    return {"product_id": F.col("product_id"), **{code: folded(code) for code in ("brand_code", "category_code")}}
+
+
+def _one_row_per_key(raw: DataFrame, cleaned: Mapping[str, Column]) -> DataFrame:
+    """The first cleaned column is the key, and the others choose among its rows. Further columns pass through."""
+    key, *_ = cleaned
+    others = (name for name in raw.columns if name not in cleaned)
+    return keep_least(raw.select(*(value.alias(name) for name, value in cleaned.items()), *others), [key])
+
+
+# How each export becomes its Silver table. Customers pass through, repeats included.
+CONFORM = {
+    "brands": conform_brands,
+    "categories": conform_categories,
+    "dates": conform_dates,
+    "products": conform_products,
+    "customers": lambda raw: raw,
+}
 
 
 def silver_brands(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,20 +5,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.environment import Environment
+from smeltery.environment import FACT_TABLE, Environment
+from smeltery.operators.dedup import keep_greatest
+from smeltery.operators.joins import lookup, matching
 from smeltery.operators.merge import merge, rewrite
 from smeltery.plans.loads import BACKFILL_END
-from smeltery.plans.silver.layer import DerivedSilver
-from smeltery.plans.silver.lines import (
-    LINE_KEY,
-    LOOKED_UP,
-    PRECEDENCE,
-    Assortment,
-    current_lines,
-    report_dropped_lines,
-)
-from smeltery.session import run_together
-from smeltery.sources.table import Table, Version
+from smeltery.plans.silver.assortment import LOOKED_UP, Assortment
+from smeltery.plans.silver.layer import open_silver
+from smeltery.plans.silver.lines import LINE_KEY, PRECEDENCE, clean_lines, report_dropped_lines
+from smeltery.session import run_together, spread
+from smeltery.sources.scratch import materialize_measured
+from smeltery.sources.table import Table
+from smeltery.sources.versions import Version
 
 
 def load_lines(fact: Table, raw: DataFrame, assortment: Assortment | None = None, **options) -> Version:
@@ -27,30 +25,52 @@ def load_lines(fact: Table, raw: DataFrame, assortment: Assortment | None = None
     A row replaces a stored line only if it ranks at least as high, so loads may be repeated and come
     in any order. Brand and category are added if an assortment is given. ``options`` go to the merge.
     """
-    lines = current_lines(raw)
+    lines = clean_lines(spread(raw, *LINE_KEY))
     if assortment:
+        # With the lookups done first, choosing the winners and merging them share one shuffle by key.
         lines = assortment.enrich(lines)
-    return merge(fact, lines, LINE_KEY, precedence=PRECEDENCE, **options)
+    # Unless the caller knows better, old and new lines may have been looked up in different dimensions.
+    options.setdefault("built_from", {})
+    return merge(fact, keep_greatest(lines, LINE_KEY, PRECEDENCE), LINE_KEY, precedence=PRECEDENCE, **options)
 
 
-def restate_lookups(fact: Table, assortment: Assortment) -> Version:
-    """Bring brand and category of stored lines up to date. Files without an outdated line stay."""
+def restate_lookups(fact: Table, assortment: Assortment, previous: Assortment | None = None, **options) -> Version:
+    """Bring brand and category of stored lines up to date. Files without an outdated line stay.
+
+    :param previous: the assortment that all stored lines agree with. If it is known, the products that
+        moved are found without reading the fact table.
+    """
+    if previous:
+        moved = _moved_products(previous.catalog(), assortment.catalog(), "full")
+    else:
+        moved = _moved_products(fact.read().select("product_id", *LOOKED_UP).distinct(), assortment.catalog(), "left")
+    moved, found = materialize_measured(moved, products=F.count("*"))
+    if not found["products"]:
+        return fact.latest()
+
+    def restated(lines: DataFrame) -> DataFrame:
+        values = {name: F.expr(f"IF(_now IS NULL, {name}, _now.{name})") for name in LOOKED_UP}
+        return lookup(lines, moved, "product_id").withColumns(values).drop("_now")
+
+    return rewrite(fact, "UPDATE", lambda lines: matching(lines, moved, "product_id"), restated, **options)
 
-    def outdated(lines: DataFrame) -> DataFrame:
-        was = lines.withColumn("_was", F.struct(*LOOKED_UP)).drop(*LOOKED_UP)
-        return assortment.enrich(was).where(F.col("_was") != F.struct(*LOOKED_UP))
 
-    return rewrite(fact, "UPDATE", outdated, lambda lines: assortment.enrich(lines.drop(*LOOKED_UP)))
+def _moved_products(before: DataFrame, after: DataFrame, join: str) -> DataFrame:
+    """Each ``product_id`` whose looked-up values differ, with the new ones as ``_now``. Unlisted means all null."""
+    earlier = [f"earlier_{name}" for name in LOOKED_UP]
+    both = before.toDF("product_id", *earlier).join(after, "product_id", join).where("product_id IS NOT NULL")
+    differing = both.where(F.struct(*earlier) != F.struct(*LOOKED_UP))
+    return differing.select("product_id", F.struct(*LOOKED_UP).alias("_now")).distinct()
 
 
 def new_fact_table(spark: SparkSession) -> Table:
     """A fact table in a fresh scratch environment."""
-    return Environment.scratch(spark).table("silver_order_items")
+    return Environment.scratch(spark).table(FACT_TABLE)
 
 
 def silver_order_items(spark: SparkSession, data_dir: str, backfill_end: date = BACKFILL_END) -> DataFrame:
     """The enriched fact table after a first load of the earlier deliveries and a merge of all of them."""
-    silver = DerivedSilver(spark, data_dir)
+    silver = open_silver(spark, data_dir)
     raw, assortment = silver.raw("order_items"), silver.assortment()
     fact = new_fact_table(spark)
     backfill = raw.where(F.col("landing_date") < backfill_end)

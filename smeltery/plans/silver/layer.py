@@ -1,32 +1,24 @@
 """Read access to the Silver layer, whether it is stored or still has to be derived from raw tables."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from smeltery.environment import Environment
-from smeltery.plans.silver.dimensions import (
-    conform_brands,
-    conform_categories,
-    conform_dates,
-    conform_product_codes,
-    conform_products,
-)
-from smeltery.plans.silver.lines import LOOKED_UP, Assortment, current_lines
-from smeltery.sources.raw import read_raw
-
-# How each export becomes its Silver table. Customers pass through, repeats included.
-CONFORM = {
-    "brands": conform_brands,
-    "categories": conform_categories,
-    "dates": conform_dates,
-    "products": conform_products,
-    "customers": lambda raw: raw,
-}
+from smeltery.environment import FACT_TABLE, Environment
+from smeltery.plans.silver.assortment import LOOKED_UP, Assortment
+from smeltery.plans.silver.dimensions import CONFORM, conform_product_codes
+from smeltery.plans.silver.lines import current_lines
+from smeltery.sources.raw import declared_columns, read_raw
+from smeltery.sources.table import Table
 
 
 class Silver(ABC):
-    """What reports and models read."""
+    """What checks, reports and models read."""
+
+    @abstractmethod
+    def raw(self, name: str) -> DataFrame:
+        """The uncleaned rows behind a Silver table: order_items, orders or a dimension."""
 
     @abstractmethod
     def dimension(self, name: str) -> DataFrame:
@@ -37,6 +29,7 @@ class Silver(ABC):
         """The given columns of the fact table, which has one row per order and item number."""
 
     def assortment(self) -> Assortment:
+        """The dimensions that give a product its brand and category."""
         return Assortment(*map(self.dimension, Assortment._fields))
 
 
@@ -45,12 +38,28 @@ class StoredSilver(Silver):
 
     def __init__(self, env: Environment):
         self.env = env
+        self._assortment_tables = [env.table(f"silver_{name}") for name in Assortment._fields]
+
+    def raw(self, name: str) -> DataFrame:
+        bronze = self.env.table(f"bronze_{name}").read()
+        return bronze.select(*(column for column in declared_columns(f"raw_{name}") if column in bronze.columns))
 
     def dimension(self, name: str) -> DataFrame:
         return self.env.table(f"silver_{name}").read()
 
     def lines(self, *columns: str) -> DataFrame:
-        return self.env.table("silver_order_items").read().select(*columns)
+        return self.env.table(FACT_TABLE).read().select(*columns)
+
+    def assortment_versions(self) -> dict[str, int]:
+        """The current version of each table of the assortment."""
+        return {table.name: table.latest().number for table in self._assortment_tables}
+
+    def assortment_at(self, numbers: Mapping[str, int]) -> Assortment | None:
+        """The assortment at earlier :meth:`assortment_versions`, if all of them are still readable."""
+        versions = [table.version_named_in(numbers) for table in self._assortment_tables]
+        if not all(version.exists for version in versions):
+            return None
+        return Assortment(*map(Table.read, self._assortment_tables, versions))
 
 
 class DerivedSilver(Silver):
@@ -71,7 +80,7 @@ class DerivedSilver(Silver):
         return Assortment(codes, self.dimension("brands"), self.dimension("categories"))
 
     def lines(self, *columns: str) -> DataFrame:
-        looked_up = tuple(name for name in columns if name in LOOKED_UP)
+        looked_up = [name for name in columns if name in LOOKED_UP]
         if not looked_up:
             return current_lines(self.raw("order_items"), columns).select(*columns)
         lines = current_lines(self.raw("order_items"), [*columns, "product_id"])
@@ -81,4 +90,4 @@ class DerivedSilver(Silver):
 def open_silver(spark: SparkSession, location: str) -> Silver:
     """The stored layer if ``location`` is the root of an environment, else one derived from the raw tables there."""
     env = Environment(spark, location)
-    return StoredSilver(env) if env.table("silver_order_items").latest().exists else DerivedSilver(spark, location)
+    return StoredSilver(env) if env.exists() else DerivedSilver(spark, location)

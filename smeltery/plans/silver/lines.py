@@ -1,4 +1,4 @@
-"""From raw order lines to the lines that count: parse, reject, choose among corrections, and enrich."""
+"""From raw order lines to the lines that count: parse, reject, and choose among corrections."""
 
 import logging
 from collections.abc import Collection
@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from smeltery.functions.dates import iso_date
 from smeltery.functions.numbers import amount, percent_as_fraction, whole_number
 from smeltery.operators.dedup import keep_greatest
-from smeltery.operators.joins import lookup
 from smeltery.session import spread
 from smeltery.sources.raw import read_raw
 
@@ -18,7 +17,6 @@ log = logging.getLogger(__name__)
 
 LINE_KEY = ("order_id", "item_seq")
 NUMBERS = ("quantity", "unit_price", "discount_pct", "tax_amount")
-LOOKED_UP = ("brand_code", "category_code", "brand_name", "category_name")
 
 # Of several rows for one line the latest delivery wins. The other columns only make ties repeatable.
 PRECEDENCE = ("landing_date", "line_total", "order_date", "product_id", "customer_id", "channel", *NUMBERS)
@@ -29,6 +27,8 @@ ACCEPTED = " AND ".join(f"{value} IS NOT NULL" for value in REQUIRED.values())
 
 
 class LineCounts(NamedTuple):
+    """How many raw rows there are, and how many of them cleaning drops."""
+
     total: int
     dropped: int
 
@@ -91,25 +91,8 @@ def current_lines(raw: DataFrame, needed: Collection[str] = PRECEDENCE) -> DataF
     return keep_greatest(clean, LINE_KEY, PRECEDENCE[:deciding])
 
 
-class Assortment(NamedTuple):
-    """The three conformed dimensions that say what a line sold."""
-
-    products: DataFrame
-    brands: DataFrame
-    categories: DataFrame
-
-    def enrich(self, rows: DataFrame, columns: tuple[str, ...] = LOOKED_UP) -> DataFrame:
-        """Append brand and category columns by ``product_id``, never dropping or multiplying a row."""
-        enriched = lookup(rows, self.products.select("product_id", "brand_code", "category_code"), "product_id")
-        if "brand_name" in columns:
-            enriched = lookup(enriched, self.brands.select("brand_code", "brand_name"), "brand_code")
-        if "category_name" in columns:
-            enriched = lookup(enriched, self.categories, "category_code")
-        return enriched.select(*rows.columns, *columns)
-
-
 def clean_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readable order lines with their totals, repeats included. Reports how many were dropped."""
     raw = read_raw(spark, data_dir, "raw_order_items")
     report_dropped_lines(raw)
-    return clean_lines(raw)
+    return clean_lines(spread(raw, *LINE_KEY))

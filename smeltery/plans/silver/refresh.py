@@ -6,17 +6,19 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from smeltery.environment import Environment
-from smeltery.plans.silver.dimensions import warn_of_invalid_weeks
+from smeltery.environment import BRONZE_LINES, FACT_TABLE, Environment
+from smeltery.plans.silver.dimensions import CONFORM, warn_of_invalid_weeks
 from smeltery.plans.silver.fact import load_lines, restate_lookups
-from smeltery.plans.silver.layer import CONFORM, StoredSilver
+from smeltery.plans.silver.layer import StoredSilver, open_silver
 from smeltery.plans.silver.lines import report_dropped_lines
 from smeltery.session import run_together, small_frame
-from smeltery.sources.raw import DIMENSIONS, read_raw
-from smeltery.sources.table import Version
+from smeltery.sources.raw import DIMENSIONS
+from smeltery.sources.versions import Version
 
 
 class TableReport(NamedTuple):
+    """What one run did to one table."""
+
     table_name: str
     rows_read: int
     rows_stored: int
@@ -28,9 +30,9 @@ def refresh_silver(env: Environment, full: bool = False) -> list[TableReport]:
 
     Only the order lines that Bronze gained since the last run are merged, unless ``full`` is set.
     """
-    bronze = env.table("bronze_order_items")
+    bronze = env.table(BRONZE_LINES)
     latest = bronze.latest()
-    merged = Version() if full else bronze.version_applied_by(env.table("silver_order_items").latest())
+    merged = Version() if full else bronze.version_named_in(env.table(FACT_TABLE).latest().progress)
     exports = {name: env.table(f"bronze_{name}").read() for name in DIMENSIONS}
     return refresh_silver_from(env, exports, bronze.read_added(latest, merged), {bronze.name: latest.number})
 
@@ -43,15 +45,10 @@ def refresh_silver_from(
 ) -> list[TableReport]:
     """Replace the five dimensions with the given exports, then merge the given raw order lines."""
     env.create_layers("silver")
-    reports = run_together(env.spark, *(partial(_replace_dimension, env, name, exports[name]) for name in DIMENSIONS))
-    fact = env.table("silver_order_items")
-    assortment = StoredSilver(env).assortment()
-    if fact.latest().exists:
-        restate_lookups(fact, assortment)
-    loaded, counts = run_together(
-        env.spark, lambda: load_lines(fact, raw_lines, assortment, progress=progress), lambda: report_dropped_lines(raw_lines)
-    )
-    return [*reports, TableReport(fact.name, counts.total, fact.read(loaded).count(), counts.dropped)]
+    replacements = (partial(_replace_dimension, env, name, exports[name]) for name in DIMENSIONS)
+    *reports, counts = run_together(env.spark, *replacements, partial(report_dropped_lines, raw_lines))
+    stored = _update_fact(env, raw_lines, progress)
+    return [*reports, TableReport(FACT_TABLE, counts.total, stored.count(), counts.dropped)]
 
 
 def _replace_dimension(env: Environment, name: str, export: DataFrame) -> TableReport:
@@ -61,8 +58,19 @@ def _replace_dimension(env: Environment, name: str, export: DataFrame) -> TableR
     return TableReport(table.name, export.count(), stored.counts["written"], warned)
 
 
+def _update_fact(env: Environment, raw_lines: DataFrame, progress: Mapping[str, int] | None) -> DataFrame:
+    """Correct the stored lines of products that moved, then merge the new ones. The result is that of a full load."""
+    silver, fact = StoredSilver(env), env.table(FACT_TABLE)
+    assortment, versions = silver.assortment(), silver.assortment_versions()
+    base = fact.latest()
+    if base.files:
+        restate_lookups(fact, assortment, silver.assortment_at(base.built_from), built_from=versions)
+    return fact.read(load_lines(fact, raw_lines, assortment, progress=progress, built_from=versions))
+
+
 def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the Silver job with raw tables in place of Bronze; one row of counts per table."""
-    exports = {name: read_raw(spark, data_dir, f"raw_{name}") for name in DIMENSIONS}
-    reports = refresh_silver_from(Environment.scratch(spark), exports, read_raw(spark, data_dir, "raw_order_items"))
+    source = open_silver(spark, data_dir)
+    exports = {name: source.raw(name) for name in DIMENSIONS}
+    reports = refresh_silver_from(Environment.scratch(spark), exports, source.raw("order_items"))
     return small_frame(spark, reports, "table_name string, rows_read bigint, rows_stored bigint, rows_warned bigint")

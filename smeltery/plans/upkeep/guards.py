@@ -63,11 +63,13 @@ def schema_enforced_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which nightly order extracts a table with a declared schema accepts, and what it then holds."""
     extracts = read_raw(spark, data_dir, "raw_orders")
     orders = Environment.scratch(spark).table("bronze_orders")
-    orders.create_if_missing(extracts.schema, required=REQUIRED_IN_ORDERS)
+    orders.declare(extracts.schema, required=REQUIRED_IN_ORDERS)
     return append_valid_batches(orders, extracts, "extract_date")
 
 
-def merge_restart_and_rerun(spark: SparkSession, data_dir: str, backfill_end: date = BACKFILL_END, reruns: int = 3) -> DataFrame:
+def merge_restart_and_rerun(
+    spark: SparkSession, data_dir: str, backfill_end: date = BACKFILL_END, reruns: int = 3
+) -> DataFrame:
     """A recovery drill: what readers see after a first load, a merge that never commits, and repeated merges."""
     raw = read_raw(spark, data_dir, "raw_order_items")
     fact = new_fact_table(spark)

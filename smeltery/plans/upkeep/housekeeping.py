@@ -26,10 +26,8 @@ def describe_expiry(fact: Table, expiry: Expiry) -> DataFrame:
     rows = []
     for version in [*expiry.retired, *fact.versions()]:
         reclaimed = [expiry.unneeded[file] for file in expiry.removed if last_user[file] == version.number]
-        retired = version in expiry.retired
-        rows.append(
-            (version.number, version.operation, version.committed_at, retired, len(version.files), len(reclaimed), sum(reclaimed))
-        )
+        identity = (version.number, version.operation, version.committed_at, version in expiry.retired)
+        rows.append((*identity, len(version.files), len(reclaimed), sum(reclaimed)))
     readable = describe_history(fact).select("version_no", "total_rows", "revenue")
     return small_frame(fact.spark, rows, EXPIRY_COLUMNS).join(readable, "version_no", "left")
 

@@ -17,17 +17,21 @@ def repair_channels(fact: Table) -> DataFrame:
     """Trim and lower-case the channel of the lines that need it. Returns the totals per repaired channel."""
     before = fact.read()
     after = fact.read(update(fact, F.col("channel") != folded("channel"), {"channel": folded("channel")}))
-    return (
-        _before_and_after(before, after, "channel")
-        .where("lines_after > 0")
-        .selectExpr("channel", "lines_after AS line_items", "lines_after - lines_before AS updated_lines", "revenue_after AS revenue")
+    # A repaired label loses no line, so what it gained is what the update changed.
+    channels = _before_and_after(before, after, "channel").where("lines_after > 0")
+    return channels.selectExpr(
+        "channel",
+        "lines_after AS line_items",
+        "lines_after - lines_before AS updated_lines",
+        "revenue_after AS revenue",
     )
 
 
 def erase_closed_accounts(fact: Table, customer_log: DataFrame) -> DataFrame:
     """Delete the lines of customers whose last change is a delete. Returns what that did to each order date."""
     before = fact.read()
-    closed = materialize(latest_changes(customer_log).where(IS_DELETE).select("customer_id"))
+    last_changes = latest_changes(customer_log.select("customer_id", "change_seq", "operation"))
+    closed = materialize(last_changes.where(IS_DELETE).select("customer_id"))
     after = fact.read(delete_matching(fact, closed, "customer_id"))
     return _before_and_after(before, after, "order_date").selectExpr(
         "order_date", "lines_before", "lines_before - lines_after AS lines_deleted", "lines_after", "revenue_after"
@@ -35,7 +39,7 @@ def erase_closed_accounts(fact: Table, customer_log: DataFrame) -> DataFrame:
 
 
 def _before_and_after(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
-    both = before.selectExpr(key, "false AS is_after", "NULL AS line_total").union(after.selectExpr(key, "true", "line_total"))
+    both = after.selectExpr(key, "true AS is_after", "line_total").union(before.selectExpr(key, "false", "NULL"))
     return both.groupBy(key).agg(
         F.expr("count_if(NOT is_after) AS lines_before"),
         F.expr("count_if(is_after) AS lines_after"),

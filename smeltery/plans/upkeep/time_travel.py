@@ -3,19 +3,21 @@
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
 from functools import reduce
-from itertools import groupby
+from itertools import groupby, pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.environment import Environment
-from smeltery.functions.totals import money_total
-from smeltery.operators.changes import change_feed, version_changes
+from smeltery.functions.totals import money_or_zero
+from smeltery.operators.changes import change_feed, signed_changes, version_changes
+from smeltery.operators.maintenance import describe_commits
 from smeltery.plans.loads import split_into_loads, split_off_last_day
 from smeltery.plans.silver.fact import load_lines, new_fact_table
 from smeltery.plans.silver.lines import LINE_KEY
 from smeltery.sources.raw import read_raw
 from smeltery.sources.table import Table, file_group
+from smeltery.sources.versions import Version
 
 # Defaults of the replays below: the last landing day of each load, and the moment to look back to.
 HALF_MONTH_ENDS = (date(2025, 11, 15), date(2025, 11, 30), date(2025, 12, 15), date(2025, 12, 31))
@@ -31,20 +33,26 @@ def replay_loads(loads: Sequence[DataFrame]) -> Table:
 
 
 def describe_history(fact: Table) -> DataFrame:
-    """One row per readable version: what its write recorded, and the lines and revenue it holds."""
-    rows = (
-        fact.read(version).agg(
-            F.lit(version.number).alias("version_no"),
-            F.lit(version.operation).alias("operation"),
-            F.lit(version.counts.get("inserted", 0)).cast("bigint").alias("inserted_rows"),
-            F.lit(version.counts.get("updated", 0)).cast("bigint").alias("updated_rows"),
-            F.count("*").alias("total_rows"),
-            money_total("line_total").alias("revenue"),
-            F.lit(version.committed_at).alias("committed_at"),
-        )
-        for version in fact.versions()
+    """One row per readable version: what its write recorded, and the lines and revenue it holds.
+
+    Totals are built up from what each version changed, so a file is not read again for every version.
+    """
+    versions = fact.versions()
+    changes = (
+        signed_changes(fact, earlier, later).selectExpr(f"{later.number} AS made_in", "sign", "line_total")
+        for earlier, later in pairwise([Version(), *versions])
+    )
+    totals = (
+        reduce(DataFrame.union, changes)
+        .groupBy("made_in")
+        .agg(F.expr("sum(sign) AS lines"), F.expr("sum(sign * line_total) AS amount"))
+        .withColumn("version_no", F.explode(F.sequence("made_in", F.lit(versions[-1].number))))
+        .groupBy("version_no")
+        .agg(F.sum("lines").alias("total_rows"), F.sum("amount").alias("revenue"))
     )
-    return reduce(DataFrame.union, rows)
+    history = describe_commits(fact).join(totals, "version_no", "left").fillna({"total_rows": 0})
+    counts = ("inserted_rows", "updated_rows", "total_rows")
+    return history.select("version_no", "operation", *counts, money_or_zero("revenue").alias("revenue"), "committed_at")
 
 
 def backfill_snapshots(table: Table, snapshots: DataFrame, day: str) -> None:
@@ -55,7 +63,8 @@ def backfill_snapshots(table: Table, snapshots: DataFrame, day: str) -> None:
     base = table.latest()
     written = table.draft(base, "REPLACE", snapshots.hint("rebalance", day), replaces=base.files, files_by=day)
     for text, files in groupby(sorted(written.files), file_group):
-        snapshot = base.successor("REPLACE", columns=written.columns, files={file: written.files[file] for file in files})
+        own = {file: written.files[file] for file in files}
+        snapshot = base.successor("REPLACE", columns=written.columns, files=own, folders=written.folders)
         base = table.commit(snapshot, at=datetime.fromisoformat(text).replace(tzinfo=UTC))
 
 

@@ -18,8 +18,13 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One merge generates about as many classes as the default cache holds, so each batch would compile anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# Input up to this size is a few Parquet row groups or CSV files at most, each of which only one core can read.
+FEW_SPLITS_BYTES = 32 * 2**20
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and the sizing are left to ``spark-submit``."""
@@ -53,12 +58,14 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 
 
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle a scan that would leave most cores idle, such as a single daily file, before costly work on its rows.
+    """Deal a small scan, such as one daily file, out over all cores before costly work on its rows.
 
-    A later step that groups by ``keys`` reuses the shuffle. Scans with enough splits are left alone.
+    A later step that groups by ``keys`` reuses the shuffle. Larger input is left alone: it has enough
+    splits, and must be reduced before it is shuffled so that a hot key cannot fill one task.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *keys) if 4 * scan.rdd.getNumPartitions() <= cores else scan
+    if scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() > FEW_SPLITS_BYTES:
+        return scan
+    return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
 def small_frame(spark: SparkSession, rows: Sequence[Sequence[Any]], columns: str) -> DataFrame:

@@ -1,4 +1,6 @@
-"""CSV, JSON and Parquet deliveries, read with a declared schema and without changing a value."""
+"""CSV, JSON and Parquet deliveries, read and written without changing a value."""
+
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -20,19 +22,30 @@ FORMATS = {
     "json_array": ("json", {"multiLine": "true"}),
     "parquet": ("parquet", {}),
 }
+SUFFIXES = {".csv": "csv", ".jsonl": "json_lines", ".json": "json_array", ".parquet": "parquet"}
+
+
+def format_of(path: str) -> str:
+    """The delivery format that a path's suffix stands for."""
+    suffix = PurePosixPath(path).suffix.lower()
+    if suffix not in SUFFIXES:
+        raise ValueError(f"cannot tell the format of {path}; known suffixes are {', '.join(SUFFIXES)}")
+    return SUFFIXES[suffix]
 
 
-def read_delivery(spark: SparkSession, path: str, source_format: str, schema: str) -> DataFrame:
+def read_delivery(spark: SparkSession, path: str, source_format: str, schema: str | None = None) -> DataFrame:
     """All files under ``path``. Empty text is null in every format.
 
     A value that does not fit its declared type, or a CSV header with other names, fails the read.
+    Without a schema, CSV files have the columns that their header names, all as text. In a file with
+    DOS line ends, Spark reads those inside a value as plain line breaks.
     """
     if source_format not in FORMATS:
         raise ValueError(f"unknown format {source_format!r}; choose one of {', '.join(FORMATS)}")
     source, options = FORMATS[source_format]
     rows = spark.read.load(path, source, schema, mode="FAILFAST", recursiveFileLookup="true", **options)
     texts = [name for name, kind in rows.dtypes if kind == "string"]
-    return rows.withColumns({name: F.nullif(name, F.lit("")) for name in texts})
+    return rows.withColumns({name: F.expr(f"nullif(`{name}`, '')") for name in texts})
 
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:

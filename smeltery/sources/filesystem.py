@@ -1,5 +1,6 @@
 """The few file operations that the jobs need, on any file system that Spark can reach."""
 
+from collections.abc import Iterable, Iterator
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -26,21 +27,19 @@ class FileSystem:
         return path
 
     def folders(self, parent: str) -> list[str]:
+        """The names of the folders directly under another."""
         return sorted(entry.getPath().getName() for entry in self._entries(parent) if entry.isDirectory())
 
-    def file_sizes(self, folder: str) -> dict[str, int]:
-        """Bytes of each visible file under a folder, by relative path. A missing folder is empty."""
-        sizes: dict[str, int] = {}
+    def files(self, folder: str) -> Iterator[tuple[str, int]]:
+        """The relative path and the bytes of each visible file under a folder. A missing folder is empty."""
         for entry in self._entries(folder):
             name = entry.getPath().getName()
             if name.startswith(("_", ".")):
                 continue
             if entry.isDirectory():
-                inner = self.file_sizes(f"{folder}/{name}")
-                sizes.update({f"{name}/{path}": size for path, size in inner.items()})
+                yield from ((f"{name}/{path}", size) for path, size in self.files(f"{folder}/{name}"))
             else:
-                sizes[name] = entry.getLen()
-        return sizes
+                yield name, entry.getLen()
 
     def read_text(self, path: str) -> str:
         stream = self._hadoop.open(self._path(path))
@@ -49,9 +48,10 @@ class FileSystem:
         finally:
             stream.close()
 
-    def publish_text(self, folder: str, name: str, text: str) -> None:
+    def publish_text(self, path: str, text: str) -> None:
         """Make a new file appear whole or not at all. Raises ``FileExistsError`` if the name is taken."""
-        hidden, final = self._path(f"{folder}/_{uuid4().hex}"), self._path(f"{folder}/{name}")
+        folder = path.rpartition("/")[0]
+        hidden, final = self._path(f"{folder}/_{uuid4().hex}"), self._path(path)
         stream = self._hadoop.create(hidden, False)
         try:
             stream.write(text.encode())
@@ -59,10 +59,10 @@ class FileSystem:
             stream.close()
         if self._hadoop.exists(final) or not self._hadoop.rename(hidden, final):
             self._hadoop.delete(hidden, False)
-            raise FileExistsError(f"{folder}/{name}")
+            raise FileExistsError(path)
 
     def remove_file(self, path: str) -> None:
         self._hadoop.delete(self._path(path), False)
 
-    def _entries(self, folder: str) -> list:
-        return list(self._hadoop.listStatus(self._path(folder))) if self.exists(folder) else []
+    def _entries(self, folder: str) -> Iterable:
+        return self._hadoop.listStatus(self._path(folder)) if self.exists(folder) else []

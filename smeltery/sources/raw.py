@@ -43,6 +43,11 @@ SCHEMAS = {
 DIMENSIONS = ("brands", "categories", "dates", "products", "customers")
 
 
+def declared_columns(name: str) -> dict[str, str]:
+    """The SQL type of each column of a source table."""
+    return dict(column.split() for column in SCHEMAS[name].split(", "))
+
+
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The source table ``<data_dir>/<name>.parquet``, which may be a file or a folder."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")

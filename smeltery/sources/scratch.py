@@ -37,7 +37,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, int]]:
+def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, int]]:
     """:func:`materialize`, with the given aggregates taken in the same pass."""
     observation = Observation()
     stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))

@@ -10,10 +10,9 @@ Data files never change, and versions share the files that a write did not touch
 """
 
 import dataclasses
-import json
 import logging
+from bisect import bisect_right
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from itertools import pairwise
 from urllib.parse import unquote
@@ -24,66 +23,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from smeltery.sources.filesystem import FileSystem
+from smeltery.sources.versions import SchemaError, Version, VersionFolder, folder_of
 
 log = logging.getLogger(__name__)
 
+# The operations after which every earlier row is still in the table, unchanged.
+ROW_PRESERVING = ("CREATE", "APPEND", "COMPACT", "TAG", "EXPIRE")
+
 
 class UnknownVersionError(LookupError):
     """The version was never committed or has been retired."""
 
 
-class SchemaError(ValueError):
-    """The rows do not fit the table's columns, types or required values."""
-
-
-class ConcurrentWriteError(RuntimeError):
-    """Another writer committed first. Running the job again starts from its version."""
-
-
-@dataclass(frozen=True)
-class Version:
-    """One state of a table. The defaults describe a table that does not exist yet."""
-
-    number: int = -1
-    operation: str = ""
-    committed_at: datetime = datetime.min.replace(tzinfo=UTC)
-    columns: dict[str, str] = field(default_factory=dict)
-    """SQL type by column name."""
-    required: list[str] = field(default_factory=list)
-    """Columns that may not hold nulls."""
-    files: dict[str, int] = field(default_factory=dict)
-    """Size in bytes by path under the data folder."""
-    counts: dict[str, int] = field(default_factory=dict)
-    """Row counts of the write that made this version."""
-    progress: dict[str, int] = field(default_factory=dict)
-    """How far each input has been applied. It is committed with the rows, so a restart cannot repeat them."""
-    tags: dict[str, dict[str, str]] = field(default_factory=dict)
-    """Tags by column name, for access policies."""
-    oldest_readable: int = 0
-
-    @property
-    def exists(self) -> bool:
-        return self.number >= 0
-
-    @property
-    def size_in_bytes(self) -> int:
-        return sum(self.files.values())
-
-    def successor(self, operation: str, **changes) -> "Version":
-        """The next version, not yet committed."""
-        return dataclasses.replace(self, number=self.number + 1, operation=operation, **{"counts": {}, **changes})
-
-    def has_applied(self, progress: Mapping[str, int]) -> bool:
-        return all(self.progress.get(source, -1) >= position for source, position in progress.items())
-
-    def check_fit(self, rows: DataFrame, allow_new_columns: bool = False) -> None:
-        """Raise :class:`SchemaError` unless the rows have this version's column names and types."""
-        offered = dict(rows.dtypes)
-        fits = offered.items() >= self.columns.items() if allow_new_columns else offered == self.columns
-        if self.exists and not fits:
-            raise SchemaError(f"the table has the columns {self.columns}, but the rows have {offered}")
-
-
 class Table:
     """A versioned table at a path.
 
@@ -99,54 +50,58 @@ class Table:
         self.cluster_by = tuple(cluster_by)
         self.row_order = (*cluster_by, *sort_by)
         self.storage = FileSystem(spark, path)
+        self._versions = VersionFolder(self.storage, f"{self.path}/versions")
         self._written_here: set[str] = set()
 
     def latest(self) -> Version:
-        names = self.storage.file_sizes(f"{self.path}/versions")
-        return self._load(int(max(names).removesuffix(".json"))) if names else Version()
+        """The current version; an empty one if the table does not exist."""
+        return self._versions.latest()
 
     def version(self, number: int) -> Version:
-        latest = self.latest()
-        if not latest.oldest_readable <= number <= latest.number:
+        """A readable version by its number."""
+        if number not in self._readable_numbers():
             raise UnknownVersionError(f"{self.name} has no readable version {number}")
-        return self._load(number)
+        return self._versions.load(number)
 
     def versions(self) -> list[Version]:
         """All readable versions, oldest first."""
-        latest = self.latest()
-        return [self._load(number) for number in range(latest.oldest_readable, latest.number + 1)]
+        return [self._versions.load(number) for number in self._readable_numbers()]
 
     def version_at(self, moment: datetime) -> Version | None:
         """The latest readable version committed at or before a moment, if there is one."""
-        return next((version for version in reversed(self.versions()) if version.committed_at <= moment), None)
+        numbers = self._readable_numbers()
+        old_enough = bisect_right(numbers, moment, key=lambda number: self._versions.load(number).committed_at)
+        return self._versions.load(numbers[old_enough - 1]) if old_enough else None
 
-    def version_applied_by(self, dependent: Version) -> Version:
-        """The version of this table that another table's progress names; the empty one if that is gone or unset."""
-        try:
-            return self.version(dependent.progress.get(self.name, -1))
-        except UnknownVersionError:
-            return Version()
+    def version_named_in(self, numbers: Mapping[str, int]) -> Version:
+        """The version that another table's ``progress`` or ``built_from`` names; the empty one if gone or unset."""
+        number = numbers.get(self.name, -1)
+        return self._versions.load(number) if number in self._readable_numbers() else Version()
 
     def read(self, version: Version | None = None, files: Collection[str] | None = None) -> DataFrame:
-        """The rows of a version, by default the latest, or those in some of its files."""
+        """The rows of a version, by default the latest, or those in some files read with its columns."""
         version = version or self.latest()
         if not version.exists:
             raise UnknownVersionError(f"there is no table at {self.path}")
         schema = ", ".join(f"`{name}` {kind}" for name, kind in version.columns.items())
-        paths = map(self.file_path, version.files if files is None else files)
-        return self.spark.read.schema(schema).parquet(*paths)
+        paths = version.fewest_paths(version.files if files is None else files)
+        return self.spark.read.schema(schema).parquet(*map(self.file_path, paths), recursiveFileLookup=True)
 
     def read_unshared(self, version: Version, other: Version) -> DataFrame:
         """The rows in the files that ``version`` has and ``other`` lacks. Only these can differ."""
-        return self.read(version, sorted(version.files.keys() - other.files.keys()))
+        return self.read(version, version.files.keys() - other.files.keys())
 
     def read_added(self, version: Version, since: Version) -> DataFrame:
         """Like :meth:`read_unshared`, but an append-only table omits the old rows that compaction moved."""
-        steps = [self._load(number) for number in range(since.number + 1, version.number + 1)] if since.exists else []
-        if not steps or any(step.operation not in ("APPEND", "COMPACT", "TAG", "EXPIRE") for step in steps):
-            return self.read_unshared(version, since)
-        appends = [(before, after) for before, after in pairwise([since, *steps]) if after.operation == "APPEND"]
-        return self.read(version, [file for before, after in appends for file in after.files.keys() - before.files])
+        if not since.exists:
+            return self.read(version)
+        appended: set[str] = set()
+        for before, after in pairwise(map(self._versions.load, range(since.number, version.number + 1))):
+            if after.operation not in ROW_PRESERVING:
+                return self.read_unshared(version, since)
+            if after.operation == "APPEND":
+                appended |= after.files.keys() - before.files.keys()
+        return self.read(version, appended)
 
     def files_holding(self, version: Version, select: Callable[[DataFrame], DataFrame]) -> list[str]:
         """The files that hold a row kept by ``select``. Only the columns it uses are scanned."""
@@ -154,14 +109,15 @@ class Table:
         return sorted(unquote(uri).rpartition("/data/")[2] for (uri,) in selected.select("_file").distinct().collect())
 
     def file_path(self, file: str) -> str:
+        """The full path of a data file."""
         return f"{self.path}/data/{file}"
 
-    def create_if_missing(self, schema: StructType, required: Sequence[str] = ()) -> Version:
-        """Declare an empty table. Without this, the first write decides the columns."""
+    def declare(self, schema: StructType, required: Sequence[str] = ()) -> Version:
+        """Set the columns of a table that has no rows yet. Without this, the first write decides them."""
         base = self.latest()
-        if base.exists:
-            return base
         columns = {column.name: column.dataType.simpleString() for column in schema}
+        if base.files or (list(base.columns.items()), base.required) == (list(columns.items()), list(required)):
+            return base
         return self.commit(base.successor("CREATE", columns=columns, required=list(required)))
 
     def replace(self, rows: DataFrame, **options) -> Version:
@@ -179,7 +135,7 @@ class Table:
         if progress and base.has_applied(progress):
             return base
         base.check_fit(rows)
-        aligned = rows.select(*(base.columns or rows.columns))
+        aligned = rows.selectExpr(*(f"`{name}`" for name in base.columns or rows.columns))
         return self.commit(self.draft(base, "APPEND", aligned, progress=progress, **options))
 
     def restore(self, number: int) -> Version:
@@ -188,7 +144,8 @@ class Table:
         Progress is not rewound, so the load that was undone is not applied again by the next run.
         """
         earlier = self.version(number)
-        return self.commit(self.latest().successor("RESTORE", columns=earlier.columns, files=earlier.files))
+        content = {"columns": earlier.columns, "files": earlier.files, "folders": earlier.folders}
+        return self.commit(self.latest().successor("RESTORE", built_from=earlier.built_from, **content))
 
     def tag(self, column: str, tags: Mapping[str, str]) -> Version:
         """Attach tags to a column."""
@@ -205,6 +162,7 @@ class Table:
         *,
         replaces: Collection[str] = (),
         progress: Mapping[str, int] | None = None,
+        built_from: Mapping[str, int] | None = None,
         count: Mapping[str, Column] | None = None,
         omit: Sequence[str] = (),
         files_by: str | None = None,
@@ -213,7 +171,8 @@ class Table:
         """Write the data files of the version after ``base``. Nobody sees them before :meth:`commit`.
 
         :param replaces: files of ``base`` that the rows take the place of.
-        :param progress: positions of inputs that the new version covers.
+        :param progress: positions of inputs that the new version has consumed.
+        :param built_from: versions of other tables that the new content agrees with; by default as before.
         :param count: conditions whose rows are counted during the write.
         :param omit: columns that serve ``count`` and are not stored.
         :param files_by: a column whose values never share a file; see :func:`file_group`.
@@ -227,7 +186,8 @@ class Table:
         observation = Observation()
         rows = rows.observe(observation, *(F.count_if(test).alias(name) for name, test in conditions.items()))
         rows = rows.drop(*omit)
-        written = self._write_files(rows, files_by)
+        folder = uuid4().hex
+        written = self._write_files(rows, folder, files_by)
         counts = observation.get
         if broken := {name: counts[name] for name in nulls if counts[name]}:
             self.discard(written)
@@ -240,18 +200,16 @@ class Table:
             operation if base.exists else "CREATE",
             columns=dict(rows.dtypes),
             files=kept | written,
+            folders={name: base.folders[name] for name in map(folder_of, kept)} | {folder: len(written)},
             counts=counts,
             progress={**base.progress, **(progress or {})},
+            built_from=dict(base.built_from if built_from is None else built_from),
         )
 
     def commit(self, draft: Version, at: datetime | None = None) -> Version:
         """Publish a draft in one step. ``at`` dates a backfill; commit times never decrease."""
         version = dataclasses.replace(draft, committed_at=max(at or datetime.now(UTC), draft.committed_at))
-        text = json.dumps(vars(version), default=datetime.isoformat)
-        try:
-            self.storage.publish_text(f"{self.path}/versions", f"{version.number:010}.json", text)
-        except FileExistsError as taken:
-            raise ConcurrentWriteError(f"{self.name} already has a version {version.number}") from taken
+        self._versions.publish(version)
         log.info("%s: version %d, %s %s", self.name, version.number, version.operation, version.counts)
         return version
 
@@ -263,19 +221,21 @@ class Table:
         self._written_here -= own
         return own
 
-    def _write_files(self, rows: DataFrame, files_by: str | None) -> dict[str, int]:
-        folder = uuid4().hex
-        # Partitioning by a copy keeps the column in the files, so compaction may later mix its values.
-        writer = rows.withColumn("file_group", F.col(files_by)).write.partitionBy("file_group") if files_by else rows.write
-        writer.parquet(self.file_path(folder))
-        files = {f"{folder}/{name}": size for name, size in self.storage.file_sizes(self.file_path(folder)).items()}
+    def _readable_numbers(self) -> range:
+        latest = self.latest()
+        return range(latest.oldest_readable, latest.number + 1)
+
+    def _write_files(self, rows: DataFrame, folder: str, files_by: str | None) -> dict[str, int]:
+        path = self.file_path(folder)
+        if files_by:
+            # Partitioning by a copy keeps the column in the files, so compaction may later mix its values.
+            rows.withColumn("file_group", F.col(files_by)).write.partitionBy("file_group").parquet(path)
+        else:
+            rows.write.parquet(path)
+        files = {f"{folder}/{name}": size for name, size in self.storage.files(path)}
         self._written_here.update(files)
         return files
 
-    def _load(self, number: int) -> Version:
-        stored = json.loads(self.storage.read_text(f"{self.path}/versions/{number:010}.json"))
-        return Version(**{**stored, "committed_at": datetime.fromisoformat(stored["committed_at"])})
-
 
 def file_group(file: str) -> str:
     """The value, as text, that all rows of a file written with ``files_by`` share."""

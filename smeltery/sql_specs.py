@@ -10,9 +10,14 @@ PACKAGE = Path(__file__).parent
 USES = "-- uses:"
 
 
+def spec_files(*more_folders: Path) -> dict[str, Path]:
+    """The file of each statement in the library, and in further folders, by name."""
+    return {path.stem: path for folder in (PACKAGE, *more_folders) for path in folder.rglob("*.sql")}
+
+
 def sql_spec(name: str, *more_folders: Path) -> str:
     """A self-contained statement: the named one, with all that it uses as common table expressions."""
-    files = {path.stem: path for folder in (PACKAGE, *more_folders) for path in folder.rglob("*.sql")}
+    files = spec_files(*more_folders)
     statements: dict[str, str] = {}
 
     def include(wanted: str) -> None:

@@ -38,7 +38,7 @@ def maintain_audit_windows(env: Environment, events: DataFrame) -> DataFrame:
     """Merge the windows that each batch changes into the stored counts, and return those."""
     windows = env.table("gold_audit_windows")
     counts = count_per_window(events)
-    windows.create_if_missing(counts.schema)
+    windows.declare(counts.schema)
 
     def handle(changed: DataFrame, position: Mapping[str, int]) -> None:
         # A repeated batch must run again to rebuild Spark's state. It sets the same totals as before.

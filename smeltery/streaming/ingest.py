@@ -2,36 +2,56 @@
 
 from collections.abc import Sequence
 from functools import reduce
-from itertools import pairwise
+from itertools import pairwise, takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.environment import Environment
-from smeltery.sources.raw import SCHEMAS
-from smeltery.sources.table import Table, Version
+from smeltery.environment import BRONZE_LINES, Environment
+from smeltery.functions.dates import iso_date
+from smeltery.sources.files import read_delivery
+from smeltery.sources.raw import declared_columns
+from smeltery.sources.table import Table
+from smeltery.sources.versions import Version
 from smeltery.streaming.batches import file_stream, process_available
 
 
 def ingest_order_lines(env: Environment, files_per_batch: int | None = None) -> Version:
     """Append the landing files that no earlier run has read, with ``source_file`` and ``ingested_at``.
 
+    The header of the first delivery fixes the columns, and a later file with other columns fails the run.
+    Files without a ``landing_date`` get the date in their name, or else the day they were written.
     Nothing is cleaned or dropped here. A key that is no number becomes null, and Silver rejects the row.
     """
-    landing, bronze = env.landing("order_items"), env.table("bronze_order_items")
+    landing, bronze = env.landing("order_items"), env.table(BRONZE_LINES)
     env.storage.make_folder(landing)
-    rows = file_stream(env.spark, landing, "csv", SCHEMAS["raw_order_items"], files_per_batch).withColumns(
-        {"source_file": F.col("_metadata.file_path"), "ingested_at": F.current_timestamp()}
-    )
-    bronze.create_if_missing(rows.schema)
+    types = declared_columns("raw_order_items")
+    names = _delivered_columns(bronze, landing) or list(types)
+    schema = ", ".join(f"`{name}` {types.get(name, 'string')}" for name in names)
+
+    added = {"source_file": F.col("_metadata.file_path"), "ingested_at": F.current_timestamp()}
+    if "landing_date" not in names:
+        in_name = iso_date(F.regexp_extract("_metadata.file_name", r"\d{4}-\d\d-\d\d", 0))
+        added["landing_date"] = F.coalesce(in_name, F.to_date("_metadata.file_modification_time"))
+    rows = file_stream(env.spark, landing, "csv", schema, files_per_batch).withColumns(added)
+    bronze.declare(rows.schema)
     process_available(rows, env.checkpoint(bronze.name), bronze.append)
     return bronze.latest()
 
 
+def _delivered_columns(bronze: Table, landing: str) -> list[str]:
+    """The columns of the files loaded so far, else those of one waiting file; none if there is no file."""
+    stored = bronze.latest()
+    if stored.files:
+        return list(takewhile(lambda name: name != "source_file", stored.columns))
+    first = next((name for name, size in bronze.storage.files(landing) if size), None)
+    return read_delivery(bronze.spark, f"{landing}/{first}", "csv").columns if first else []
+
+
 def describe_runs(bronze: Table, runs: Sequence[Version]) -> DataFrame:
     """Rows and orders by landing date and by the run that loaded them, given what each run returned."""
     loaded = (
-        bronze.read_added(after, before).withColumn("run_no", F.lit(number))
+        bronze.read_added(after, before).select("landing_date", "order_id", F.lit(number).alias("run_no"))
         for number, (before, after) in enumerate(pairwise([Version(), *runs]), start=1)
     )
     by_delivery = reduce(DataFrame.union, loaded).groupBy("landing_date", "run_no")

@@ -5,12 +5,14 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.environment import Environment
+from smeltery.environment import FACT_TABLE, Environment
 from smeltery.operators.changes import signed_changes
+from smeltery.plans.silver.assortment import Assortment
 from smeltery.plans.silver.fact import load_lines
-from smeltery.plans.silver.lines import Assortment, rejected_lines
+from smeltery.plans.silver.lines import clean_lines, rejected_lines
 from smeltery.session import run_together
-from smeltery.sources.table import Table, Version
+from smeltery.sources.table import Table
+from smeltery.sources.versions import Version
 from smeltery.streaming.batches import process_available
 
 
@@ -19,7 +21,8 @@ def merge_line_stream(env: Environment, raw_lines: DataFrame, assortment: Assort
 
     A late row is merged like any other, and loses only if the stored line outranks it.
     """
-    fact, quarantine = env.table("silver_order_items"), env.table("silver_order_items_quarantine")
+    fact, quarantine = env.table(FACT_TABLE), env.table("silver_order_items_quarantine")
+    fact.declare(assortment.enrich(clean_lines(raw_lines)).schema)
 
     def handle(batch: DataFrame, position: Mapping[str, int]) -> None:
         run_together(
@@ -39,13 +42,14 @@ def maintain_category_revenue(env: Environment, raw_lines: DataFrame, assortment
     late, has to take back.
     """
     lines, totals = env.table("silver_live_order_items"), env.table("gold_live_category_revenue")
+    lines.declare(assortment.enrich(clean_lines(raw_lines)).schema)
 
     def handle(batch: DataFrame, position: Mapping[str, int]) -> None:
         _load_once(lines, batch, assortment, position)
         catch_up_totals(totals, lines)
 
     process_available(raw_lines, env.checkpoint(totals.name), handle)
-    return totals.read()
+    return totals.read(catch_up_totals(totals, lines))
 
 
 def catch_up_totals(totals: Table, lines: Table) -> Version:
@@ -54,7 +58,7 @@ def catch_up_totals(totals: Table, lines: Table) -> Version:
     The totals record the version of the lines they reflect, so no change is ever counted twice.
     """
     stored, latest = totals.latest(), lines.latest()
-    counted = lines.version_applied_by(stored)
+    counted = lines.version_named_in(stored.built_from)
     if counted.number == latest.number:
         return stored
     amounts = signed_changes(lines, counted, latest).selectExpr(
@@ -65,7 +69,7 @@ def catch_up_totals(totals: Table, lines: Table) -> Version:
     summed = amounts.groupBy("order_date", "category_name").agg(
         F.sum("revenue").alias("revenue"), F.sum("line_items").alias("line_items")
     )
-    return totals.replace(summed.where("line_items > 0"), progress={lines.name: latest.number})
+    return totals.replace(summed.where("line_items > 0"), built_from={lines.name: latest.number})
 
 
 def _load_once(fact: Table, batch: DataFrame, assortment: Assortment, position: Mapping[str, int]) -> None:
