@@ -1,11 +1,35 @@
 """Comparing what Spark returns with what DuckDB computes from the same files."""
 
 import math
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+
+QUERIES_AT_ONCE = 6
+
+
+@contextmanager
+def started_together(
+    request: pytest.FixtureRequest, queries: Mapping[str, Callable], spark: SparkSession, data_dir: str
+) -> Iterator[dict[str, Future[pa.Table]]]:
+    """Start each query that a selected test of the module has as its ``name``. Alone, each leaves most cores idle."""
+    own = (item for item in request.session.items if item.module is request.module and hasattr(item, "callspec"))
+    selected = {item.callspec.params.get("name") for item in own}
+    pool = ThreadPoolExecutor(QUERIES_AT_ONCE)
+    try:
+        yield {
+            name: pool.submit(lambda query=query: query(spark, data_dir).toArrow())
+            for name, query in queries.items()
+            if name in selected
+        }
+    finally:
+        pool.shutdown(cancel_futures=True)
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
