@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from smeltery.operators.dedup import top_per_key
 from smeltery.operators.joins import lookup, not_matching
+from smeltery.session import shuffle_tasks
 from smeltery.sources.scratch import materialize
 
 # The most items of one basket that a task pairs at a time. A basket with more is a bulk basket.
@@ -55,10 +56,9 @@ def _pairs_block_by_block(bulk: DataFrame, block_items: int) -> DataFrame:
         "basket", "items AS others", "explode(sequence(0, block - 1)) AS block"
     )
     # A row of two blocks is small but much work, so the rows are spread by number and not by size.
-    tasks = int(bulk.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     across = (
         blocks.join(visitors, ["basket", "block"])
-        .repartition(tasks)
+        .repartition(shuffle_tasks(bulk.sparkSession))
         .selectExpr("explode(items) AS one", "others")
         .selectExpr("one", "explode(others) AS other")
         .selectExpr("least(one, other) AS item_a", "greatest(one, other) AS item_b")

@@ -7,11 +7,13 @@ most. Both loops run until nothing changes; there is no limit on depth.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.operators.joins import lookup
+from smeltery.operators.joins import fan_out, lookup
 from smeltery.sources.scratch import materialize_measured
 
 # The average number of farthest targets per source up to which path lengths are doubled.
 NARROW_FRONTIER = 8
+# While a whole pass cannot make more paths than this, no hub is worth splitting.
+PATHS_PER_TASK = 10**7
 
 
 def shortest_paths(links: DataFrame) -> DataFrame:
@@ -29,6 +31,7 @@ def shortest_paths(links: DataFrame) -> DataFrame:
         is_longest = F.col("hops") == covered
         known, size = materialize_measured(
             paths.groupBy("source", "target").agg(F.min("hops").alias("hops")),
+            paths=F.count("*"),
             longest=F.count_if(is_longest),
             sources=F.approx_count_distinct(F.when(is_longest, F.col("source")), rsd=0.2),
         )
@@ -37,7 +40,9 @@ def shortest_paths(links: DataFrame) -> DataFrame:
         stride = covered if size["longest"] <= NARROW_FRONTIER * size["sources"] else 1
         heads = known.where(is_longest).selectExpr("source", "target AS via")
         tails = known.where(F.col("hops") <= stride).selectExpr("source AS via", "target", f"hops + {covered} AS hops")
-        paths = known.unionByName(heads.join(tails, "via").drop("via").where("source != target"))
+        is_small = size["longest"] * size["paths"] <= PATHS_PER_TASK
+        extended = heads.join(tails, "via") if is_small else fan_out(heads, tails, "via")
+        paths = known.unionByName(extended.drop("via").where("source != target"))
         covered += stride
 
 

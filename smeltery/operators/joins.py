@@ -1,4 +1,4 @@
-"""Joins of many rows to one row per key, which hold up when a single key dominates.
+"""Joins that hold up when a single key dominates.
 
 Nothing here forces a broadcast. Spark broadcasts the keyed side while its size is below
 ``spark.sql.autoBroadcastJoinThreshold``. Beyond that both sides are shuffled, and adaptive execution
@@ -12,6 +12,11 @@ Joining on a hash of the key as well gives both sides a shuffle of their own.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.session import shuffle_tasks
+
+# The rows of each side in one cell of a fan-out, whose output is therefore about a million rows.
+CELL_ROWS = 1000
+
 
 def lookup(rows: DataFrame, dimension: DataFrame, *keys: str) -> DataFrame:
     """Append the columns of a dimension that has one row per key. Null or unknown keys give nulls."""
@@ -39,6 +44,32 @@ def not_matching(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
     return _splittable_join(rows, others.select(*keys).distinct(), keys, "left_anti")
 
 
+def fan_out(left: DataFrame, right: DataFrame, key: str, cell_rows: int = CELL_ROWS) -> DataFrame:
+    """An inner join for keys that have many rows on both sides.
+
+    Adaptive execution goes by the size of the input, and would leave the far larger output of such a
+    key to one task. Here a large key becomes a grid, with its left rows dealt over the grid's rows and
+    its right rows over the columns, and the cells are spread over all tasks.
+    """
+    sides = left.select(key, F.lit(True).alias("_left")).union(right.select(key, F.lit(False)))
+    grids = sides.groupBy(key).agg(
+        F.expr(f"ceil(count_if(_left) / {cell_rows}) AS _rows"),
+        F.expr(f"ceil(count_if(NOT _left) / {cell_rows}) AS _columns"),
+    )
+    tasks = shuffle_tasks(left.sparkSession)
+
+    def in_cells(side: DataFrame, dealt_over: str, repeated_over: str) -> DataFrame:
+        place = {
+            dealt_over: F.pmod(F.xxhash64(*side.columns), F.expr(f"coalesce({dealt_over}s, 1)")),
+            repeated_over: F.expr(f"explode(sequence(0, coalesce({repeated_over}s, 1) - 1))"),
+        }
+        placed = lookup(side, grids.where("_rows * _columns > 1"), key).withColumns(place).drop("_rows", "_columns")
+        return placed.repartition(tasks, key, "_row", "_column")
+
+    cells = in_cells(left, "_row", "_column").join(in_cells(right, "_column", "_row"), [key, "_row", "_column"])
+    return cells.drop("_row", "_column")
+
+
 def _splittable_join(left: DataFrame, right: DataFrame, keys: tuple[str, ...], how: str) -> DataFrame:
     """An equi-join on columns of the same name and type whose skewed partitions Spark is free to split."""
     left_types, right_types = dict(left.dtypes), dict(right.dtypes)

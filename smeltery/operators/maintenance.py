@@ -5,7 +5,7 @@ import math
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.session import small_frame
 from smeltery.sources.table import Table
@@ -33,25 +33,34 @@ def describe_commits(table: Table) -> DataFrame:
 
 
 def compact(table: Table, target_file_bytes: int | None = None) -> Version:
-    """Rewrite the files below the target size into fewer. Larger files and all rows stay as they are.
+    """Join files that fit the target size together. Larger files and all rows stay as they are.
 
     The default target is the largest size up to 1 GB that still leaves a file for every core.
     """
     base = table.latest()
     per_core = math.ceil(base.size_in_bytes / table.spark.sparkContext.defaultParallelism)
-    target_file_bytes = target_file_bytes or min(max(per_core, MIN_FILE_BYTES), MAX_FILE_BYTES)
-    small = {file: size for file, size in base.files.items() if size < target_file_bytes}
-    wanted = math.ceil(sum(small.values()) / target_file_bytes)
-    if wanted >= len(small):
+    target = target_file_bytes or min(max(per_core, MIN_FILE_BYTES), MAX_FILE_BYTES)
+    smallest = min(base.files.values(), default=0)
+    small = {file: size for file, size in base.files.items() if size + smallest <= target}
+    if len(small) < 2:
         return base
-    rows = table.read(base, small)
     if table.cluster_by:
-        rows = rows.repartitionByRange(wanted, *table.row_order).sortWithinPartitions(*table.row_order)
+        ranges = table.read(base, small).repartitionByRange(math.ceil(sum(small.values()) / target), *table.row_order)
+        rows = ranges.sortWithinPartitions(*table.row_order)
     else:
-        rows = rows.coalesce(wanted)
+        rows = Table(_packing_session(table.spark, target), table.path).read(base, small)
     return table.commit(table.draft(base, "COMPACT", rows, replaces=small, arranged=True))
 
 
+def _packing_session(spark: SparkSession, task_bytes: int) -> SparkSession:
+    """A session whose scans fill each task up to a size. ``coalesce`` would go by count, and very unevenly."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", task_bytes)
+    session.conf.set("spark.sql.files.openCostInBytes", 0)
+    session.conf.set("spark.sql.files.minPartitionNum", 1)
+    return session
+
+
 @dataclass(frozen=True)
 class Expiry:
     """What :func:`expire_versions` did."""

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from smeltery.operators.joins import lookup
+from smeltery.session import shuffle_tasks
 
 # A task sorts this many rows in well under a second, so smaller keys are never worth slicing.
 MIN_SLICE_ROWS = 50_000
@@ -94,7 +95,7 @@ def hot_key_slices(rows: DataFrame, key: str, order: str, min_slice_rows: int =
     Neither the hot keys nor the cuts can outnumber the shuffle partitions. Slices only steer the
     work and never the result, so ``rows`` may be a cheaper stand-in for the real input.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(rows.sparkSession)
     share = F.greatest(rows.agg(F.count("*") / tasks).scalar(), F.lit(min_slice_rows))
     sizes = dict(rows.where(F.isnotnull(key)).groupBy(key).count().where(F.col("count") > share).collect())
     if not sizes:

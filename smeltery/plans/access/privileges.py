@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.operators.dedup import keep_least
-from smeltery.operators.joins import lookup_all, matching, not_matching
+from smeltery.operators.joins import fan_out, lookup_all, matching, not_matching
 from smeltery.operators.windows import as_of, hot_key_slices
 from smeltery.plans.access.audit import DONE, grant_changes, grants_in_force, unique_events
 from smeltery.plans.access.groups import group_names, memberships
@@ -14,9 +14,10 @@ from smeltery.sources.scratch import materialize
 
 def privileges_per_account(grants: DataFrame, direct: DataFrame) -> DataFrame:
     """Each account's privileges, with the nearest grantee that each comes through and its ``hops``."""
-    members = memberships(direct).withColumnRenamed("group_name", "grantee")
+    members = materialize(memberships(direct).withColumnRenamed("group_name", "grantee"))
+    grants = materialize(grants)
     own = grants.withColumns({"member_name": F.col("grantee"), "hops": F.lit(0)})
-    holders = not_matching(own.unionByName(members.join(grants, "grantee")), group_names(direct), "member_name")
+    holders = not_matching(own.unionByName(fan_out(members, grants, "grantee")), group_names(direct), "member_name")
     nearest = keep_least(holders, ["member_name", "object_name", "privilege"], ["hops", "grantee"])
     return nearest.selectExpr("member_name AS principal", "object_name", "privilege", "grantee AS granted_to", "hops")
 

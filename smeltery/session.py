@@ -57,6 +57,11 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     return [step.result() for step in running]
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle has before Spark coalesces small ones."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
     """Deal a small scan, such as one daily file, out over all cores before costly work on its rows.
 

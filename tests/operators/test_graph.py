@@ -27,7 +27,9 @@ def distances_from(start: int, links: list[tuple]) -> dict[int, int]:
 
 
 @pytest.mark.parametrize("links", GRAPHS.values(), ids=GRAPHS)
-def test_shortest_paths_equal_a_breadth_first_search(frame, links):
+@pytest.mark.parametrize("paths_per_task", [10**7, 0], ids=["whole", "split"])
+def test_shortest_paths_equal_a_breadth_first_search(frame, monkeypatch, links, paths_per_task):
+    monkeypatch.setattr("smeltery.operators.graph.PATHS_PER_TASK", paths_per_task)
     starts = {source for source, _ in links} - {None}
     expected = [(start, end, hops) for start in starts for end, hops in distances_from(start, links).items() if hops]
     assert tuples(shortest_paths(frame(links, "source int, target int"))) == sorted(expected)

@@ -1,7 +1,7 @@
 import pytest
 
-from smeltery.operators.joins import lookup, lookup_all, matching, not_matching
-from tests.comparison import tuples
+from smeltery.operators.joins import fan_out, lookup, lookup_all, matching, not_matching
+from tests.comparison import assert_same_rows, tuples
 
 
 @pytest.fixture
@@ -29,6 +29,12 @@ def test_matching_and_not_matching_divide_the_rows(rows, options):
     assert tuples(not_matching(rows, options, "code")) == [(3, "A"), (4, None)]
 
 
+def test_fan_out_equals_a_plain_join(spark):
+    left = spark.range(60).selectExpr("nullif(id DIV 25, 2) AS key", "id DIV 2 AS member")
+    right = spark.range(-9, 27).selectExpr("nullif(floor(id / 25), -1) AS key", "id AS right")
+    assert_same_rows(fan_out(left, right, "key", cell_rows=4), left.join(right, "key"))
+
+
 def test_rows_can_be_joined_to_their_own_totals(rows):
     assert tuples(lookup(rows, rows.groupBy("code").count(), "code"), "count") == [(None,), (1,), (2,), (2,)]
 

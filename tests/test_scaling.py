@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.operators.dedup import keep_greatest, keep_least
-from smeltery.operators.joins import lookup, matching, not_matching
+from smeltery.operators.joins import fan_out, lookup, matching, not_matching
+from smeltery.operators.maintenance import compact
 from smeltery.plans.access.policies import channel_row_filter
 from smeltery.plans.reports.revenue import category_summary
 from smeltery.session import spread, temporary_settings
@@ -55,6 +56,12 @@ def test_null_keys_of_a_join_are_split_over_tasks(skewed):
     assert largest_share(not_matching(rows, rows, "key")) < 0.1
 
 
+def test_output_of_a_single_key_is_shared_by_many_tasks(spark, skewed):
+    left = spark.range(300).selectExpr("id DIV 1000 AS key", "id")
+    right = spark.range(400).selectExpr("id DIV 1000 AS key", "id AS value")
+    assert largest_share(fan_out(left, right, "key", cell_rows=20)) < 0.1
+
+
 @pytest.mark.parametrize(("keep", "reduction"), [(keep_greatest, "SortAggregate"), (keep_least, "WindowGroupLimit")])
 def test_copies_are_dropped_before_the_shuffle(skewed, capsys, keep, reduction):
     assert re.search(rf"Exchange \(\d+\)\s+\+- {reduction}", plan_of(keep(skewed, ["key"], ["value"]), capsys))
@@ -72,6 +79,14 @@ def test_hot_cluster_is_written_by_many_tasks(spark, skewed, tmp_path):
     assert files.agg(F.max("count")).first()[0] < 0.1 * ROWS
 
 
+def test_compaction_of_uneven_files_is_even_work(spark, table):
+    large = table.append(spark.range(ROWS, numPartitions=12).selectExpr("xxhash64(id) AS id"))
+    table.append(spark.range(20, numPartitions=20))
+    target = large.size_in_bytes * 3 // 10
+    sizes = compact(table, target).files.values()
+    assert len(sizes) == 4 and max(sizes) <= target
+
+
 def test_retried_task_doubles_neither_rows_nor_counts(spark, table):
     def lost_at_the_end_of_the_first_attempt(batches):
         yield from batches
