@@ -121,22 +121,29 @@ def extend_periods(history: Table, snapshot: DataFrame, key: str, day: datetime.
     return merge(history, periods.select(key, "values.*", "start_at", "end_at"), [key, "start_at"], progress=position)
 
 
-def version_changes(
-    table: Table, earlier: Version, later: Version, keys: Sequence[str], compare: Sequence[str] = ()
-) -> DataFrame:
+def version_changes(table: Table, earlier: Version, later: Version, keys: Sequence[str]) -> DataFrame:
     """The keys whose rows differ between two versions, with the structs ``before`` and ``after``.
 
     A struct is null where the version lacks the key. Files that both versions share are not read.
-
-    :param compare: the columns that matter; by default all.
     """
-    values = F.struct(*(compare or (name for name in later.columns if name not in keys)))
+    values = F.struct(*(name for name in later.columns if name not in keys))
     # Reading both with the later columns keeps the structs comparable after the table gained one.
     before = table.read(later, earlier.files.keys() - later.files.keys()).select(*keys, values.alias("before"))
     after = table.read_unshared(later, earlier).select(*keys, values.alias("after"))
     return before.join(after, list(keys), "full").where("NOT before <=> after")
 
 
+def changed_groups(table: Table, earlier: Version, later: Version, group: str, compare: Sequence[str]) -> DataFrame:
+    """The values of the column ``group`` whose rows differ in the ``compare`` columns between two versions.
+
+    Each group is reduced to a sum of 64-bit row hashes while it is scanned, so no row is shuffled.
+    """
+    # The hash skips nulls, and so would not see a value move from one column to the next.
+    row_hash = F.xxhash64(*compare, *map(F.isnull, compare)).cast("decimal(20,0)")
+    balances = signed_changes(table, earlier, later).groupBy(group).agg(F.sum(F.col("sign") * row_hash).alias("_sum"))
+    return balances.where("_sum != 0").select(group)
+
+
 def change_feed(table: Table, earlier: Version, later: Version, keys: Sequence[str]) -> DataFrame:
     """The rows that lead from one version to another, each with its ``change_type``.
 

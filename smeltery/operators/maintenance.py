@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.session import small_frame
 from smeltery.sources.table import Table
-from smeltery.sources.versions import Version
+from smeltery.sources.versions import Version, folder_of
 
 log = logging.getLogger(__name__)
 
@@ -74,6 +74,8 @@ class Expiry:
 def expire_versions(table: Table, retention: timedelta = RETENTION, now: datetime | None = None) -> Expiry:
     """Retire the versions committed more than ``retention`` ago. The latest version always stays.
 
+    Files that stopped writes left behind that long ago are unneeded too.
+
     The retirement is committed before any file goes, so a stop leaves every readable version whole.
     Unneeded files that this run wrote are removed. The library never deletes anything older: such
     files are listed under ``<table>/unneeded/`` for the storage's own clean-up tools.
@@ -81,11 +83,12 @@ def expire_versions(table: Table, retention: timedelta = RETENTION, now: datetim
     now = now or datetime.now(UTC)
     versions = table.versions()
     retired = [version for version in versions[:-1] if version.committed_at < now - retention]
-    if not retired:
-        return Expiry([], {}, set())
     kept = versions[len(retired) :]
     needed = {file for version in kept for file in version.files}
     unneeded = {file: size for version in retired for file, size in version.files.items() if file not in needed}
+    unneeded |= _abandoned_files(table, versions, written_before=now - retention)
+    if not kept or not (retired or unneeded):
+        return Expiry([], {}, set())
     expiry = table.commit(kept[-1].successor("EXPIRE", oldest_readable=kept[0].number), at=now)
     removed = table.discard(unneeded)
     if left := sorted(unneeded.keys() - removed):
@@ -93,3 +96,14 @@ def expire_versions(table: Table, retention: timedelta = RETENTION, now: datetim
         table.storage.publish_text(f"{table.path}/unneeded/{expiry.number:010}.txt", listing)
     log.info("%s: retired %d versions, removed %d files, listed %d", table.name, len(retired), len(removed), len(left))
     return Expiry(retired, unneeded, removed)
+
+
+def _abandoned_files(table: Table, versions: list[Version], written_before: datetime) -> dict[str, int]:
+    """Old files in folders that no version uses. Newer ones may belong to a write that is still running."""
+    used = {folder_of(file) for version in versions for file in version.files}
+    sizes = {
+        f"{folder}/{name}": size
+        for folder in set(table.storage.folders(table.file_path(""))) - used
+        for name, size in table.storage.files(table.file_path(folder))
+    }
+    return {file: sizes[file] for file in sizes if table.storage.modified_at(table.file_path(file)) < written_before}

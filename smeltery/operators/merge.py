@@ -101,12 +101,14 @@ def delete_matching(table: Table, doomed: DataFrame, *keys: str) -> Version:
 
 def replace_where(table: Table, condition: Column, replacement: DataFrame, **options) -> Version:
     """Swap the rows that meet a condition for others. ``options`` are those of :meth:`Table.draft`."""
-    base = table.latest()
-    base.check_fit(replacement)
-    touched = table.files_holding(base, lambda rows: rows.where(condition))
-    others = table.read(base, touched).where(~condition.eqNullSafe(True))
-    rows = others.unionByName(replacement)
-    return table.commit(table.draft(base, "REPLACE WHERE", rows, replaces=touched, **options))
+    spared = ~condition.eqNullSafe(True)
+    return _swap(table, lambda rows: rows.where(condition), lambda rows: rows.where(spared), replacement, **options)
+
+
+def replace_matching(table: Table, doomed: DataFrame, key: str, replacement: DataFrame, **options) -> Version:
+    """Like :func:`replace_where`, for the rows whose key occurs in ``doomed``."""
+    going, staying = (lambda rows: matching(rows, doomed, key)), (lambda rows: not_matching(rows, doomed, key))
+    return _swap(table, going, staying, replacement, **options)
 
 
 def rewrite(table: Table, operation: str, affected: Step, change: Step, **options) -> Version:
@@ -120,6 +122,14 @@ def rewrite(table: Table, operation: str, affected: Step, change: Step, **option
     return table.commit(table.draft(base, operation, changed.select(*base.columns), replaces=touched, **options))
 
 
+def _swap(table: Table, going: Step, staying: Step, replacement: DataFrame, **options) -> Version:
+    base = table.latest()
+    base.check_fit(replacement)
+    touched = table.files_holding(base, going)
+    rows = staying(table.read(base, touched)).unionByName(replacement)
+    return table.commit(table.draft(base, "REPLACE WHERE", rows, replaces=touched, **options))
+
+
 def _files_with_keys(table: Table, base: Version, source: DataFrame, keys: Sequence[str]) -> list[str]:
     """The source's range of the leading key reaches the scan, which then skips most of a large table."""
     least, greatest = source.agg(F.min(keys[0]).cast("string"), F.max(keys[0]).cast("string")).first()

@@ -24,6 +24,11 @@ def unique_events(events: DataFrame, *columns: str) -> DataFrame:
     return events.select("event_id", *columns).distinct()
 
 
+def successful(events: DataFrame, *actions: str) -> DataFrame:
+    """The events of the given actions that were carried out."""
+    return events.where(F.col("action_name").isin(*actions) & (F.col("status_code") == DONE))
+
+
 def with_parameters(events: DataFrame) -> DataFrame:
     """Replace the JSON text ``request_params`` by ``params_state`` and typed columns."""
     # Spark would copy a plain column's expression into every filter on it and parse each text repeatedly.
@@ -64,8 +69,7 @@ def review_reads(events: DataFrame, layer: str) -> DataFrame:
 
 def grant_changes(events: DataFrame) -> DataFrame:
     """The successful grants and revokes that name an object, a grantee and a privilege."""
-    changes = events.where(F.col("action_name").isin("grant", "revoke") & (F.col("status_code") == DONE))
-    return with_parameters(changes).dropna(subset=GRANT_KEY)
+    return with_parameters(successful(events, "grant", "revoke")).dropna(subset=GRANT_KEY)
 
 
 def grants_in_force(events: DataFrame) -> DataFrame:

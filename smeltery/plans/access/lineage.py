@@ -3,18 +3,33 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smeltery.operators.dedup import keep_greatest
 from smeltery.operators.graph import shortest_paths
-from smeltery.plans.access.audit import DONE
+from smeltery.operators.joins import lookup
+from smeltery.plans.access.audit import successful
 from smeltery.sources.raw import read_raw
 
 
 def lineage_links(events: DataFrame) -> DataFrame:
     """A ``source`` and ``target`` table for each table that a successful write read."""
-    writes = events.where((F.col("action_name") == "writeTable") & (F.col("status_code") == DONE))
-    return writes.selectExpr("explode(source_tables) AS source", "object_name AS target")
+    return successful(events, "writeTable").selectExpr("explode(source_tables) AS source", "object_name AS target")
 
 
 def table_lineage_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every table with each table downstream of it, at any depth, and the shortest distance."""
     paths = shortest_paths(lineage_links(read_raw(spark, data_dir, "audit_events")))
     return paths.selectExpr("source AS upstream_table", "target AS downstream_table", "hops")
+
+
+def stale_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tables that are due for a refresh, because a source of their last write has been written since."""
+    writes = successful(read_raw(spark, data_dir, "audit_events"), "writeTable").selectExpr(
+        "object_name AS table_name", "event_time AS written_at", "event_id", "source_tables"
+    )
+    last_writes = keep_greatest(writes.where("table_name IS NOT NULL"), ["table_name"], ["written_at", "event_id"])
+    inputs = last_writes.withColumn("source", F.explode(F.array_distinct("source_tables")))
+    source_times = last_writes.selectExpr("table_name AS source", "written_at AS source_written_at")
+    overtaken = lookup(inputs, source_times, "source").where("source_written_at > written_at")
+    return overtaken.groupBy("table_name", "written_at").agg(
+        F.count("*").alias("newer_sources"), F.max("source_written_at").alias("source_written_at")
+    )

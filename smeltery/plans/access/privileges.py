@@ -1,12 +1,12 @@
-"""Privileges per account rather than per grantee, and reads that no privilege explains."""
+"""Privileges per account rather than per grantee, and where privileges and actual reads disagree."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.operators.dedup import keep_least
-from smeltery.operators.joins import fan_out, lookup_all, matching, not_matching
+from smeltery.operators.joins import fan_out, lookup, lookup_all, matching, not_matching
 from smeltery.operators.windows import as_of, hot_key_slices
-from smeltery.plans.access.audit import DONE, grant_changes, grants_in_force, unique_events
+from smeltery.plans.access.audit import grant_changes, grants_in_force, successful, unique_events
 from smeltery.plans.access.groups import group_names, memberships
 from smeltery.sources.raw import read_raw
 from smeltery.sources.scratch import materialize
@@ -27,26 +27,43 @@ def ungranted_reads(events: DataFrame, direct: DataFrame) -> DataFrame:
 
     The directory has no history, so today's memberships stand for those at the time of the read.
     """
-    done = events.where((F.col("action_name") == "readTable") & (F.col("status_code") == DONE))
-    reads = unique_events(done.dropna(subset=["principal", "object_name"]), "principal", "object_name", "event_time")
+    done = successful(events, "readTable").dropna(subset=["principal", "object_name"])
+    reads = unique_events(done, "principal", "object_name", "event_time")
     right = F.to_json(F.array("object_name", "grantee")).alias("right")
     state = F.expr("struct(event_time, event_id, action_name = 'grant' AS granted) AS state")
     states = materialize(grant_changes(events).where("privilege = 'SELECT'").select(right, "event_time", state))
 
-    groups = memberships(direct).selectExpr("member_name AS principal", "group_name AS grantee")
-    routes = lookup_all(reads, groups, "principal").unionByName(reads.withColumn("grantee", F.col("principal")))
-    questions = materialize(matching(routes.select("event_id", "event_time", right), states, "right"))
+    routes = _per_grantee(reads, direct).select("event_id", "event_time", right)
+    questions = materialize(matching(routes, states, "right"))
     slice_no = hot_key_slices(questions.unionByName(states, allowMissingColumns=True), "right", "event_time")
     covered = as_of(questions, states, "right", "event_time", "state", slice_no).where("state.granted")
     return not_matching(reads, covered, "event_id")
 
 
+def _per_grantee(reads: DataFrame, direct: DataFrame) -> DataFrame:
+    """Each read once per ``grantee`` whose privileges its ``principal`` has: themselves and all their groups."""
+    groups = memberships(direct).selectExpr("member_name AS principal", "group_name AS grantee")
+    through_groups = lookup_all(reads, groups, "principal").where("grantee IS NOT NULL")
+    return through_groups.unionByName(reads.withColumn("grantee", F.col("principal")))
+
+
 def effective_privileges(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every user and service may do now, with grants to nested groups passed down to their members."""
     grants = grants_in_force(read_raw(spark, data_dir, "audit_events"))
     return privileges_per_account(grants, read_raw(spark, data_dir, "group_members"))
 
 
+def unused_grants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SELECT grants that could be revoked: neither the grantee nor a member has read the table since."""
+    events = read_raw(spark, data_dir, "audit_events")
+    last_read = F.max("event_time").alias("event_time")
+    reads = successful(events, "readTable").groupBy("principal", "object_name").agg(last_read)
+    uses = _per_grantee(reads, read_raw(spark, data_dir, "group_members")).groupBy("object_name", "grantee")
+    grants = grants_in_force(events).where("privilege = 'SELECT'").drop("privilege")
+    judged = lookup(grants, uses.agg(last_read), "object_name", "grantee")
+    return judged.where("event_time IS NULL OR event_time < granted_at").drop("event_time")
+
+
 def reads_without_grant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who read which table without a logged grant. Owners and admins can, so a revoke does not stop them."""
     reads = ungranted_reads(read_raw(spark, data_dir, "audit_events"), read_raw(spark, data_dir, "group_members"))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.environment import FACT_TABLE, GOLD_TABLE, Environment
-from smeltery.operators.changes import version_changes
+from smeltery.operators.changes import changed_groups
 from smeltery.operators.joins import lookup
 from smeltery.operators.merge import replace_where
 from smeltery.plans.loads import split_off_last_day
@@ -70,10 +70,10 @@ def refresh_gold_dates(env: Environment) -> Column:
         return F.lit(True)
 
     lines, dates = fact.latest(), calendar.latest()
-    moved = version_changes(fact, old_lines, lines, LINE_KEY, [*GOLD_KEY, "line_total", "landing_date"])
-    line_dates = moved.selectExpr("explode(array_compact(array(before, after)).order_date) AS order_date")
-    calendar_dates = version_changes(calendar, old_dates, dates, ["order_date"]).select("order_date")
-    affected = _on_dates([day for (day,) in line_dates.union(calendar_dates).distinct().collect()])
+    counted = [*LINE_KEY, *GOLD_KEY, "line_total", "landing_date"]
+    line_dates = changed_groups(fact, old_lines, lines, "order_date", counted)
+    calendar_dates = changed_groups(calendar, old_dates, dates, "order_date", CALENDAR_COLUMNS)
+    affected = _on_dates({day for (day,) in line_dates.union(calendar_dates).collect()})
 
     rows = daily_revenue(fact.read(lines).where(affected), calendar.read(dates))
     inputs = {fact.name: lines.number, calendar.name: dates.number}

@@ -1,11 +1,12 @@
 """Revenue that strict cleaning loses or leaves unnamed, and that a simple repair would bring back."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from smeltery.functions.text import alphanumeric_code, ascii_folded
 from smeltery.functions.totals import count_total, money_total
-from smeltery.operators.joins import lookup, not_matching
+from smeltery.operators.dedup import top_per_key
+from smeltery.operators.joins import lookup, matching, not_matching
 from smeltery.plans.silver.layer import open_silver
 from smeltery.plans.silver.lines import clean_lines
 
@@ -40,3 +41,17 @@ def brand_code_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_code.agg(
         F.count("*").alias("products"), count_total("lines").alias("line_items"), money_total("sold").alias("revenue")
     )
+
+
+def category_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The real category behind each unknown category code in the brand export, going by the brands' products.
+
+    ``agreement`` is the share of those products that are in the proposed category.
+    """
+    products, brands, categories = open_silver(spark, data_dir).assortment()
+    aliased = not_matching(brands, categories, "category_code").selectExpr("brand_code", "category_code AS alias_code")
+    witnesses = lookup(matching(products, categories, "category_code"), aliased, "brand_code")
+    votes = witnesses.where("alias_code IS NOT NULL").groupBy("alias_code", "category_code").count()
+    shares = votes.withColumn("agreement", F.col("count") / F.sum("count").over(Window.partitionBy("alias_code")))
+    best = top_per_key(shares, ["alias_code"], [F.desc("count"), F.asc("category_code")], 1, "place")
+    return best.selectExpr("alias_code", "category_code", "count AS products", "agreement")

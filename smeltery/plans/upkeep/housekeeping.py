@@ -25,7 +25,7 @@ def describe_expiry(fact: Table, expiry: Expiry) -> DataFrame:
     last_user = {file: version.number for version in expiry.retired for file in version.files}
     rows = []
     for version in [*expiry.retired, *fact.versions()]:
-        reclaimed = [expiry.unneeded[file] for file in expiry.removed if last_user[file] == version.number]
+        reclaimed = [expiry.unneeded[file] for file in expiry.removed if last_user.get(file) == version.number]
         identity = (version.number, version.operation, version.committed_at, version in expiry.retired)
         rows.append((*identity, len(version.files), len(reclaimed), sum(reclaimed)))
     readable = describe_history(fact).select("version_no", "total_rows", "revenue")

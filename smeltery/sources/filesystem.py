@@ -1,6 +1,7 @@
 """The few file operations that the jobs need, on any file system that Spark can reach."""
 
 from collections.abc import Iterable, Iterator
+from datetime import UTC, datetime
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -41,6 +42,10 @@ class FileSystem:
             else:
                 yield name, entry.getLen()
 
+    def modified_at(self, path: str) -> datetime:
+        milliseconds = self._hadoop.getFileStatus(self._path(path)).getModificationTime()
+        return datetime.fromtimestamp(milliseconds / 1000, UTC)
+
     def read_text(self, path: str) -> str:
         stream = self._hadoop.open(self._path(path))
         try:

@@ -1,4 +1,4 @@
-"""The customer table, kept current from a change stream that arrives repeated and out of order."""
+"""The customers and their history, kept current from a change stream that arrives repeated and out of order."""
 
 from collections.abc import Mapping
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from smeltery.environment import Environment
 from smeltery.operators.merge import merge
-from smeltery.plans.history.customers import ATTRIBUTES, IS_DELETE, latest_changes
+from smeltery.plans.history.customers import ATTRIBUTES, IS_DELETE, catch_up_history, latest_changes
 from smeltery.streaming.batches import process_available
 
 
@@ -37,3 +37,19 @@ def apply_change_stream(env: Environment, initial_customers: DataFrame, changes:
 
     process_available(changes, env.checkpoint(customers.name), handle)
     return customers.read().where("NOT deleted").drop("deleted")
+
+
+def maintain_customer_history(env: Environment, initial_customers: DataFrame, changes: DataFrame) -> DataFrame:
+    """Keep the type 2 history of the customers current after each batch of changes, and return it.
+
+    All changes are kept in Bronze. One that changed nothing can still matter once an older one arrives.
+    """
+    log, history = env.table("bronze_customer_updates"), env.table("silver_customer_history")
+    log.declare(changes.schema)
+
+    def handle(batch: DataFrame, position: Mapping[str, int]) -> None:
+        log.append(batch, position)
+        catch_up_history(history, initial_customers, log)
+
+    process_available(changes, env.checkpoint(history.name), handle)
+    return history.read(catch_up_history(history, initial_customers, log))

@@ -75,6 +75,14 @@ def test_files_of_earlier_runs_are_listed_instead_of_removed(spark, aged):
     assert all(Path(file).exists() for file in unneeded)
 
 
+def test_files_of_a_stopped_write_are_reclaimed_once_they_are_old(spark, table):
+    table.append(spark.range(3))
+    abandoned = table.draft(table.latest(), "REPLACE", spark.range(5), replaces=table.latest().files)
+    assert not expire_versions(table).unneeded
+    assert expire_versions(table, now=datetime.now(UTC) + timedelta(days=31)).removed == abandoned.files.keys()
+    assert table.read().count() == 3
+
+
 def test_latest_version_stays_however_old(aged):
     expire_versions(aged, now=NOW + timedelta(days=999))
     assert tuples(aged.read(aged.version(2))) == [(1,), (2,)]

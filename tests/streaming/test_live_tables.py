@@ -12,7 +12,7 @@ from smeltery.sources.raw import SCHEMAS, read_raw
 from smeltery.sql_specs import sql_spec
 from smeltery.streaming.audit import maintain_audit_windows
 from smeltery.streaming.batches import file_stream
-from smeltery.streaming.customers import apply_change_stream
+from smeltery.streaming.customers import apply_change_stream, maintain_customer_history
 from smeltery.streaming.order_lines import maintain_category_revenue, merge_line_stream
 from tests.comparison import assert_matches_sql, tuples
 from tests.stops import stopped_at_commit
@@ -55,15 +55,22 @@ def test_correction_takes_its_amount_out_of_the_old_total(spark, env, frame, emp
     assert run() == [(date(2025, 11, 4), None, 4, 1)]
 
 
-def test_older_changes_that_come_last_neither_overwrite_nor_revive(spark, env, odd_shop):
+@pytest.mark.parametrize(
+    ("job", "target", "statement"),
+    [
+        (apply_change_stream, "silver_live_customers", "cdc_apply_log"),
+        (maintain_customer_history, "silver_customer_history", "scd2_from_change_log"),
+    ],
+)
+def test_older_changes_that_come_last_fall_into_place(spark, env, odd_shop, job, target, statement):
     log, changes = read_raw(spark, odd_shop, "customer_updates"), stream(env, "customer_updates")
     initial = unique_customers(spark, odd_shop)
     send(env, "customer_updates", log.where("change_seq >= 200"))
-    apply_change_stream(env, initial, changes)
+    job(env, initial, changes)
     send(env, "customer_updates", log.where("change_seq < 250"), batches=2)
-    with stopped_at_commit(env.table("silver_live_customers"), "after"):
-        apply_change_stream(env, initial, changes)
-    assert_matches_sql(apply_change_stream(env, initial, changes), sql_spec("cdc_apply_log"), odd_shop)
+    with stopped_at_commit(env.table(target), "after"):
+        job(env, initial, changes)
+    assert_matches_sql(job(env, initial, changes), sql_spec(statement), odd_shop)
 
 
 @pytest.mark.parametrize("when", ["before", "after"])
