@@ -26,6 +26,7 @@ from smeltery.session import build_session
 from smeltery.sources.files import FORMATS
 from smeltery.sources.raw import read_raw
 from smeltery.streaming.ingest import ingest_order_lines
+from smeltery.streaming.jobs import STREAM_JOBS, run_stream
 
 # Registers an action, which is called with the environment and with each further argument by name.
 AddCommand = Callable[[str, Callable[..., object]], argparse.ArgumentParser]
@@ -96,6 +97,12 @@ def _add_jobs(add_command: AddCommand) -> None:
     orders.add_argument("path", help="file or folder of the extract")
     orders.add_argument("--format", dest="source_format", choices=FORMATS, help="by default told from the suffix")
 
+    stream = add_command("stream", run_stream)
+    stream.add_argument("job", choices=STREAM_JOBS)
+    stream.add_argument("folder", help="where the stream's files arrive")
+    stream.add_argument("--format", dest="source_format", choices=FORMATS, default="parquet")
+    stream.add_argument("--files-per-batch", type=int, help="commit after this many files")
+
     add_command("taxi", _refresh_taxi).add_argument("data_dir", help=DATA_DIR_HELP)
 
 

@@ -16,6 +16,7 @@ def frequent_pairs(contents: DataFrame, min_baskets: int, block_items: int = BLO
     """Each ``item_a`` < ``item_b`` that share at least ``min_baskets`` baskets, with that number as ``shared``.
 
     ``contents`` has one row per ``basket`` and ``item``, without nulls, and should be cheap to rescan.
+    An item that is in too few baskets is never paired.
 
     A pair that shares n baskets is still found when each item leaves out its n - 1 largest (prefix
     filtering; Chaudhuri et al., "A Primitive Operator for Similarity Joins in Data Cleaning", 2006).
@@ -24,7 +25,9 @@ def frequent_pairs(contents: DataFrame, min_baskets: int, block_items: int = BLO
     """
     sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
     bulk_sizes = materialize(sizes.where(F.col("size") > block_items))
-    ordinary_pairs = _pairs_in_blocks(_blocks(not_matching(contents, bulk_sizes, "basket"), "basket"))
+    rare = contents.groupBy("item").count().where(F.col("count") < min_baskets)
+    ordinary = not_matching(not_matching(contents, bulk_sizes, "basket"), rare, "item")
+    ordinary_pairs = _pairs_in_blocks(_blocks(ordinary, "basket"))
     if bulk_sizes.isEmpty():
         return _count_pairs(ordinary_pairs).where(F.col("shared") >= min_baskets)
 

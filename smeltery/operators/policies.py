@@ -31,6 +31,11 @@ class Tagged:
         return [column for column, own in tags.items() if self.tag in own and self.value in (None, own[self.tag])]
 
 
+def sql_function(name: str) -> Callable[[Column], Column]:
+    """A function made with ``CREATE FUNCTION ... RETURN``, for use as a row filter or a mask."""
+    return lambda column: F.call_function(name, column)
+
+
 @dataclass(frozen=True)
 class RowFilter:
     """Shows a row only if ``keep`` is true for each selected column. Null hides the row."""

@@ -1,5 +1,6 @@
 """Full CSV exports into Bronze, uncleaned and all as text."""
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,8 @@ from smeltery.session import run_together
 from smeltery.sources.files import read_delivery
 from smeltery.sources.raw import DIMENSIONS
 
+log = logging.getLogger(__name__)
+
 
 def refresh_bronze_dimensions(env: Environment) -> dict[str, int]:
     """Replace each Bronze dimension with the export in its landing folder. Logs and returns the row counts.
@@ -25,6 +28,7 @@ def refresh_bronze_dimensions(env: Environment) -> dict[str, int]:
 def _replace_with_export(env: Environment, name: str) -> tuple[str, int]:
     table = env.table(f"bronze_{name}")
     stored = table.replace(read_delivery(env.spark, env.landing(name), "csv"))
+    log.info("%s now holds %d rows", table.name, stored.counts["written"])
     return table.name, stored.counts["written"]
 
 

@@ -43,9 +43,13 @@ def maintain_customer_history(env: Environment, initial_customers: DataFrame, ch
     """Keep the type 2 history of the customers current after each batch of changes, and return it.
 
     All changes are kept in Bronze. One that changed nothing can still matter once an older one arrives.
+
+    :param initial_customers: one row per customer as they were before the log began, stored on the first run only.
     """
     log, history = env.table("bronze_customer_updates"), env.table("silver_customer_history")
     log.declare(changes.schema)
+    beginning = env.table("silver_initial_customers")
+    initial_customers = beginning.read() if beginning.latest().exists else beginning.store(initial_customers)
 
     def handle(batch: DataFrame, position: Mapping[str, int]) -> None:
         log.append(batch, position)

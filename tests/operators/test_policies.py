@@ -2,7 +2,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from smeltery.operators.policies import ColumnMask, Named, Policies, RowFilter, Tagged
+from smeltery.operators.policies import ColumnMask, Named, Policies, RowFilter, Tagged, sql_function
 from tests.comparison import tuples
 
 OWNERS = frozenset({"owners"})
@@ -42,6 +42,16 @@ def test_filters_judge_true_values_but_readers_only_masked_ones(notes):
     assert served.where("topic = 'merger' OR topic IS NULL").isEmpty()
 
 
+def test_policies_can_be_sql_functions(spark, notes):
+    spark.sql("CREATE TEMPORARY FUNCTION is_open(team STRING) RETURN team != 'sales'")
+    spark.sql("CREATE TEMPORARY FUNCTION initial_only(text STRING) RETURN left(text, 1) || '...'")
+    policies = Policies(
+        [RowFilter(Named("notes", "team"), sql_function("is_open"))],
+        [ColumnMask(Named("notes", "topic"), sql_function("initial_only"))],
+    )
+    assert tuples(policies.serve(notes, "notes", [])) == [("legal", "s...")]
+
+
 def test_policy_on_a_missing_column_fails_instead_of_lapsing(frame):
     with pytest.raises(AnalysisException):
         POLICIES.serve(frame([("suit",)], "topic string"), "notes", [])

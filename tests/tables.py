@@ -18,6 +18,7 @@ RAW_LINES = SCHEMAS["raw_order_items"]
 AWKWARD_TEXTS = [
     None, "", " ", " padded ", "tab\t", "a,b", 'say "hi"', '"', '""', "two\nlines", "dos\r\nline", "mac\rline", "\n",
     "back\\slash\\", '\\"', "#hash", "null", "NULL", "\\N", "Émile", "日本語", "\U0001f600", "～", "x" * 5000,
+    "\0", "a\0b\0", "\ufeffmark", "\x1a", "\u2028", "\x85", "\uffff",
 ]
 ODD_COUNTS = [" 2 ", "\t4\n", "+5", "-1", "0", "Two", "2.0", "1e2", "", None, "2147483647", "2147483648", "٣"]
 ODD_AMOUNTS = [

@@ -1,7 +1,8 @@
 import pytest
 
 from smeltery.cli import available_queries, main
-from smeltery.environment import BRONZE_LINES, GOLD_TABLE, Environment
+from smeltery.environment import BRONZE_LINES, FACT_TABLE, GOLD_TABLE, Environment
+from smeltery.sources.raw import SCHEMAS, read_raw
 from smeltery.sql_specs import sql_spec
 from tests.comparison import assert_matches_sql, assert_same_rows, run_sql, started_together
 
@@ -32,9 +33,8 @@ def shop(spark, small_shop, tmp_path_factory) -> Environment:
 def delivered(spark, small_shop, tmp_path_factory) -> str:
     """The small tables as files deliver them, with null for empty text."""
     folder = tmp_path_factory.mktemp("delivered")
-    for name in ("order_items", "orders", "products", "customers", "brands", "categories", "dates"):
-        rows = spark.read.parquet(f"{small_shop}/raw_{name}.parquet")
-        rows.replace("", None).write.parquet(f"{folder}/raw_{name}.parquet")
+    for name in SCHEMAS:
+        read_raw(spark, small_shop, name).replace("", None).write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
 
 
@@ -56,6 +56,20 @@ def test_jobs_store_their_gold_tables(shop, small_shop, delivered):
     assert_matches_sql(shop.table("gold_zone_fares").read(), sql_spec("taxi_zone_fares"), small_shop)
 
 
+@pytest.mark.parametrize(
+    ("job", "source", "target", "statement"),
+    [
+        ("order-lines", "raw_order_items", FACT_TABLE, "silver_order_items"),
+        ("customers", "customer_updates", "silver_live_customers", "cdc_apply_log"),
+    ],
+)
+def test_stream_uses_the_stored_dimensions(shop, delivered, job, source, target, statement):
+    main(["stream", shop.root, job, f"{delivered}/{source}.parquet"])
+    stored = shop.table(target).read()
+    live = stored.where("NOT deleted").drop("deleted") if "deleted" in stored.columns else stored
+    assert_matches_sql(live, sql_spec(statement), delivered)
+
+
 def test_tag_stays_in_force_after_a_refresh(shop, delivered):
     main(["tag", shop.root, GOLD_TABLE, "category_name", "sensitivity=restricted"])
     main(["gold", shop.root])
