@@ -6,13 +6,12 @@ from pyspark.sql import functions as F
 from smeltery.operators.dedup import keep_greatest
 from smeltery.plans.silver.layer import open_silver
 from smeltery.plans.silver.lines import LINE_KEY, clean_lines
-from smeltery.session import spread
 
 
 def postings(raw: DataFrame) -> DataFrame:
     """Each state of a line with ``sign`` 1 on the day it was ``known_on``, and with -1 on the day it was replaced."""
     amounts = ["line_total", "order_date"]
-    clean = clean_lines(spread(raw, *LINE_KEY)).select(*LINE_KEY, "landing_date", *amounts)
+    clean = clean_lines(raw).select(*LINE_KEY, "landing_date", *amounts)
     states = keep_greatest(clean, [*LINE_KEY, "landing_date"], amounts)
     # A line now has one row per landing date at most, so none can swamp the window.
     replaced_on = F.lead("landing_date").over(Window.partitionBy(*LINE_KEY).orderBy("landing_date"))

@@ -6,14 +6,11 @@ from pyspark.sql import functions as F
 from smeltery.environment import Environment
 from smeltery.plans.silver.layer import open_silver
 from smeltery.plans.silver.lines import ACCEPTED, LINE_KEY, clean_lines, rejected_lines, with_parsed_numbers
-from smeltery.session import run_together, spread
-
-FATES = ("rejected_rows", "superseded_rows", "loaded_rows")
+from smeltery.session import run_together
 
 
 def store_accepted_and_rejected(env: Environment, raw: DataFrame) -> DataFrame:
     """Store the readable rows and the others in separate tables, and return the others."""
-    raw = spread(raw, *LINE_KEY)
     _, quarantined = run_together(
         env.spark,
         lambda: env.table("silver_accepted_order_items").replace(clean_lines(raw)),
@@ -22,27 +19,26 @@ def store_accepted_and_rejected(env: Environment, raw: DataFrame) -> DataFrame:
     return quarantined
 
 
-def fates_per_delivery(raw: DataFrame) -> DataFrame:
-    """Per landing date, the rows that are rejected, that lose to a copy or correction, and that are loaded."""
-    accepted = F.expr(ACCEPTED)
-    keys = [F.when(accepted, F.col(key)).alias(key) for key in LINE_KEY]
-    deliveries = with_parsed_numbers(raw).groupBy(*keys, "landing_date").agg(F.count("*").alias("copies"))
-    # After the count a key has one row per landing date at most, so no key can swamp the window.
-    is_last = F.col("landing_date") == F.max("landing_date").over(Window.partitionBy(*LINE_KEY))
-    judged = deliveries.withColumn("loaded", (F.isnotnull("order_id") & is_last).cast("int"))
-    return judged.groupBy("landing_date").agg(
-        F.expr("sum(IF(order_id IS NULL, copies, 0)) AS rejected_rows"),
-        F.expr("sum(IF(order_id IS NULL, 0, copies - loaded)) AS superseded_rows"),
-        F.expr("sum(loaded) AS loaded_rows"),
+def losses_per_delivery(raw: DataFrame) -> DataFrame:
+    """Per landing date: all raw rows, those that are rejected, and those that lose to a copy or correction."""
+    judged = with_parsed_numbers(raw).withColumn("accepted", F.expr(ACCEPTED))
+    deliveries = judged.groupBy(*LINE_KEY, "accepted", "landing_date").agg(F.count("*").alias("copies"))
+    # After the count a window has one row per landing date at most, so no key can swamp it.
+    is_last = F.col("landing_date") == F.max("landing_date").over(Window.partitionBy(*LINE_KEY, "accepted"))
+    return deliveries.withColumn("winners", is_last.cast("int")).groupBy("landing_date").agg(
+        F.expr("sum(copies) AS raw_rows"),
+        F.expr("sum(IF(accepted, 0, copies)) AS rejected_rows"),
+        F.expr("sum(IF(accepted, copies - winners, 0)) AS superseded_rows"),
     )
 
 
-def reconcile(raw: DataFrame, fates: DataFrame) -> DataFrame:
-    """Set the fates against an independent count of the raw rows. Reading a day that does not balance fails."""
-    delivered = raw.groupBy("landing_date").agg(F.count("*").alias("raw_rows"))
-    days = delivered.join(fates, "landing_date", "full").fillna(0)
-    complaint = F.concat(F.lit("the row counts do not balance on "), F.col("landing_date").cast("string"))
-    balanced = days.where(F.assert_true(F.expr(f"raw_rows = {' + '.join(FATES)}"), complaint).isNull())
+def reconcile(raw: DataFrame, lines: DataFrame) -> DataFrame:
+    """Set the raw rows and their explained losses against the loaded lines. Reading an unbalanced day fails."""
+    loaded = lines.groupBy("landing_date").agg(F.count("*").alias("loaded_rows"))
+    days = losses_per_delivery(raw).join(loaded, "landing_date", "full").fillna(0)
+    balances = F.expr("raw_rows = rejected_rows + superseded_rows + loaded_rows")
+    complaint = F.expr("'the row counts do not balance on ' || landing_date")
+    balanced = days.where(F.assert_true(balances, complaint).isNull())
     return balanced.withColumn("reject_rate", F.try_divide("rejected_rows", "raw_rows"))
 
 
@@ -53,5 +49,5 @@ def quarantine_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_fact_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw order line accounted for, by daily file, as rejected, superseded or loaded."""
-    raw = open_silver(spark, data_dir).raw("order_items")
-    return reconcile(raw, fates_per_delivery(raw))
+    silver = open_silver(spark, data_dir)
+    return reconcile(silver.raw("order_items"), silver.lines("landing_date"))

@@ -9,7 +9,6 @@ from smeltery.environment import Environment
 from smeltery.operators.expectations import Rule, judge_rules, store_checked
 from smeltery.plans.silver.layer import open_silver
 from smeltery.plans.silver.lines import LINE_KEY, clean_lines
-from smeltery.session import spread
 
 PLAUSIBLE_NUMBERS = (
     Rule("positive_quantity", "quantity > 0", "drop"),
@@ -36,7 +35,7 @@ MAX_DROP_RATE = Fraction(1, 5)
 
 def expect_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the readable order lines that survive the rules, each with its warnings."""
-    lines = clean_lines(spread(open_silver(spark, data_dir).raw("order_items"), *LINE_KEY))
+    lines = clean_lines(open_silver(spark, data_dir).raw("order_items"))
     checked = Environment.scratch(spark).table("silver_checked_order_items")
     columns = [*LINE_KEY, "landing_date", "line_total", "warnings"]
     return checked.read(store_checked(checked, lines, LINE_RULES, columns))

@@ -1,11 +1,14 @@
 """What a line sold: the lookups from a product to its brand and category."""
 
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from smeltery.operators.joins import lookup
+from smeltery.session import run_together
+from smeltery.sources.scratch import materialize
 
 LOOKED_UP = ("brand_code", "category_code", "brand_name", "category_name")
 
@@ -25,6 +28,10 @@ class Assortment(NamedTuple):
         """Every ``product_id`` with all that :meth:`enrich` would append for it."""
         return self._with_names(self._codes(), LOOKED_UP)
 
+    def materialized(self) -> "Assortment":
+        """The same dimensions computed once, for derived ones that many loads will use."""
+        return Assortment(*run_together(self.products.sparkSession, *(partial(materialize, rows) for rows in self)))
+
     def _codes(self) -> DataFrame:
         return self.products.select("product_id", "brand_code", "category_code")
 

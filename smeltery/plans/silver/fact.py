@@ -13,7 +13,7 @@ from smeltery.plans.loads import BACKFILL_END
 from smeltery.plans.silver.assortment import LOOKED_UP, Assortment
 from smeltery.plans.silver.layer import open_silver
 from smeltery.plans.silver.lines import LINE_KEY, PRECEDENCE, clean_lines, report_dropped_lines
-from smeltery.session import run_together, spread
+from smeltery.session import run_together
 from smeltery.sources.scratch import materialize_measured
 from smeltery.sources.table import Table
 from smeltery.sources.versions import Version
@@ -25,7 +25,7 @@ def load_lines(fact: Table, raw: DataFrame, assortment: Assortment | None = None
     A row replaces a stored line only if it ranks at least as high, so loads may be repeated and come
     in any order. Brand and category are added if an assortment is given. ``options`` go to the merge.
     """
-    lines = clean_lines(spread(raw, *LINE_KEY))
+    lines = clean_lines(raw)
     if assortment:
         # With the lookups done first, choosing the winners and merging them share one shuffle by key.
         lines = assortment.enrich(lines)

@@ -42,7 +42,7 @@ def with_parsed_numbers(raw: DataFrame) -> DataFrame:
         amount("tax_amount").alias("tax_amount"),
     )
     # Spark would copy a plain column's expression into every filter on it and parse each text twice.
-    return raw.withColumn("parsed", F.explode(F.array(parsed)))
+    return spread(raw, *LINE_KEY).withColumn("parsed", F.explode(F.array(parsed)))
 
 
 def line_total() -> Column:
@@ -87,7 +87,7 @@ def current_lines(raw: DataFrame, needed: Collection[str] = PRECEDENCE) -> DataF
     """The winning clean row of each line, with its key and at least the ``needed`` columns."""
     # Tie-breakers after the last needed column cannot change it, so they are not shuffled.
     deciding = 1 + max((place for place, name in enumerate(PRECEDENCE) if name in needed), default=0)
-    clean = clean_lines(spread(raw, *LINE_KEY)).drop(*PRECEDENCE[deciding:])
+    clean = clean_lines(raw).drop(*PRECEDENCE[deciding:])
     return keep_greatest(clean, LINE_KEY, PRECEDENCE[:deciding])
 
 
@@ -95,4 +95,4 @@ def clean_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readable order lines with their totals, repeats included. Reports how many were dropped."""
     raw = read_raw(spark, data_dir, "raw_order_items")
     report_dropped_lines(raw)
-    return clean_lines(spread(raw, *LINE_KEY))
+    return clean_lines(raw)

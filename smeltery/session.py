@@ -68,7 +68,7 @@ def spread(scan: DataFrame, *keys: str) -> DataFrame:
     A later step that groups by ``keys`` reuses the shuffle. Larger input is left alone: it has enough
     splits, and must be reduced before it is shuffled so that a hot key cannot fill one task.
     """
-    if scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() > FEW_SPLITS_BYTES:
+    if scan.isStreaming or scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() > FEW_SPLITS_BYTES:
         return scan
     return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism, *keys)
 

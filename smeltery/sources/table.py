@@ -15,8 +15,10 @@ from bisect import bisect_right
 from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import UTC, datetime
 from itertools import pairwise
+from posixpath import basename
 from urllib.parse import unquote
 from uuid import uuid4
+from zlib import crc32
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -104,9 +106,15 @@ class Table:
         return self.read(version, appended)
 
     def files_holding(self, version: Version, select: Callable[[DataFrame], DataFrame]) -> list[str]:
-        """The files that hold a row kept by ``select``. Only the columns it uses are scanned."""
-        selected = select(self.read(version).withColumn("_file", F.col("_metadata.file_path")))
-        return sorted(unquote(uri).rpartition("/data/")[2] for (uri,) in selected.select("_file").distinct().collect())
+        """The files that hold a row kept by ``select``. Only the columns it uses are scanned.
+
+        Rows carry a checksum of their file's name and size, since a path would outweigh them in a join.
+        So a file can be returned needlessly, but never be missed.
+        """
+        checksum = F.expr("crc32(_metadata.file_name) + _metadata.file_size")
+        selected = select(self.read(version).withColumn("_file", checksum))
+        found = {file for (file,) in selected.select("_file").distinct().collect()}
+        return [file for file, size in version.files.items() if crc32(basename(file).encode()) + size in found]
 
     def file_path(self, file: str) -> str:
         """The full path of a data file."""

@@ -1,15 +1,17 @@
 """The fact table and live revenue totals, kept current from a stream of raw order lines."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.environment import FACT_TABLE, Environment
 from smeltery.operators.changes import signed_changes
+from smeltery.operators.merge import merge
 from smeltery.plans.silver.assortment import Assortment
 from smeltery.plans.silver.fact import load_lines
-from smeltery.plans.silver.lines import clean_lines, rejected_lines
+from smeltery.plans.silver.lines import LINE_KEY, PRECEDENCE, clean_lines, current_lines, rejected_lines
 from smeltery.session import run_together
 from smeltery.sources.table import Table
 from smeltery.sources.versions import Version
@@ -25,11 +27,10 @@ def merge_line_stream(env: Environment, raw_lines: DataFrame, assortment: Assort
     fact.declare(assortment.enrich(clean_lines(raw_lines)).schema)
 
     def handle(batch: DataFrame, position: Mapping[str, int]) -> None:
-        run_together(
-            env.spark,
-            lambda: _load_once(fact, batch, assortment, position),
-            lambda: quarantine.append(rejected_lines(batch), position),
-        )
+        writes = [partial(quarantine.append, rejected_lines(batch), position)]
+        if not fact.latest().has_applied(position):
+            writes.append(partial(load_lines, fact, batch, assortment, progress=position))
+        run_together(env.spark, *writes)
 
     process_available(raw_lines, env.checkpoint(fact.name), handle)
     return fact.read()
@@ -42,10 +43,12 @@ def maintain_category_revenue(env: Environment, raw_lines: DataFrame, assortment
     late, has to take back.
     """
     lines, totals = env.table("silver_live_order_items"), env.table("gold_live_category_revenue")
-    lines.declare(assortment.enrich(clean_lines(raw_lines)).schema)
+    columns = lines.declare(_amounts(raw_lines, assortment).schema).columns
+    precedence = [name for name in PRECEDENCE if name in columns]
 
     def handle(batch: DataFrame, position: Mapping[str, int]) -> None:
-        _load_once(lines, batch, assortment, position)
+        if not lines.latest().has_applied(position):
+            merge(lines, _amounts(batch, assortment), LINE_KEY, precedence=precedence, progress=position)
         catch_up_totals(totals, lines)
 
     process_available(raw_lines, env.checkpoint(totals.name), handle)
@@ -72,6 +75,6 @@ def catch_up_totals(totals: Table, lines: Table) -> Version:
     return totals.replace(summed.where("line_items > 0"), built_from={lines.name: latest.number})
 
 
-def _load_once(fact: Table, batch: DataFrame, assortment: Assortment, position: Mapping[str, int]) -> None:
-    if not fact.latest().has_applied(position):
-        load_lines(fact, batch, assortment, progress=position)
+def _amounts(raw: DataFrame, assortment: Assortment) -> DataFrame:
+    """The winning lines with only what decides their rank and their share of the totals."""
+    return assortment.enrich(current_lines(raw, ["line_total", "order_date", "product_id"]), ["category_name"])

@@ -21,7 +21,7 @@ COLUMNS = "id int, name string"
 @pytest.fixture
 def filled(table, frame):
     """A table with each of the ids 1, 2 and 3 in a file of its own."""
-    table.append(frame([(1, "a"), (2, "b"), (3, None)], COLUMNS), files_by="id")
+    table.append(frame([(1, "a"), (2, "b"), (3, None)], COLUMNS).repartitionByRange(3, "id"))
     return table
 
 

@@ -4,7 +4,7 @@ from decimal import Decimal
 import pytest
 
 from smeltery.plans.quality.recovery import recover_spelled_quantities
-from smeltery.plans.quality.rejects import fates_per_delivery, reconcile, store_accepted_and_rejected
+from smeltery.plans.quality.rejects import reconcile, store_accepted_and_rejected
 from smeltery.plans.silver.lines import clean_lines, current_lines, rejected_lines, report_dropped_lines
 from smeltery.sources.raw import read_raw
 from tests.comparison import tuples
@@ -51,7 +51,7 @@ def test_accepted_and_quarantined_rows_are_the_whole_input(spark, env, odd_shop)
 def test_reconciliation_fails_when_a_row_is_unaccounted_for(frame):
     raw = frame([raw_line(1), raw_line(2)], RAW_LINES)
     with pytest.raises(Exception, match="do not balance on 2025-11-03"):
-        reconcile(raw, fates_per_delivery(raw.where("order_id = 1"))).count()
+        reconcile(raw, current_lines(raw.where("order_id = 1"))).count()
 
 
 def test_number_words_are_recovered_if_nothing_else_is_wrong(spark, tmp_path):

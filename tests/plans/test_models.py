@@ -134,14 +134,18 @@ def test_fares_beat_a_straight_line_on_distance(name, results, shop):
 
 @pytest.mark.parametrize("name", ["recommend_products"])
 def test_suggestions_are_listed_products_that_the_customer_lacks(name, results, shop):
-    suggested = results[name].result().to_pandas().sort_values(["customer_id", "product_rank"])
-    bought = select(shop, "SELECT customer_id, product_id FROM source", "current_lines").to_pandas().dropna()
     listed = set(run_sql("SELECT product_id FROM raw_products", shop)["product_id"].drop_null().to_pylist())
-    assert set(suggested.customer_id) == set(bought.customer_id[bought.product_id.isin(listed)])
-    assert suggested.merge(bought).empty and set(suggested.product_id) <= listed
-    by_customer = suggested.groupby("customer_id")
-    assert (by_customer.cumcount() + 1 == suggested.product_rank).all() and (suggested.product_rank <= 5).all()
-    assert not (by_customer.score.diff() > 0).any()
+    bought, suggested = defaultdict(set), defaultdict(list)
+    for line in select(shop, "SELECT customer_id, product_id FROM source", "current_lines").drop_null().to_pylist():
+        bought[line["customer_id"]].add(line["product_id"])
+    for row in results[name].result().sort_by("product_rank").to_pylist():
+        suggested[row["customer_id"]].append((row["product_rank"], row["product_id"], row["score"]))
+
+    assert suggested.keys() == {customer for customer, products in bought.items() if products & listed}
+    for customer, own in suggested.items():
+        ranks, products, scores = map(list, zip(*own, strict=True))
+        assert ranks == [1, 2, 3, 4, 5][: len(own)] and scores == sorted(scores, reverse=True)
+        assert listed.issuperset(products) and bought[customer].isdisjoint(products)
 
 
 def test_suggestions_are_bought_later_far_more_often_than_by_chance(spark, medium_shop):
