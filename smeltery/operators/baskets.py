@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from smeltery.operators.dedup import top_per_key
 from smeltery.operators.joins import lookup, not_matching
-from smeltery.session import shuffle_tasks
+from smeltery.sizing import shuffle_tasks
 from smeltery.sources.scratch import materialize
 
 # The most items of one basket that a task pairs at a time. A basket with more is a bulk basket.

@@ -12,7 +12,7 @@ Joining on a hash of the key as well gives both sides a shuffle of their own.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.session import shuffle_tasks
+from smeltery.sizing import shuffle_tasks
 
 # The rows of each side in one cell of a fan-out, whose output is therefore about a million rows.
 CELL_ROWS = 1000

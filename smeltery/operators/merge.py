@@ -1,10 +1,11 @@
 """Row-level changes to stored tables: merge, update, delete and partial replace.
 
-Each finds the files that hold affected rows, rewrites only those, and commits once.
+Each finds the files that hold affected rows, rewrites only those, and commits once. While the affected
+keys are few enough to broadcast, the other rows of those files are copied without a shuffle.
 """
 
 import dataclasses
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from smeltery.operators.dedup import repeated_keys
 from smeltery.operators.joins import lookup, matching, not_matching
+from smeltery.sizing import fits_broadcast
 from smeltery.sources.scratch import materialize
 from smeltery.sources.table import Table
 from smeltery.sources.versions import Version
@@ -56,21 +58,24 @@ def draft_merge(
     """
     base = table.latest()
     base.check_fit(source, allow_new_columns)
-    touched = list(base.files)
     if search_files is None:
         search_files = base.size_in_bytes > SMALL_TABLE_BYTES
+    touched, few_keys = list(base.files), False
     if touched and search_files:
         source = materialize(source)
-        touched = _files_with_keys(table, base, source, keys)
+        touched, few_keys = _files_with_keys(table, base, source, keys), fits_broadcast(source.select(*keys))
 
     columns = base.columns | dict(source.dtypes)
     stored = table.read(dataclasses.replace(base, columns=columns), touched) if touched else None
-    pairs = _pair_by_key(stored, source, keys, [name for name in columns if name not in keys])
-    decided = _with_outcome(pairs, keys, precedence).selectExpr(
-        *(f"`{name}`" if name in keys else f"_row.`{name}`" for name in columns), "_outcome"
-    )
-    outcomes = {name: F.col(f"_outcome.{name}") for name in ("inserted", "updated", "bad_keys")}
-    draft = table.draft(base, "MERGE", decided, replaces=touched, count=outcomes, omit=["_outcome"], **options)
+    if touched and few_keys:
+        source_keys = F.broadcast(source.select(*keys))
+        merged = _merged_rows(matching(stored, source_keys, *keys), source, columns, keys, precedence)
+        rows = table.arrange(merged).unionByName(not_matching(stored, source_keys, *keys), allowMissingColumns=True)
+    else:
+        rows = table.arrange(_merged_rows(stored, source, columns, keys, precedence))
+
+    count = {name: F.col(f"_outcome.{name}") for name in ("inserted", "updated", "bad_keys")}
+    draft = table.draft(base, "MERGE", rows, replaces=touched, count=count, omit=["_outcome"], arranged=True, **options)
     if draft.counts["bad_keys"]:
         table.discard(draft.files.keys() - base.files.keys())
         raise MergeKeyError(f"{table.name}: {draft.counts['bad_keys']} source keys are repeated or null")
@@ -89,14 +94,27 @@ def merge_conflicts(table: Table, source: DataFrame, keys: Sequence[str]) -> Dat
 def update(table: Table, condition: Column, assignments: Mapping[str, Column]) -> Version:
     """Assign new values in the rows that meet a condition."""
     assigned = {name: F.when(condition, value).otherwise(F.col(name)) for name, value in assignments.items()}
-    return rewrite(table, "UPDATE", lambda rows: rows.where(condition), lambda rows: rows.withColumns(assigned))
+    affected, change = (lambda rows: rows.where(condition)), (lambda rows: rows.withColumns(assigned))
+    return rewrite(table, "UPDATE", affected, change, arranged=assigned.keys().isdisjoint(table.row_order))
+
+
+def update_from(table: Table, corrections: DataFrame, key: str, **options) -> Version:
+    """Give the rows of each key the values in ``corrections``, which has one row per key."""
+    values = [name for name in corrections.columns if name != key]
+    assigned = {name: F.expr(f"IF(_new IS NULL, `{name}`, _new.`{name}`)") for name in values}
+    new, is_broadcast = _broadcast_if_small(corrections.select(key, F.struct(*values).alias("_new")))
+
+    def change(rows: DataFrame) -> DataFrame:
+        return lookup(rows, new, key).withColumns(assigned).drop("_new")
+
+    return rewrite(table, "UPDATE", lambda rows: matching(rows, new, key), change, arranged=is_broadcast, **options)
 
 
 def delete_matching(table: Table, doomed: DataFrame, *keys: str) -> Version:
     """Delete the rows whose key occurs in ``doomed``. Rows with a null key stay."""
-    return rewrite(
-        table, "DELETE", lambda rows: matching(rows, doomed, *keys), lambda rows: not_matching(rows, doomed, *keys)
-    )
+    doomed, is_broadcast = _broadcast_if_small(doomed.select(*keys))
+    going, staying = (lambda rows: matching(rows, doomed, *keys)), (lambda rows: not_matching(rows, doomed, *keys))
+    return rewrite(table, "DELETE", going, staying, arranged=is_broadcast)
 
 
 def replace_where(table: Table, condition: Column, replacement: DataFrame, **options) -> Version:
@@ -122,6 +140,10 @@ def rewrite(table: Table, operation: str, affected: Step, change: Step, **option
     return table.commit(table.draft(base, operation, changed.select(*base.columns), replaces=touched, **options))
 
 
+def _broadcast_if_small(rows: DataFrame) -> tuple[DataFrame, bool]:
+    return (F.broadcast(rows), True) if fits_broadcast(rows) else (rows, False)
+
+
 def _swap(table: Table, going: Step, staying: Step, replacement: DataFrame, **options) -> Version:
     base = table.latest()
     base.check_fit(replacement)
@@ -138,6 +160,19 @@ def _files_with_keys(table: Table, base: Version, source: DataFrame, keys: Seque
     return table.files_holding(base, lambda rows: matching(rows.where(in_range), source, *keys))
 
 
+def _merged_rows(
+    stored: DataFrame | None,
+    source: DataFrame,
+    columns: Collection[str],
+    keys: Sequence[str],
+    precedence: Sequence[str],
+) -> DataFrame:
+    """The row that each stored or arriving key ends up with, and the struct ``_outcome`` that says why."""
+    pairs = _pair_by_key(stored, source, keys, [name for name in columns if name not in keys])
+    unpacked = (f"`{name}`" if name in keys else f"_row.`{name}`" for name in columns)
+    return _with_outcome(pairs, keys, precedence).selectExpr(*unpacked, "_outcome")
+
+
 def _pair_by_key(stored: DataFrame | None, source: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """One row per key with the structs ``_old`` and ``_new``, and the number of ``_copies`` in the source."""
     row = _struct(values)

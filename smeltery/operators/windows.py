@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from smeltery.operators.joins import lookup
-from smeltery.session import shuffle_tasks
+from smeltery.sizing import shuffle_tasks
 
 # A task sorts this many rows in well under a second, so smaller keys are never worth slicing.
 MIN_SLICE_ROWS = 50_000

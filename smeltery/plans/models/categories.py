@@ -7,7 +7,7 @@ from smeltery.operators.dedup import keep_least
 from smeltery.operators.joins import lookup, lookup_all
 from smeltery.plans.silver.dimensions import PRODUCT_SIZES
 from smeltery.plans.silver.layer import open_silver
-from smeltery.session import spread
+from smeltery.sizing import spread
 from smeltery.sources.scratch import materialize_measured
 
 # A feature counts as if it had also been seen on this many products with the overall mix of categories.

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from smeltery.environment import FACT_TABLE, Environment
 from smeltery.operators.dedup import keep_greatest
-from smeltery.operators.joins import lookup, matching
-from smeltery.operators.merge import merge, rewrite
+from smeltery.operators.merge import merge, update_from
 from smeltery.plans.loads import BACKFILL_END
 from smeltery.plans.silver.assortment import LOOKED_UP, Assortment
 from smeltery.plans.silver.layer import open_silver
@@ -45,22 +44,14 @@ def restate_lookups(fact: Table, assortment: Assortment, previous: Assortment |
     else:
         moved = _moved_products(fact.read().select("product_id", *LOOKED_UP).distinct(), assortment.catalog(), "left")
     moved, found = materialize_measured(moved, products=F.count("*"))
-    if not found["products"]:
-        return fact.latest()
-
-    def restated(lines: DataFrame) -> DataFrame:
-        values = {name: F.expr(f"IF(_now IS NULL, {name}, _now.{name})") for name in LOOKED_UP}
-        return lookup(lines, moved, "product_id").withColumns(values).drop("_now")
-
-    return rewrite(fact, "UPDATE", lambda lines: matching(lines, moved, "product_id"), restated, **options)
+    return update_from(fact, moved, "product_id", **options) if found["products"] else fact.latest()
 
 
 def _moved_products(before: DataFrame, after: DataFrame, join: str) -> DataFrame:
-    """Each ``product_id`` whose looked-up values differ, with the new ones as ``_now``. Unlisted means all null."""
+    """Each ``product_id`` whose looked-up values differ, with the new ones. For an unlisted product all are null."""
     earlier = [f"earlier_{name}" for name in LOOKED_UP]
     both = before.toDF("product_id", *earlier).join(after, "product_id", join).where("product_id IS NOT NULL")
-    differing = both.where(F.struct(*earlier) != F.struct(*LOOKED_UP))
-    return differing.select("product_id", F.struct(*LOOKED_UP).alias("_now")).distinct()
+    return both.where(F.struct(*earlier) != F.struct(*LOOKED_UP)).drop(*earlier).distinct()
 
 
 def new_fact_table(spark: SparkSession) -> Table:

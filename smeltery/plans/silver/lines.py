@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from smeltery.functions.dates import iso_date
 from smeltery.functions.numbers import amount, percent_as_fraction, whole_number
 from smeltery.operators.dedup import keep_greatest
-from smeltery.session import spread
+from smeltery.sizing import spread
 from smeltery.sources.raw import read_raw
 
 log = logging.getLogger(__name__)

@@ -18,13 +18,10 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # One merge generates about as many classes as the default cache holds, so each batch would compile anew.
+    # Streams repeat several large plans in every batch, so their generated code should stay compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
-# Input up to this size is a few Parquet row groups or CSV files at most, each of which only one core can read.
-FEW_SPLITS_BYTES = 32 * 2**20
-
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and the sizing are left to ``spark-submit``."""
@@ -57,22 +54,6 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     return [step.result() for step in running]
 
 
-def shuffle_tasks(spark: SparkSession) -> int:
-    """The number of tasks that a shuffle has before Spark coalesces small ones."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def spread(scan: DataFrame, *keys: str) -> DataFrame:
-    """Deal a small scan, such as one daily file, out over all cores before costly work on its rows.
-
-    A later step that groups by ``keys`` reuses the shuffle. Larger input is left alone: it has enough
-    splits, and must be reduced before it is shuffled so that a hot key cannot fill one task.
-    """
-    if scan.isStreaming or scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() > FEW_SPLITS_BYTES:
-        return scan
-    return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism, *keys)
-
-
 def small_frame(spark: SparkSession, rows: Sequence[Sequence[Any]], columns: str) -> DataFrame:
     """A few rows of job figures as a DataFrame, handed over by Arrow so that no Python worker starts."""
     schema = StructType.fromDDL(columns)

@@ -162,6 +162,12 @@ class Table:
             raise SchemaError(f"{self.name} has no column {column}")
         return self.commit(base.successor("TAG", tags={**base.tags, column: {**base.tags.get(column, {}), **tags}}))
 
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """The rows in the partitions and the order in which this table stores them."""
+        if not self.cluster_by:
+            return rows
+        return rows.hint("rebalance", *self.cluster_by).sortWithinPartitions(*self.row_order)
+
     def draft(
         self,
         base: Version,
@@ -184,10 +190,10 @@ class Table:
         :param count: conditions whose rows are counted during the write.
         :param omit: columns that serve ``count`` and are not stored.
         :param files_by: a column whose values never share a file; see :func:`file_group`.
-        :param arranged: write the partitions as they are instead of clustering them.
+        :param arranged: write the partitions as they are, without :meth:`arrange`.
         """
-        if self.cluster_by and not arranged:
-            rows = rows.hint("rebalance", *self.cluster_by).sortWithinPartitions(*self.row_order)
+        if not arranged:
+            rows = self.arrange(rows)
         nulls = {f"null {name}": F.isnull(name) for name in base.required}
         conditions = {"written": F.lit(True), **nulls, **(count or {})}
         # Counts taken in the writing stage stay exact when tasks are retried.

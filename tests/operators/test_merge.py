@@ -11,6 +11,7 @@ from smeltery.operators.merge import (
     merge_conflicts,
     replace_where,
     update,
+    update_from,
 )
 from smeltery.sources.versions import SchemaError
 from tests.comparison import tuples
@@ -97,6 +98,11 @@ def test_update_cannot_change_a_type(filled):
         update(filled, F.lit(True), {"id": F.lit(0.5)})
 
 
+def test_update_from_sets_nulls_too_and_inserts_nothing(filled, frame):
+    update_from(filled, frame([(1, None), (3, "c"), (4, "d")], COLUMNS), "id")
+    assert tuples(filled.read()) == [(1, None), (2, "b"), (3, "c")]
+
+
 def test_delete_spares_null_keys(filled, frame):
     delete_matching(filled, frame([("a",), ("a",), (None,)], "name string"), "name")
     assert tuples(filled.read()) == [(2, "b"), (3, None)]

@@ -1,6 +1,7 @@
 """Properties of the plans that matter only on large, skewed tables and on clusters that lose executors."""
 
 import re
+from unittest import mock
 
 import pytest
 from pyspark import TaskContext
@@ -10,9 +11,11 @@ from pyspark.sql import functions as F
 from smeltery.operators.dedup import keep_greatest, keep_least
 from smeltery.operators.joins import fan_out, lookup, matching, not_matching
 from smeltery.operators.maintenance import compact
+from smeltery.operators.merge import delete_matching, merge, update_from
 from smeltery.plans.access.policies import channel_row_filter
 from smeltery.plans.reports.revenue import category_summary
-from smeltery.session import spread, temporary_settings
+from smeltery.session import temporary_settings
+from smeltery.sizing import spread
 from smeltery.sources.table import Table
 
 ROWS = 120_000
@@ -87,6 +90,25 @@ def test_compaction_of_uneven_files_is_even_work(spark, table):
     assert len(sizes) == 4 and max(sizes) <= target
 
 
+@pytest.mark.parametrize("threshold", ["1m", "-1"])
+@pytest.mark.parametrize(
+    "change",
+    [delete_matching, update_from, lambda table, rows, key: merge(table, rows, [key], search_files=True)],
+    ids=["delete", "update", "merge"],
+)
+def test_unaffected_rows_are_shuffled_only_if_the_keys_cannot_be_broadcast(spark, tmp_path, change, threshold):
+    table = Table(spark, str(tmp_path / "things"), cluster_by=["day"])
+    table.replace(spark.range(1000).selectExpr("id", "id % 7 AS day"))
+    with (
+        temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}),
+        mock.patch.object(table, "arrange", wraps=table.arrange) as arrange,
+    ):
+        change(table, spark.range(2).selectExpr("id", "id AS day"), "id")
+    shuffled = sum(call.args[0].count() for call in arrange.call_args_list)
+    assert shuffled >= 998 if threshold == "-1" else shuffled <= 2
+    assert table.read().where("id >= 2").count() == 998
+
+
 def test_retried_task_doubles_neither_rows_nor_counts(spark, table):
     def lost_at_the_end_of_the_first_attempt(batches):
         yield from batches
