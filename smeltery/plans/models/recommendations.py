@@ -1,78 +1,80 @@
-"""Products to suggest to each customer, learned from what others bought.
+"""Products to suggest to each customer, from their taste in categories and from what sells in each.
 
-No customer is scored against the whole catalog. Suggestions follow association rules from the
-products a customer has, and are filled up with the best sellers of their favourite category.
+No customer is scored against the whole catalog, and yet the best suggestions are exact. Whoever has n
+products of a sales chart finds the k best that they lack among its first n + k.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from smeltery.operators.baskets import frequent_pairs
-from smeltery.operators.dedup import keep_greatest, top_per_key
-from smeltery.operators.joins import lookup, lookup_all, not_matching
+from smeltery.operators.dedup import top_per_key
+from smeltery.operators.joins import lookup
 from smeltery.operators.windows import SlicedWindow
 from smeltery.plans.silver.layer import open_silver
 from smeltery.session import run_together
+from smeltery.sizing import shuffle_tasks
 from smeltery.sources.scratch import materialize
 
-# "Who buys A also buys B" is a rule if so many orders, and such a share of those with A, hold both.
-MIN_ORDERS = 3
-MIN_CONFIDENCE = 0.05
+# Each customer counts as if they had also bought this many products in the whole shop's mix of categories.
+SMOOTHING = 10
+# There is a chart for each category, and this one for the whole shop.
+WHOLE_SHOP = "shop"
+PLACES_PER_ROW = 10_000
 
 
 def recommend(lines: DataFrame, products: DataFrame, per_customer: int) -> DataFrame:
     """Up to ``per_customer`` listed products that each buyer of a listed product does not have yet.
 
-    ``score`` is the number of times the product is expected in as many further purchases as the customer
-    has made. ``reason`` names the stronger of its two sources.
+    ``score`` is the chance that a purchase of the customer is in the product's category, times the
+    product's share of that category's orders.
     """
-    catalog = products.selectExpr("product_id AS item", "coalesce(category_code, '') AS category")
-    sales = lines.selectExpr("order_id AS basket", "customer_id", "product_id AS item")
-    sales = materialize(lookup(sales, catalog, "item").where("category IS NOT NULL"))
-    to_customers = sales.where("customer_id IS NOT NULL")
-    contents, owned = run_together(
-        lines.sparkSession,
-        lambda: materialize(sales.select("basket", "item", "category").distinct()),
-        lambda: materialize(to_customers.select("customer_id", "item", "category").distinct()),
-    )
-    popularity = materialize(contents.groupBy("item", "category").agg(F.count("*").alias("orders")))
-
-    by_rules = _by_rules(owned, contents.drop("category"), popularity)
-    candidates = by_rules.unionByName(_best_sellers(owned, popularity, per_customer))
-    scored = not_matching(candidates, owned, "customer_id", "item").groupBy("customer_id", "item").agg(
-        # A sum of decimals does not depend on row order, so ties fall the same way in every run.
-        F.expr("double(sum(CAST(score AS decimal(24,12)))) AS score"),
-        F.expr("max(struct(score, reason)).reason AS reason"),
+    catalog = products.selectExpr("product_id", "concat_ws(':', 'category', category_code) AS category")
+    sales = materialize(lookup(lines, catalog, "product_id").where("category IS NOT NULL"))
+    purchases = sales.where("customer_id IS NOT NULL").select("customer_id", "product_id", "category")
+    owned, charts = run_together(lines.sparkSession, lambda: materialize(purchases.distinct()), lambda: _charts(sales))
+
+    offers = lookup(_places_to_try(owned, per_customer), charts, "chart", "place").where("product_id IS NOT NULL")
+    own_share = F.when(F.col("chart") != WHOLE_SHOP, F.expr("bought * chart_share")).otherwise(0)
+    score = (own_share + SMOOTHING * F.col("shop_share")) / (F.col("all_bought") + SMOOTHING)
+    # Products that the customer has join in without a score, so one aggregation also weeds them out.
+    both = offers.select("customer_id", "product_id", score.alias("score")).unionByName(owned, allowMissingColumns=True)
+    merged = both.groupBy("customer_id", "product_id").agg(
+        F.max("score").alias("score"), F.every(F.isnotnull("score")).alias("is_new")
     )
-    best = top_per_key(scored, ["customer_id"], [F.desc("score"), F.asc("item")], per_customer, "product_rank")
-    return best.selectExpr("customer_id", "product_rank", "item AS product_id", "score", "reason")
+    order = [F.desc("score"), F.hash("product_id"), F.col("product_id")]
+    best = top_per_key(merged.where("is_new"), ["customer_id"], order, per_customer, "product_rank")
+    return best.select("customer_id", "product_rank", "product_id", "score")
 
 
-def _by_rules(owned: DataFrame, contents: DataFrame, popularity: DataFrame) -> DataFrame:
-    both_ways = frequent_pairs(contents, MIN_ORDERS).selectExpr(
-        "stack(2, item_a, item_b, item_b, item_a) AS (item, suggested)", "shared"
-    )
-    rules = lookup(both_ways, popularity, "item").selectExpr("item", "suggested", "shared / orders AS score")
-    fired = lookup_all(owned, rules.where(F.col("score") >= MIN_CONFIDENCE), "item").where("suggested IS NOT NULL")
-    return fired.selectExpr("customer_id", "suggested AS item", "score", "'bought_together' AS reason")
+def _own_charts() -> Column:
+    return F.explode(F.array("category", F.lit(WHOLE_SHOP)))
 
 
-def _best_sellers(owned: DataFrame, popularity: DataFrame, per_customer: int) -> DataFrame:
-    """A customer with n products of a category finds the best new ones among its first ``per_customer + n``."""
+def _charts(sales: DataFrame) -> DataFrame:
+    """Each product's ``place`` in both of its charts, with its share of that chart's orders and of all."""
+    products = materialize(sales.groupBy("product_id", "category").agg(F.count_distinct("order_id").alias("orders")))
     # Very many products tie on few orders, so a hash orders the ties and also slices them.
-    ordered = popularity.withColumn("standing", F.expr("struct(-orders AS fewer, hash(item) AS lot, item)"))
-    window = SlicedWindow(["category"], "standing", F.expr("standing.fewer * 256 + shiftright(standing.lot, 24)"))
-    charts = window.with_columns(ordered, place=window.running_sum(F.lit(1)))
-    category_orders = popularity.groupBy("category").agg(F.sum("orders").alias("category_orders"))
-    shares = lookup(charts, category_orders, "category").selectExpr(
-        "category", "place", "item", "orders / category_orders AS share"
+    standing = F.expr("struct(-orders AS fewer, hash(product_id) AS lot, product_id)")
+    entries = products.withColumns({"chart": _own_charts(), "standing": standing})
+    window = SlicedWindow(["chart"], "standing", F.expr("standing.fewer * 256 + shiftright(standing.lot, 24)"))
+    placed = window.with_columns(entries, place=window.running_sum(F.lit(1)))
+    totals = entries.groupBy("chart").agg(F.sum("orders").alias("chart_orders"))
+    shop_share = F.col("orders") / products.agg(F.sum("orders")).scalar()
+    return lookup(placed, totals, "chart").select(
+        "chart", "place", "product_id", F.expr("orders / chart_orders AS chart_share"), shop_share.alias("shop_share")
     )
 
-    tastes = owned.groupBy("customer_id", "category").agg(F.count("*").alias("bought"))
-    favourites = keep_greatest(tastes, ["customer_id"], ["bought", "category"])
-    places = favourites.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("bought") + per_customer)))
-    offered = lookup(places, shares, "category", "place").where("item IS NOT NULL")
-    return offered.selectExpr("customer_id", "item", "bought * share AS score", "'category_best_seller' AS reason")
+
+def _places_to_try(owned: DataFrame, per_customer: int) -> DataFrame:
+    """The first places of each chart in which a customer has ``bought``; those of a heavy buyer span many tasks."""
+    tastes = owned.withColumn("chart", _own_charts()).groupBy("customer_id", "chart").agg(F.count("*").alias("bought"))
+    last = F.col("bought") + per_customer
+    return (
+        tastes.withColumn("all_bought", F.max("bought").over(Window.partitionBy("customer_id")))
+        .withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(PLACES_PER_ROW))))
+        .repartition(shuffle_tasks(owned.sparkSession), "customer_id", "first")
+        .withColumn("place", F.explode(F.sequence("first", F.least(F.col("first") + PLACES_PER_ROW - 1, last))))
+    )
 
 
 def recommend_products(spark: SparkSession, data_dir: str, per_customer: int = 5) -> DataFrame:

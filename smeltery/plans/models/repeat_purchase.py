@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,7 +50,9 @@ def score_buyers(lines: DataFrame, day: date, horizon: timedelta = HORIZON) -> D
 
 
 def _learned_probability(training: DataFrame) -> Column:
-    log_odds = fit_linear(LogisticRegression(regParam=0.01, tol=1e-4), training, [F.col(name) for name in FEATURES])
+    # With so few features, reweighted least squares needs fewer passes than a gradient method.
+    logistic = GeneralizedLinearRegression(family="binomial", regParam=0.01, tol=1e-3)
+    log_odds = fit_linear(logistic, training, [F.col(name) for name in FEATURES])
     return 1 / (1 + F.exp(-log_odds))
 
 

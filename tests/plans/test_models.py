@@ -1,5 +1,6 @@
 """Each model is held against a simple rule on data that it did not learn from."""
 
+import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from decimal import Decimal
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from smeltery.cli import available_queries
 from smeltery.plans.models.categories import predict_categories
 from smeltery.plans.models.forecast import forecast_daily_revenue
-from smeltery.plans.models.recommendations import recommend
+from smeltery.plans.models.recommendations import SMOOTHING, recommend
 from smeltery.plans.models.repeat_purchase import score_buyers
 from smeltery.plans.reports.customers import purchases
 from smeltery.plans.silver.layer import open_silver
@@ -148,14 +149,40 @@ def test_suggestions_are_listed_products_that_the_customer_lacks(name, results,
         assert listed.issuperset(products) and bought[customer].isdisjoint(products)
 
 
-def test_suggestions_are_bought_later_far_more_often_than_by_chance(spark, medium_shop):
-    silver = open_silver(spark, medium_shop)
-    earlier = purchases(silver, "order_id", "product_id").where("order_date < '2026-01-04'")
-    suggested = recommend(earlier, silver.assortment().products, per_customer=5).toArrow().to_pandas()
-    statement = "SELECT DISTINCT customer_id, product_id FROM source WHERE order_date >= '2026-01-04'"
-    later = select(medium_shop, statement, "purchases").to_pandas()
-    by_chance = later.customer_id.isin(suggested.customer_id).sum() * 5 / silver.assortment().products.count()
-    assert len(suggested.merge(later)) >= 10 * by_chance
+def test_suggestions_are_bought_later_more_often_than_plain_best_sellers(spark, medium_shop):
+    silver, lines = open_silver(spark, medium_shop), run_sql(sql_spec("purchases"), medium_shop).to_pandas()
+    history = purchases(silver, "order_id", "product_id").where("order_date < '2026-01-04'")
+    suggested = recommend(history, silver.assortment().products, per_customer=5).toArrow().to_pandas()
+
+    pair, is_earlier = ["customer_id", "product_id"], lines.order_date < date(2026, 1, 4)
+    earlier, later = lines[is_earlier], lines[~is_earlier][pair].drop_duplicates()
+    chart = earlier.groupby("product_id").order_id.nunique().sort_values(ascending=False).index
+    best_sellers = earlier.groupby("customer_id").product_id.agg(lambda own: list(chart[~chart.isin(own)][:5]))
+    assert len(suggested.merge(later)) > len(best_sellers.explode().reset_index().merge(later))
+
+
+def test_suggestions_equal_the_best_of_the_whole_catalog(frame, monkeypatch):
+    monkeypatch.setattr("smeltery.plans.models.recommendations.PLACES_PER_ROW", 4)
+    chance = random.Random(12)
+    category = {f"P{number}": chance.choice(["a", "b", "c", None]) for number in range(60)}
+    buyers = chance.choices(range(30), weights=[15, *[1] * 29], k=250)
+    sales = [(order, f"C{buyer}", f"P{int(60 * chance.random() ** 2)}") for order, buyer in enumerate(buyers)]
+    orders = Counter(product for *_, product in sales)
+    category_orders = Counter(category[product] for *_, product in sales)
+
+    def best_scores(customer: str) -> list[float]:
+        own = {product for _, buyer, product in sales if buyer == customer}
+        taste = Counter(category[product] for product in own)
+        scores = (
+            (taste[category[product]] / category_orders[category[product]] + SMOOTHING / len(sales)) * orders[product]
+            for product in orders.keys() - own
+        )
+        return [score / (len(own) + SMOOTHING) for score in sorted(scores, reverse=True)[:3]]
+
+    lines = frame(sales, "order_id int, customer_id string, product_id string")
+    suggested = recommend(lines, frame(list(category.items()), "product_id string, category_code string"), 3)
+    expected = [score for customer in sorted({sale[1] for sale in sales}) for score in best_scores(customer)]
+    assert [score for *_, score in tuples(suggested)] == pytest.approx(expected)
 
 
 def test_forecast_repeats_a_steady_week_whatever_happens_later(frame):
