@@ -25,6 +25,8 @@ from smeltery.plans.taxi.zone_fares import refresh_zone_fares
 from smeltery.session import build_session
 from smeltery.sources.files import FORMATS
 from smeltery.sources.raw import read_raw
+from smeltery.sources.table import UnknownVersionError
+from smeltery.sources.versions import ConcurrentWriteError, SchemaError
 from smeltery.streaming.ingest import ingest_order_lines
 from smeltery.streaming.jobs import STREAM_JOBS, run_stream
 
@@ -37,11 +39,15 @@ PRINTED_ROWS = 50
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, by default the one in ``sys.argv``."""
-    options = vars(build_parser().parse_args(arguments))
+    parser = build_parser()
+    options = vars(parser.parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("smeltery").setLevel(logging.INFO)
     action, root = options.pop("action"), options.pop("root")
-    action(Environment(build_session(), root), **options)
+    try:
+        action(Environment(build_session(), root), **options)
+    except (ConcurrentWriteError, SchemaError, UnknownVersionError) as refusal:
+        parser.exit(1, f"{parser.prog}: {refusal}\n")
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -33,6 +33,7 @@ class Rule:
 
     @property
     def broken(self) -> Column:
+        """Whether a row violates the rule; never null."""
         return F.expr(f"({self.condition}) IS FALSE")
 
 

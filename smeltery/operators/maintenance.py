@@ -87,7 +87,7 @@ def expire_versions(table: Table, retention: timedelta = RETENTION, now: datetim
     needed = {file for version in kept for file in version.files}
     unneeded = {file: size for version in retired for file, size in version.files.items() if file not in needed}
     unneeded |= _abandoned_files(table, versions, written_before=now - retention)
-    if not kept or not (retired or unneeded):
+    if not retired and not unneeded:
         return Expiry([], {}, set())
     expiry = table.commit(kept[-1].successor("EXPIRE", oldest_readable=kept[0].number), at=now)
     removed = table.discard(unneeded)

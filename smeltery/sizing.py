@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Input up to this size is a few Parquet row groups or CSV files at most, each of which only one core can read.
-FEW_SPLITS_BYTES = 32 * 2**20
+# Spark reads a file of this size with one or two tasks, however many cores there are.
+FEW_SPLITS_BYTES = 8 * 2**20
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -27,6 +27,7 @@ def spread(scan: DataFrame, *keys: str) -> DataFrame:
     A later step that groups by ``keys`` reuses the shuffle. Larger input is left alone: it has enough
     splits, and must be reduced before it is shuffled so that a hot key cannot fill one task.
     """
-    if scan.isStreaming or estimated_bytes(scan) > FEW_SPLITS_BYTES:
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if scan.isStreaming or estimated_bytes(scan) > FEW_SPLITS_BYTES or 2 * len(scan.inputFiles()) >= cores:
         return scan
-    return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism, *keys)
+    return scan.repartition(cores, *keys)

@@ -67,7 +67,10 @@ class Table:
 
     def versions(self) -> list[Version]:
         """All readable versions, oldest first."""
-        return [self._versions.load(number) for number in self._readable_numbers()]
+        numbers = self._readable_numbers()
+        if not numbers:
+            raise UnknownVersionError(f"there is no table at {self.path}")
+        return [self._versions.load(number) for number in numbers]
 
     def version_at(self, moment: datetime) -> Version | None:
         """The latest readable version committed at or before a moment, if there is one."""

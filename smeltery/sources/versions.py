@@ -100,6 +100,7 @@ class VersionFolder:
         return newest
 
     def load(self, number: int) -> Version:
+        """A version that was published, even if it has been retired since."""
         seen = self._newest_seen
         if number == seen.number:
             return seen

@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.environment import Environment
+from smeltery.operators.joins import matching
 from smeltery.operators.merge import merge
 from smeltery.plans.access.audit import DENIED
 from smeltery.session import temporary_settings
+from smeltery.sources.scratch import materialize
 from smeltery.streaming.batches import process_available
 
 WINDOW_KEY = ("window_start", "action_name")
+COUNTS = ("event_count", "denied_count")
 
-# The ids seen so far grow with the log, so they are kept on disk rather than on the executors' heaps.
+# The events seen so far grow with the log, so they are kept on disk rather than on the executors' heaps.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -22,28 +25,38 @@ STATE_ON_DISK = {
 }
 
 
-def count_per_window(events: DataFrame, length: str = "15 minutes") -> DataFrame:
-    """Events and denials per action and window of event time, each event id counted once.
+def first_sightings(events: DataFrame) -> DataFrame:
+    """Each event of a stream once, in the batch in which it first appears. Needs the output mode ``update``.
 
-    There is no watermark on purpose: events reach the log days late, and an audit may not lose one.
+    Unlike ``dropDuplicates``, an aggregation reduces the copies of an event before the shuffle. There is
+    no watermark on purpose: events reach the log days late, and an audit may not lose one.
     """
-    unique = events.select("event_id", "event_time", "action_name", "status_code").dropDuplicates(["event_id"])
-    counts = unique.groupBy(F.window("event_time", length), "action_name").agg(
+    stamped = events.withColumn("batch_time", F.current_timestamp())
+    sightings = stamped.groupBy("event_id", "event_time", "action_name", "status_code")
+    return sightings.agg(F.expr("min(batch_time) = max(batch_time) AS is_first")).where("is_first").drop("is_first")
+
+
+def count_per_window(events: DataFrame, length: str = "15 minutes") -> DataFrame:
+    """Events and denials per action and window of event time."""
+    counts = events.groupBy(F.window("event_time", length), "action_name").agg(
         F.count("*").alias("event_count"), F.count_if(F.col("status_code") == DENIED).alias("denied_count")
     )
-    return counts.selectExpr("window.start AS window_start", "action_name", "event_count", "denied_count")
+    return counts.selectExpr("window.start AS window_start", "action_name", *COUNTS)
 
 
 def maintain_audit_windows(env: Environment, events: DataFrame) -> DataFrame:
-    """Merge the windows that each batch changes into the stored counts, and return those."""
+    """Add the new events of each batch to the stored counts, and return those."""
     windows = env.table("gold_audit_windows")
-    counts = count_per_window(events)
-    windows.declare(counts.schema)
+    windows.declare(count_per_window(events).schema)
 
-    def handle(changed: DataFrame, position: Mapping[str, int]) -> None:
-        # A repeated batch must run again to rebuild Spark's state. It sets the same totals as before.
-        merge(windows, changed, WINDOW_KEY, progress=position)
+    def handle(new_events: DataFrame, position: Mapping[str, int]) -> None:
+        # Even a batch that is already counted must run again after a restart, to rebuild Spark's state.
+        added = materialize(count_per_window(new_events))
+        if not windows.latest().has_applied(position):
+            old_and_new = added.unionByName(matching(windows.read(), added, *WINDOW_KEY))
+            totals = old_and_new.groupBy(*WINDOW_KEY).agg(*(F.sum(name).alias(name) for name in COUNTS))
+            merge(windows, totals, WINDOW_KEY, progress=position)
 
     with temporary_settings(env.spark, STATE_ON_DISK):
-        process_available(counts, env.checkpoint(windows.name), handle, output_mode="update")
+        process_available(first_sightings(events), env.checkpoint(windows.name), handle, output_mode="update")
     return windows.read()

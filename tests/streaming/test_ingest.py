@@ -43,7 +43,7 @@ def test_runs_pick_up_only_new_files_however_old(env):
     assert tuples(loaded) == [(date(2020, 5, 6), 4, 1, 1), (date(2025, 11, 3), 2, 2, 1)]
 
 
-def test_file_with_other_columns_fails_the_run_instead_of_being_misread(env):
+def test_file_with_other_columns_fails_every_run_until_it_is_corrected(env):
     deliver(env, "first.csv", "order_id,quantity,unit_price\nnone,2,9.99\n")
     loaded = ingest_order_lines(env)
     assert tuples(env.table(BRONZE_LINES).read(), "order_id", "quantity") == [(None, "2")]
@@ -51,3 +51,6 @@ def test_file_with_other_columns_fails_the_run_instead_of_being_misread(env):
     with pytest.raises(StreamingQueryException, match="header does not conform"):
         ingest_order_lines(env)
     assert env.table(BRONZE_LINES).latest() == loaded
+    deliver(env, "second.csv", "order_id,quantity,unit_price\n2,2,9.99\n3,1,5.00\n")
+    ingest_order_lines(env)
+    assert tuples(env.table(BRONZE_LINES).read(), "order_id", "quantity") == [(None, "2"), (2, "2"), (3, "1")]

@@ -95,6 +95,13 @@ def test_query_writes_its_whole_result(spark, small_shop, tmp_path):
     assert_matches_sql(spark.read.parquet(str(tmp_path / "result")), sql_spec("unique_customers"), small_shop)
 
 
+def test_missing_table_is_reported_without_a_traceback(env, capsys):
+    with pytest.raises(SystemExit) as ending:
+        main(["history", env.root, "silver_nothing"])
+    assert ending.value.code == 1
+    assert capsys.readouterr().err.startswith("smeltery: there is no table at")
+
+
 def test_help_explains_every_query(capsys):
     with pytest.raises(SystemExit):
         main(["query", "--help"])

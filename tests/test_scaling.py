@@ -17,12 +17,14 @@ from smeltery.plans.reports.revenue import category_summary
 from smeltery.session import temporary_settings
 from smeltery.sizing import spread
 from smeltery.sources.table import Table
+from smeltery.streaming.batches import file_stream, process_available
 
 ROWS = 120_000
 
 # Spark's size limits, shrunk so that these few rows count as large.
 AS_IF_LARGE = {
     "spark.sql.shuffle.partitions": "32",
+    "spark.sql.files.minPartitionNum": "16",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
@@ -54,6 +56,17 @@ def test_hot_key_of_a_join_is_split_over_tasks(skewed, join):
     assert largest_share(join(skewed, dimension, "key")) < 0.1
 
 
+def test_hot_key_is_split_in_the_batches_of_a_stream_too(spark, skewed, tmp_path):
+    skewed.write.parquet(str(tmp_path / "feed"))
+    dimension, shares = keep_least(skewed.selectExpr("key", "value AS detail"), ["key"]), []
+    process_available(
+        file_stream(spark, str(tmp_path / "feed"), "parquet", "key bigint, value bigint"),
+        str(tmp_path / "checkpoint"),
+        lambda batch, _: shares.append(largest_share(lookup(batch, dimension, "key"))),
+    )
+    assert shares and max(shares) < 0.1
+
+
 def test_null_keys_of_a_join_are_split_over_tasks(skewed):
     rows = skewed.withColumn("key", F.nullifzero("key"))
     assert largest_share(not_matching(rows, rows, "key")) < 0.1
