@@ -42,8 +42,8 @@ def land_export(env: Environment, name: str, rows: DataFrame) -> int:
 def land_order_lines(env: Environment, rows: DataFrame) -> str:
     """Add CSV files by landing date, several for a large day. Returns the new folder that holds them."""
     delivery = f"{env.landing('order_items')}/{uuid4().hex}"
-    daily = rows.withColumn("day", F.col("landing_date")).hint("rebalance", "day")
-    csv_writer(daily).partitionBy("day").save(delivery)
+    folders = {"month": F.trunc("landing_date", "month"), "day": F.col("landing_date")}
+    csv_writer(rows.hint("rebalance", "landing_date").withColumns(folders)).partitionBy(*folders).save(delivery)
     return delivery
 
 
