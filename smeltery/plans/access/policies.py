@@ -18,6 +18,7 @@ from smeltery.sources.table import Table
 
 ADMINS = frozenset({"admins"})
 
+# What only admins see: the app channel, the Electronics category, customer ids in Bronze and phone numbers.
 POLICIES = Policies(
     row_filters=(
         RowFilter(Named(BRONZE_LINES, "channel"), lambda channel: channel != "app", ADMINS),

@@ -103,7 +103,7 @@ def store_gold_inputs(silver: Silver, raw_lines: DataFrame) -> Environment:
 
 
 def gold_daily_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store Silver from the raw tables, build the Gold table from it and return that."""
+    """Revenue, lines and distinct orders per day, category and brand, built from freshly stored Silver tables."""
     silver = open_silver(spark, data_dir)
     env = store_gold_inputs(silver, silver.raw("order_items"))
     return env.table(GOLD_TABLE).read(rebuild_gold(env))

@@ -54,7 +54,7 @@ def scd2_from_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scd2_add_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same history as a nightly job keeps it: stored up to the last export, which is then merged in alone."""
+    """The product history as a nightly job keeps it: only the newest export is merged into the stored periods."""
     exports = read_raw(spark, data_dir, "product_snapshots")
     day = last_day(exports, "snapshot_date") or date.today()
     history = Environment.scratch(spark).table("silver_product_history")

@@ -55,7 +55,7 @@ def landing_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which a reader that infers types would have seen a column change its type."""
+    """The type that each day's values suggest for each column, and whether it differs from the day before."""
     return types_per_day(open_silver(spark, data_dir).raw("order_items"), ["dt", *NUMBERS])
 
 

@@ -102,26 +102,26 @@ CONFORM = {
 
 
 def silver_brands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return the conformed brands."""
+    """One stored row per brand, with its code in lower case and without symbols."""
     brands = conform_brands(read_raw(spark, data_dir, "raw_brands"))
     return Environment.scratch(spark).table("silver_brands").store(brands)
 
 
 def silver_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return the conformed categories."""
+    """One stored row per category, whatever the case and padding of its code."""
     categories = conform_categories(read_raw(spark, data_dir, "raw_categories"))
     return Environment.scratch(spark).table("silver_categories").store(categories)
 
 
 def silver_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return the conformed calendar, warning of impossible weeks."""
+    """One stored, typed row per date of the calendar. Impossible week numbers are reported but kept."""
     raw = read_raw(spark, data_dir, "raw_dates")
     warn_of_invalid_weeks(raw)
     return Environment.scratch(spark).table("silver_dates").store(conform_dates(raw))
 
 
 def silver_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return the conformed products."""
+    """One stored row per product, with units and decimal commas read and its codes in lower case."""
     products = conform_products(read_raw(spark, data_dir, "raw_products"))
     return Environment.scratch(spark).table("silver_products").store(products)
 

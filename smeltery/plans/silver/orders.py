@@ -18,6 +18,6 @@ def current_orders(raw: DataFrame) -> DataFrame:
 
 
 def silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return the current order headers."""
+    """The newest header of each order, stored if its amount is positive."""
     orders = current_orders(read_raw(spark, data_dir, "raw_orders"))
     return Environment.scratch(spark).table("silver_orders").store(orders)

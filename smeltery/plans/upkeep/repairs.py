@@ -28,7 +28,10 @@ def repair_channels(fact: Table) -> DataFrame:
 
 
 def erase_closed_accounts(fact: Table, customer_log: DataFrame) -> DataFrame:
-    """Delete the lines of customers whose last change is a delete. Returns what that did to each order date."""
+    """Delete the lines of customers whose last change is a delete. Returns what that did to each order date.
+
+    Bronze and earlier versions keep the lines, so run this again after a full refresh of Silver.
+    """
     before = fact.read()
     last_changes = latest_changes(customer_log.select("customer_id", "change_seq", "operation"))
     closed = materialize(last_changes.where(IS_DELETE).select("customer_id"))

@@ -1,9 +1,13 @@
+import re
+from pathlib import Path
+
 import pytest
 
 from smeltery.cli import available_queries, main
 from smeltery.environment import BRONZE_LINES, FACT_TABLE, GOLD_TABLE, Environment
 from smeltery.sources.raw import SCHEMAS, read_raw
 from smeltery.sql_specs import sql_spec
+from smeltery.streaming.jobs import STREAM_JOBS
 from tests.comparison import assert_matches_sql, assert_same_rows, run_sql, started_together
 
 ON_STORED_TABLES = [
@@ -102,6 +106,11 @@ def test_missing_table_is_reported_without_a_traceback(env, capsys):
     assert capsys.readouterr().err.startswith("smeltery: there is no table at")
 
 
+def test_catalog_lists_exactly_the_queries_and_streams():
+    catalog = (Path(__file__).parent.parent / "QUERIES.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^\| `(.+?)`", catalog, re.MULTILINE)) == available_queries().keys() | STREAM_JOBS.keys()
+
+
 def test_help_explains_every_query(capsys):
     with pytest.raises(SystemExit):
         main(["query", "--help"])
