@@ -20,15 +20,21 @@ def in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
 
 
-def join_side(numbers: DataFrame) -> DataFrame:
+def join_side(numbers: DataFrame, entries: str = "1") -> DataFrame:
     """Compute rows of a few numbers once, and have them broadcast if a count shows that they are few.
 
     That spares the texts they are joined to a shuffle. Beyond ``BROADCAST_ROWS`` both sides are shuffled.
+    Where rows hold arrays, ``entries`` is the SQL for how many rows each counts as.
     """
-    stored, size = materialize_measured(numbers, rows=F.count("*"))
+    stored, size = materialize_measured(numbers, rows=F.expr(f"coalesce(sum({entries}), 0)"))
     return F.broadcast(stored) if size["rows"] <= BROADCAST_ROWS else stored
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """Each ``row`` with a ``key`` that is never null and tells different texts of one id apart."""
+    return docs.select(F.struct("doc_id", F.xxhash64("text").alias("digest")).alias("key"), F.struct("*").alias("row"))
+
+
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is not among the rejected."""
     return not_matching(docs, join_side(rejected.select("doc_id")), "doc_id")

@@ -10,7 +10,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.llm.corpus import join_side
+from smeltery.llm.corpus import join_side, keyed
 from smeltery.llm.expressions import ASCII_SEPARATORS, bind, ngrams, starts, words
 from smeltery.operators.joins import lookup, not_matching
 from smeltery.sources.scratch import materialize
@@ -34,7 +34,7 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 10) -
     columns are ignored.
     """
     nothing = F.array()
-    return lookup(_keyed(docs), _overlaps(docs, benchmark, window), "key").select(
+    return lookup(keyed(docs), _overlaps(docs, benchmark, window), "key").select(
         "row.doc_id",
         F.size(words(F.col("row.text"), ASCII_SEPARATORS)).cast("long").alias("n_words"),
         F.coalesce("hit_words", nothing).alias("hit_words"),
@@ -44,7 +44,7 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 10) -
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The rows in which :func:`benchmark_overlap` hits no word, with all their columns."""
-    return not_matching(_keyed(docs), join_side(_overlaps(docs, benchmark, window).select("key")), "key").select("row.*")
+    return not_matching(keyed(docs), join_side(_overlaps(docs, benchmark, window).select("key")), "key").select("row.*")
 
 
 def winnow(tokens: Column, span: int) -> Column:
@@ -67,7 +67,7 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
     """``key``, ``hit_words`` and ``items`` of the documents in which a window occurs."""
     if not 1 <= window <= PLACE_MASK:
         raise ValueError(f"a window must have 1 to {PLACE_MASK} words")
-    texts = _keyed(docs).select("key", "row.text")
+    texts = keyed(docs).select("key", "row.text")
     windows = materialize(_windows(benchmark, window))
     candidates = materialize(_candidates(texts, windows))
 
@@ -121,11 +121,6 @@ def _candidates(texts: DataFrame, windows: DataFrame) -> DataFrame:
     return hits.where(start >= 0).groupBy("key").agg(F.collect_set(span).alias("spans"))
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """Each ``row`` with a ``key`` that is never null and tells different texts of one id apart."""
-    return docs.select(F.struct("doc_id", F.xxhash64("text").alias("digest")).alias("key"), F.struct("*").alias("row"))
-
-
 def _tokens() -> Column:
     return words(F.translate("text", string.ascii_uppercase, string.ascii_lowercase), ASCII_SEPARATORS)
 

@@ -44,3 +44,8 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], columns: str) ->
     schema = StructType.fromDDL(columns)
     text = json.dumps([dict(zip(schema.names, row, strict=True)) for row in rows])
     return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(text), ArrayType(schema))))
+
+
+def url_host(url: Column) -> Column:
+    """The lower-cased host of a URL, with or without a scheme. Null if there is none."""
+    return F.nullif(F.lower(F.regexp_extract(url, r"^\s*(?:[^/?#]*//)?(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))

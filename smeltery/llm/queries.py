@@ -3,15 +3,47 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from smeltery.llm.corpus import join_side, read_table
+from smeltery.llm.corpus import in_fold, join_side, read_table
 from smeltery.llm.decontamination import benchmark_overlap
 from smeltery.llm.expressions import words
+from smeltery.llm.html_templates import deduce_templates, extract_main_text
+from smeltery.llm.language import Vocabulary, identify_languages, train_language_model
+from smeltery.llm.licenses import scan_licenses, train_license_model
 from smeltery.llm.mixing import mix_sources
 from smeltery.llm.near_duplicates import MinMaxHasher, near_duplicate_groups
+from smeltery.llm.quality_classifier import score_quality, train_text_classifier
 from smeltery.llm.quality_rules import apply_quality_rules, ngram_log_ratios
 from smeltery.llm.substrings import remove_repeated_passages
+from smeltery.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
 from smeltery.operators.joins import lookup
 
+TOXIC_SCORE = 0.7
+# The remainders of an id's checksum, and their divisors, that keep a document's label out of training.
+LABEL_FOLD = (1, 3)
+LANGUAGE_FOLD = (2, 4)
+
+
+def site_aware_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document's quality. As documents have no URL, the source is the host and the language its path."""
+    docs, labels = read_table(spark, data_dir, "documents"), _training_labels(spark, data_dir)
+    sited = docs.selectExpr("doc_id", "text", "source AS host", "lang AS path")
+    scored = score_quality(sited, train_text_classifier(docs, labels), labels)
+    return scored.withColumns({"held_out": in_fold(*LABEL_FOLD), "kept": F.col("score") >= 0.5})
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every page, with the templates that the pages themselves reveal."""
+    pages = read_table(spark, data_dir, "pages")
+    extracted = extract_main_text(pages, deduce_templates(pages))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the toxicity of every document, after restoring its disguised words."""
+    scored = score_toxicity(read_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int")
+    return scored.select("doc_id", in_fold(*LABEL_FOLD).alias("held_out"), "score", predicted.alias("predicted"))
+
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's words that lie in ten consecutive words of a benchmark item."""
@@ -40,6 +72,20 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the language of every document, having learned from three quarters of them."""
+    docs = read_table(spark, data_dir, "documents")
+    model = train_language_model(docs.where(~in_fold(*LANGUAGE_FOLD)), Vocabulary.from_ranks())
+    held_out = in_fold(*LANGUAGE_FOLD).alias("held_out")
+    return identify_languages(docs, model).select("doc_id", held_out, "lang_pred", "score")
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the licence families that each document states, and the paragraphs that do so."""
+    docs = read_table(spark, data_dir, "documents")
+    return scan_licenses(docs, train_license_model(docs))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge each document by base rules, and by how much its n-grams resemble those labelled as good."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -59,3 +105,12 @@ def cyclic_weights(docs: DataFrame) -> DataFrame:
     """The weights 1, 2, 3, 1 and so on for the distinct sources in code point order, null last."""
     rank = F.row_number().over(Window.orderBy(F.asc_nulls_last("source")))
     return docs.select("source").distinct().withColumn("weight", (rank - 1) % 3 + 1)
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model that the documents and their labels give, without the held-out third of the labels."""
+    return train_toxicity_model(read_table(spark, data_dir, "documents"), _training_labels(spark, data_dir))
+
+
+def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "labels").where(~in_fold(*LABEL_FOLD))
