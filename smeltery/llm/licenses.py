@@ -9,7 +9,7 @@ import random
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import pairwise, product
+from itertools import cycle, islice, pairwise, product
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -162,16 +162,15 @@ def _sample_paragraphs(docs: DataFrame, vocabulary: list[str], count: int) -> li
 def _examples(
     stated: list[list[list[str]]], others: list[set[str]], background: list[set[str]], chance: random.Random
 ) -> list[Example]:
-    """Equally many examples per family, and the unknown ones as a last class, in a random order.
+    """About equally many examples per family, and the unknown ones as a last class, in a random order.
 
     Templates are varied as in real text: cut to a wrapped line, given a version, or set amid other words.
     """
     examples = [(grams, len(stated)) for grams in (*background, *others * 4)]
     for family, texts in enumerate(stated):
-        for tokens in chance.choices(texts, [max(len(tokens), 10) for tokens in texts], k=EXAMPLES_PER_FAMILY):
-            if len(tokens) > 2 * MIN_PART_BIGRAMS and chance.random() < 0.7:
-                start = chance.randrange(len(tokens) - MIN_PART_BIGRAMS)
-                tokens = tokens[start : start + chance.randint(MIN_PART_BIGRAMS + 1, 2 * MIN_PART_BIGRAMS)]
+        width = MIN_PART_BIGRAMS + 2
+        parts = [tokens[at : at + width] for tokens in texts if len(tokens) > 1.5 * width for at in range(len(tokens) - width + 1)]
+        for tokens in islice(cycle(texts + parts), max(EXAMPLES_PER_FAMILY, len(texts + parts))):
             around = chance.choice(background) if background and chance.random() < 0.3 else set()
             examples.append((_grams([*tokens, *chance.choice(license_texts.VERSIONS).split()]) | around, family))
     chance.shuffle(examples)
