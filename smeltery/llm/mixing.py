@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.llm.expressions import words
-from smeltery.operators.joins import lookup
 from smeltery.operators.windows import SlicedWindow
 from smeltery.sizing import shuffle_tasks
 from smeltery.sources.scratch import materialize, materialize_measured
@@ -95,26 +94,42 @@ def mix_sources(
         F.least("cap", level * F.col("weight")).alias("target"),
         F.coalesce("won", F.lit(0)).alias("won"),
     )
-    slice_starts = slices.select("key", "slice", _sum_before(["key"], "slice").alias("slice_start"))
-    placed = rows.join(slice_starts.join(targets, "key"), ["key", "slice"])
-    placed = placed.withColumn("start", F.col("slice_start") + _sum_before(["key", "slice"], "order"))
-
-    def copy(epoch: Column) -> Column:
-        start = F.col("start") + epoch * F.col("source_size")
-        taken = F.least("size", F.col("won") - start)
-        return F.struct(epoch.alias("epoch"), taken.alias("taken"), F.floor(start / block_words).alias("block"))
-
-    copies = F.filter(F.transform(F.sequence(F.lit(0), F.lit(max_epochs - 1)), copy), lambda use: use["taken"] > 0)
-    taken = F.aggregate(copies, F.lit(0).cast("long"), lambda so_far, use: so_far + use["taken"])
-    blocks = quotas.selectExpr("key", "shard", "explode(sequence(first_block, first_block + blocks - 1)) AS block")
-    used = placed.select("row", "size", "key", F.inline(copies))
+    slices = slices.withColumn("slice_start", _sum_before(["key"], "slice")).join(targets, "key")
+
+    def uses(start: str) -> Column:
+        """Each epoch in which a run of ``size`` words, from ``start`` in its source's order, lies in a won block."""
+
+        def use(epoch: Column) -> Column:
+            position = F.col(start) + epoch * F.col("source_size")
+            taken = F.least("size", F.col("won") - position)
+            return F.struct(epoch.alias("epoch"), taken.alias("taken"), position.alias("position"))
+
+        return F.filter(F.transform(F.sequence(F.lit(0), F.lit(max_epochs - 1)), use), lambda one: one["taken"] > 0)
+
+    def placed(in_slices: DataFrame) -> DataFrame:
+        joined = rows.join(in_slices.drop("size"), ["key", "slice"])
+        return joined.withColumn("start", F.col("slice_start") + _sum_before(["key", "slice"], "order"))
+
+    taken = F.aggregate(uses("start"), F.lit(0).cast("long"), lambda so_far, use: so_far + use["taken"])
+    shards = _shard_starts(slices.select("key", "slice", F.inline(uses("slice_start"))), quotas, block_words)
+    copies = placed(slices.join(shards, ["key", "slice"])).select("row", "size", "shards", F.inline(uses("start")))
+    shard = F.array_max(F.filter("shards", lambda start: start["position"] <= F.col("position")))["shard"]
     return Mix(
         quotas=quotas.select("shard", "key.source", "blocks", "first_block", "words"),
-        documents=placed.select("row", "size", "source_size", "target", taken.alias("taken")),
-        copies=lookup(used, blocks, "key", "block").drop("key", "block"),
+        documents=placed(slices).select("row", "size", "source_size", "target", taken.alias("taken")),
+        copies=copies.select("row", "size", "epoch", "taken", shard.alias("shard")),
     )
 
 
+def _shard_starts(used_slices: DataFrame, quotas: DataFrame, block_words: int) -> DataFrame:
+    """Per slice, the ``shards`` that it reaches and where each begins. So texts need no shuffle to find theirs."""
+    reached = f"sequence(position DIV {block_words}, (position + taken - 1) DIV {block_words})"
+    start = f"struct(first_block * {block_words} AS position, shard) AS start"
+    blocks = quotas.selectExpr("key", start, "explode(sequence(first_block, first_block + blocks - 1)) AS block")
+    found = used_slices.selectExpr("key", "slice", f"explode({reached}) AS block").join(blocks, ["key", "block"])
+    return found.groupBy("key", "slice").agg(F.collect_set("start").alias("shards"))
+
+
 def _words_per_weight(sources: DataFrame, budget: float) -> float:
     """The level at which ``least(cap, level * weight)`` adds up to the budget, or reaches every cap.
 
