@@ -16,14 +16,16 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], l
     return rows.withColumn(rank, position).where(F.col(rank) <= limit)
 
 
-def keep_greatest(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
+def keep_greatest(rows: DataFrame, keys: Sequence[str], by: Sequence[str], **aggregates: Column) -> DataFrame:
     """Each key's row with the greatest values in ``by``, then in its other columns. Nulls lose.
 
-    Whole rows are compared, so select the columns that are needed first.
+    Whole rows are compared, so select the columns that are needed first. ``aggregates`` over all rows of
+    the key become further columns.
     """
     compared = [*by, *(name for name in rows.columns if name not in (*keys, *by))]
-    best = rows.groupBy(*keys).agg(F.max(F.struct(*compared)).alias("_best"))
-    return best.selectExpr(*(f"`{name}`" if name in keys else f"_best.`{name}`" for name in rows.columns))
+    added = (value.alias(name) for name, value in aggregates.items())
+    best = rows.groupBy(*keys).agg(F.max(F.struct(*compared)).alias("_best"), *added)
+    return best.selectExpr(*(f"`{name}`" if name in keys else f"_best.`{name}`" for name in rows.columns), *aggregates)
 
 
 def keep_least(rows: DataFrame, keys: Sequence[str], by: Sequence[str] | None = None) -> DataFrame:

@@ -4,10 +4,14 @@ import logging
 import math
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from smeltery.operators.joins import lookup, not_matching
 from smeltery.session import small_frame
+from smeltery.sources.scratch import materialize_measured
 from smeltery.sources.table import Table
 from smeltery.sources.versions import Version, folder_of
 
@@ -28,7 +32,7 @@ def describe_commits(table: Table) -> DataFrame:
     rows = []
     for version in table.versions():
         counts = (version.counts.get(name, 0) for name in ("written", "inserted", "updated"))
-        rows.append((version.number, version.operation, version.committed_at, len(version.files), *counts))
+        rows.append((version.number, version.operation, version.committed_at, version.file_count, *counts))
     return small_frame(table.spark, rows, COMMIT_COLUMNS)
 
 
@@ -40,8 +44,9 @@ def compact(table: Table, target_file_bytes: int | None = None) -> Version:
     base = table.latest()
     per_core = math.ceil(base.size_in_bytes / table.spark.sparkContext.defaultParallelism)
     target = target_file_bytes or min(max(per_core, MIN_FILE_BYTES), MAX_FILE_BYTES)
-    smallest = min(base.files.values(), default=0)
-    small = {file: size for file, size in base.files.items() if size + smallest <= target}
+    files = table.files(base)
+    smallest = min(files.values(), default=0)
+    small = {file: size for file, size in files.items() if size + smallest <= target}
     if len(small) < 2:
         return base
     if table.cluster_by:
@@ -66,9 +71,10 @@ class Expiry:
     """What :func:`expire_versions` did."""
 
     retired: list[Version]
-    unneeded: dict[str, int]
-    """Sizes of the files that no kept version uses."""
-    removed: set[str]
+    kept: list[Version]
+    unneeded: DataFrame
+    """Each ``file`` that no kept version uses, with its ``bytes``, the ``version_no`` that was the last to
+    need it, if that is known, and whether it was ``removed`` or only listed."""
 
 
 def expire_versions(table: Table, retention: timedelta = RETENTION, now: datetime | None = None) -> Expiry:
@@ -82,28 +88,50 @@ def expire_versions(table: Table, retention: timedelta = RETENTION, now: datetim
     """
     now = now or datetime.now(UTC)
     versions = table.versions()
-    retired = [version for version in versions[:-1] if version.committed_at < now - retention]
+    # An expiry's own version changes no row, so it does not end the latest content's right to stay.
+    newest = max((place for place, version in enumerate(versions) if version.operation != "EXPIRE"), default=0)
+    retired = [version for version in versions[:newest] if version.committed_at < now - retention]
     kept = versions[len(retired) :]
-    needed = {file for version in kept for file in version.files}
-    unneeded = {file: size for version in retired for file, size in version.files.items() if file not in needed}
-    unneeded |= _abandoned_files(table, versions, written_before=now - retention)
-    if not retired and not unneeded:
-        return Expiry([], {}, set())
-    expiry = table.commit(kept[-1].successor("EXPIRE", oldest_readable=kept[0].number), at=now)
-    removed = table.discard(unneeded)
-    if left := sorted(unneeded.keys() - removed):
-        listing = "".join(f"{table.file_path(file)}\n" for file in left)
-        table.storage.publish_text(f"{table.path}/unneeded/{expiry.number:010}.txt", listing)
-    log.info("%s: retired %d versions, removed %d files, listed %d", table.name, len(retired), len(removed), len(left))
-    return Expiry(retired, unneeded, removed)
-
-
-def _abandoned_files(table: Table, versions: list[Version], written_before: datetime) -> dict[str, int]:
-    """Old files in folders that no version uses. Newer ones may belong to a write that is still running."""
-    used = {folder_of(file) for version in versions for file in version.files}
-    sizes = {
-        f"{folder}/{name}": size
-        for folder in set(table.storage.folders(table.file_path(""))) - used
-        for name, size in table.storage.files(table.file_path(folder))
-    }
-    return {file: sizes[file] for file in sizes if table.storage.modified_at(table.file_path(file)) < written_before}
+    unneeded, found = materialize_measured(
+        _unneeded_files(table, retired, kept, abandoned_before=now - retention),
+        removed=F.count_if("removed"),
+        listed=F.count_if(~F.col("removed")),
+    )
+    if retired or any(found.values()):
+        expiry = table.commit(kept[-1].successor("EXPIRE", oldest_readable=kept[0].number), at=now)
+        table.discard(row.file for row in unneeded.where("removed").toLocalIterator())
+        if found["listed"]:
+            paths = unneeded.where("NOT removed").select(F.concat(F.lit(table.file_path("")), "file"))
+            paths.write.text(f"{table.path}/unneeded/{expiry.number:010}")
+    log.info("%s: retired %d versions; unneeded files: %s", table.name, len(retired), found)
+    return Expiry(retired, kept, unneeded)
+
+
+def _unneeded_files(table: Table, retired: list[Version], kept: list[Version], abandoned_before: datetime) -> DataFrame:
+    """The stored files less those in use. A new file of no known version may belong to a running write."""
+    table.storage.make_folder(table.file_path(""))
+    stored = table.listing([""]).withColumn("folder", F.substring_index("file", "/", 1))
+    unused = not_matching(stored, _last_uses(stored, kept), "file")
+    unneeded = lookup(unused, _last_uses(unused, retired), "file")
+    unneeded = unneeded.where(F.isnotnull("version_no") | (F.col("modified_at") < abandoned_before))
+    own = small_frame(table.spark, [(folder, True) for folder in table.written_here], "folder string, removed boolean")
+    return lookup(unneeded, own, "folder").select("file", "bytes", "version_no", "removed").fillna({"removed": False})
+
+
+def _last_uses(files: DataFrame, versions: list[Version]) -> DataFrame:
+    """Each ``file`` that any of some consecutive versions uses, with the last ``version_no`` that does.
+
+    That is a version after which its folder is gone, or after which the file is dropped. So a file is
+    joined with these few events, and not with every version.
+    """
+    leaving, missing = [], []
+    for version, after in pairwise([*versions, Version()]):
+        gone = version.folders.keys() - after.folders.keys()
+        newly_dropped = {file for file in after.dropped if folder_of(file) in version.folders} - set(version.dropped)
+        leaving += [(path, version.number) for path in (*gone, *newly_dropped)]
+        missing += [(file, version.number) for file in version.dropped if folder_of(file) in gone]
+    paths = files.select("file", F.explode(F.array("folder", "file")).alias("path"))
+    ends = paths.join(small_frame(files.sparkSession, leaving, "path string, version_no int"), "path")
+    dropped_earlier = small_frame(files.sparkSession, missing, "file string, version_no int")
+    uses = not_matching(ends, dropped_earlier, "file", "version_no")
+    return uses.groupBy("file").agg(F.max("version_no").alias("version_no"))

@@ -5,7 +5,8 @@ keys are few enough to broadcast, the other rows of those files are copied witho
 """
 
 import dataclasses
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import nullcontext
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -14,15 +15,12 @@ from pyspark.sql import functions as F
 from smeltery.operators.dedup import repeated_keys
 from smeltery.operators.joins import lookup, matching, not_matching
 from smeltery.sizing import fits_broadcast
-from smeltery.sources.scratch import materialize
+from smeltery.sources.scratch import materialized
 from smeltery.sources.table import Table
 from smeltery.sources.versions import Version
 
 Step = Callable[[DataFrame], DataFrame]
 
-# A table up to this size is rewritten whole by a merge, which is quicker than searching it first.
-SMALL_TABLE_BYTES = 32 * 2**20
-
 
 class MergeKeyError(ValueError):
     """The source of a merge holds a key twice, or a key with a null in it."""
@@ -40,7 +38,10 @@ def draft_merge(
     *,
     precedence: Sequence[str] = (),
     allow_new_columns: bool = False,
-    search_files: bool | None = None,
+    search_files: bool = True,
+    notes: Mapping[str, str] | None = None,
+    unstored: Sequence[str] = (),
+    on_changes: Callable[[DataFrame], object] | None = None,
     **options,
 ) -> Version:
     """Write, but do not commit, the table with matched keys updated and new keys inserted.
@@ -52,32 +53,40 @@ def draft_merge(
     :param precedence: if given, a stored row stays when its values in these columns are greater than
         the source's (nulls lose). Batches may then arrive in any order.
     :param allow_new_columns: let the table gain the source's extra columns, null in other rows.
-    :param search_files: whether to look for the files that hold source keys, or to rewrite all. By default
-        all but small tables are searched. That is wasted on a source that is known to cover the table.
-    :param options: those of :meth:`Table.draft`, such as ``progress``.
+    :param search_files: look for the files that hold source keys, whatever the table's size. Switch it
+        off only for a source that is known to cover the table.
+    :param notes: SQL over each key's structs ``_old`` and ``_new`` and its flag ``_changed``. The values
+        become fields of the column ``_outcome``, for the aggregates of ``summarize``.
+    :param unstored: source columns that serve only the notes, in which they have their own names.
+    :param on_changes: called before the write with the rows that come, with ``sign`` 1, and those that
+        they replace, with ``sign`` -1.
+    :param options: those of :meth:`Table.draft`, such as ``progress`` and ``summarize``.
     """
     base = table.latest()
-    base.check_fit(source, allow_new_columns)
-    if search_files is None:
-        search_files = base.size_in_bytes > SMALL_TABLE_BYTES
-    touched, few_keys = list(base.files), False
-    if touched and search_files:
-        source = materialize(source)
-        touched, few_keys = _files_with_keys(table, base, source, keys), fits_broadcast(source.select(*keys))
-
-    columns = base.columns | dict(source.dtypes)
-    stored = table.read(dataclasses.replace(base, columns=columns), touched) if touched else None
-    if touched and few_keys:
-        source_keys = F.broadcast(source.select(*keys))
-        merged = _merged_rows(matching(stored, source_keys, *keys), source, columns, keys, precedence)
-        rows = table.arrange(merged).unionByName(not_matching(stored, source_keys, *keys), allowMissingColumns=True)
-    else:
-        rows = table.arrange(_merged_rows(stored, source, columns, keys, precedence))
-
-    count = {name: F.col(f"_outcome.{name}") for name in ("inserted", "updated", "bad_keys")}
-    draft = table.draft(base, "MERGE", rows, replaces=touched, count=count, omit=["_outcome"], arranged=True, **options)
+    base.check_fit(source.drop(*unstored), allow_new_columns)
+    columns = base.columns | dict(source.drop(*unstored).dtypes)
+    values = [name for name in columns if name not in keys]
+    searches = search_files and bool(base.folders)
+    with materialized(source) if searches else nullcontext(source) as source:
+        touched = _files_with_keys(table, base, source, keys) if searches else table.paths(base)
+        stored, bystanders = table.read(dataclasses.replace(base, columns=columns), touched) if touched else None, None
+        if touched and searches and fits_broadcast(source.select(*keys)):
+            source_keys = F.broadcast(source.select(*keys))
+            stored, bystanders = matching(stored, source_keys, *keys), not_matching(stored, source_keys, *keys)
+
+        pairs = _with_outcome(_pair_by_key(stored, source, keys, values, unstored), keys, precedence, notes or {})
+        if on_changes:
+            signed = pairs.where("_changed").selectExpr(*keys, "stack(2, 1, _new, -1, _old) AS (sign, _row)")
+            on_changes(signed.where("_row IS NOT NULL").select(*keys, "_row.*", "sign"))
+        unpacked = (f"`{name}`" if name in keys else f"_row.`{name}`" for name in columns)
+        rows = table.arrange(pairs.selectExpr(*unpacked, "_outcome"))
+        if bystanders is not None:
+            rows = rows.unionByName(bystanders, allowMissingColumns=True)
+        count = {name: F.col(f"_outcome.{name}") for name in ("inserted", "updated", "bad_keys")}
+        options |= {"replaces": touched, "count": count, "omit": ["_outcome"], "arranged": True}
+        draft = table.draft(base, "MERGE", rows, **options)
     if draft.counts["bad_keys"]:
-        table.discard(draft.files.keys() - base.files.keys())
+        table.discard(draft.folders.keys() - base.folders.keys())
         raise MergeKeyError(f"{table.name}: {draft.counts['bad_keys']} source keys are repeated or null")
     return draft
 
@@ -119,14 +128,11 @@ def delete_matching(table: Table, doomed: DataFrame, *keys: str) -> Version:
 
 def replace_where(table: Table, condition: Column, replacement: DataFrame, **options) -> Version:
     """Swap the rows that meet a condition for others. ``options`` are those of :meth:`Table.draft`."""
-    spared = ~condition.eqNullSafe(True)
-    return _swap(table, lambda rows: rows.where(condition), lambda rows: rows.where(spared), replacement, **options)
-
-
-def replace_matching(table: Table, doomed: DataFrame, key: str, replacement: DataFrame, **options) -> Version:
-    """Like :func:`replace_where`, for the rows whose key occurs in ``doomed``."""
-    going, staying = (lambda rows: matching(rows, doomed, key)), (lambda rows: not_matching(rows, doomed, key))
-    return _swap(table, going, staying, replacement, **options)
+    base = table.latest()
+    base.check_fit(replacement)
+    touched = table.files_holding(base, lambda rows: rows.where(condition))
+    rows = table.read(base, touched).where(~condition.eqNullSafe(True)).unionByName(replacement)
+    return table.commit(table.draft(base, "REPLACE WHERE", rows, replaces=touched, **options))
 
 
 def rewrite(table: Table, operation: str, affected: Step, change: Step, **options) -> Version:
@@ -144,14 +150,6 @@ def _broadcast_if_small(rows: DataFrame) -> tuple[DataFrame, bool]:
     return (F.broadcast(rows), True) if fits_broadcast(rows) else (rows, False)
 
 
-def _swap(table: Table, going: Step, staying: Step, replacement: DataFrame, **options) -> Version:
-    base = table.latest()
-    base.check_fit(replacement)
-    touched = table.files_holding(base, going)
-    rows = staying(table.read(base, touched)).unionByName(replacement)
-    return table.commit(table.draft(base, "REPLACE WHERE", rows, replaces=touched, **options))
-
-
 def _files_with_keys(table: Table, base: Version, source: DataFrame, keys: Sequence[str]) -> list[str]:
     """The source's range of the leading key reaches the scan, which then skips most of a large table."""
     least, greatest = source.agg(F.min(keys[0]).cast("string"), F.max(keys[0]).cast("string")).first()
@@ -160,39 +158,32 @@ def _files_with_keys(table: Table, base: Version, source: DataFrame, keys: Seque
     return table.files_holding(base, lambda rows: matching(rows.where(in_range), source, *keys))
 
 
-def _merged_rows(
-    stored: DataFrame | None,
-    source: DataFrame,
-    columns: Collection[str],
-    keys: Sequence[str],
-    precedence: Sequence[str],
+def _pair_by_key(
+    stored: DataFrame | None, source: DataFrame, keys: Sequence[str], values: Sequence[str], unstored: Sequence[str]
 ) -> DataFrame:
-    """The row that each stored or arriving key ends up with, and the struct ``_outcome`` that says why."""
-    pairs = _pair_by_key(stored, source, keys, [name for name in columns if name not in keys])
-    unpacked = (f"`{name}`" if name in keys else f"_row.`{name}`" for name in columns)
-    return _with_outcome(pairs, keys, precedence).selectExpr(*unpacked, "_outcome")
-
-
-def _pair_by_key(stored: DataFrame | None, source: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """One row per key with the structs ``_old`` and ``_new``, and the number of ``_copies`` in the source."""
-    row = _struct(values)
-    arriving = source.groupBy(*keys).agg(F.expr(f"first({row}) AS _new"), F.expr("count(*) AS _copies"))
+    row, extras = _struct(values), (F.first(name).alias(name) for name in unstored)
+    arriving = source.groupBy(*keys).agg(F.expr(f"first({row}) AS _new"), F.expr("count(*) AS _copies"), *extras)
     if stored is None:
         return arriving.selectExpr("*", "IF(false, _new, NULL) AS _old")
     return stored.select(*keys, F.expr(f"{row} AS _old")).join(arriving, list(keys), "full")
 
 
-def _with_outcome(pairs: DataFrame, keys: Sequence[str], precedence: Sequence[str]) -> DataFrame:
-    """Add what the merge does to each key as ``_outcome``, and the values that it leaves as ``_row``."""
-    wins = f"{_struct(precedence, '_new.')} >= {_struct(precedence, '_old.')}" if precedence else "true"
+def _with_outcome(
+    pairs: DataFrame, keys: Sequence[str], precedence: Sequence[str], notes: Mapping[str, str]
+) -> DataFrame:
+    """Add what the merge does to each key as ``_outcome`` and ``_changed``, and the values it leaves as ``_row``."""
+    outranks = f"{_struct(precedence, '_new.')} >= {_struct(precedence, '_old.')}" if precedence else "true"
     has_null = " OR ".join(f"`{key}` IS NULL" for key in keys)
-    outcome = f"""struct(
-        _old IS NULL AS inserted,
-        _old IS NOT NULL AND _new IS NOT NULL AND {wins} AS updated,
-        _new IS NOT NULL AND (_copies > 1 OR {has_null}) AS bad_keys
-    )"""
-    judged = pairs.withColumn("_outcome", F.expr(outcome))
-    return judged.withColumn("_row", F.expr("IF(_outcome.inserted OR _outcome.updated, _new, _old)"))
+    outcome = {
+        "inserted": "_old IS NULL",
+        "updated": "_old IS NOT NULL AND _wins",
+        "bad_keys": f"_new IS NOT NULL AND (_copies > 1 OR {has_null})",
+        **notes,
+    }
+    judged = pairs.withColumn("_wins", F.expr(f"_new IS NOT NULL AND (_old IS NULL OR {outranks})"))
+    judged = judged.selectExpr("*", "IF(_wins, _new, _old) AS _row", "_wins AND NOT _new <=> _old AS _changed")
+    return judged.withColumn("_outcome", F.struct(*(F.expr(sql).alias(name) for name, sql in outcome.items())))
 
 
 def _struct(names: Sequence[str], prefix: str = "") -> str:

@@ -1,35 +1,40 @@
 """Compaction and expiry on the order line tables, with reports that show nothing was lost."""
 
-from datetime import UTC, date, datetime, time, timedelta
+from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.environment import Environment
+from smeltery.functions.totals import money_total
 from smeltery.operators.maintenance import RETENTION, Expiry, compact, expire_versions
-from smeltery.plans.loads import last_day, split_into_loads
-from smeltery.plans.silver.fact import load_lines, new_fact_table
-from smeltery.plans.upkeep.time_travel import describe_history
+from smeltery.plans.loads import split_into_loads
+from smeltery.plans.upkeep.time_travel import HALF_MONTH_ENDS, LOAD_TIMES, replay_loads
 from smeltery.session import small_frame
 from smeltery.sources.raw import read_raw
 from smeltery.sources.table import Table
 
-EXPIRY_COLUMNS = (
-    "version_no int, operation string, committed_at timestamp, retired boolean, "
-    "data_files bigint, files_reclaimed bigint, bytes_reclaimed bigint"
-)
-
 
 def describe_expiry(fact: Table, expiry: Expiry) -> DataFrame:
-    """One row per version: the files reclaimed with a retired one, or the totals read back from a kept one."""
-    last_user = {file: version.number for version in expiry.retired for file in version.files}
-    rows = []
-    for version in [*expiry.retired, *fact.versions()]:
-        reclaimed = [expiry.unneeded[file] for file in expiry.removed if last_user.get(file) == version.number]
-        identity = (version.number, version.operation, version.committed_at, version in expiry.retired)
-        rows.append((*identity, len(version.files), len(reclaimed), sum(reclaimed)))
-    readable = describe_history(fact).select("version_no", "total_rows", "revenue")
-    return small_frame(fact.spark, rows, EXPIRY_COLUMNS).join(readable, "version_no", "left")
+    """One row per version: the totals read back from a kept one, or the files that a retired one was the last to need.
+
+    Files count whether they were removed or only listed for removal.
+    """
+    versions = [
+        (version.number, version.committed_at.replace(tzinfo=None), is_kept)
+        for is_kept, some in ((False, expiry.retired), (True, expiry.kept))
+        for version in some
+    ]
+    totals = F.count("*").alias("line_items"), money_total("line_total").alias("revenue")
+    read_back = (fact.read(version).agg(F.lit(version.number).alias("version_no"), *totals) for version in expiry.kept)
+    freed = F.count("*").alias("files_reclaimed"), F.sum("bytes").alias("bytes_reclaimed")
+    return (
+        small_frame(fact.spark, versions, "version_no int, committed_at timestamp_ntz, kept boolean")
+        .join(reduce(DataFrame.union, read_back), "version_no", "left")
+        .join(expiry.unneeded.groupBy("version_no").agg(*freed), "version_no", "left")
+        .fillna({"files_reclaimed": 0, "bytes_reclaimed": 0})
+    )
 
 
 def compact_bronze_files(spark: SparkSession, data_dir: str, target_file_bytes: int | None = None) -> DataFrame:
@@ -42,22 +47,14 @@ def compact_bronze_files(spark: SparkSession, data_dir: str, target_file_bytes:
         F.count("*").alias("row_count"),
         F.count_distinct("order_id").alias("orders"),
         F.count_distinct("product_id").alias("products"),
-        F.lit(len(daily.files)).cast("bigint").alias("files_before"),
-        F.lit(len(compacted.files)).cast("bigint").alias("files_after"),
+        F.lit(daily.file_count).cast("bigint").alias("files_before"),
+        F.lit(compacted.file_count).cast("bigint").alias("files_after"),
     )
 
 
 def expire_old_versions(
-    spark: SparkSession, data_dir: str, retention: timedelta = RETENTION, load_ages: tuple[int, ...] = (60, 40, 20)
+    spark: SparkSession, data_dir: str, retention: timedelta = RETENTION, now: datetime = LOAD_TIMES[-1]
 ) -> DataFrame:
-    """Load the fact table in dated steps, then retire the versions beyond the retention and reclaim their files.
-
-    :param load_ages: how many days before the last delivery each earlier load was committed.
-    """
-    raw = read_raw(spark, data_dir, "raw_order_items")
-    now = datetime.combine(last_day(raw) or date.today(), time(23, 59), UTC)
-    moments = [now - timedelta(days=age) for age in load_ages]
-    fact = new_fact_table(spark)
-    for load, moment in zip(split_into_loads(raw, [moment.date() for moment in moments]), [*moments, now], strict=True):
-        load_lines(fact, load, at=moment)
+    """Load the fact table in dated steps, then retire the versions beyond the retention and reclaim their files."""
+    fact = replay_loads(split_into_loads(read_raw(spark, data_dir, "raw_order_items"), HALF_MONTH_ENDS), LOAD_TIMES)
     return describe_expiry(fact, expire_versions(fact, retention, now))

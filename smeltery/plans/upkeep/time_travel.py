@@ -1,58 +1,60 @@
 """Earlier versions of stored tables: listing them, reading them and going back to one."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import UTC, date, datetime
-from functools import reduce
-from itertools import groupby, pairwise
+from decimal import Context, Decimal
+from itertools import groupby, repeat
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.environment import Environment
-from smeltery.functions.totals import money_or_zero
-from smeltery.operators.changes import change_feed, signed_changes, version_changes
+from smeltery.functions.totals import money_total
+from smeltery.operators.changes import change_feed, version_changes
 from smeltery.operators.maintenance import describe_commits
 from smeltery.plans.loads import split_into_loads, split_off_last_day
 from smeltery.plans.silver.fact import load_lines, new_fact_table
 from smeltery.plans.silver.lines import LINE_KEY
+from smeltery.session import small_frame
 from smeltery.sources.raw import read_raw
-from smeltery.sources.table import Table, file_group
-from smeltery.sources.versions import Version
+from smeltery.sources.table import SAME_ROWS, Table, file_group
 
-# Defaults of the replays below: the last landing day of each load, and the moment to look back to.
+# Defaults of the replays below: the last landing day of each load but the last, when each load ran, and
+# the moment to look back to.
 HALF_MONTH_ENDS = (date(2025, 11, 15), date(2025, 11, 30), date(2025, 12, 15), date(2025, 12, 31))
+LOAD_DAYS = ((2025, 11, 16), (2025, 12, 1), (2025, 12, 16), (2026, 1, 2), (2026, 2, 1))
+LOAD_TIMES = tuple(datetime(*day, hour=2, tzinfo=UTC) for day in LOAD_DAYS)
 AFTER_NEW_YEAR = datetime(2026, 1, 2, tzinfo=UTC)
 
 
-def replay_loads(loads: Sequence[DataFrame]) -> Table:
-    """A fresh fact table with one version per load of raw lines, even for a load without rows."""
-    fact = new_fact_table(loads[0].sparkSession)
-    for load in loads:
-        load_lines(fact, load)
+def replay_loads(
+    loads: Sequence[DataFrame], times: Iterable[datetime | None] = repeat(None), fact: Table | None = None
+) -> Table:
+    """A fact table, by default a fresh one, with one version per load of raw lines, even for a load without rows."""
+    fact = fact or new_fact_table(loads[0].sparkSession)
+    for load, moment in zip(loads, times, strict=False):
+        load_lines(fact, load, at=moment)
     return fact
 
 
 def describe_history(fact: Table) -> DataFrame:
     """One row per readable version: what its write recorded, and the lines and revenue it holds.
 
-    Totals are built up from what each version changed, so a file is not read again for every version.
+    Totals are running sums of what the loads recorded, so a history of loads reads no data file. Only a
+    version made by another write, or the first one after an expiry, is scanned.
     """
-    versions = fact.versions()
-    changes = (
-        signed_changes(fact, earlier, later).selectExpr(f"{later.number} AS made_in", "sign", "line_total")
-        for earlier, later in pairwise([Version(), *versions])
-    )
-    totals = (
-        reduce(DataFrame.union, changes)
-        .groupBy("made_in")
-        .agg(F.expr("sum(sign) AS lines"), F.expr("sum(sign * line_total) AS amount"))
-        .withColumn("version_no", F.explode(F.sequence("made_in", F.lit(versions[-1].number))))
-        .groupBy("version_no")
-        .agg(F.sum("lines").alias("total_rows"), F.sum("amount").alias("revenue"))
-    )
-    history = describe_commits(fact).join(totals, "version_no", "left").fillna({"total_rows": 0})
-    counts = ("inserted_rows", "updated_rows", "total_rows")
-    return history.select("version_no", "operation", *counts, money_or_zero("revenue").alias("revenue"), "committed_at")
+    totals, counted, lines, revenue = [], -1, 0, Decimal(0)
+    for version in fact.versions():
+        follows = version.number == counted + 1
+        if follows and "revenue_change" in version.summary:
+            lines += version.counts["inserted"]
+            revenue = Context(prec=38).add(revenue, Decimal(version.summary["revenue_change"]))
+        elif not (follows and version.operation in SAME_ROWS):
+            lines, revenue = fact.read(version).agg(F.count("*"), money_total("line_total")).first()
+        totals.append((counted := version.number, lines, revenue))
+    totals = small_frame(fact.spark, totals, "version_no int, total_rows bigint, revenue decimal(38,2)")
+    figures = ("inserted_rows", "updated_rows", "total_rows", "revenue")
+    return describe_commits(fact).join(totals, "version_no").select("version_no", "operation", *figures, "committed_at")
 
 
 def backfill_snapshots(table: Table, snapshots: DataFrame, day: str) -> None:
@@ -61,10 +63,11 @@ def backfill_snapshots(table: Table, snapshots: DataFrame, day: str) -> None:
     One pass writes the files of all days; each version then names the files of its own day.
     """
     base = table.latest()
-    written = table.draft(base, "REPLACE", snapshots.hint("rebalance", day), replaces=base.files, files_by=day)
-    for text, files in groupby(sorted(written.files), file_group):
-        own = {file: written.files[file] for file in files}
-        snapshot = base.successor("REPLACE", columns=written.columns, files=own, folders=written.folders)
+    written = table.draft(base, "REPLACE", snapshots.hint("rebalance", day), replaces=base.folders, files_by=day)
+    files = table.files(written)
+    for text, own in groupby(sorted(files), file_group):
+        kept = table.without(written, files.keys() - own)
+        snapshot = base.successor("REPLACE", columns=kept.columns, folders=kept.folders, dropped=kept.dropped)
         base = table.commit(snapshot, at=datetime.fromisoformat(text).replace(tzinfo=UTC))
 
 

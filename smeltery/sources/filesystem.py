@@ -1,16 +1,20 @@
 """The few file operations that the jobs need, on any file system that Spark can reach."""
 
 from collections.abc import Iterable, Iterator
-from datetime import UTC, datetime
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# Stores whose rename is a copy, but which can create an object on condition that it is new.
+OBJECT_STORES = ("s3a", "gs")
+
 
 class FileSystem:
     """Hadoop's file system for a location, such as HDFS, an object store or a local disk."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self._jvm = spark._jvm
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._hadoop = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -42,9 +46,10 @@ class FileSystem:
             else:
                 yield name, entry.getLen()
 
-    def modified_at(self, path: str) -> datetime:
-        milliseconds = self._hadoop.getFileStatus(self._path(path)).getModificationTime()
-        return datetime.fromtimestamp(milliseconds / 1000, UTC)
+    def measure(self, folder: str) -> list[int]:
+        """The number of files under a folder, and their bytes."""
+        summary = self._hadoop.getContentSummary(self._path(folder))
+        return [summary.getFileCount(), summary.getLength()]
 
     def read_text(self, path: str) -> str:
         stream = self._hadoop.open(self._path(path))
@@ -54,20 +59,39 @@ class FileSystem:
             stream.close()
 
     def publish_text(self, path: str, text: str) -> None:
-        """Make a new file appear whole or not at all. Raises ``FileExistsError`` if the name is taken."""
-        folder = path.rpartition("/")[0]
-        hidden, final = self._path(f"{folder}/_{uuid4().hex}"), self._path(path)
-        stream = self._hadoop.create(hidden, False)
+        """Make a new file appear whole or not at all. Of racing writers, all but one get ``FileExistsError``.
+
+        The step that makes it appear itself fails on a taken name: a hard link on a local disk, where a
+        rename would overwrite, a conditional create on an object store, and a rename elsewhere.
+        """
+        final, scheme = self._path(path), self._hadoop.getUri().getScheme()
+        hidden = self._path(final.getParent(), f"_{uuid4().hex}")
         try:
-            stream.write(text.encode())
+            self._create(final if scheme in OBJECT_STORES else hidden, text)
+            if scheme == "file":
+                link, target = (self._hadoop.pathToFile(name).toPath() for name in (final, hidden))
+                self._jvm.java.nio.file.Files.createLink(link, target)
+            elif scheme not in OBJECT_STORES and not self._hadoop.rename(hidden, final):
+                raise FileExistsError(path)
+        except Py4JJavaError as failure:
+            if self._hadoop.exists(final):
+                raise FileExistsError(path) from failure
+            raise
         finally:
-            stream.close()
-        if self._hadoop.exists(final) or not self._hadoop.rename(hidden, final):
             self._hadoop.delete(hidden, False)
-            raise FileExistsError(path)
 
-    def remove_file(self, path: str) -> None:
-        self._hadoop.delete(self._path(path), False)
+    def remove(self, path: str) -> None:
+        """Remove a file or a folder that the caller itself made."""
+        self._hadoop.cancelDeleteOnExit(self._path(path))
+        self._hadoop.delete(self._path(path), True)
+
+    def _create(self, path: object, text: str) -> None:
+        builder = self._hadoop.createFile(path).overwrite(False).recursive()
+        stream = builder.opt("fs.option.create.conditional.overwrite", "true").build()
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
 
     def _entries(self, folder: str) -> Iterable:
         return self._hadoop.listStatus(self._path(folder)) if self.exists(folder) else []

@@ -1,6 +1,9 @@
 """The source tables and their declared schemas."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SCHEMAS = {
     "raw_order_items": (
@@ -37,6 +40,8 @@ SCHEMAS = {
         "request_params string"
     ),
     "group_members": "member_name string, group_name string",
+    "membership_periods": "member_name string, group_name string, valid_from timestamp_ntz, valid_to timestamp_ntz",
+    "object_owners": "object_name string, owner_name string",
 }
 
 # The full exports around the order lines. Each has a raw_, a bronze_ and a silver_ table.
@@ -48,6 +53,12 @@ def declared_columns(name: str) -> dict[str, str]:
     return dict(column.split() for column in SCHEMAS[name].split(", "))
 
 
+def with_missing_columns(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """The rows with nulls of the given SQL type in each of the columns that they lack."""
+    missing = {name: F.lit(None).cast(kind) for name, kind in columns.items() if name not in rows.columns}
+    return rows.withColumns(missing)
+
+
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The source table ``<data_dir>/<name>.parquet``, which may be a file or a folder."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")

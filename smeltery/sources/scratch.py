@@ -1,6 +1,8 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -31,10 +33,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     Parquet is used instead of ``checkpoint()`` so that later steps get column pruning, filter
     pushdown and a true size to choose their joins by.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession, "step"))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """:func:`materialize` for a ``with`` block, after which the space is given back."""
+    folder = scratch_folder(rows.sparkSession, "step")
+    try:
+        yield _written(rows, folder)
+    finally:
+        FileSystem(rows.sparkSession, folder).remove(folder)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Let the writes in a ``with`` block share one computation. What a lost executor held is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
 
 
 def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, int]]:
@@ -42,3 +60,8 @@ def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFr
     observation = Observation()
     stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
     return stored, observation.get
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

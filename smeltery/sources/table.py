@@ -1,7 +1,8 @@
 """Parquet tables that change entirely or not at all.
 
 Overwriting a Parquet folder destroys it for readers and loses it if the job stops. So Spark always
-writes into a new folder, and one small file then names the data files that make up the table::
+writes into a new folder, and one small file then names the folders that make up the table, and the files
+in them that no longer count::
 
     <table>/data/<write id>/part-....parquet
     <table>/versions/0000000003.json
@@ -12,7 +13,7 @@ Data files never change, and versions share the files that a write did not touch
 import dataclasses
 import logging
 from bisect import bisect_right
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from datetime import UTC, datetime
 from itertools import pairwise
 from posixpath import basename
@@ -29,8 +30,9 @@ from smeltery.sources.versions import SchemaError, Version, VersionFolder, folde
 
 log = logging.getLogger(__name__)
 
-# The operations after which every earlier row is still in the table, unchanged.
-ROW_PRESERVING = ("CREATE", "APPEND", "COMPACT", "TAG", "EXPIRE")
+# The operations that leave the rows as they are, and those that at most add some.
+SAME_ROWS = ("COMPACT", "TAG", "EXPIRE")
+ROW_PRESERVING = ("CREATE", "APPEND", *SAME_ROWS)
 
 
 class UnknownVersionError(LookupError):
@@ -53,7 +55,9 @@ class Table:
         self.row_order = (*cluster_by, *sort_by)
         self.storage = FileSystem(spark, path)
         self._versions = VersionFolder(self.storage, f"{self.path}/versions")
-        self._written_here: set[str] = set()
+        self.written_here: set[str] = set()
+        """The data folders that this very object made."""
+        self._listed: dict[str, dict[str, int]] = {}
 
     def latest(self) -> Version:
         """The current version; an empty one if the table does not exist."""
@@ -78,23 +82,32 @@ class Table:
         old_enough = bisect_right(numbers, moment, key=lambda number: self._versions.load(number).committed_at)
         return self._versions.load(numbers[old_enough - 1]) if old_enough else None
 
+    def version_as_of(self, when: int | datetime | None) -> Version:
+        """The readable version with a number or in force at a time, by default the latest. It must exist."""
+        if isinstance(when, int):
+            return self.version(when)
+        found = self.version_at(when) if when else self.latest()
+        if found is None:
+            raise UnknownVersionError(f"{self.name} has no readable version as of {when}")
+        return found
+
     def version_named_in(self, numbers: Mapping[str, int]) -> Version:
         """The version that another table's ``progress`` or ``built_from`` names; the empty one if gone or unset."""
         number = numbers.get(self.name, -1)
         return self._versions.load(number) if number in self._readable_numbers() else Version()
 
-    def read(self, version: Version | None = None, files: Collection[str] | None = None) -> DataFrame:
-        """The rows of a version, by default the latest, or those in some files read with its columns."""
+    def read(self, version: Version | None = None, paths: Collection[str] | None = None) -> DataFrame:
+        """The rows of a version, by default the latest, or those under some paths read with its columns."""
         version = version or self.latest()
         if not version.exists:
             raise UnknownVersionError(f"there is no table at {self.path}")
         schema = ", ".join(f"`{name}` {kind}" for name, kind in version.columns.items())
-        paths = version.fewest_paths(version.files if files is None else files)
+        paths = self.paths(version) if paths is None else paths
         return self.spark.read.schema(schema).parquet(*map(self.file_path, paths), recursiveFileLookup=True)
 
     def read_unshared(self, version: Version, other: Version) -> DataFrame:
         """The rows in the files that ``version`` has and ``other`` lacks. Only these can differ."""
-        return self.read(version, version.files.keys() - other.files.keys())
+        return self.read(version, self.paths(version, other))
 
     def read_added(self, version: Version, since: Version) -> DataFrame:
         """Like :meth:`read_unshared`, but an append-only table omits the old rows that compaction moved."""
@@ -105,7 +118,7 @@ class Table:
             if after.operation not in ROW_PRESERVING:
                 return self.read_unshared(version, since)
             if after.operation == "APPEND":
-                appended |= after.files.keys() - before.files.keys()
+                appended |= after.folders.keys() - before.folders.keys()
         return self.read(version, appended)
 
     def files_holding(self, version: Version, select: Callable[[DataFrame], DataFrame]) -> list[str]:
@@ -117,7 +130,25 @@ class Table:
         checksum = F.expr("crc32(_metadata.file_name) + _metadata.file_size")
         selected = select(self.read(version).withColumn("_file", checksum))
         found = {file for (file,) in selected.select("_file").distinct().collect()}
-        return [file for file, size in version.files.items() if crc32(basename(file).encode()) + size in found]
+        return [file for file, size in self.files(version).items() if crc32(basename(file).encode()) + size in found]
+
+    def paths(self, version: Version, other: Version = Version()) -> list[str]:
+        """Whole folders and single files that cover exactly what ``version`` has and ``other`` lacks."""
+        unshared, dropped = version.folders.keys() - other.folders.keys(), set(version.dropped)
+        incomplete = unshared.intersection(map(folder_of, dropped))
+        in_shared = (file for file in other.dropped if folder_of(file) in version.folders)
+        return sorted((unshared - incomplete) | ({*self._list(incomplete), *in_shared} - dropped))
+
+    def files(self, version: Version) -> dict[str, int]:
+        """The bytes of each data file of a version."""
+        dropped = set(version.dropped)
+        return {file: size for file, size in self._list(version.folders).items() if file not in dropped}
+
+    def listing(self, folders: Collection[str]) -> DataFrame:
+        """Each ``file`` in some data folders with its ``bytes`` and ``modified_at``. No file is opened."""
+        found = self.spark.read.load(list(map(self.file_path, folders)), "binaryFile", recursiveFileLookup=True)
+        file = F.substring_index("path", "/data/", -1)
+        return found.select(file, "length", "modificationTime").toDF("file", "bytes", "modified_at")
 
     def file_path(self, file: str) -> str:
         """The full path of a data file."""
@@ -127,26 +158,31 @@ class Table:
         """Set the columns of a table that has no rows yet. Without this, the first write decides them."""
         base = self.latest()
         columns = {column.name: column.dataType.simpleString() for column in schema}
-        if base.files or (list(base.columns.items()), base.required) == (list(columns.items()), list(required)):
+        if base.folders or (list(base.columns.items()), base.required) == (list(columns.items()), list(required)):
             return base
         return self.commit(base.successor("CREATE", columns=columns, required=list(required)))
 
     def replace(self, rows: DataFrame, **options) -> Version:
         """Make the rows the whole content. Tags stay. ``options`` are those of :meth:`draft`."""
         base = self.latest()
-        return self.commit(self.draft(base, "REPLACE", rows, replaces=base.files, **options))
+        return self.commit(self.draft(base, "REPLACE", rows, replaces=base.folders, **options))
 
     def store(self, rows: DataFrame) -> DataFrame:
         """:meth:`replace` the content and return it as stored."""
         return self.read(self.replace(rows))
 
-    def append(self, rows: DataFrame, progress: Mapping[str, int] | None = None, **options) -> Version:
-        """Add rows that have the table's columns, unless their ``progress`` has been applied before."""
+    def append(
+        self, rows: DataFrame, progress: Mapping[str, int] | None = None, allow_new_columns: bool = False, **options
+    ) -> Version:
+        """Add rows that have the table's columns, unless their ``progress`` has been applied before.
+
+        :param allow_new_columns: let the table gain the rows' extra columns, null in earlier rows.
+        """
         base = self.latest()
         if progress and base.has_applied(progress):
             return base
-        base.check_fit(rows)
-        aligned = rows.selectExpr(*(f"`{name}`" for name in base.columns or rows.columns))
+        base.check_fit(rows, allow_new_columns)
+        aligned = rows.selectExpr(*(f"`{name}`" for name in base.columns | dict(rows.dtypes)))
         return self.commit(self.draft(base, "APPEND", aligned, progress=progress, **options))
 
     def restore(self, number: int) -> Version:
@@ -155,7 +191,7 @@ class Table:
         Progress is not rewound, so the load that was undone is not applied again by the next run.
         """
         earlier = self.version(number)
-        content = {"columns": earlier.columns, "files": earlier.files, "folders": earlier.folders}
+        content = {"columns": earlier.columns, "folders": earlier.folders, "dropped": earlier.dropped}
         return self.commit(self.latest().successor("RESTORE", built_from=earlier.built_from, **content))
 
     def tag(self, column: str, tags: Mapping[str, str]) -> Version:
@@ -181,17 +217,19 @@ class Table:
         progress: Mapping[str, int] | None = None,
         built_from: Mapping[str, int] | None = None,
         count: Mapping[str, Column] | None = None,
+        summarize: Mapping[str, Column] | None = None,
         omit: Sequence[str] = (),
         files_by: str | None = None,
         arranged: bool = False,
     ) -> Version:
         """Write the data files of the version after ``base``. Nobody sees them before :meth:`commit`.
 
-        :param replaces: files of ``base`` that the rows take the place of.
+        :param replaces: folders and files of ``base`` that the rows take the place of.
         :param progress: positions of inputs that the new version has consumed.
         :param built_from: versions of other tables that the new content agrees with; by default as before.
         :param count: conditions whose rows are counted during the write.
-        :param omit: columns that serve ``count`` and are not stored.
+        :param summarize: aggregates that are taken during the write, as whole numbers or text.
+        :param omit: columns that serve those two and are not stored.
         :param files_by: a column whose values never share a file; see :func:`file_group`.
         :param arranged: write the partitions as they are, without :meth:`arrange`.
         """
@@ -199,30 +237,35 @@ class Table:
             rows = self.arrange(rows)
         nulls = {f"null {name}": F.isnull(name) for name in base.required}
         conditions = {"written": F.lit(True), **nulls, **(count or {})}
-        # Counts taken in the writing stage stay exact when tasks are retried.
+        figures = {name: F.count_if(test) for name, test in conditions.items()} | dict(summarize or {})
+        # Figures taken in the writing stage stay exact when tasks are retried.
         observation = Observation()
-        rows = rows.observe(observation, *(F.count_if(test).alias(name) for name, test in conditions.items()))
-        rows = rows.drop(*omit)
-        folder = uuid4().hex
-        written = self._write_files(rows, folder, files_by)
-        counts = observation.get
-        if broken := {name: counts[name] for name in nulls if counts[name]}:
-            self.discard(written)
+        rows = rows.observe(observation, *(figure.alias(name) for name, figure in figures.items())).drop(*omit)
+        folder = self._write_folder(rows, files_by)
+        observed = observation.get
+        broken = {name: observed[name] for name in nulls if observed[name]}
+        if broken or not observed["written"]:
+            self.discard([folder])
+        if broken:
             raise SchemaError(f"{self.name} refuses rows that lack required values: {broken}")
-        if not counts["written"]:
-            self.discard(written)
-            written = {}
-        kept = {file: base.files[file] for file in sorted(base.files.keys() - set(replaces))}
-        return base.successor(
+        written = {folder: self.storage.measure(self.file_path(folder))} if observed["written"] else {}
+        kept = self.without(base, replaces)
+        return kept.successor(
             operation if base.exists else "CREATE",
             columns=dict(rows.dtypes),
-            files=kept | written,
-            folders={name: base.folders[name] for name in map(folder_of, kept)} | {folder: len(written)},
-            counts=counts,
+            folders=kept.folders | written,
+            counts={name: observed[name] for name in conditions},
+            summary={name: observed[name] for name in summarize or ()},
             progress={**base.progress, **(progress or {})},
             built_from=dict(base.built_from if built_from is None else built_from),
         )
 
+    def without(self, version: Version, paths: Collection[str]) -> Version:
+        """A version less some of its folders and files."""
+        files = [path for path in paths if path not in version.folders]
+        sizes = self._list(set(map(folder_of, files)))
+        return version.without(set(paths), {file: sizes[file] for file in files})
+
     def commit(self, draft: Version, at: datetime | None = None) -> Version:
         """Publish a draft in one step. ``at`` dates a backfill; commit times never decrease."""
         version = dataclasses.replace(draft, committed_at=max(at or datetime.now(UTC), draft.committed_at))
@@ -230,28 +273,34 @@ class Table:
         log.info("%s: version %d, %s %s", self.name, version.number, version.operation, version.counts)
         return version
 
-    def discard(self, files: Collection[str]) -> set[str]:
-        """Remove those of the files that this very object wrote, and return them. Others are never touched."""
-        own = self._written_here.intersection(files)
-        for file in own:
-            self.storage.remove_file(self.file_path(file))
-        self._written_here -= own
+    def discard(self, paths: Iterable[str]) -> set[str]:
+        """Remove those of the folders and files that this very object wrote, and return them. Others stay."""
+        own = {path for path in paths if folder_of(path) in self.written_here}
+        for path in own:
+            self.storage.remove(self.file_path(path))
         return own
 
+    def _list(self, folders: Collection[str]) -> dict[str, int]:
+        """The bytes of the files in some folders. A folder never gains a file, so it is listed once."""
+        if found := {folder: {} for folder in folders if folder not in self._listed}:
+            for file, size in self.listing(found).select("file", "bytes").collect():
+                found[folder_of(file)][file] = size
+            self._listed |= found
+        return {file: size for folder in folders for file, size in self._listed[folder].items()}
+
     def _readable_numbers(self) -> range:
         latest = self.latest()
         return range(latest.oldest_readable, latest.number + 1)
 
-    def _write_files(self, rows: DataFrame, folder: str, files_by: str | None) -> dict[str, int]:
-        path = self.file_path(folder)
+    def _write_folder(self, rows: DataFrame, files_by: str | None) -> str:
+        folder = uuid4().hex
+        writer = rows.write
         if files_by:
             # Partitioning by a copy keeps the column in the files, so compaction may later mix its values.
-            rows.withColumn("file_group", F.col(files_by)).write.partitionBy("file_group").parquet(path)
-        else:
-            rows.write.parquet(path)
-        files = {f"{folder}/{name}": size for name, size in self.storage.files(path)}
-        self._written_here.update(files)
-        return files
+            writer = rows.withColumn("file_group", F.col(files_by)).write.partitionBy("file_group")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(self.file_path(folder))
+        self.written_here.add(folder)
+        return folder
 
 
 def file_group(file: str) -> str:

@@ -1,8 +1,7 @@
-"""The numbered states of a table. Each is one small file that names the table's data files."""
+"""The numbered states of a table. Each is one small file that names the table's data folders."""
 
 import dataclasses
 import json
-from collections import Counter
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
@@ -31,12 +30,14 @@ class Version:
     """SQL type by column name."""
     required: list[str] = field(default_factory=list)
     """Columns that may not hold nulls."""
-    files: dict[str, int] = field(default_factory=dict)
-    """Size in bytes by path under the data folder. A path begins with the folder of the write that made it."""
-    folders: dict[str, int] = field(default_factory=dict)
-    """How many files each of those writes made, including files that were replaced since."""
+    folders: dict[str, list[int]] = field(default_factory=dict)
+    """The folders of the writes that still count, each with the number and the bytes of its files in use."""
+    dropped: list[str] = field(default_factory=list)
+    """The files in those folders that have been replaced since, as paths under the data folder."""
     counts: dict[str, int] = field(default_factory=dict)
     """Row counts of the write that made this version."""
+    summary: dict[str, int | str] = field(default_factory=dict)
+    """Further figures that the write took, which spare later jobs a scan."""
     progress: dict[str, int] = field(default_factory=dict)
     """How far each input has been consumed. It is committed with the rows, so a restart cannot repeat them."""
     built_from: dict[str, int] = field(default_factory=dict)
@@ -49,13 +50,28 @@ class Version:
     def exists(self) -> bool:
         return self.number >= 0
 
+    @property
+    def file_count(self) -> int:
+        return sum(files for files, _ in self.folders.values())
+
     @property
     def size_in_bytes(self) -> int:
-        return sum(self.files.values())
+        return sum(size for _, size in self.folders.values())
 
     def successor(self, operation: str, **changes) -> "Version":
         """The next version, not yet committed."""
-        return dataclasses.replace(self, number=self.number + 1, operation=operation, **{"counts": {}, **changes})
+        changes = {"counts": {}, "summary": {}, **changes}
+        return dataclasses.replace(self, number=self.number + 1, operation=operation, **changes)
+
+    def without(self, folders: Collection[str], files: Mapping[str, int]) -> "Version":
+        """This version less some whole folders, and some single files with their bytes."""
+        left = {folder: use for folder, use in self.folders.items() if folder not in folders}
+        for file, size in files.items():
+            count, total = left[folder_of(file)]
+            left[folder_of(file)] = [count - 1, total - size]
+        left = {folder: use for folder, use in left.items() if use[0]}
+        dropped = sorted(file for file in (*self.dropped, *files) if folder_of(file) in left)
+        return dataclasses.replace(self, folders=left, dropped=dropped)
 
     def has_applied(self, progress: Mapping[str, int]) -> bool:
         """Whether every named input has reached the given position."""
@@ -68,12 +84,6 @@ class Version:
         if self.exists and not fits:
             raise SchemaError(f"the table has the columns {self.columns}, but the rows have {offered}")
 
-    def fewest_paths(self, files: Collection[str]) -> list[str]:
-        """Paths that cover exactly the files. Spark lists a whole folder far quicker than each file in it."""
-        wanted = Counter(map(folder_of, files))
-        whole = {folder for folder, count in wanted.items() if count == self.folders.get(folder)}
-        return sorted([*whole, *(file for file in files if folder_of(file) not in whole)])
-
 
 def folder_of(file: str) -> str:
     """The folder of the write that made a data file."""

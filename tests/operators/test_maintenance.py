@@ -15,7 +15,7 @@ def aged(spark, table):
     """Version 0 is replaced by version 1, both long ago. Version 2 is recent and adds to version 1."""
     for value, (operation, age) in enumerate([("REPLACE", 60), ("REPLACE", 40), ("APPEND", 5)]):
         base = table.latest()
-        replaced = base.files if operation == "REPLACE" else ()
+        replaced = base.folders if operation == "REPLACE" else ()
         draft = table.draft(base, operation, spark.range(value, value + 1, numPartitions=1), replaces=replaced)
         table.commit(draft, at=NOW - timedelta(days=age))
     return table
@@ -25,24 +25,24 @@ def aged(spark, table):
 def test_compaction_keeps_every_row_in_fewer_files(spark, tmp_path, cluster_by):
     table = Table(spark, str(tmp_path / "things"), cluster_by)
     rows = spark.range(60, numPartitions=1).selectExpr("id DIV 12 AS value", "nullif(id % 6, 0) AS day")
-    assert len(table.append(rows, files_by="day").files) == 6
+    assert table.append(rows, files_by="day").file_count == 6
     compacted = compact(table)
-    assert len(compacted.files) == 1
+    assert compacted.file_count == 1
     assert tuples(table.read()) == tuples(rows)
     assert compact(table) == compacted
 
 
 def test_compaction_leaves_large_files_alone(spark, table):
-    large = table.append(spark.range(50_000, numPartitions=1)).files
+    large = table.files(table.append(spark.range(50_000, numPartitions=1)))
     table.append(spark.range(3, numPartitions=3))
     compacted = compact(table, target_file_bytes=20_000)
-    assert len(compacted.files) == 2
-    assert large.keys() < compacted.files.keys()
+    assert compacted.file_count == 2
+    assert large.keys() < table.files(compacted).keys()
 
 
 def test_two_files_that_fit_the_target_together_are_always_joined(spark, table):
-    sizes = table.append(spark.range(5, numPartitions=5)).files.values()
-    assert len(compact(table, target_file_bytes=sum(sorted(sizes)[:2])).files) < 5
+    sizes = table.files(table.append(spark.range(5, numPartitions=5))).values()
+    assert compact(table, target_file_bytes=sum(sorted(sizes)[:2])).file_count < 5
 
 
 def test_rows_moved_by_compaction_do_not_count_as_added(spark, table):
@@ -57,29 +57,41 @@ def test_history_comes_from_the_versions_alone(aged):
 
 
 def test_expiry_reclaims_only_files_that_no_kept_version_needs(aged):
-    first = aged.version(0)
+    ((first, size),) = aged.files(aged.version(0)).items()
     expiry = expire_versions(aged, now=NOW)
     assert [version.number for version in expiry.retired] == [0, 1]
-    assert expiry.removed == first.files.keys()
+    assert tuples(expiry.unneeded) == [(first, size, 0, True)]
     assert len(list(Path(aged.path).rglob("*.parquet"))) == 2
     assert tuples(aged.read(aged.version(2))) == tuples(aged.read()) == [(1,), (2,)]
     with pytest.raises(UnknownVersionError):
         aged.version(1)
+    assert expire_versions(aged, now=NOW).unneeded.isEmpty()
 
 
 def test_files_of_earlier_runs_are_listed_instead_of_removed(spark, aged):
-    unneeded = list(map(aged.file_path, aged.version(0).files))
-    assert not expire_versions(Table(spark, aged.path), now=NOW).removed
-    (listing,) = Path(aged.path, "unneeded").glob("*.txt")
-    assert listing.read_text().splitlines() == unneeded
-    assert all(Path(file).exists() for file in unneeded)
+    ((first, size),) = aged.files(aged.version(0)).items()
+    assert tuples(expire_versions(Table(spark, aged.path), now=NOW).unneeded) == [(first, size, 0, False)]
+    assert tuples(spark.read.text(f"{aged.path}/unneeded/*")) == [(aged.file_path(first),)]
+    assert Path(aged.file_path(first)).exists()
+
+
+def test_file_is_reclaimed_with_the_last_version_that_needed_it(spark, table):
+    loaded = table.append(spark.range(3, numPartitions=3))
+    first, second, third = sorted(table.files(loaded))
+    for files in ([first], [second]):
+        table.commit(table.without(table.latest(), files).successor("DELETE"))
+    table.restore(1)
+    table.replace(spark.range(1))
+    expiry = expire_versions(table, now=datetime.now(UTC) + timedelta(days=31))
+    assert tuples(expiry.unneeded, "file", "version_no") == [(first, 0), (second, 3), (third, 3)]
 
 
 def test_files_of_a_stopped_write_are_reclaimed_once_they_are_old(spark, table):
     table.append(spark.range(3))
-    abandoned = table.draft(table.latest(), "REPLACE", spark.range(5), replaces=table.latest().files)
-    assert not expire_versions(table).unneeded
-    assert expire_versions(table, now=datetime.now(UTC) + timedelta(days=31)).removed == abandoned.files.keys()
+    abandoned = table.files(table.draft(table.latest(), "REPLACE", spark.range(5), replaces=table.latest().folders))
+    assert expire_versions(table).unneeded.isEmpty()
+    expiry = expire_versions(table, now=datetime.now(UTC) + timedelta(days=31))
+    assert tuples(expiry.unneeded, "file", "removed") == [(file, True) for file in sorted(abandoned)]
     assert table.read().count() == 3
 
 

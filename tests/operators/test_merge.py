@@ -1,4 +1,5 @@
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from smeltery.operators.merge import (
     update,
     update_from,
 )
+from smeltery.sources.scratch import shared_folder
 from smeltery.sources.versions import SchemaError
 from tests.comparison import tuples
 
@@ -36,8 +38,8 @@ def test_merge_updates_and_inserts_but_never_deletes(filled, frame, search_files
 @pytest.mark.parametrize(("ids", "untouched"), [([1, 3], 1), ([9], 3), ([], 3)])
 def test_merge_rewrites_only_the_files_that_hold_its_keys(filled, frame, ids, untouched):
     before = filled.latest()
-    after = merge(filled, frame([(key, "new") for key in ids], COLUMNS), ["id"], search_files=True)
-    assert len(before.files.keys() & after.files.keys()) == untouched
+    after = merge(filled, frame([(key, "new") for key in ids], COLUMNS), ["id"])
+    assert len(filled.files(before).keys() & filled.files(after).keys()) == untouched
     assert tuples(filled.read(), "id") == [(key,) for key in sorted({1, 2, 3, *ids})]
 
 
@@ -49,6 +51,14 @@ def test_ambiguous_source_is_refused_as_a_whole(filled, frame, ids):
     assert filled.latest() == before
 
 
+def test_merge_reports_the_rows_that_come_and_go_and_frees_its_copy_of_the_source(spark, filled, frame):
+    seen, scratch = [], set(Path(shared_folder(spark).removeprefix("file:")).iterdir())
+    source = frame([(1, "a"), (2, "new"), (4, "d")], COLUMNS)
+    merge(filled, source, ["id"], on_changes=lambda signed: seen.extend(tuples(signed)))
+    assert seen == [(2, "b", -1), (2, "new", 1), (4, "d", 1)]
+    assert set(Path(shared_folder(spark).removeprefix("file:")).iterdir()) == scratch
+
+
 def test_first_load_is_checked_like_any_merge(table, frame):
     with pytest.raises(MergeKeyError):
         merge(table, frame([(1, "a"), (1, "a")], COLUMNS), ["id"])
@@ -72,7 +82,7 @@ def test_new_column_needs_permission(filled, frame):
     source = frame([(1, "a", "gold")], "id int, name string, tier string")
     with pytest.raises(SchemaError):
         merge(filled, source, ["id"])
-    merge(filled, source, ["id"], allow_new_columns=True, search_files=True)
+    merge(filled, source, ["id"], allow_new_columns=True)
     assert tuples(filled.read()) == [(1, "a", "gold"), (2, "b", None), (3, None, None)]
 
 
@@ -80,7 +90,7 @@ def test_with_precedence_neither_order_nor_repeats_of_batches_matter(table, fram
     chance = random.Random(2)
     batches = [[(key, chance.choice([None, 1, 2, 3])) for key in chance.sample(range(30), 18)] for _ in range(3)]
     for place in (2, 0, 1, 0):
-        merge(table, frame(batches[place], "id int, revision int"), ["id"], precedence=["revision"], search_files=True)
+        merge(table, frame(batches[place], "id int, revision int"), ["id"], precedence=["revision"])
     newest = dict(sorted(sum(batches, []), key=lambda row: row[1] or 0))
     assert tuples(table.read()) == sorted(newest.items())
 
@@ -89,7 +99,7 @@ def test_update_changes_only_matching_rows_and_is_no_version_without_any(filled)
     before = filled.latest()
     updated = update(filled, F.col("name") == "a", {"name": F.upper("name"), "id": F.col("id") + 10})
     assert tuples(filled.read()) == [(2, "b"), (3, None), (11, "A")]
-    assert len(before.files.keys() & updated.files.keys()) == 2
+    assert len(filled.files(before).keys() & filled.files(updated).keys()) == 2
     assert update(filled, F.col("name") == "a", {"name": F.lit("x")}) == updated
 
 

@@ -28,7 +28,7 @@ def test_every_version_holds_what_it_should(spark, frame, tmp_path, seed, broadc
             batch = {key: chance.choice([None, 1, 2, 9]) for key in chance.sample(range(50), 4)}
             rows = frame(list(batch.items()), COLUMNS)
             if operation == "merge":
-                merge(table, rows, ["id"], search_files=True)
+                merge(table, rows, ["id"])
                 content = content | batch
             elif operation == "correct":
                 update_from(table, rows, "id")

@@ -25,7 +25,6 @@ def any_shop(request, spark):
     with (
         temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
         mock.patch("smeltery.sizing.FEW_SPLITS_BYTES", 0),
-        mock.patch("smeltery.operators.merge.SMALL_TABLE_BYTES", 0),
     ):
         yield request.getfixturevalue("odd_shop")
 

@@ -1,14 +1,24 @@
 from datetime import UTC, datetime, timedelta
+from unittest import mock
 
 import pytest
 
+from smeltery.operators.maintenance import expire_versions
+from smeltery.operators.merge import delete_matching
 from smeltery.plans.upkeep.guards import append_valid_batches, merge_unless_ambiguous
-from smeltery.plans.upkeep.housekeeping import compact_bronze_files, expire_old_versions
-from smeltery.plans.upkeep.time_travel import read_timestamp_as_of, read_version_as_of
-from smeltery.sources.table import UnknownVersionError
+from smeltery.plans.upkeep.housekeeping import compact_bronze_files, describe_expiry, expire_old_versions
+from smeltery.plans.upkeep.time_travel import (
+    LOAD_TIMES,
+    describe_history,
+    read_timestamp_as_of,
+    read_version_as_of,
+    replay_loads,
+)
+from smeltery.sources.table import Table, UnknownVersionError
 from smeltery.sources.versions import SchemaError
 from smeltery.sql_specs import sql_spec
 from tests.comparison import run_sql, tuples
+from tests.tables import RAW_LINES, raw_line
 
 
 def test_strict_merge_writes_only_a_source_without_repeats(table, frame):
@@ -33,11 +43,29 @@ def test_compaction_report_shows_fewer_files(spark, odd_shop):
 def test_expiry_reclaims_old_versions_and_leaves_newer_ones_readable(spark, odd_shop):
     versions = expire_old_versions(spark, odd_shop).orderBy("version_no").collect()
     for version in versions:
-        assert version.retired == (versions[-1].committed_at - version.committed_at > timedelta(days=30))
-        assert version.retired == (version.total_rows is None) == (version.bytes_reclaimed > 0)
+        assert version.kept == (versions[-1].committed_at - version.committed_at <= timedelta(days=30))
+        assert version.kept == (version.line_items is not None) == (version.bytes_reclaimed == 0)
     totals = run_sql(sql_spec("current_lines"), odd_shop)["line_total"].to_pylist()
-    assert versions[0].retired
-    assert (versions[-1].total_rows, versions[-1].revenue) == (len(totals), sum(totals))
+    assert [version.kept for version in versions] == [False, False, False, True, True]
+    assert (versions[-1].line_items, versions[-1].revenue) == (len(totals), sum(totals))
+
+
+def test_expiry_reports_the_files_of_an_earlier_run_although_it_only_lists_them(spark, frame):
+    fact = replay_loads([frame([raw_line(quantity=quantity)], RAW_LINES) for quantity in "12"], LOAD_TIMES)
+    size, reopened = fact.version(0).size_in_bytes, Table(spark, fact.path)
+    assert tuples(describe_expiry(reopened, expire_versions(reopened)).drop("committed_at")) == [
+        (0, False, None, None, 1, size),
+        (1, True, 1, 20, 0, 0),
+    ]
+
+
+def test_history_of_loads_reads_no_data_file_and_other_writes_are_scanned(frame):
+    fact = replay_loads([frame([raw_line(1), raw_line(2)], RAW_LINES), frame([raw_line(2, quantity="3")], RAW_LINES)])
+    with mock.patch.object(fact, "read", side_effect=AssertionError):
+        assert tuples(describe_history(fact), "total_rows", "revenue") == [(2, 20), (2, 40)]
+    delete_matching(fact, frame([(1,)], "order_id bigint"), "order_id")
+    replay_loads([frame([raw_line(3)], RAW_LINES)], fact=fact)
+    assert tuples(describe_history(fact), "version_no", "total_rows", "revenue")[2:] == [(2, 1, 30), (3, 2, 40)]
 
 
 def test_expiry_of_a_table_without_rows(spark, empty_shop):

@@ -1,5 +1,8 @@
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from datetime import UTC, datetime
 from pathlib import Path
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
@@ -73,6 +76,22 @@ def test_second_of_two_concurrent_writers_is_refused(spark, table, frame):
     assert tuples(table.read()) == [(2, "quick")]
 
 
+def test_exactly_one_of_racing_writers_commits(spark, table):
+    writers = [Table(spark, table.path) for _ in range(4)]
+    together = Barrier(len(writers))
+
+    def race(writer: Table) -> list[str]:
+        draft = writer.latest().successor(f"WRITER {id(writer)}")
+        together.wait()
+        with suppress(ConcurrentWriteError):
+            return [writer.commit(draft).operation]
+        return []
+
+    with ThreadPoolExecutor(len(writers)) as pool:
+        for _ in range(50):
+            assert sum(pool.map(race, writers), []) == [table.latest().operation]
+
+
 def test_new_reader_finds_the_latest_of_any_number_of_versions(spark, table, frame):
     table.declare(frame([], COLUMNS).schema)
     for number in range(1, 20):
@@ -120,12 +139,19 @@ def test_files_are_traced_whatever_characters_their_paths_hold(spark, frame, tmp
     assert tuples(table.read(version, holding)) == [(1, "a b:c")]
 
 
-def test_folder_stands_for_its_files_only_if_all_are_wanted():
-    version = Version(folders={"old": 3, "new": 2})
-    assert version.fewest_paths(["old/1", "old/2", "new/1", "new/2"]) == ["new", "old/1", "old/2"]
+def test_version_names_folders_and_only_the_files_that_left_them(spark, table):
+    old = table.append(spark.range(30, numPartitions=30))
+    gone, *staying = sorted(table.files(old))
+    latest = table.commit(table.draft(old, "UPDATE", spark.range(5, numPartitions=5), replaces=[gone]))
+    (new_folder,) = latest.folders.keys() - old.folders.keys()
+    assert Path(table.path, "versions", "0000000001.json").read_text().count(".parquet") == 1
+    reopened = Table(spark, table.path)
+    assert reopened.paths(latest) == sorted([new_folder, *staying])
+    assert (reopened.paths(latest, old), reopened.paths(old, latest)) == ([new_folder], [gone])
+    assert (latest.file_count, latest.size_in_bytes) == (34, sum(reopened.files(latest).values()))
 
 
 def test_files_of_an_earlier_run_are_never_removed(spark, table, frame):
-    files = table.replace(frame([(1, "a")], COLUMNS)).files
-    assert Table(spark, table.path).discard(files) == set()
+    version = table.replace(frame([(1, "a")], COLUMNS))
+    assert Table(spark, table.path).discard([*version.folders, *table.files(version)]) == set()
     assert tuples(table.read()) == [(1, "a")]
