@@ -1,7 +1,8 @@
 """The dashboard table: revenue, lines and distinct orders per day, category and brand."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +12,12 @@ from smeltery.operators.changes import changed_groups
 from smeltery.operators.joins import lookup
 from smeltery.operators.merge import replace_where
 from smeltery.plans.loads import split_off_last_day
-from smeltery.plans.silver.fact import load_lines
+from smeltery.plans.silver.assortment import Assortment
+from smeltery.plans.silver.fact import dates_changed_by, load_lines
 from smeltery.plans.silver.layer import Silver, open_silver
 from smeltery.plans.silver.lines import LINE_KEY
 from smeltery.session import run_together
+from smeltery.sources.table import SAME_ROWS, Table
 from smeltery.sources.versions import Version
 
 GOLD_KEY = ("order_date", "category_name", "brand_name")
@@ -70,10 +73,8 @@ def refresh_gold_dates(env: Environment) -> Column:
         return F.lit(True)
 
     lines, dates = fact.latest(), calendar.latest()
-    counted = [*LINE_KEY, *GOLD_KEY, "line_total", "landing_date"]
-    line_dates = changed_groups(fact, old_lines, lines, "order_date", counted)
-    calendar_dates = changed_groups(calendar, old_dates, dates, "order_date", CALENDAR_COLUMNS)
-    affected = _on_dates({day for (day,) in line_dates.union(calendar_dates).collect()})
+    days = _changed_dates(fact, old_lines, lines, [*LINE_KEY, *GOLD_KEY, "line_total"])
+    affected = _on_dates(days | _changed_dates(calendar, old_dates, dates, CALENDAR_COLUMNS))
 
     rows = daily_revenue(fact.read(lines).where(affected), calendar.read(dates))
     inputs = {fact.name: lines.number, calendar.name: dates.number}
@@ -81,6 +82,17 @@ def refresh_gold_dates(env: Environment) -> Column:
     return affected
 
 
+def _changed_dates(table: Table, earlier: Version, later: Version, compare: Sequence[str]) -> set[date | None]:
+    """A load has recorded its dates. Only after another kind of write are the rewritten files compared."""
+    days = set()
+    for before, after in pairwise(map(table.version, range(earlier.number, later.number + 1))):
+        if "changed_dates" in after.summary:
+            days |= dates_changed_by(after)
+        elif after.operation not in SAME_ROWS:
+            days |= {day for (day,) in changed_groups(table, before, after, "order_date", compare).collect()}
+    return days
+
+
 def _on_dates(days: Collection[date | None]) -> Column:
     dated = F.isnotnull("order_date") & F.col("order_date").isin([day for day in days if day])
     return dated | F.isnull("order_date") if None in days else dated
@@ -91,12 +103,12 @@ def _spread_dates(gold_rows: DataFrame) -> DataFrame:
     return gold_rows.repartition(gold_rows.sparkSession.sparkContext.defaultParallelism, "order_date")
 
 
-def store_gold_inputs(silver: Silver, raw_lines: DataFrame) -> Environment:
+def store_gold_inputs(silver: Silver, raw_lines: DataFrame, assortment: Assortment | None = None) -> Environment:
     """A fresh environment with the two Silver tables that Gold reads, loaded from the given lines."""
     env = Environment.scratch(raw_lines.sparkSession)
     run_together(
         env.spark,
-        lambda: load_lines(env.table(FACT_TABLE), raw_lines, silver.assortment()),
+        lambda: load_lines(env.table(FACT_TABLE), raw_lines, assortment or silver.assortment()),
         lambda: env.table("silver_dates").replace(silver.dimension("dates")),
     )
     return env
@@ -113,8 +125,9 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Gold table after the last delivery was merged on its own; ``refreshed`` marks recomputed dates."""
     silver = open_silver(spark, data_dir)
     earlier, last_delivery = split_off_last_day(silver.raw("order_items"))
-    env = store_gold_inputs(silver, earlier)
+    assortment = silver.assortment().materialized()
+    env = store_gold_inputs(silver, earlier, assortment)
     rebuild_gold(env, file_per_date=True)
-    load_lines(env.table(FACT_TABLE), last_delivery, silver.assortment())
+    load_lines(env.table(FACT_TABLE), last_delivery, assortment)
     refreshed = refresh_gold_dates(env)
     return env.table(GOLD_TABLE).read().withColumn("refreshed", refreshed)

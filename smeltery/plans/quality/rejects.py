@@ -6,17 +6,14 @@ from pyspark.sql import functions as F
 from smeltery.environment import Environment
 from smeltery.plans.silver.layer import open_silver
 from smeltery.plans.silver.lines import ACCEPTED, LINE_KEY, clean_lines, rejected_lines, with_parsed_numbers
-from smeltery.session import run_together
+from smeltery.sources.scratch import cached
 
 
 def store_accepted_and_rejected(env: Environment, raw: DataFrame) -> DataFrame:
     """Store the readable rows and the others in separate tables, and return the others."""
-    _, quarantined = run_together(
-        env.spark,
-        lambda: env.table("silver_accepted_order_items").replace(clean_lines(raw)),
-        lambda: env.table("silver_order_items_quarantine").store(rejected_lines(raw)),
-    )
-    return quarantined
+    with cached(with_parsed_numbers(raw)) as parsed:
+        env.table("silver_accepted_order_items").replace(clean_lines(parsed))
+        return env.table("silver_order_items_quarantine").store(rejected_lines(parsed))
 
 
 def losses_per_delivery(raw: DataFrame) -> DataFrame:

@@ -22,22 +22,27 @@ class Assortment(NamedTuple):
 
     def enrich(self, rows: DataFrame, columns: Sequence[str] = LOOKED_UP) -> DataFrame:
         """Append brand and category columns by ``product_id``, never dropping or multiplying a row."""
-        return self._with_names(lookup(rows, self._codes(), "product_id"), columns)
+        return self.with_names(self.with_codes(rows), columns)
 
     def catalog(self) -> DataFrame:
         """Every ``product_id`` with all that :meth:`enrich` would append for it."""
-        return self._with_names(self._codes(), LOOKED_UP)
+        return self.with_names(self._codes())
 
     def materialized(self) -> "Assortment":
         """The same dimensions computed once, for derived ones that many loads will use."""
         return Assortment(*run_together(self.products.sparkSession, *(partial(materialize, rows) for rows in self)))
 
-    def _codes(self) -> DataFrame:
-        return self.products.select("product_id", "brand_code", "category_code")
+    def with_codes(self, rows: DataFrame) -> DataFrame:
+        """The first half of :meth:`enrich`: the lookup in the products, which may be too many to broadcast."""
+        return lookup(rows, self._codes(), "product_id")
 
-    def _with_names(self, coded: DataFrame, columns: Sequence[str]) -> DataFrame:
+    def with_names(self, coded: DataFrame, columns: Sequence[str] = LOOKED_UP) -> DataFrame:
+        """The second half of :meth:`enrich`: the lookups in the two small dimensions."""
         if "brand_name" in columns:
             coded = lookup(coded, self.brands.select("brand_code", "brand_name"), "brand_code")
         if "category_name" in columns:
             coded = lookup(coded, self.categories.select("category_code", "category_name"), "category_code")
         return coded.drop(*(name for name in LOOKED_UP if name not in columns))
+
+    def _codes(self) -> DataFrame:
+        return self.products.select("product_id", "brand_code", "category_code")

@@ -12,25 +12,45 @@ from smeltery.plans.loads import BACKFILL_END
 from smeltery.plans.silver.assortment import LOOKED_UP, Assortment
 from smeltery.plans.silver.layer import open_silver
 from smeltery.plans.silver.lines import LINE_KEY, PRECEDENCE, clean_lines, report_dropped_lines
-from smeltery.session import run_together
 from smeltery.sources.scratch import materialize_measured
 from smeltery.sources.table import Table
 from smeltery.sources.versions import Version
 
+# What a load notes of each line, and what it records of those notes with its version.
+LINE_NOTES = {
+    "raw_rows": "raw_rows",
+    "amount": "IF(_changed, _new.line_total - coalesce(_old.line_total, 0), NULL)",
+    "old_date": "IF(_changed AND _old IS NOT NULL, coalesce(string(_old.order_date), 'null'), NULL)",
+    "new_date": "IF(_changed, coalesce(string(_new.order_date), 'null'), NULL)",
+}
+LOAD_SUMMARY = {
+    "accepted_rows": "coalesce(sum(_outcome.raw_rows), 0)",
+    "revenue_change": "string(coalesce(sum(_outcome.amount), 0))",
+    "changed_dates": "array_join(array_union(collect_set(_outcome.old_date), collect_set(_outcome.new_date)), ' ')",
+}
+
 
 def load_lines(fact: Table, raw: DataFrame, assortment: Assortment | None = None, **options) -> Version:
     """Clean raw rows and merge them into the fact table, which the first load creates.
 
     A row replaces a stored line only if it ranks at least as high, so loads may be repeated and come
     in any order. Brand and category are added if an assortment is given. ``options`` go to the merge.
+    The version's summary is that of ``LOAD_SUMMARY``.
     """
     lines = clean_lines(raw)
-    if assortment:
-        # With the lookups done first, choosing the winners and merging them share one shuffle by key.
-        lines = assortment.enrich(lines)
+    # With the products looked up first, choosing the winners and merging them share one shuffle by key.
+    lines = assortment.with_codes(lines) if assortment else lines
+    winners = keep_greatest(lines, LINE_KEY, PRECEDENCE, raw_rows=F.count("*"))
+    winners = assortment.with_names(winners) if assortment else winners
     # Unless the caller knows better, old and new lines may have been looked up in different dimensions.
     options.setdefault("built_from", {})
-    return merge(fact, keep_greatest(lines, LINE_KEY, PRECEDENCE), LINE_KEY, precedence=PRECEDENCE, **options)
+    options["summarize"] = {name: F.expr(sql) for name, sql in LOAD_SUMMARY.items()}
+    return merge(fact, winners, LINE_KEY, precedence=PRECEDENCE, notes=LINE_NOTES, unstored=["raw_rows"], **options)
+
+
+def dates_changed_by(load: Version) -> set[date | None]:
+    """The order dates that lost, gained or changed a line in a version that :func:`load_lines` made."""
+    return {None if day == "null" else date.fromisoformat(day) for day in load.summary["changed_dates"].split()}
 
 
 def restate_lookups(fact: Table, assortment: Assortment, previous: Assortment | None = None, **options) -> Version:
@@ -65,5 +85,7 @@ def silver_order_items(spark: SparkSession, data_dir: str, backfill_end: date =
     raw, assortment = silver.raw("order_items"), silver.assortment()
     fact = new_fact_table(spark)
     backfill = raw.where(F.col("landing_date") < backfill_end)
-    run_together(spark, lambda: load_lines(fact, backfill, assortment), lambda: report_dropped_lines(raw))
-    return fact.read(load_lines(fact, raw, assortment, search_files=False))
+    load_lines(fact, backfill, assortment)
+    merged = load_lines(fact, raw, assortment, search_files=False)
+    report_dropped_lines(raw, merged.summary["accepted_rows"])
+    return fact.read(merged)

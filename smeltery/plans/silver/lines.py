@@ -12,6 +12,7 @@ from smeltery.functions.numbers import amount, percent_as_fraction, whole_number
 from smeltery.operators.dedup import keep_greatest
 from smeltery.sizing import spread
 from smeltery.sources.raw import read_raw
+from smeltery.sources.scratch import materialize_measured
 
 log = logging.getLogger(__name__)
 
@@ -34,7 +35,12 @@ class LineCounts(NamedTuple):
 
 
 def with_parsed_numbers(raw: DataFrame) -> DataFrame:
-    """The raw rows plus the struct ``parsed`` with their four numbers, null where unreadable."""
+    """The raw rows plus the struct ``parsed`` with their four numbers, null where unreadable.
+
+    Rows that have it already are returned as they are, so that several results can share one parse.
+    """
+    if dict(raw.dtypes).get("parsed", "").startswith("struct"):
+        return raw
     parsed = F.struct(
         whole_number("quantity").alias("quantity"),
         amount("unit_price").alias("unit_price"),
@@ -68,16 +74,16 @@ def clean_lines(raw: DataFrame) -> DataFrame:
 def rejected_lines(raw: DataFrame) -> DataFrame:
     """The rows that :func:`clean_lines` drops, unchanged, with the failing columns as ``reasons``."""
     reasons = F.concat_ws(",", *(F.when(F.isnull(value), name) for name, value in REQUIRED.items()))
-    return with_parsed_numbers(raw).where(f"NOT ({ACCEPTED})").select(*raw.columns, reasons.alias("reasons"))
+    return with_parsed_numbers(raw).where(f"NOT ({ACCEPTED})").withColumn("reasons", reasons).drop("parsed")
 
 
-def report_dropped_lines(raw: DataFrame) -> LineCounts:
-    """Count and report the rows that :func:`clean_lines` drops.
+def report_dropped_lines(raw: DataFrame, accepted: int) -> LineCounts:
+    """Report the rows that :func:`clean_lines` dropped, given how many a write found to be ``accepted``.
 
-    This is a scan of its own, without a shuffle. Counters on the cleaning pass would sit before a
-    shuffle, where the retry after a lost executor counts rows twice.
+    Nothing is parsed again, and Parquet files know their number of rows.
     """
-    counts = LineCounts(*with_parsed_numbers(raw).selectExpr("count(*)", f"count_if(NOT ({ACCEPTED}))").first())
+    total = raw.count()
+    counts = LineCounts(total, total - accepted)
     level = logging.WARNING if counts.dropped else logging.INFO
     log.log(level, "dropped %d of %d order lines as unreadable", counts.dropped, counts.total)
     return counts
@@ -94,5 +100,6 @@ def current_lines(raw: DataFrame, needed: Collection[str] = PRECEDENCE) -> DataF
 def clean_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readable order lines with their totals, repeats included. Reports how many were dropped."""
     raw = read_raw(spark, data_dir, "raw_order_items")
-    report_dropped_lines(raw)
-    return clean_lines(raw)
+    lines, written = materialize_measured(clean_lines(raw), rows=F.count("*"))
+    report_dropped_lines(raw, written["rows"])
+    return lines

@@ -12,7 +12,7 @@ from smeltery.plans.silver.fact import load_lines, restate_lookups
 from smeltery.plans.silver.layer import StoredSilver, open_silver
 from smeltery.plans.silver.lines import report_dropped_lines
 from smeltery.session import run_together, small_frame
-from smeltery.sources.raw import DIMENSIONS
+from smeltery.sources.raw import DIMENSIONS, declared_columns, with_missing_columns
 from smeltery.sources.versions import Version
 
 
@@ -34,7 +34,8 @@ def refresh_silver(env: Environment, full: bool = False) -> list[TableReport]:
     latest = bronze.latest()
     merged = Version() if full else bronze.version_named_in(env.table(FACT_TABLE).latest().progress)
     exports = {name: env.table(f"bronze_{name}").read() for name in DIMENSIONS}
-    return refresh_silver_from(env, exports, bronze.read_added(latest, merged), {bronze.name: latest.number})
+    new_lines = with_missing_columns(bronze.read_added(latest, merged), declared_columns("raw_order_items"))
+    return refresh_silver_from(env, exports, new_lines, {bronze.name: latest.number})
 
 
 def refresh_silver_from(
@@ -46,8 +47,10 @@ def refresh_silver_from(
     """Replace the five dimensions with the given exports, then merge the given raw order lines."""
     env.create_layers("silver")
     replacements = (partial(_replace_dimension, env, name, exports[name]) for name in DIMENSIONS)
-    *reports, counts = run_together(env.spark, *replacements, partial(report_dropped_lines, raw_lines))
-    stored = _update_fact(env, raw_lines, progress)
+    reports = run_together(env.spark, *replacements)
+    merged = _update_fact(env, raw_lines, progress)
+    counts = report_dropped_lines(raw_lines, merged.summary["accepted_rows"])
+    stored = env.table(FACT_TABLE).read(merged)
     return [*reports, TableReport(FACT_TABLE, counts.total, stored.count(), counts.dropped)]
 
 
@@ -58,14 +61,14 @@ def _replace_dimension(env: Environment, name: str, export: DataFrame) -> TableR
     return TableReport(table.name, export.count(), stored.counts["written"], warned)
 
 
-def _update_fact(env: Environment, raw_lines: DataFrame, progress: Mapping[str, int] | None) -> DataFrame:
+def _update_fact(env: Environment, raw_lines: DataFrame, progress: Mapping[str, int] | None) -> Version:
     """Correct the stored lines of products that moved, then merge the new ones. The result is that of a full load."""
     silver, fact = StoredSilver(env), env.table(FACT_TABLE)
     assortment, versions = silver.assortment(), silver.assortment_versions()
     base = fact.latest()
-    if base.files:
+    if base.folders:
         restate_lookups(fact, assortment, silver.assortment_at(base.built_from), built_from=versions)
-    return fact.read(load_lines(fact, raw_lines, assortment, progress=progress, built_from=versions))
+    return load_lines(fact, raw_lines, assortment, progress=progress, built_from=versions)
 
 
 def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,13 @@
 from datetime import date
 from decimal import Decimal
+from functools import partial
 
 import pytest
 
+from smeltery.environment import FACT_TABLE
 from smeltery.plans.quality.recovery import recover_spelled_quantities
 from smeltery.plans.quality.rejects import reconcile, store_accepted_and_rejected
+from smeltery.plans.silver.fact import dates_changed_by, load_lines
 from smeltery.plans.silver.lines import clean_lines, current_lines, rejected_lines, report_dropped_lines
 from smeltery.sources.raw import read_raw
 from tests.comparison import tuples
@@ -24,11 +27,11 @@ def test_total_is_exact_and_halves_round_away_from_zero(frame):
     assert totals == [Decimal("2685.22"), Decimal("1.01"), Decimal("-1.01"), Decimal("429496729399570503.27")]
 
 
-def test_bad_date_is_no_reason_to_reject_but_every_bad_number_is_named(frame, caplog):
+def test_bad_date_is_no_reason_to_reject_but_every_bad_number_is_named(frame, table, caplog):
     raw = frame([raw_line(1, dt="2025-13-01"), raw_line(None, quantity="Two", tax_amount=None)], RAW_LINES)
     assert tuples(clean_lines(raw), "order_id", "order_date") == [(1, None)]
     assert tuples(rejected_lines(raw), "quantity", "reasons") == [("Two", "order_id,quantity,tax_amount")]
-    assert report_dropped_lines(raw) == (2, 1)
+    assert report_dropped_lines(raw, load_lines(table, raw).summary["accepted_rows"]) == (2, 1)
     assert "dropped 1 of 2" in caplog.text
 
 
@@ -48,6 +51,30 @@ def test_accepted_and_quarantined_rows_are_the_whole_input(spark, env, odd_shop)
     assert tuples(accepted.union(quarantined)) == tuples(raw, *unchanged)
 
 
+def test_load_records_the_dates_and_the_revenue_that_it_changed(frame, table):
+    load_lines(table, frame([raw_line(1), raw_line(2, dt="2025-11-04"), raw_line(3, dt="2025-11-05")], RAW_LINES))
+    moved, resent = raw_line(1, dt="no date", quantity="3", landing_date=LATER), raw_line(2, dt="2025-11-04")
+    load = load_lines(table, frame([moved, moved, resent], RAW_LINES))
+    assert dates_changed_by(load) == {date(2025, 11, 3), None}
+    assert (load.summary["accepted_rows"], load.summary["revenue_change"]) == (3, "20.00")
+
+
+@pytest.mark.parametrize("job", ["fact", "quarantine"])
+def test_raw_lines_are_read_once_per_load(spark, env, frame, job):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    raw = frame([raw_line(1), raw_line(2, quantity="Two")], RAW_LINES)
+    load_lines(env.table(FACT_TABLE), raw)
+    load = partial(load_lines, env.table(FACT_TABLE)) if job == "fact" else partial(store_accepted_and_rejected, env)
+    load(raw.mapInArrow(counted, RAW_LINES))
+    assert reads.value == 2
+
+
 def test_reconciliation_fails_when_a_row_is_unaccounted_for(frame):
     raw = frame([raw_line(1), raw_line(2)], RAW_LINES)
     with pytest.raises(Exception, match="do not balance on 2025-11-03"):
@@ -55,7 +82,7 @@ def test_reconciliation_fails_when_a_row_is_unaccounted_for(frame):
 
 
 def test_number_words_are_recovered_if_nothing_else_is_wrong(spark, tmp_path):
-    quantities = ["Two", " TWELVE ", "2", "many", None]
+    quantities = ["Two", " TWELVE ", "2", "many", None, "Twenty"]
     lines = [raw_line(order, quantity=text) for order, text in enumerate(quantities)]
     shop = write_tables(tmp_path, raw_order_items=[*lines, raw_line(9, quantity="one", unit_price="n/a")])
-    assert tuples(recover_spelled_quantities(spark, shop), "quantity", "line_total") == [(2, 20), (12, 120)]
+    assert tuples(recover_spelled_quantities(spark, shop), "quantity", "line_total") == [(2, 20), (12, 120), (20, 200)]
