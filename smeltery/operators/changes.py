@@ -10,6 +10,7 @@ from smeltery.operators.dedup import keep_greatest
 from smeltery.operators.joins import lookup
 from smeltery.operators.merge import merge
 from smeltery.operators.windows import MIN_SLICE_ROWS, SlicedWindow, hot_key_slices
+from smeltery.sources.scratch import materialize
 from smeltery.sources.table import Table
 from smeltery.sources.versions import Version
 
@@ -35,25 +36,27 @@ def history_from_log(
 ) -> DataFrame:
     """A type 2 history: one row per version of a key, with ``version_no``, ``start_seq``, ``start_at``, ``end_at``.
 
-    Initial rows have no start, and open versions no end. A delete closes the open version. Repeated
-    changes, and changes that leave the attributes as they are, do nothing.
+    Initial rows have no start, and open versions no end. A delete closes the open version, as ``end_seq`` and
+    ``deleted`` record. Repeated changes, and changes that leave the attributes as they are, do nothing.
+
+    A sliced window reads its input twice, so the inputs of both windows are stored and the log is read once.
     """
-    window = SlicedWindow([key], sequence, hot_key_slices(log, key, sequence, min_slice_rows))
     state = F.struct(F.when(~is_delete.eqNullSafe(True), F.struct(*attributes)).alias("values"))
-    events = initial.unionByName(log.distinct(), allowMissingColumns=True)
-    events = events.select(key, sequence, time, state.alias("state"))
-    effective = window.with_columns(events, before=window.previous(F.col("state"))).where("NOT state <=> before")
+    events = initial.unionByName(log, allowMissingColumns=True).select(key, sequence, time, state.alias("state"))
+    events = materialize(events.distinct())
+    window = SlicedWindow([key], sequence, hot_key_slices(events, key, sequence, min_slice_rows))
+    compared = window.with_columns(events, before=window.previous(F.col("state")))
+    effective = materialize(compared.where("NOT state <=> before").drop("before"))
     opens = F.isnotnull("state.values")
-    versions = window.with_columns(
-        effective.drop("before"), opened=window.running_sum(opens.cast("int")), end_at=window.following(F.col(time))
-    )
+    end = F.struct(F.col(time).alias("end_at"), F.col(sequence).alias("end_seq"), (~opens).alias("deleted"))
+    versions = window.with_columns(effective, opened=window.running_sum(opens.cast("int")), end=window.following(end))
     return versions.where(opens).select(
         key,
         F.col("opened").cast("int").alias("version_no"),
         "state.values.*",
         F.col(sequence).alias("start_seq"),
         F.col(time).alias("start_at"),
-        "end_at",
+        "end.*",
     )
 
 
@@ -128,7 +131,7 @@ def version_changes(table: Table, earlier: Version, later: Version, keys: Sequen
     """
     values = F.struct(*(name for name in later.columns if name not in keys))
     # Reading both with the later columns keeps the structs comparable after the table gained one.
-    before = table.read(later, earlier.files.keys() - later.files.keys()).select(*keys, values.alias("before"))
+    before = table.read(later, table.paths(earlier, later)).select(*keys, values.alias("before"))
     after = table.read_unshared(later, earlier).select(*keys, values.alias("after"))
     return before.join(after, list(keys), "full").where("NOT before <=> after")
 

@@ -4,10 +4,12 @@ Every pass is written to the shared folder, so plans stay short and a lost execu
 most. Both loops run until nothing changes; there is no limit on depth.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.operators.joins import fan_out, lookup
+from smeltery.operators.joins import fan_out, lookup, matching
 from smeltery.sources.scratch import materialize_measured
 
 # The average number of farthest targets per source up to which path lengths are doubled.
@@ -23,26 +25,30 @@ def shortest_paths(links: DataFrame) -> DataFrame:
 
     Each pass extends only the longest paths known. While they are few, as along chains, they are
     extended by every known path, which doubles the length covered. Around a hub that would find each
-    pair again through every neighbour, so there they grow by one link at a time.
+    pair again through every neighbour, so there they grow by one link at a time. A pass writes only the
+    pairs that are new, and compares them only with the known pairs of sources that still grow.
     """
-    paths = links.where("source != target").select("source", "target", F.lit(1).alias("hops"))
-    covered = 1
+    found = links.where("source != target").select("source", "target", F.lit(1).alias("hops")).distinct()
+    layers, covered, paths = [], 1, 0
     while True:
         is_longest = F.col("hops") == covered
-        known, size = materialize_measured(
-            paths.groupBy("source", "target").agg(F.min("hops").alias("hops")),
+        layer, size = materialize_measured(
+            found,
             paths=F.count("*"),
             longest=F.count_if(is_longest),
             sources=F.approx_count_distinct(F.when(is_longest, F.col("source")), rsd=0.2),
         )
+        layers.append(layer)
+        known, paths = reduce(DataFrame.union, layers), paths + size["paths"]
         if not size["longest"]:
             return known
         stride = covered if size["longest"] <= NARROW_FRONTIER * size["sources"] else 1
-        heads = known.where(is_longest).selectExpr("source", "target AS via")
-        tails = known.where(F.col("hops") <= stride).selectExpr("source AS via", "target", f"hops + {covered} AS hops")
-        is_small = size["longest"] * size["paths"] <= PATHS_PER_TASK
+        heads = layer.where(is_longest).selectExpr("source", "target AS via")
+        tails = (known if stride > 1 else layers[0]).selectExpr("source AS via", "target", f"hops + {covered} AS hops")
+        is_small = size["longest"] * paths <= PATHS_PER_TASK
         extended = heads.join(tails, "via") if is_small else fan_out(heads, tails, "via")
-        paths = known.unionByName(extended.drop("via").where("source != target"))
+        shortest = extended.where("source != target").groupBy("source", "target").agg(F.min("hops").alias("hops"))
+        found = shortest.join(matching(known, heads, "source"), ["source", "target"], "left_anti")
         covered += stride
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from smeltery.operators.joins import lookup
 from smeltery.sizing import shuffle_tasks
+from smeltery.sources.scratch import materialize
 
 # A task sorts this many rows in well under a second, so smaller keys are never worth slicing.
 MIN_SLICE_ROWS = 50_000
@@ -115,19 +116,21 @@ def hot_key_slices(rows: DataFrame, key: str, order: str, min_slice_rows: int =
     return F.when(is_hot, F.aggregate(F.lit(steps), F.lit(0), binary_search))
 
 
-def as_of(rows: DataFrame, states: DataFrame, key: str, time: str, state: str, slice_no: Column) -> DataFrame:
+def as_of(
+    rows: DataFrame, states: DataFrame, key: str, time: str, state: str, min_slice_rows: int = MIN_SLICE_ROWS
+) -> DataFrame:
     """Give each row the greatest ``state`` that its key had at or before the row's ``time``.
 
     ``states`` has the three named columns; a state without a time holds from the beginning. Rows
     without a key or a time get null. Both sides are sorted into one timeline, so the work grows with
-    their sum and not, as in a range join, with their product.
+    their sum and not, as in a range join, with their product. Only distinct moments go into the timeline,
+    since slices cannot part tied rows. Their states are then looked up, by a join that can.
     """
-    placeable = F.isnotnull(key) & F.isnotnull(time)
-    changes = states.groupBy(key, time).agg(F.max(state).alias("_change"))
-    timeline = rows.where(placeable).withColumn("_asks", F.lit(True)).unionByName(changes, allowMissingColumns=True)
-    window = SlicedWindow([key], time, slice_no)
-    answered = window.with_columns(timeline, **{state: window.running_max(F.col("_change"))}).where("_asks")
-    return answered.select(*rows.columns, state).unionByName(rows.where(~placeable), allowMissingColumns=True)
+    moments = rows.select(key, time).dropna().unionByName(states.select(key, time, state), allowMissingColumns=True)
+    timeline = materialize(moments.groupBy(key, time).agg(F.max(state).alias("_change")))
+    window = SlicedWindow([key], time, hot_key_slices(timeline, key, time, min_slice_rows))
+    answers = window.with_columns(timeline, **{state: window.running_max(F.col("_change"))})
+    return lookup(rows, answers.drop("_change"), key, time)
 
 
 def rank_descending(rows: DataFrame, value: str, rank: str) -> DataFrame:

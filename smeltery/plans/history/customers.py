@@ -6,15 +6,13 @@ from pyspark.sql import functions as F
 from smeltery.environment import Environment
 from smeltery.operators.changes import apply_log, history_from_log
 from smeltery.operators.dedup import keep_greatest
-from smeltery.operators.joins import lookup, matching
-from smeltery.operators.merge import merge, replace_matching
-from smeltery.operators.windows import MIN_SLICE_ROWS, as_of, hot_key_slices
+from smeltery.operators.joins import lookup
+from smeltery.operators.merge import merge
+from smeltery.operators.windows import MIN_SLICE_ROWS, as_of
 from smeltery.plans.silver.dimensions import unique_customers
 from smeltery.plans.silver.orders import current_orders
 from smeltery.sources.raw import read_raw
-from smeltery.sources.scratch import materialize
 from smeltery.sources.table import Table
-from smeltery.sources.versions import Version
 
 ATTRIBUTES = ("full_name", "email", "phone", "region", "loyalty_tier")
 IS_DELETE = "operation <=> 'DELETE'"
@@ -38,30 +36,12 @@ def upsert_updates(customers: Table, log: DataFrame, allow_new_columns: bool = F
     return lookup(customers.read(merged), outcomes, "customer_id")
 
 
-def customer_history(initial_customers: DataFrame, log: DataFrame) -> DataFrame:
-    """Every version of every customer, with the period in which it held."""
+def customer_versions(initial_customers: DataFrame, log: DataFrame) -> DataFrame:
+    """Every version of every customer, with the period in which it held and the change that ended it."""
     is_delete = F.expr(IS_DELETE)
     return history_from_log(initial_customers, log, "customer_id", ATTRIBUTES, "change_seq", "changed_at", is_delete)
 
 
-def catch_up_history(history: Table, initial_customers: DataFrame, log: Table) -> Version:
-    """Bring a stored :func:`customer_history` up to an append-only log, for the customers with new changes only.
-
-    Their history is derived anew, since a late change can split an old version or make a later one void.
-    """
-    stored, latest = history.latest(), log.latest()
-    seen = log.version_named_in(stored.built_from)
-    inputs = {log.name: latest.number}
-    if not seen.exists:
-        return history.replace(customer_history(initial_customers, log.read(latest)), built_from=inputs)
-    if seen.number == latest.number:
-        return stored
-    news = log.read_added(latest, seen)
-    own_changes = materialize(matching(log.read(latest), news, "customer_id"))
-    versions = customer_history(matching(initial_customers, news, "customer_id"), own_changes)
-    return replace_matching(history, news, "customer_id", versions, built_from=inputs)
-
-
 def with_customer_as_of(
     raw_orders: DataFrame, initial_customers: DataFrame, log: DataFrame, min_slice_rows: int = MIN_SLICE_ROWS
 ) -> DataFrame:
@@ -78,11 +58,9 @@ def with_customer_as_of(
         "changed_at AS order_time",
         "struct(change_seq, found_in, email, region, loyalty_tier) AS state",
     )
-    moments = raw_orders.select("customer_id", "order_time").union(log.select("customer_id", "changed_at"))
-    slice_no = hot_key_slices(moments, "customer_id", "order_time", min_slice_rows)
     orders = current_orders(raw_orders).select("order_id", "customer_id", "order_time", "amount")
     contact = ("email", "region", "loyalty_tier")
-    return as_of(orders, states, "customer_id", "order_time", "state", slice_no).selectExpr(
+    return as_of(orders, states, "customer_id", "order_time", "state", min_slice_rows).selectExpr(
         *orders.columns,
         "coalesce(state.found_in, 'unknown') AS found_in",
         *(f"IF(state.found_in = 'deleted', NULL, state.{name}) AS {name}" for name in contact),
@@ -106,8 +84,8 @@ def merge_customer_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scd2_from_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return every version of every customer, with the period in which it held."""
-    history = customer_history(unique_customers(spark, data_dir), read_raw(spark, data_dir, "customer_updates"))
-    return Environment.scratch(spark).table("silver_customer_history").store(history)
+    versions = customer_versions(unique_customers(spark, data_dir), read_raw(spark, data_dir, "customer_updates"))
+    return Environment.scratch(spark).table("silver_customer_history").store(versions.drop("end_seq", "deleted"))
 
 
 def orders_with_customer_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,7 +59,22 @@ def replayed_history() -> list[tuple]:
 @pytest.mark.parametrize("min_slice_rows", [5, 1000], ids=["sliced", "whole"])
 def test_history_equals_a_replay_of_the_log(initial, log, min_slice_rows):
     history = history_from_log(initial, log, "id", ["name"], "seq", "at", F.col("deletes"), min_slice_rows)
-    assert tuples(history) == replayed_history()
+    assert tuples(history.drop("end_seq", "deleted")) == replayed_history()
+    endings = {(seq, at, deletes) for _, seq, at, deletes, _ in LOG}
+    assert set(tuples(history, "end_seq", "end_at", "deleted")) - endings == {(None, None, None)}
+
+
+def test_sliced_history_reads_its_log_once(spark, initial, log):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    watched = log.mapInArrow(counted, log.schema)
+    history_from_log(initial, watched, "id", ["name"], "seq", "at", F.col("deletes"), min_slice_rows=5).collect()
+    assert reads.value == log.count()
 
 
 def test_current_state_equals_the_open_versions(initial, log):

@@ -1,8 +1,10 @@
 import random
 from itertools import pairwise
+from unittest import mock
 
 import pytest
 
+from smeltery.operators import graph
 from smeltery.operators.graph import component_roots, shortest_paths
 from tests.comparison import tuples
 
@@ -41,3 +43,10 @@ def test_every_node_finds_the_least_node_of_its_component(frame, links):
     roots = {node: min(distances_from(node, both_ways)) for node, _ in both_ways if node is not None}
     expected = sorted((node, root) for node, root in roots.items() if node != root)
     assert tuples(component_roots(frame(links, "source int, target int"))) == expected
+
+
+def test_each_pair_is_written_once_however_many_passes_there_are(frame):
+    with mock.patch.object(graph, "materialize_measured", wraps=graph.materialize_measured) as write:
+        paths = shortest_paths(frame([*pairwise(range(9)), (8, 0)], "source int, target int"))
+    assert write.call_count > 3
+    assert sum(call.args[0].count() for call in write.call_args_list) == paths.count() == 9 * 8

@@ -45,8 +45,7 @@ def test_as_of_equals_a_search_through_all_states(skewed, frame):
             return None
         return max((state for own, since, state in states if own == key and (since or 0) <= place), default=None)
 
-    slice_no = hot_key_slices(skewed, "key", "place", min_slice_rows=10)
-    found = as_of(skewed, frame(states, "key string, place int, state int"), "key", "place", "state", slice_no)
+    found = as_of(skewed, frame(states, "key string, place int, state int"), "key", "place", "state", min_slice_rows=10)
     assert tuples(found) == [(key, place, value, state_at(key, place)) for key, place, value in tuples(skewed)]
 
 

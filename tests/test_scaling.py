@@ -12,6 +12,7 @@ from smeltery.operators.dedup import keep_greatest, keep_least
 from smeltery.operators.joins import fan_out, lookup, matching, not_matching
 from smeltery.operators.maintenance import compact
 from smeltery.operators.merge import delete_matching, merge, update_from
+from smeltery.operators.windows import as_of
 from smeltery.plans.access.policies import channel_row_filter
 from smeltery.plans.reports.revenue import category_summary
 from smeltery.session import temporary_settings
@@ -67,6 +68,12 @@ def test_hot_key_is_split_in_the_batches_of_a_stream_too(spark, skewed, tmp_path
     assert shares and max(shares) < 0.1
 
 
+def test_rows_of_one_key_and_one_time_get_their_state_in_many_tasks(skewed):
+    rows = skewed.withColumn("at", F.col("key") % 7)
+    states = rows.selectExpr("key", "at - 1 AS at", "value AS state")
+    assert largest_share(as_of(rows, states, "key", "at", "state").selectExpr("least(value, state) AS value")) < 0.1
+
+
 def test_null_keys_of_a_join_are_split_over_tasks(skewed):
     rows = skewed.withColumn("key", F.nullifzero("key"))
     assert largest_share(not_matching(rows, rows, "key")) < 0.1
@@ -99,14 +106,14 @@ def test_compaction_of_uneven_files_is_even_work(spark, table):
     large = table.append(spark.range(ROWS, numPartitions=12).selectExpr("xxhash64(id) AS id"))
     table.append(spark.range(20, numPartitions=20))
     target = large.size_in_bytes * 3 // 10
-    sizes = compact(table, target).files.values()
+    sizes = table.files(compact(table, target)).values()
     assert len(sizes) == 4 and max(sizes) <= target
 
 
 @pytest.mark.parametrize("threshold", ["1m", "-1"])
 @pytest.mark.parametrize(
     "change",
-    [delete_matching, update_from, lambda table, rows, key: merge(table, rows, [key], search_files=True)],
+    [delete_matching, update_from, lambda table, rows, key: merge(table, rows, [key])],
     ids=["delete", "update", "merge"],
 )
 def test_unaffected_rows_are_shuffled_only_if_the_keys_cannot_be_broadcast(spark, tmp_path, change, threshold):
