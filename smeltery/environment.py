@@ -12,9 +12,10 @@ LAYERS = ("bronze", "silver", "gold")
 BRONZE_LINES = "bronze_order_items"
 FACT_TABLE = "silver_order_items"
 GOLD_TABLE = "gold_daily_category_revenue"
+LIVE_LINES = "silver_live_order_items"
 
-# Corrections and Gold refreshes concern a few order dates, so the fact table keeps each date together.
-LAYOUTS = {FACT_TABLE: {"cluster_by": ["order_date"], "sort_by": ["order_id"]}}
+# Corrections and Gold refreshes concern a few order dates, so tables of lines keep each date together.
+LAYOUTS = dict.fromkeys([FACT_TABLE, LIVE_LINES], {"cluster_by": ["order_date"], "sort_by": ["order_id"]})
 
 
 class Environment:

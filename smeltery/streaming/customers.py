@@ -1,4 +1,7 @@
-"""The customers and their history, kept current from a change stream that arrives repeated and out of order."""
+"""The customers and their history, kept current from a change stream that arrives repeated and out of order.
+
+Changed customers are scattered over all files, so both jobs append revisions instead of rewriting rows.
+"""
 
 from collections.abc import Mapping
 
@@ -6,13 +9,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.environment import Environment
-from smeltery.operators.merge import merge
-from smeltery.plans.history.customers import ATTRIBUTES, IS_DELETE, catch_up_history, latest_changes
+from smeltery.operators.dedup import keep_greatest
+from smeltery.operators.joins import lookup
+from smeltery.operators.revisions import fold_if_due
+from smeltery.plans.history.customers import ATTRIBUTES, IS_DELETE, customer_versions, latest_changes
+from smeltery.sources.scratch import materialized
+from smeltery.sources.table import Table
+from smeltery.sources.versions import Version
 from smeltery.streaming.batches import process_available
 
 
 def apply_change_stream(env: Environment, initial_customers: DataFrame, changes: DataFrame) -> DataFrame:
-    """Merge each batch of changes into the stored customers, and return those that exist.
+    """Apply each batch of changes to the stored customers, and return those that exist.
 
     A deleted customer stays behind as a marker with the position of the delete. Without it, an older
     change that arrives later would bring the customer back.
@@ -32,11 +40,16 @@ def apply_change_stream(env: Environment, initial_customers: DataFrame, changes:
         newest = latest_changes(batch).selectExpr(
             "customer_id", *ATTRIBUTES, "change_seq AS last_change_seq", f"{IS_DELETE} AS deleted"
         )
-        if not customers.latest().has_applied(position):
-            merge(customers, newest, ["customer_id"], precedence=["last_change_seq"], progress=position)
+        customers.append(newest, position)
+        fold_if_due(customers, _newest_customers)
 
     process_available(changes, env.checkpoint(customers.name), handle)
-    return customers.read().where("NOT deleted").drop("deleted")
+    return live_customers(customers.read())
+
+
+def live_customers(revisions: DataFrame) -> DataFrame:
+    """The customers that exist, from the rows that :func:`apply_change_stream` stores."""
+    return _newest_customers(revisions).where("NOT deleted").drop("deleted")
 
 
 def maintain_customer_history(env: Environment, initial_customers: DataFrame, changes: DataFrame) -> DataFrame:
@@ -56,4 +69,61 @@ def maintain_customer_history(env: Environment, initial_customers: DataFrame, ch
         catch_up_history(history, initial_customers, log)
 
     process_available(changes, env.checkpoint(history.name), handle)
-    return history.read(catch_up_history(history, initial_customers, log))
+    return live_history(history.read(catch_up_history(history, initial_customers, log)))
+
+
+def live_history(revisions: DataFrame) -> DataFrame:
+    """The versions of all customers, from the rows that :func:`maintain_customer_history` stores."""
+    return _newest_versions(revisions).drop("end_seq", "deleted", "revision", "holds")
+
+
+def catch_up_history(history: Table, initial_customers: DataFrame, log: Table) -> Version:
+    """Bring the stored revisions of the history up to an append-only log.
+
+    A late change can split a version or make later ones void. So each customer with new changes is replayed
+    from the earliest of them, starting with the version then in force. The replayed versions are appended,
+    along with notes that the former ones no longer hold. Scans skip the files of older changes and versions.
+    """
+    stored, latest = history.latest(), log.latest()
+    seen, inputs = log.version_named_in(stored.built_from), {log.name: latest.number}
+    if not seen.exists:
+        return history.replace(_folded(customer_versions(initial_customers, log.read(latest))), built_from=inputs)
+    news = log.read_added(latest, seen).groupBy("customer_id").agg(F.min("change_seq").alias("since"))
+    earliest = news.agg(F.min("since")).first()[0]
+    if earliest is None:
+        return stored
+
+    recent = history.read(stored).where(f"revision > 0 OR deleted OR end_seq IS NULL OR end_seq >= {earliest}")
+    changes = lookup(log.read(latest).where(F.col("change_seq") >= earliest), news, "customer_id")
+    with materialized(_newest_versions(lookup(recent, news, "customer_id").where("since IS NOT NULL"))) as known:
+        replayed, former = _replay(known, changes.where("change_seq >= since"))
+        revised = replayed.withColumn("holds", F.lit(True)).unionByName(former.withColumn("holds", F.lit(False)))
+        history.append(revised.withColumn("revision", F.lit(latest.number)), built_from=inputs)
+    return fold_if_due(history, lambda revisions: _folded(_newest_versions(revisions)))
+
+
+def _replay(known: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The versions from each customer's position ``since`` on, as they now are and as they were."""
+    is_affected = F.expr("end_seq IS NULL OR end_seq >= since")
+    in_force = known.where(is_affected).where("start_seq IS NULL OR start_seq < since")
+    openings = in_force.selectExpr("customer_id", *ATTRIBUTES, "start_seq AS change_seq", "start_at AS changed_at")
+    settled = F.coalesce(F.min(F.when(is_affected, F.col("version_no"))) - 1, F.max("version_no"))
+    counts = known.groupBy("customer_id").agg(settled.alias("settled"))
+    replayed = lookup(customer_versions(openings, changes), counts, "customer_id")
+    numbered = replayed.withColumn("version_no", F.col("version_no") + F.zeroifnull("settled")).drop("settled")
+    return numbered, known.where(is_affected).select(*numbered.columns)
+
+
+def _newest_customers(revisions: DataFrame) -> DataFrame:
+    return keep_greatest(revisions, ["customer_id"], ["last_change_seq"])
+
+
+def _newest_versions(revisions: DataFrame) -> DataFrame:
+    return keep_greatest(revisions, ["customer_id", "version_no"], ["revision", "holds"]).where("holds")
+
+
+def _folded(versions: DataFrame) -> DataFrame:
+    """Versions as revision 0, with open, deleted and superseded ones apart and the last by age."""
+    layout = ("deleted", "end_seq", "customer_id")
+    arranged = versions.repartitionByRange(*layout).sortWithinPartitions(*layout)
+    return arranged.withColumns({"holds": F.lit(True), "revision": F.lit(0)})

@@ -5,18 +5,27 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from smeltery.environment import FACT_TABLE, Environment
-from smeltery.operators.changes import signed_changes
+from smeltery.environment import FACT_TABLE, LIVE_LINES, Environment
 from smeltery.operators.merge import merge
 from smeltery.plans.silver.assortment import Assortment
 from smeltery.plans.silver.fact import load_lines
-from smeltery.plans.silver.lines import LINE_KEY, PRECEDENCE, clean_lines, current_lines, rejected_lines
+from smeltery.plans.silver.lines import (
+    LINE_KEY,
+    PRECEDENCE,
+    clean_lines,
+    current_lines,
+    rejected_lines,
+    with_parsed_numbers,
+)
 from smeltery.session import run_together
+from smeltery.sources.scratch import cached
 from smeltery.sources.table import Table
-from smeltery.sources.versions import Version
 from smeltery.streaming.batches import process_available
 
+TOTALS_COLUMNS = "order_date date, category_name string, revenue decimal(38,2), line_items bigint"
+
 
 def merge_line_stream(env: Environment, raw_lines: DataFrame, assortment: Assortment) -> DataFrame:
     """Merge each batch into the fact table and quarantine its unreadable rows. Returns the fact table.
@@ -27,10 +36,11 @@ def merge_line_stream(env: Environment, raw_lines: DataFrame, assortment: Assort
     fact.declare(assortment.enrich(clean_lines(raw_lines)).schema)
 
     def handle(batch: DataFrame, position: Mapping[str, int]) -> None:
-        writes = [partial(quarantine.append, rejected_lines(batch), position)]
-        if not fact.latest().has_applied(position):
-            writes.append(partial(load_lines, fact, batch, assortment, progress=position))
-        run_together(env.spark, *writes)
+        with cached(with_parsed_numbers(batch)) as parsed:
+            writes = [partial(quarantine.append, rejected_lines(parsed), position)]
+            if not fact.latest().has_applied(position):
+                writes.append(partial(load_lines, fact, parsed, assortment, progress=position))
+            run_together(env.spark, *writes)
 
     process_available(raw_lines, env.checkpoint(fact.name), handle)
     return fact.read()
@@ -40,39 +50,34 @@ def maintain_category_revenue(env: Environment, raw_lines: DataFrame, assortment
     """Keep revenue per date and category current after each batch, and return it.
 
     The winning row of every line is kept in a table of its own. It is what a correction, however
-    late, has to take back.
+    late, has to take back. The merge hands the amounts that come and go to the totals, which commit
+    first and with the batch's position, so that a batch repeated after a stop is not counted again.
     """
-    lines, totals = env.table("silver_live_order_items"), env.table("gold_live_category_revenue")
+    lines, totals = env.table(LIVE_LINES), env.table("gold_live_category_revenue")
     columns = lines.declare(_amounts(raw_lines, assortment).schema).columns
+    totals.declare(StructType.fromDDL(TOTALS_COLUMNS))
     precedence = [name for name in PRECEDENCE if name in columns]
 
     def handle(batch: DataFrame, position: Mapping[str, int]) -> None:
         if not lines.latest().has_applied(position):
-            merge(lines, _amounts(batch, assortment), LINE_KEY, precedence=precedence, progress=position)
-        catch_up_totals(totals, lines)
+            post = partial(_post_to_totals, totals, position)
+            amounts = _amounts(batch, assortment)
+            merge(lines, amounts, LINE_KEY, precedence=precedence, progress=position, on_changes=post)
 
     process_available(raw_lines, env.checkpoint(totals.name), handle)
-    return totals.read(catch_up_totals(totals, lines))
-
+    return totals.read()
 
-def catch_up_totals(totals: Table, lines: Table) -> Version:
-    """Add the lines that came and subtract those that went since the totals were last written.
 
-    The totals record the version of the lines they reflect, so no change is ever counted twice.
-    """
-    stored, latest = totals.latest(), lines.latest()
-    counted = lines.version_named_in(stored.built_from)
-    if counted.number == latest.number:
-        return stored
-    amounts = signed_changes(lines, counted, latest).selectExpr(
+def _post_to_totals(totals: Table, position: Mapping[str, int], signed_lines: DataFrame) -> None:
+    stored = totals.latest()
+    if stored.has_applied(position):
+        return
+    amounts = signed_lines.selectExpr(
         "order_date", "category_name", "sign * line_total AS revenue", "sign AS line_items"
     )
-    if counted.exists:
-        amounts = amounts.unionByName(totals.read(stored))
-    summed = amounts.groupBy("order_date", "category_name").agg(
-        F.sum("revenue").alias("revenue"), F.sum("line_items").alias("line_items")
-    )
-    return totals.replace(summed.where("line_items > 0"), built_from={lines.name: latest.number})
+    by_group = amounts.unionByName(totals.read(stored)).groupBy("order_date", "category_name")
+    summed = by_group.agg(F.sum("revenue").alias("revenue"), F.sum("line_items").alias("line_items"))
+    totals.replace(summed.where("line_items > 0"), progress=position)
 
 
 def _amounts(raw: DataFrame, assortment: Assortment) -> DataFrame:

@@ -1,23 +1,28 @@
 """A stream that is stopped and restarted, and gets its rows in no order, ends where the batch job does."""
 
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
 
-from smeltery.environment import FACT_TABLE, Environment
+from smeltery.environment import FACT_TABLE, LIVE_LINES, Environment
 from smeltery.plans.silver.dimensions import unique_customers
 from smeltery.plans.silver.layer import open_silver
+from smeltery.session import temporary_settings
 from smeltery.sources.raw import SCHEMAS, read_raw
 from smeltery.sql_specs import sql_spec
 from smeltery.streaming.audit import maintain_audit_windows
 from smeltery.streaming.batches import file_stream
 from smeltery.streaming.customers import apply_change_stream, maintain_customer_history
+from smeltery.streaming.jobs import run_stream
 from smeltery.streaming.order_lines import maintain_category_revenue, merge_line_stream
 from tests.comparison import assert_matches_sql, tuples
 from tests.stops import stopped_at_commit
 from tests.tables import RAW_LINES, raw_line
 
+MANY_FILES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 def send(env: Environment, name: str, rows: DataFrame, batches: int = 1) -> None:
     rows.repartition(batches).write.mode("append").parquet(env.landing(name))
@@ -89,3 +94,66 @@ def test_late_and_repeated_audit_events_count_once(env, frame, when):
         (noon, "login", 2, 1),
         (quarter_past, "login", 1, 0),
     ]
+
+
+def change(position: int, operation: str, region: str | None = None) -> tuple:
+    return position, operation, datetime(2026, 1, position), "7", None, None, None, region, None
+
+
+def many_customers(spark) -> DataFrame:
+    nulls = (f"string(NULL) AS {name}" for name in ("email", "phone", "region"))
+    ids = spark.range(4000, numPartitions=8)
+    return ids.selectExpr("string(id) AS customer_id", "md5(string(id)) AS full_name", *nulls)
+
+
+@pytest.mark.parametrize(
+    ("job", "target"),
+    [(apply_change_stream, "silver_live_customers"), (maintain_customer_history, "silver_customer_history")],
+)
+def test_small_batch_of_changes_rewrites_no_file(spark, env, frame, job, target):
+    table = env.table(target)
+    with temporary_settings(spark, MANY_FILES):
+        job(env, many_customers(spark), stream(env, "customer_updates"))
+    before = table.files(table.latest())
+    send(env, "customer_updates", frame([change(1, "UPDATE", "north")], SCHEMAS["customer_updates"]))
+    assert job(env, many_customers(spark), stream(env, "customer_updates")).where("region = 'north'").count() == 1
+    assert len(before) == 8 and before.keys() < table.files(table.latest()).keys()
+
+
+def test_late_changes_split_and_void_versions_around_a_delete(spark, env, frame):
+    early = [change(2, "UPDATE", "a"), change(4, "DELETE"), change(8, "INSERT", "b"), change(9, "DELETE")]
+    for batch in (early, [change(11, "INSERT", "c")], [change(6, "INSERT", "b"), change(10, "UPDATE", "c")]):
+        send(env, "customer_updates", frame(batch, SCHEMAS["customer_updates"]))
+        history = maintain_customer_history(env, many_customers(spark), stream(env, "customer_updates"))
+    own = history.where("customer_id = '7'")
+    assert tuples(own.selectExpr("version_no", "region", "start_seq", "day(end_at)")) == [
+        (1, None, None, 2),
+        (2, "a", 2, 4),
+        (3, "b", 6, 9),
+        (4, "c", 10, None),
+    ]
+
+
+def test_small_batch_of_lines_leaves_most_files_untouched(spark, env, frame, empty_shop):
+    lines, assortment = env.table(LIVE_LINES), open_silver(spark, empty_shop).assortment()
+    send(env, "raw_order_items", frame([raw_line(n, dt=f"2025-11-{n % 28 + 1:02}") for n in range(280)], RAW_LINES))
+    with temporary_settings(spark, MANY_FILES):
+        maintain_category_revenue(env, stream(env, "raw_order_items"), assortment)
+    before = lines.files(lines.latest())
+    corrections = [raw_line(n, dt="2025-11-01", quantity="2") for n in range(0, 280, 28)]
+    send(env, "raw_order_items", frame(corrections, RAW_LINES))
+    totals = maintain_category_revenue(env, stream(env, "raw_order_items"), assortment)
+    assert tuples(totals)[:2] == [(date(2025, 11, 1), None, 200, 10), (date(2025, 11, 2), None, 100, 10)]
+    assert len(before) > 5 and len(before.keys() - lines.files(lines.latest()).keys()) == 1
+
+
+def test_malformed_csv_record_never_reaches_a_stream_job(spark, env, frame, tmp_path):
+    env.table("bronze_customers").replace(frame([], SCHEMAS["raw_customers"]))
+    # The changes are made up for the test; the second has an unquoted comma.
+    header = "change_seq,operation,changed_at,customer_id,full_name,email,phone,region,loyalty_tier"
+    good, shifted = "1,INSERT,2026-01-01T00:00:00,C1,Ann Lee,,,,", "2,UPDATE,2026-01-02T00:00:00,C1,Lee, Ann,,,,"
+    Path(tmp_path, "feed").mkdir()
+    Path(tmp_path, "feed", "changes.csv").write_text(f"{header}\n{good}\n{shifted}\n")
+    assert tuples(run_stream(env, "customers", str(tmp_path / "feed"), "csv"), "full_name") == [("Ann Lee",)]
+    set_aside = env.table("bronze_malformed_customers").read()
+    assert tuples(set_aside, "raw_record", "reason") == [(shifted, "too_many_fields")]
