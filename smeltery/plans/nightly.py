@@ -10,15 +10,20 @@ from smeltery.session import run_together
 from smeltery.streaming.ingest import ingest_order_lines
 
 
-def run_nightly(env: Environment, changed_dates_only: bool = False) -> DataFrame:
+def run_nightly(env: Environment, changed_dates_only: bool = False, allow_new_columns: bool = False) -> DataFrame:
     """Run both Bronze tasks, then Silver, then Gold, and return the stored Gold table.
 
     A task starts only after those before it succeeded. Every write commits together with the progress
     of its input, so after a stop at any point it is enough to start the run again.
 
     :param changed_dates_only: recompute just the affected dates of Gold instead of replacing it.
+    :param allow_new_columns: let order line files add columns to Bronze.
     """
     env.create_layers()
-    run_together(env.spark, lambda: ingest_order_lines(env), lambda: refresh_bronze_dimensions(env))
+    run_together(
+        env.spark,
+        lambda: ingest_order_lines(env, allow_new_columns=allow_new_columns),
+        lambda: refresh_bronze_dimensions(env),
+    )
     refresh_silver(env)
     return refresh_gold(env, changed_dates_only)

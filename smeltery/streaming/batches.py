@@ -3,6 +3,7 @@
 import json
 from collections.abc import Callable, Mapping
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.sources.files import FORMATS
@@ -13,11 +14,15 @@ ANY_FILE_AGE = "36500d"
 
 
 def file_stream(
-    spark: SparkSession, folder: str, source_format: str, schema: str, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, source_format: str, schema: str, files_per_batch: int | None = None, **options
 ) -> DataFrame:
-    """The files that appear anywhere under a folder, however old they are."""
-    source, options = FORMATS[source_format]
-    reader = spark.readStream.options(recursiveFileLookup="true", maxFileAge=ANY_FILE_AGE, **options)
+    """The files that appear anywhere under a folder, however old they are. ``text`` gives their lines.
+
+    A record that does not fit the schema fails the stream, unless the reader's ``options`` say otherwise.
+    """
+    source, dialect = FORMATS.get(source_format, (source_format, {}))
+    options = {"recursiveFileLookup": "true", "maxFileAge": ANY_FILE_AGE, "mode": "FAILFAST", **dialect, **options}
+    reader = spark.readStream.options(**options)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.load(folder, source, schema)
@@ -33,13 +38,24 @@ def process_available(
 
     After a stop Spark repeats the last batch. ``handle`` therefore also gets the batch's position,
     which it commits with its writes as their ``progress``. The position names the stream by the id in
-    its checkpoint, so the batches of a new checkpoint are never mistaken for old ones.
+    its checkpoint, so the batches of a new checkpoint are never mistaken for old ones. What ``handle`` raises
+    reaches the caller as it is.
     """
     storage = FileSystem(stream.sparkSession, checkpoint)
+    failures = []
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         stream_id = json.loads(storage.read_text(f"{checkpoint}/metadata"))["id"]
-        handle(batch, {f"stream {stream_id}": batch_id})
+        try:
+            handle(batch, {f"stream {stream_id}": batch_id})
+        except Exception as failure:
+            failures.append(failure)
+            raise
 
     writer = stream.writeStream.foreachBatch(on_batch).outputMode(output_mode).trigger(availableNow=True)
-    writer.start(checkpointLocation=checkpoint).awaitTermination()
+    try:
+        writer.start(checkpointLocation=checkpoint).awaitTermination()
+    except StreamingQueryException:
+        if failures:
+            raise failures[0] from None
+        raise

@@ -1,51 +1,90 @@
 """Daily CSV files of order lines into the append-only Bronze table, each row exactly once."""
 
-from collections.abc import Sequence
-from functools import reduce
-from itertools import pairwise, takewhile
+import logging
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from smeltery.environment import BRONZE_LINES, Environment
 from smeltery.functions.dates import iso_date
-from smeltery.sources.files import read_delivery
-from smeltery.sources.raw import declared_columns
+from smeltery.sources.csv_records import RAW_RECORD, files_by_header, header_candidates, judge_records, read_records
+from smeltery.sources.raw import SCHEMAS, declared_columns, with_missing_columns
+from smeltery.sources.scratch import cached
 from smeltery.sources.table import Table
-from smeltery.sources.versions import Version
+from smeltery.sources.versions import SchemaError, Version
 from smeltery.streaming.batches import file_stream, process_available
 
+log = logging.getLogger(__name__)
 
-def ingest_order_lines(env: Environment, files_per_batch: int | None = None) -> Version:
+MALFORMED_LINES = "bronze_malformed_order_items"
+# The columns that the job adds, which a file therefore may not have.
+ADDED_COLUMNS = {"source_file", "ingested_at", RAW_RECORD, "reason"}
+
+
+def ingest_order_lines(
+    env: Environment, files_per_batch: int | None = None, allow_new_columns: bool = False
+) -> Version:
     """Append the landing files that no earlier run has read, with ``source_file`` and ``ingested_at``.
 
-    The header of the first delivery fixes the columns, and a later file with other columns fails the run.
-    Files without a ``landing_date`` get the date in their name, or else the day they were written.
-    Nothing is cleaned or dropped here. A key that is no number becomes null, and Silver rejects the row.
+    Each value goes to the column that its file's header names, and columns that a file lacks are null.
+    The first delivery gives the table its columns. A later file with a new one widens the table if that is
+    allowed. Otherwise it raises :class:`SchemaError`, and waits for a run that allows it.
+
+    Nothing is cleaned here. A record with too many or too few fields, a key that is no number or a
+    ``landing_date`` that is no date goes to ``MALFORMED_LINES`` instead, with its text. Files without that
+    column get the date in their own or their folder's name, or else the day they were written.
     """
-    landing, bronze = env.landing("order_items"), env.table(BRONZE_LINES)
+    landing, bronze, quarantine = env.landing("order_items"), env.table(BRONZE_LINES), env.table(MALFORMED_LINES)
     env.storage.make_folder(landing)
-    types = declared_columns("raw_order_items")
-    names = _delivered_columns(bronze, landing) or list(types)
-    schema = ", ".join(f"`{name}` {types.get(name, 'string')}" for name in names)
-
-    added = {"source_file": F.col("_metadata.file_path"), "ingested_at": F.current_timestamp()}
-    if "landing_date" not in names:
-        in_name = iso_date(F.regexp_extract("_metadata.file_name", r"\d{4}-\d\d-\d\d", 0))
-        added["landing_date"] = F.coalesce(in_name, F.to_date("_metadata.file_modification_time"))
-    rows = file_stream(env.spark, landing, "csv", schema, files_per_batch).withColumns(added)
-    bronze.declare(rows.schema)
-    process_available(rows, env.checkpoint(bronze.name), bronze.append)
+    if not bronze.latest().exists:
+        bronze.declare(StructType.fromDDL(f"{SCHEMAS['raw_order_items']}, source_file string, ingested_at timestamp"))
+    set_aside = StructType.fromDDL(f"landing_date date, {RAW_RECORD} string, reason string, source_file string")
+    quarantine.declare(set_aside)
+
+    def handle(lines: DataFrame, position: Mapping[str, int]) -> None:
+        layouts = files_by_header(lines, "order_id")
+        if not layouts:
+            return
+        _check_columns(layouts, bronze.latest(), allow_new_columns)
+        by_layout = (_read_layout(env.spark, names, paths) for names, paths in layouts.items())
+        with cached(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), by_layout)) as records:
+            loaded = _append_well_formed(bronze, records, position).counts.get("written", 0)
+            malformed = records.where("reason IS NOT NULL").select(*set_aside.names)
+            refused = quarantine.append(malformed, position).counts.get("written", 0)
+        log.log(logging.WARNING if refused else logging.INFO, "loaded %d records and quarantined %d", loaded, refused)
+
+    files = file_stream(env.spark, landing, "text", "value string", files_per_batch)
+    process_available(header_candidates(files, "order_id"), env.checkpoint(bronze.name), handle)
     return bronze.latest()
 
 
-def _delivered_columns(bronze: Table, landing: str) -> list[str]:
-    """The columns of the files loaded so far, else those of one waiting file; none if there is no file."""
-    stored = bronze.latest()
-    if stored.files:
-        return list(takewhile(lambda name: name != "source_file", stored.columns))
-    first = next((name for name, size in bronze.storage.files(landing) if size), None)
-    return read_delivery(bronze.spark, f"{landing}/{first}", "csv").columns if first else []
+def _check_columns(layouts: Mapping[Sequence[str], list[str]], stored: Version, allow_new_columns: bool) -> None:
+    for names, paths in layouts.items():
+        if reserved := ADDED_COLUMNS.intersection(names):
+            raise SchemaError(f"{paths[0]} has the reserved columns {sorted(reserved)}")
+        if stored.folders and not allow_new_columns and (new := set(names) - stored.columns.keys()):
+            raise SchemaError(f"{paths[0]} has the new columns {sorted(new)}; allow them in order to load it")
+
+
+def _read_layout(spark: SparkSession, names: Sequence[str], paths: Sequence[str]) -> DataFrame:
+    types = declared_columns("raw_order_items")
+    records = read_records(spark, paths, {name: types.get(name, "string") for name in names})
+    in_path = F.regexp_extract(F.substring_index("_metadata.file_path", "/", -2), r".*(\d{4}-\d\d-\d\d)", 1)
+    day = F.coalesce(iso_date(in_path), F.to_date("_metadata.file_modification_time"))
+    if "landing_date" in names:
+        day = F.when(F.isnull("reason"), F.col("landing_date")).otherwise(day)
+    judged = judge_records(records, required=["landing_date"])
+    return judged.withColumns({"landing_date": day, "source_file": F.col("_metadata.file_path")})
+
+
+def _append_well_formed(bronze: Table, records: DataFrame, position: Mapping[str, int]) -> Version:
+    rows = records.where("reason IS NULL").drop(RAW_RECORD, "reason").withColumn("ingested_at", F.current_timestamp())
+    stored = bronze.declare(rows.schema)
+    return bronze.append(with_missing_columns(rows, stored.columns), position, allow_new_columns=True)
 
 
 def describe_runs(bronze: Table, runs: Sequence[Version]) -> DataFrame:

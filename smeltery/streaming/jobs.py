@@ -7,14 +7,18 @@ from pyspark.sql import DataFrame
 from smeltery.environment import Environment
 from smeltery.plans.silver.dimensions import conform_customers
 from smeltery.plans.silver.layer import StoredSilver
-from smeltery.sources.raw import SCHEMAS
+from smeltery.sources.csv_records import KEEP_MALFORMED, RAW_RECORD, judge_records, record_schema
+from smeltery.sources.raw import SCHEMAS, declared_columns
 from smeltery.streaming.audit import maintain_audit_windows
-from smeltery.streaming.batches import file_stream
+from smeltery.streaming.batches import file_stream, process_available
 from smeltery.streaming.customers import apply_change_stream, maintain_customer_history
 from smeltery.streaming.order_lines import maintain_category_revenue, merge_line_stream
 
 Job = Callable[[Environment, DataFrame], DataFrame]
 
+# The columns that put a stream's rows in order, without which a record cannot be applied.
+ORDERING = ("landing_date", "change_seq")
+
 
 def _with_assortment(job: Callable[..., DataFrame]) -> Job:
     return lambda env, lines: job(env, lines, StoredSilver(env).assortment())
@@ -37,6 +41,17 @@ STREAM_JOBS: dict[str, tuple[str, Job]] = {
 def run_stream(
     env: Environment, job: str, folder: str, source_format: str = "parquet", files_per_batch: int | None = None
 ) -> DataFrame:
-    """Feed the new files of a folder to a streaming job, and return the table that it keeps."""
+    """Feed the new files of a folder to a streaming job, and return the table that it keeps.
+
+    Malformed CSV records never reach the job. They are kept with their text in ``bronze_malformed_<job>``.
+    """
     source, run = STREAM_JOBS[job]
-    return run(env, file_stream(env.spark, folder, source_format, SCHEMAS[source], files_per_batch))
+    if source_format != "csv":
+        return run(env, file_stream(env.spark, folder, source_format, SCHEMAS[source], files_per_batch))
+    schema = record_schema(declared_columns(source))
+    records = judge_records(file_stream(env.spark, folder, "csv", schema, files_per_batch, **KEEP_MALFORMED), ORDERING)
+    source_file = F.col("_metadata.file_path").alias("source_file")
+    malformed = records.where("reason IS NOT NULL").select(RAW_RECORD, "reason", source_file)
+    quarantine = env.table(f"bronze_malformed_{job.replace('-', '_')}")
+    process_available(malformed, env.checkpoint(quarantine.name), quarantine.append)
+    return run(env, records.where("reason IS NULL").drop(RAW_RECORD, "reason"))

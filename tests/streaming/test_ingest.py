@@ -3,12 +3,12 @@ from datetime import UTC, date, datetime
 from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from smeltery.environment import BRONZE_LINES, Environment
 from smeltery.plans.bronze.raw_import import land_order_lines
 from smeltery.sources.raw import read_raw
-from smeltery.streaming.ingest import describe_runs, ingest_order_lines
+from smeltery.sources.versions import SchemaError
+from smeltery.streaming.ingest import MALFORMED_LINES, describe_runs, ingest_order_lines
 from tests.comparison import assert_same_rows, tuples
 from tests.stops import stopped_at_commit
 
@@ -43,14 +43,47 @@ def test_runs_pick_up_only_new_files_however_old(env):
     assert tuples(loaded) == [(date(2020, 5, 6), 4, 1, 1), (date(2025, 11, 3), 2, 2, 1)]
 
 
-def test_file_with_other_columns_fails_every_run_until_it_is_corrected(env):
-    deliver(env, "first.csv", "order_id,quantity,unit_price\nnone,2,9.99\n")
+def test_columns_are_matched_by_name_and_a_new_one_waits_until_it_is_allowed(env):
+    bronze = env.table(BRONZE_LINES)
+    deliver(env, "first.csv", "order_id,quantity,unit_price\n1,2,9.99\n")
+    ingest_order_lines(env)
+    deliver(env, "second [50%].csv", '\ufeff"Unit_Price", order_id\r\n5.00,2\r\n')
     loaded = ingest_order_lines(env)
-    assert tuples(env.table(BRONZE_LINES).read(), "order_id", "quantity") == [(None, "2")]
-    deliver(env, "second.csv", "order_id,unit_price,quantity\n2,9.99,2\n")
-    with pytest.raises(StreamingQueryException, match="header does not conform"):
+    deliver(env, "third.csv", "coupon,order_id\nSPRING,3\n")
+    with pytest.raises(SchemaError, match="coupon"):
         ingest_order_lines(env)
-    assert env.table(BRONZE_LINES).latest() == loaded
-    deliver(env, "second.csv", "order_id,quantity,unit_price\n2,2,9.99\n3,1,5.00\n")
-    ingest_order_lines(env)
-    assert tuples(env.table(BRONZE_LINES).read(), "order_id", "quantity") == [(None, "2"), (2, "2"), (3, "1")]
+    assert bronze.latest() == loaded
+    ingest_order_lines(env, allow_new_columns=True)
+    assert tuples(bronze.read(), "order_id", "quantity", "unit_price", "coupon") == [
+        (1, "2", "9.99", None),
+        (2, None, "5.00", None),
+        (3, None, None, "SPRING"),
+    ]
+
+
+@pytest.mark.parametrize("header", ["1,2", "order_id,order_id", "order_id,source_file"])
+def test_file_without_a_usable_header_fails_every_run_until_it_is_corrected(env, header):
+    deliver(env, "lines.csv", f"{header}\n1,2\n")
+    with pytest.raises(SchemaError, match="lines.csv"):
+        ingest_order_lines(env)
+    deliver(env, "lines.csv", "order_id,quantity\n1,2\n")
+    assert tuples(env.table(BRONZE_LINES).read(ingest_order_lines(env)), "order_id", "quantity") == [(1, "2")]
+
+
+@pytest.mark.parametrize("when", ["before", "after"])
+def test_malformed_records_keep_their_text_and_stay_out_of_bronze(env, caplog, when):
+    # The broken records are made up for the test.
+    broken = {
+        "2,$1,049.50,2025-11-03": "too_many_fields",
+        '3,"1,5"': "too_few_fields",
+        "A-7, 5 ,2025-11-03": "bad_value",
+        '5,"a ""b""",': "bad_value",
+        "6,5,2025": "bad_value",
+    }
+    deliver(env, "2025-11-04.csv", "\n".join(["order_id,unit_price,landing_date", '1,"$1,049.50",2025-11-03', *broken]))
+    with stopped_at_commit(env.table(MALFORMED_LINES), when):
+        ingest_order_lines(env)
+    assert tuples(env.table(BRONZE_LINES).read(ingest_order_lines(env)), "order_id", "unit_price") == [(1, "$1,049.50")]
+    set_aside = tuples(env.table(MALFORMED_LINES).read(), "raw_record", "reason", "landing_date")
+    assert set_aside == [(*record, date(2025, 11, 4)) for record in sorted(broken.items())]
+    assert "loaded 1 records and quarantined 5" in caplog.text
