@@ -14,6 +14,8 @@ from smeltery.sources.versions import Version
 
 log = logging.getLogger(__name__)
 
+MAX_DROP_RATE = Fraction(1, 5)
+
 
 class ExpectationError(ValueError):
     """Rows break a rule whose action is to fail."""
@@ -79,23 +81,40 @@ def survivors(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return rows.withColumn("warnings", F.concat_ws(",", *warnings))
 
 
-def store_checked(table: Table, rows: DataFrame, rules: Sequence[Rule], columns: Sequence[str] = ("*",)) -> Version:
+def store_checked(
+    table: Table,
+    rows: DataFrame,
+    rules: Sequence[Rule],
+    columns: Sequence[str] = ("*",),
+    max_drop_rate: Fraction = MAX_DROP_RATE,
+) -> Version:
     """Replace a table with the given columns of the :func:`survivors`, and report each rule's violations.
 
     Rules are counted over all rows in the pass that writes them, and the counts stay with the version.
-    A broken fail rule raises :class:`ExpectationError`; the table is then unchanged and no file is left.
+    If more than ``max_drop_rate`` of the rows break a drop rule, that write is given up before its commit
+    and repeated with the rule as a warning. A broken fail rule raises :class:`ExpectationError`; the
+    table is then unchanged and no file is left.
     """
     observation = Observation()
-    watched = rows.observe(observation, *(F.count_if(rule.broken).alias(rule.name) for rule in rules))
+    counters = (F.count_if(rule.broken).alias(rule.name) for rule in rules)
+    watched = rows.observe(observation, F.count("*").alias("all rows"), *counters)
     base = table.latest()
-    kept = survivors(watched, rules).select(*columns)
-    # No shuffle may follow the counters, or a retried task would be counted twice.
-    draft = table.draft(base, "REPLACE", kept, replaces=base.files, arranged=True)
-    violations = observation.get
-    for rule in rules:
-        level = logging.WARNING if violations[rule.name] else logging.INFO
-        log.log(level, "%s: %d rows break %s (%s)", table.name, violations[rule.name], rule.name, rule.action)
+
+    def write(offered: DataFrame, applied: Sequence[Rule]) -> Version:
+        # No shuffle may follow the counters, or a retried task would be counted twice.
+        kept = survivors(offered, applied).select(*columns)
+        return table.draft(base, "REPLACE", kept, replaces=base.folders, arranged=True)
+
+    draft, violations = write(watched, rules), observation.get
+    total = violations.pop("all rows")
     if failed := [rule.name for rule in rules if rule.action == "fail" and violations[rule.name]]:
-        table.discard(draft.files)
+        table.discard(draft.folders)
         raise ExpectationError(f"{table.name}: rows break the rules {', '.join(failed)}")
+    if softened := [rule for rule in rules if rule.action == "drop" and violations[rule.name] > max_drop_rate * total]:
+        table.discard(draft.folders)
+        draft = write(rows, [replace(rule, action="warn") if rule in softened else rule for rule in rules])
+    for rule in rules:
+        level = logging.WARNING if violations[rule.name] else logging.INFO
+        outcome = f"too many of {total} rows to drop" if rule in softened else rule.action
+        log.log(level, "%s: %d rows break %s (%s)", table.name, violations[rule.name], rule.name, outcome)
     return table.commit(replace(draft, counts=draft.counts | violations))

@@ -1,14 +1,18 @@
 """The shop's row expectations."""
 
+from collections.abc import Sequence
 from fractions import Fraction
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from smeltery.environment import Environment
-from smeltery.operators.expectations import Rule, judge_rules, store_checked
-from smeltery.plans.silver.layer import open_silver
+from smeltery.operators.expectations import MAX_DROP_RATE, Rule, judge_rules, store_checked
+from smeltery.plans.silver.layer import Silver, open_silver
 from smeltery.plans.silver.lines import LINE_KEY, clean_lines
+from smeltery.session import run_together
+from smeltery.sources.table import Table
 
 PLAUSIBLE_NUMBERS = (
     Rule("positive_quantity", "quantity > 0", "drop"),
@@ -30,7 +34,6 @@ PRODUCT_RULES = (
     Rule("positive_length", "length_cm > 0", "drop"),
     Rule("valid_rating_count", "rating_count >= 0", "drop"),
 )
-MAX_DROP_RATE = Fraction(1, 5)
 
 
 def expect_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,15 +41,41 @@ def expect_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = clean_lines(open_silver(spark, data_dir).raw("order_items"))
     checked = Environment.scratch(spark).table("silver_checked_order_items")
     columns = [*LINE_KEY, "landing_date", "line_total", "warnings"]
-    return checked.read(store_checked(checked, lines, LINE_RULES, columns))
+    return checked.read(store_checked(checked, lines, LINE_RULES, columns, max_drop_rate=Fraction(1)))
 
 
 def violation_rates(spark: SparkSession, data_dir: str, max_drop_rate: Fraction = MAX_DROP_RATE) -> DataFrame:
     """How often each drop rule is broken, and whether it may therefore drop rows or should only warn."""
-    silver = open_silver(spark, data_dir)
-    checks = (
-        (silver.dimension("dates"), DATE_RULES),
-        (silver.dimension("products"), PRODUCT_RULES),
-        (clean_lines(silver.raw("order_items")), PLAUSIBLE_NUMBERS),
-    )
+    checks = _checked_results(open_silver(spark, data_dir)).values()
     return reduce(DataFrame.union, (judge_rules(rows, rules, max_drop_rate) for rows, rules in checks))
+
+
+def guarded_silver_write(spark: SparkSession, data_dir: str, max_drop_rate: Fraction = MAX_DROP_RATE) -> DataFrame:
+    """Store three Silver tables under drop rules that give way when too many rows break them.
+
+    Returns the rows that were offered and those that are stored, by the rules they break.
+    """
+    env = Environment.scratch(spark)
+
+    def write(name: str, rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+        table = env.table(f"silver_{name.removeprefix('silver_')}")
+        store_checked(table, rows, rules, rows.columns, max_drop_rate)
+        return _offered_and_stored(table, rows, rules).select(F.lit(name).alias("table_name"), "*")
+
+    checks = _checked_results(open_silver(spark, data_dir))
+    return reduce(DataFrame.union, run_together(spark, *(partial(write, name, *checks[name]) for name in checks)))
+
+
+def _checked_results(silver: Silver) -> dict[str, tuple[DataFrame, Sequence[Rule]]]:
+    return {
+        "silver_dates": (silver.dimension("dates"), DATE_RULES),
+        "silver_products": (silver.dimension("products"), PRODUCT_RULES),
+        "clean_order_items": (clean_lines(silver.raw("order_items")), PLAUSIBLE_NUMBERS),
+    }
+
+
+def _offered_and_stored(table: Table, offered: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    names = F.concat_ws(",", F.array_sort(F.array(*(F.when(rule.broken, rule.name) for rule in rules))))
+    both = offered.select(names, F.lit(False)).union(table.read().select(names, F.lit(True)))
+    by_rules = both.toDF("broken_rules", "stored").groupBy("broken_rules")
+    return by_rules.agg(F.expr("count_if(NOT stored) AS offered_rows"), F.expr("count_if(stored) AS stored_rows"))

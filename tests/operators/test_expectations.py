@@ -46,6 +46,13 @@ def test_rule_that_too_many_rows_break_only_warns(sizes, max_drop_rate, action):
     assert [rule.action for rule in soften(RULES, sizes, max_drop_rate)] == [action, "warn", "warn"]
 
 
+def test_write_under_a_rule_that_every_row_breaks_drops_only_by_the_other_rules(table, sizes, caplog):
+    stored = store_checked(table, sizes, [Rule("huge", "size <=> 100", "drop"), RULES[0]])
+    assert tuples(table.read()) == [(None, "huge"), (2, "huge"), (3, "huge"), (7, "huge")]
+    assert "5 rows break huge (too many of 5 rows to drop)" in caplog.text
+    assert stored.number == 0 and len(list(Path(table.path, "data").iterdir())) == 1
+
+
 def test_unknown_action_is_refused():
     with pytest.raises(ValueError, match="unknown action"):
         Rule("positive", "size > 0", "ignore")
