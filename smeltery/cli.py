@@ -6,13 +6,14 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
 
 from smeltery import plans
 from smeltery.environment import Environment
 from smeltery.operators.maintenance import RETENTION, compact, describe_commits, expire_versions
+from smeltery.operators.policies import attach_policy
 from smeltery.plans.access.sql import create_table_as, query_as
 from smeltery.plans.bronze.dimensions import refresh_bronze_dimensions
 from smeltery.plans.bronze.orders import ingest_order_extract
@@ -34,6 +35,7 @@ from smeltery.streaming.jobs import STREAM_JOBS, run_stream
 AddCommand = Callable[[str, Callable[..., object]], argparse.ArgumentParser]
 
 DATA_DIR_HELP = "folder with the source tables as <name>.parquet"
+AS_OF_HELP = "read a table at a version number or an ISO time, which is UTC unless it names a zone"
 PRINTED_ROWS = 50
 
 
@@ -90,6 +92,8 @@ def _add_jobs(add_command: AddCommand) -> None:
 
     lines = add_command("bronze-lines", ingest_order_lines)
     lines.add_argument("--files-per-batch", type=int, help="commit after this many files")
+    for job in (nightly, lines):
+        job.add_argument("--allow-new-columns", action="store_true", help="let order line files add columns to Bronze")
     add_command("bronze-dimensions", refresh_bronze_dimensions)
 
     silver = add_command("silver", refresh_silver)
@@ -118,7 +122,7 @@ def _add_table_commands(add_command: AddCommand) -> None:
         command.add_argument("table")
         return command
 
-    add_table_command("history", _print_history)
+    add_table_command("history", _print_history).add_argument("--last", type=int, help="only this many; by default all")
     add_table_command("restore", _restore).add_argument("version", type=int)
     add_table_command("compact", _compact)
 
@@ -129,11 +133,17 @@ def _add_table_commands(add_command: AddCommand) -> None:
     tag.add_argument("column")
     tag.add_argument("tag", metavar="NAME[=VALUE]")
 
+    policy = add_table_command("policy", _attach_policy)
+    policy.add_argument("column")
+    policy.add_argument("kind", choices=["filter", "mask"])
+    policy.add_argument("sql", help="an expression over the columns and the array reader_groups")
+
 
 def _add_readers(add_command: AddCommand) -> None:
     sql = add_command("sql", _run_sql)
     sql.add_argument("statement")
     sql.add_argument("--groups", nargs="*", default=[], help="groups of the reader")
+    sql.add_argument("--as-of", nargs="*", default=[], type=_table_state, metavar="TABLE=WHEN", help=AS_OF_HELP)
     sql.add_argument("--into", metavar="TABLE", help="create or replace this table with the result")
 
     queries = available_queries()
@@ -155,9 +165,10 @@ def _refresh_taxi(env: Environment, data_dir: str) -> None:
     refresh_zone_fares(env, read_raw(env.spark, data_dir, "taxi_trips"))
 
 
-def _print_history(env: Environment, table: str) -> None:
+def _print_history(env: Environment, table: str, last: int | None) -> None:
     """Print the versions of a table, newest first."""
-    describe_commits(env.table(table)).orderBy("version_no", ascending=False).show(PRINTED_ROWS, truncate=False)
+    commits = describe_commits(env.table(table))
+    commits.orderBy("version_no", ascending=False).show(last or commits.count(), truncate=False)
 
 
 def _restore(env: Environment, table: str, version: int) -> None:
@@ -181,12 +192,25 @@ def _tag(env: Environment, table: str, column: str, tag: str) -> None:
     env.table(table).tag(column, {name: value})
 
 
-def _run_sql(env: Environment, statement: str, groups: Sequence[str], into: str | None) -> None:
+def _attach_policy(env: Environment, table: str, column: str, kind: str, sql: str) -> None:
+    """Attach a row filter or a mask, written in SQL, to a column of a table."""
+    attach_policy(env.table(table), column, kind, sql)
+
+
+def _table_state(text: str) -> tuple[str, int | datetime]:
+    table, when = text.split("=")
+    if when.isdigit():
+        return table, int(when)
+    moment = datetime.fromisoformat(when)
+    return table, moment.replace(tzinfo=moment.tzinfo or UTC)
+
+
+def _run_sql(env: Environment, statement: str, groups: Sequence[str], as_of: Sequence[tuple], into: str | None) -> None:
     """Run a SELECT on the tables, through the access policies."""
     if into:
-        create_table_as(env, into, statement, groups)
+        create_table_as(env, into, statement, groups, as_of=dict(as_of))
     else:
-        query_as(env, statement, groups).show(PRINTED_ROWS, truncate=False)
+        query_as(env, statement, groups, as_of=dict(as_of)).show(PRINTED_ROWS, truncate=False)
 
 
 def _run_query(env: Environment, name: str, output: str | None) -> None:

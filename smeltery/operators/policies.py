@@ -2,22 +2,32 @@
 
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
+from fnmatch import fnmatchcase
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from smeltery.operators.merge import merge
+from smeltery.session import small_frame
+from smeltery.sources.table import Table
+from smeltery.sources.versions import SchemaError
+
 ColumnTags = Mapping[str, Mapping[str, str]]
 
+# The name under which the SQL of an attached policy finds the reader's groups, as an array.
+READER_GROUPS = "reader_groups"
+
 
 @dataclass(frozen=True)
 class Named:
-    """Selects one column of one table."""
+    """Selects one column of one table, or of those whose names fit a pattern with ``*``."""
 
     table: str
     column: str
 
     def columns(self, table: str, tags: ColumnTags) -> list[str]:
-        return [self.column] if table == self.table else []
+        return [self.column] if fnmatchcase(table, self.table) else []
 
 
 @dataclass(frozen=True)
@@ -76,9 +86,48 @@ class Policies:
         Filters judge the true values and reach the scan. Whatever the reader does next works on the
         masked values, so filtering or joining on a masked column reveals nothing.
         """
-        rows = rows.where(self.visible(table, groups, tags))
+        return self.masked(rows.where(self.visible(table, groups, tags)), table, groups, tags)
+
+    def masked(self, rows: DataFrame, table: str, groups: Collection[str], tags: ColumnTags | None = None) -> DataFrame:
+        """The second half of :meth:`serve`, for rows that have been filtered."""
         for policy in self.masks:
             if policy.exempt_groups.isdisjoint(groups):
                 for column in policy.on.columns(table, tags or {}):
                     rows = rows.withColumn(column, policy.mask(rows[column]))
         return rows
+
+
+def attach_policy(table: Table, column: str, kind: Literal["filter", "mask"], sql: str) -> None:
+    """Put a column under a row filter or a mask written in SQL, in place of any earlier one of that kind.
+
+    The SQL may use the true values of all columns, and test ``array_contains(reader_groups, 'admins')``.
+    Policies are stored beside the table. So they change no row, and hold for its past versions too.
+    """
+    rows = table.read()
+    if column not in rows.columns:
+        raise SchemaError(f"{table.name} has no column {column}")
+    if kind not in ("filter", "mask"):
+        raise ValueError(f"a policy is a filter or a mask, not a {kind!r}")
+    policy = (column, kind, sql)
+    # Spark analyzes the SQL here, so a faulty policy is refused before it can fail every reader.
+    _apply_sql_policies(rows, [policy], groups=())
+    stored = small_frame(table.spark, [policy], "column_name string, kind string, sql string")
+    merge(_policies_of(table), stored, ["column_name", "kind"])
+
+
+def under_attached_policies(rows: DataFrame, table: Table, groups: Collection[str]) -> DataFrame:
+    """Rows of a table as the policies of :func:`attach_policy` show them to a member of ``groups``."""
+    stored = _policies_of(table)
+    return _apply_sql_policies(rows, stored.read().collect(), groups) if stored.latest().exists else rows
+
+
+def _policies_of(table: Table) -> Table:
+    return Table(table.spark, f"{table.path}/policies")
+
+
+def _apply_sql_policies(rows: DataFrame, policies: Sequence[Sequence[str]], groups: Collection[str]) -> DataFrame:
+    rows = rows.withColumn(READER_GROUPS, F.lit(sorted(groups)).cast("array<string>"))
+    for _, kind, sql in policies:
+        rows = rows.where(sql) if kind == "filter" else rows
+    masks = {column: F.expr(sql) for column, kind, sql in policies if kind == "mask"}
+    return rows.withColumns(masks).drop(READER_GROUPS)

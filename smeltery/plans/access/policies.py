@@ -1,6 +1,7 @@
 """The shop's access policies, and what readers see through them."""
 
 from collections.abc import Collection, Mapping
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,16 +10,26 @@ from pyspark.sql import functions as F
 from smeltery.environment import BRONZE_LINES, FACT_TABLE, GOLD_TABLE
 from smeltery.functions.totals import money_total
 from smeltery.operators.joins import lookup
-from smeltery.operators.policies import ColumnMask, ColumnTags, Named, Policies, RowFilter, Tagged
+from smeltery.operators.policies import (
+    ColumnMask,
+    ColumnTags,
+    Named,
+    Policies,
+    RowFilter,
+    Tagged,
+    under_attached_policies,
+)
 from smeltery.plans.access.groups import accounts, memberships
 from smeltery.plans.gold.daily_revenue import daily_revenue, rebuild_gold, store_gold_inputs
 from smeltery.plans.silver.layer import open_silver
+from smeltery.sources.csv_records import RAW_RECORD
 from smeltery.sources.raw import read_raw
 from smeltery.sources.table import Table
 
 ADMINS = frozenset({"admins"})
 
-# What only admins see: the app channel, the Electronics category, customer ids in Bronze and phone numbers.
+# What only admins see: the app channel, the Electronics category, customer ids in Bronze, the text of
+# malformed records, which may hold any of these, and phone numbers.
 POLICIES = Policies(
     row_filters=(
         RowFilter(Named(BRONZE_LINES, "channel"), lambda channel: channel != "app", ADMINS),
@@ -26,6 +37,7 @@ POLICIES = Policies(
     ),
     masks=(
         ColumnMask(Named(BRONZE_LINES, "customer_id"), lambda _: F.lit("***MASKED***"), ADMINS),
+        ColumnMask(Named("bronze_malformed_*", RAW_RECORD), lambda _: F.lit("***MASKED***"), ADMINS),
         ColumnMask(Tagged("class.phone_number"), lambda _: F.lit("***"), ADMINS),
     ),
 )
@@ -40,10 +52,17 @@ GOLD_TAGS = {"category_name": {"sensitivity": "restricted"}}
 ROLES = {"admin": ADMINS, "analyst": frozenset()}
 
 
-def read_as(table: Table, groups: Collection[str], policies: Policies = POLICIES) -> DataFrame:
-    """A stored table as a member of ``groups`` sees it, under the tags stored with the table."""
-    latest = table.latest()
-    return policies.serve(table.read(latest), table.name, groups, latest.tags)
+def read_as(
+    table: Table, groups: Collection[str], policies: Policies = POLICIES, as_of: int | datetime | None = None
+) -> DataFrame:
+    """A stored table as a member of ``groups`` sees it, under ``policies`` and those attached to the table.
+
+    Every filter judges true values. Today's tags and policies also hold for a read ``as_of`` an earlier
+    version number or time; one that is not readable raises :class:`UnknownVersionError`.
+    """
+    tags = table.latest().tags
+    visible = table.read(table.version_as_of(as_of)).where(policies.visible(table.name, groups, tags))
+    return policies.masked(under_attached_policies(visible, table, groups), table.name, groups, tags)
 
 
 def visibility_by_role(raw_lines: DataFrame, category_revenue: DataFrame) -> DataFrame:

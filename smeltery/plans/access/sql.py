@@ -1,13 +1,24 @@
 """SQL over an environment's tables, seen through the access policies."""
 
-from collections.abc import Collection
+import threading
+from collections.abc import Collection, Mapping
+from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from smeltery.environment import BRONZE_LINES, Environment
-from smeltery.plans.access.policies import read_as
+from smeltery.environment import BRONZE_LINES, FACT_TABLE, Environment
+from smeltery.operators.policies import Policies, attach_policy
+from smeltery.plans.access.policies import POLICIES, read_as
+from smeltery.plans.loads import split_into_loads
+from smeltery.plans.upkeep.time_travel import AFTER_NEW_YEAR, HALF_MONTH_ENDS, LOAD_TIMES, replay_loads
+from smeltery.session import temporary_settings
 from smeltery.sources.raw import read_raw
 
+# The setting that refuses files belongs to the session, so one reader must not restore it under another.
+_ANALYSIS = threading.Lock()
+
 CHANNEL_SUMMARY = """
     WITH channels AS (
         SELECT channel, count(*) AS row_count, count(DISTINCT customer_id) AS customers
@@ -16,36 +27,68 @@ CHANNEL_SUMMARY = """
     )
     SELECT * FROM channels ORDER BY row_count DESC, channel
 """
+EMAILS_BY_REGION = """
+    SELECT region, count(*) AS row_count, count(DISTINCT email) AS emails, min(email) AS least_email
+    FROM bronze_customers
+    GROUP BY region
+"""
+SALES_BY_DAY = """
+    SELECT order_date, count(*) AS line_items, count(DISTINCT order_id) AS orders, sum(line_total) AS revenue
+    FROM silver_order_items
+    GROUP BY order_date
+"""
 
+# Policies as a user would write them, and readers to try them with.
+REGION_FILTER = "array_contains(reader_groups, 'admins') OR region != 'Northmere'"
+CHANNEL_FILTER = "array_contains(reader_groups, 'admins') OR channel != 'app'"
+EMAIL_MASK = """
+    CASE WHEN array_contains(reader_groups, 'support') THEN email
+         WHEN contains(email, '@') THEN '***@' || substring_index(email, '@', -1)
+         ELSE '***' END
+"""
+READERS = {"admin": ["admins"], "agent": ["support"], "analyst": []}
 
-def register_views(env: Environment, groups: Collection[str]) -> list[str]:
+
+def register_views(env: Environment, groups: Collection[str], policies: Policies = POLICIES) -> list[str]:
     """Let ``spark.table`` and ``spark.sql`` find each table by name, as a member of ``groups`` sees it now.
 
     This suits a notebook, whose session has a single reader. Returns the names of the temporary views.
     """
     tables = env.tables()
     for table in tables:
-        read_as(table, groups).createOrReplaceTempView(table.name)
+        read_as(table, groups, policies).createOrReplaceTempView(table.name)
     return [table.name for table in tables]
 
 
-def query_as(env: Environment, statement: str, groups: Collection[str]) -> DataFrame:
+def query_as(
+    env: Environment,
+    statement: str,
+    groups: Collection[str],
+    policies: Policies = POLICIES,
+    as_of: Mapping[str, int | datetime] | None = None,
+) -> DataFrame:
     """Run a SELECT in which every table name stands for what a member of ``groups`` may see of that table.
 
     The names are common table expressions rather than views, so nothing stays behind in the session
-    and readers with different groups cannot get each other's rows.
+    and readers with different groups cannot get each other's rows. A statement that names files instead
+    of a table is refused.
+
+    :param as_of: by table name, an earlier version number or time to read.
     """
-    views = {table.name: read_as(table, groups) for table in env.tables()}
+    as_of = as_of or {}
+    tables = {table.name: table for table in (*env.tables(), *map(env.table, as_of))}
+    views = {name: read_as(table, groups, policies, as_of.get(name)) for name, table in tables.items()}
     if not views:
         raise LookupError(f"there are no tables under {env.root}")
     names = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in views)
     escaped = statement.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
-    return env.spark.sql(f"WITH {names} ({escaped}\n)", **views)
+    with _ANALYSIS, temporary_settings(env.spark, {"spark.sql.runSQLOnFiles": "false"}):
+        return env.spark.sql(f"WITH {names} ({escaped}\n)", **views)
 
 
-def create_table_as(env: Environment, name: str, statement: str, groups: Collection[str]) -> DataFrame:
+def create_table_as(env: Environment, name: str, statement: str, groups: Collection[str], **options) -> DataFrame:
     """Create or replace a table with the result of :func:`query_as`, and return it as stored."""
-    return env.table(name).store(query_as(env, statement, groups))
+    return env.table(name).store(query_as(env, statement, groups, **options))
 
 
 def analyst_channel_summary(spark: SparkSession, data_dir: str, groups: Collection[str] = ()) -> DataFrame:
@@ -53,3 +96,43 @@ def analyst_channel_summary(spark: SparkSession, data_dir: str, groups: Collecti
     env = Environment.scratch(spark)
     env.table(BRONZE_LINES).append(read_raw(spark, data_dir, "raw_order_items"))
     return create_table_as(env, "gold_channel_summary", CHANNEL_SUMMARY, groups)
+
+
+def user_sql_policies(
+    spark: SparkSession,
+    data_dir: str,
+    region_filter: str = REGION_FILTER,
+    email_mask: str = EMAIL_MASK,
+    statement: str = EMAILS_BY_REGION,
+    readers: Mapping[str, Collection[str]] = READERS,
+) -> DataFrame:
+    """What one statement gives each reader of the customers, under a filter and a mask that a user wrote in SQL."""
+    env = Environment.scratch(spark)
+    customers = env.table("bronze_customers")
+    customers.replace(read_raw(spark, data_dir, "raw_customers"))
+    attach_policy(customers, "region", "filter", region_filter)
+    attach_policy(customers, "email", "mask", email_mask)
+    seen = (query_as(env, statement, readers[name]).select(F.lit(name).alias("reader_name"), "*") for name in readers)
+    return reduce(DataFrame.union, seen)
+
+
+def sql_on_past_versions(
+    spark: SparkSession,
+    data_dir: str,
+    groups: Collection[str] = (),
+    version_no: int = 3,
+    moment: datetime = AFTER_NEW_YEAR,
+) -> DataFrame:
+    """A reader's daily sales at an earlier version, at an earlier time and now, all under today's channel filter."""
+    env = Environment.scratch(spark)
+    loads = split_into_loads(read_raw(spark, data_dir, "raw_order_items"), HALF_MONTH_ENDS)
+    fact = replay_loads(loads, LOAD_TIMES, env.table(FACT_TABLE))
+    attach_policy(fact, "channel", "filter", CHANNEL_FILTER)
+
+    def read(name: str, as_of: int | datetime | None) -> DataFrame:
+        number = fact.version_as_of(as_of).number
+        sales = query_as(env, SALES_BY_DAY, groups, as_of={fact.name: number})
+        figures = sales.drop("order_date").columns
+        return sales.select(F.lit(name).alias("read_name"), "order_date", F.lit(number).alias("version_no"), *figures)
+
+    return read("version", version_no).union(read("timestamp", moment)).union(read("current", None))

@@ -1,10 +1,15 @@
+from datetime import UTC, datetime
+
 import pytest
+from pyspark.errors import AnalysisException
 
-from smeltery.environment import BRONZE_LINES
+from smeltery.environment import BRONZE_LINES, Environment
+from smeltery.operators.policies import Named, Policies, RowFilter, attach_policy
 from smeltery.plans.access.groups import groups_of
 from smeltery.plans.access.policies import channel_row_filter, tag_mask_phones
 from smeltery.plans.access.sql import query_as, register_views
 from smeltery.sources.raw import read_raw
+from smeltery.sources.table import UnknownVersionError
 from tests.comparison import assert_same_rows, tuples
 from tests.tables import RAW_LINES, raw_line
 
@@ -33,6 +38,41 @@ def test_sql_cannot_probe_a_masked_column(shop):
     assert tuples(query_as(shop, probe, ["analysts"])) == []
 
 
+@pytest.mark.parametrize(
+    "probe", ["SELECT * FROM {}", "SELECT (SELECT max(customer_id) FROM {})", "SELECT * FROM IDENTIFIER('{}')"]
+)
+def test_sql_cannot_go_around_the_policies_by_naming_files(spark, shop, probe):
+    statement = probe.format(f"parquet.`{shop.table(BRONZE_LINES).path}/data/*`")
+    with pytest.raises(AnalysisException, match="TABLE_OR_VIEW_NOT_FOUND"):
+        query_as(shop, statement, groups=[])
+    assert not spark.sql(statement).isEmpty()
+
+
+def test_sql_obeys_the_policies_it_is_given(shop):
+    policies = Policies([RowFilter(Named(BRONZE_LINES, "order_id"), lambda order_id: order_id > 1)])
+    assert tuples(query_as(shop, "SELECT order_id FROM bronze_order_items", [], policies)) == [(2,), (3,)]
+
+
+def test_attached_policies_judge_true_values_and_hold_for_the_past(spark, shop, frame):
+    lines, statement = shop.table(BRONZE_LINES), "SELECT order_id, channel FROM bronze_order_items"
+    lines.append(frame([raw_line(4, channel="app")], RAW_LINES))
+    attach_policy(lines, "channel", "filter", "false")
+    attach_policy(lines, "channel", "filter", "channel = 'app'")
+    attach_policy(lines, "channel", "mask", "IF(array_contains(reader_groups, 'sales'), channel, '?')")
+    reopened = Environment(spark, shop.root)
+    assert tuples(query_as(reopened, statement, ["admins", "sales"])) == [(2, "app"), (4, "app")]
+    assert tuples(query_as(reopened, statement, ["admins"], as_of={BRONZE_LINES: 0})) == [(2, "?")]
+    assert tuples(query_as(reopened, statement, ["sales"])) == []
+    with pytest.raises(AnalysisException):
+        attach_policy(lines, "channel", "filter", "no_such_column = 1")
+
+
+@pytest.mark.parametrize("as_of", [5, datetime(2020, 1, 1, tzinfo=UTC)])
+def test_sql_on_a_state_that_never_was_is_refused(shop, as_of):
+    with pytest.raises(UnknownVersionError):
+        query_as(shop, "SELECT * FROM bronze_order_items", [], as_of={BRONZE_LINES: as_of})
+
+
 def test_views_give_tables_their_names_in_the_session(spark, shop):
     assert register_views(shop, groups=[]) == [BRONZE_LINES]
     try:
