@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smeltery.operators.graph import shortest_paths
-from smeltery.operators.joins import lookup, matching, not_matching
+from smeltery.operators.joins import fan_out, lookup, matching, not_matching
 from smeltery.sources.raw import read_raw
+from smeltery.sources.scratch import materialize_measured
 
 
 def memberships(direct: DataFrame) -> DataFrame:
@@ -15,7 +16,7 @@ def memberships(direct: DataFrame) -> DataFrame:
     """
     nested = matching(direct, group_names(direct), "member_name")
     above = shortest_paths(nested.selectExpr("member_name AS source", "group_name AS target"))
-    inherited = direct.join(above, F.col("group_name") == F.col("source"))
+    inherited = fan_out(direct, above.withColumnRenamed("source", "group_name"), "group_name")
     paths = direct.selectExpr("member_name", "group_name", "1 AS hops").union(
         inherited.selectExpr("member_name", "target", "hops + 1")
     )
@@ -23,6 +24,29 @@ def memberships(direct: DataFrame) -> DataFrame:
     return others.groupBy("member_name", "group_name").agg(F.min("hops").alias("hops"))
 
 
+def memberships_over_time(periods: DataFrame) -> DataFrame:
+    """Direct and indirect memberships, each from ``valid_from`` until before ``valid_to``, if it has ended.
+
+    A chain of groups holds only while all its links do. The periods of one pair may overlap.
+    """
+    lasts = "member_name != group_name AND (valid_from < valid_to) IS NOT FALSE"
+    found, size = materialize_measured(periods.where(lasts).distinct(), rows=F.count("*"))
+    links = found.selectExpr(
+        "member_name AS group_name", "group_name AS above", "valid_from AS since", "valid_to AS until"
+    )
+    known = found
+    while size["rows"]:
+        chains = fan_out(found, links, "group_name").selectExpr(
+            "member_name",
+            "above AS group_name",
+            "greatest(valid_from, since) AS valid_from",
+            "least(valid_to, until) AS valid_to",
+        )
+        found, size = materialize_measured(chains.where(lasts).subtract(known), rows=F.count("*"))
+        known = known.union(found)
+    return known
+
+
 def groups_of(direct: DataFrame, principal: str) -> frozenset[str]:
     """All groups that one user or service is in, as the access policies want them."""
     own = memberships(direct).where(F.col("member_name") == principal)

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from smeltery.operators.dedup import keep_least
 from smeltery.operators.joins import fan_out, lookup, lookup_all, matching, not_matching
-from smeltery.operators.windows import as_of, hot_key_slices
+from smeltery.operators.windows import as_of
 from smeltery.plans.access.audit import grant_changes, grants_in_force, successful, unique_events
-from smeltery.plans.access.groups import group_names, memberships
+from smeltery.plans.access.groups import group_names, memberships, memberships_over_time
 from smeltery.sources.raw import read_raw
 from smeltery.sources.scratch import materialize
 
@@ -22,10 +22,10 @@ def privileges_per_account(grants: DataFrame, direct: DataFrame) -> DataFrame:
     return nearest.selectExpr("member_name AS principal", "object_name", "privilege", "grantee AS granted_to", "hops")
 
 
-def ungranted_reads(events: DataFrame, direct: DataFrame) -> DataFrame:
-    """The successful reads at whose time neither the reader nor one of their groups held SELECT on the table.
+def ungranted_reads(events: DataFrame, periods: DataFrame, owners: DataFrame) -> DataFrame:
+    """The successful reads at whose time neither the reader nor a group they were then in held SELECT on the table.
 
-    The directory has no history, so today's memberships stand for those at the time of the read.
+    ``by_owner`` says whether the reader or such a group owns the table, its schema or its catalog.
     """
     done = successful(events, "readTable").dropna(subset=["principal", "object_name"])
     reads = unique_events(done, "principal", "object_name", "event_time")
@@ -33,18 +33,32 @@ def ungranted_reads(events: DataFrame, direct: DataFrame) -> DataFrame:
     state = F.expr("struct(event_time, event_id, action_name = 'grant' AS granted) AS state")
     states = materialize(grant_changes(events).where("privilege = 'SELECT'").select(right, "event_time", state))
 
-    routes = _per_grantee(reads, direct).select("event_id", "event_time", right)
-    questions = materialize(matching(routes, states, "right"))
-    slice_no = hot_key_slices(questions.unionByName(states, allowMissingColumns=True), "right", "event_time")
-    covered = as_of(questions, states, "right", "event_time", "state", slice_no).where("state.granted")
-    return not_matching(reads, covered, "event_id")
+    then = "valid_from <= event_time AND (event_time < valid_to) IS NOT FALSE"
+    routes = _per_grantee(reads, memberships_over_time(periods), then)
+    questions = materialize(matching(routes.select("event_id", "event_time", right), states, "right"))
+    covered = as_of(questions, states, "right", "event_time", "state").where("state.granted")
 
+    scope = F.explode(F.array("object_name", *(F.substring_index("object_name", ".", depth) for depth in (1, 2))))
+    owned = owners.selectExpr("object_name AS scope", "lower(owner_name) AS holder")
+    scopes = routes.select("event_id", F.lower("grantee").alias("holder"), scope.alias("scope"))
+    claims = matching(scopes, owned, "scope", "holder")
+    by_owner = claims.select("event_id", F.lit(True).alias("by_owner")).distinct()
+    return lookup(not_matching(reads, covered, "event_id"), by_owner, "event_id").fillna({"by_owner": False})
 
-def _per_grantee(reads: DataFrame, direct: DataFrame) -> DataFrame:
-    """Each read once per ``grantee`` whose privileges its ``principal`` has: themselves and all their groups."""
-    groups = memberships(direct).selectExpr("member_name AS principal", "group_name AS grantee")
-    through_groups = lookup_all(reads, groups, "principal").where("grantee IS NOT NULL")
-    return through_groups.unionByName(reads.withColumn("grantee", F.col("principal")))
+
+def _per_grantee(reads: DataFrame, members: DataFrame, applies: str = "true") -> DataFrame:
+    """Each read once per ``grantee`` whose privileges its ``principal`` has: themselves and their groups."""
+    groups = members.withColumnsRenamed({"member_name": "principal", "group_name": "grantee"})
+    through_groups = lookup_all(reads, groups, "principal").where("grantee IS NOT NULL").where(applies)
+    return through_groups.select(*reads.columns, "grantee").union(reads.withColumn("grantee", F.col("principal")))
+
+
+def _held_since(changes: DataFrame) -> DataFrame:
+    """Per object and grantee, the time of the first grant after the last revoke. Repeating a grant is no new start."""
+    position, key = F.struct("event_time", "event_id"), ("object_name", "grantee")
+    revokes = changes.where("action_name = 'revoke'").groupBy(*key).agg(F.max(position).alias("revoked"))
+    standing = lookup(changes, revokes, *key).where(F.isnull("revoked") | (position > F.col("revoked")))
+    return standing.groupBy(*key).agg(F.min("event_time").alias("held_since"))
 
 
 def effective_privileges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,19 +68,21 @@ def effective_privileges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unused_grants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The SELECT grants that could be revoked: neither the grantee nor a member has read the table since."""
+    """The SELECT grants that could be revoked: neither the grantee nor a member has read the table while it held."""
     events = read_raw(spark, data_dir, "audit_events")
-    last_read = F.max("event_time").alias("event_time")
+    last_read, key = F.max("event_time").alias("event_time"), ("object_name", "grantee")
     reads = successful(events, "readTable").groupBy("principal", "object_name").agg(last_read)
-    uses = _per_grantee(reads, read_raw(spark, data_dir, "group_members")).groupBy("object_name", "grantee")
+    uses = _per_grantee(reads, memberships(read_raw(spark, data_dir, "group_members"))).groupBy(*key).agg(last_read)
     grants = grants_in_force(events).where("privilege = 'SELECT'").drop("privilege")
-    judged = lookup(grants, uses.agg(last_read), "object_name", "grantee")
-    return judged.where("event_time IS NULL OR event_time < granted_at").drop("event_time")
+    held = lookup(grants, _held_since(grant_changes(events).where("privilege = 'SELECT'")), *key)
+    return lookup(held, uses, *key).where("event_time IS NULL OR event_time < held_since").drop("event_time")
 
 
 def reads_without_grant(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Who read which table without a logged grant. Owners and admins can, so a revoke does not stop them."""
-    reads = ungranted_reads(read_raw(spark, data_dir, "audit_events"), read_raw(spark, data_dir, "group_members"))
-    return reads.groupBy("principal", "object_name").agg(
-        F.count("*").alias("read_count"), F.max("event_time").alias("last_read_at")
+    """Who read which table without a logged grant, and how often as an owner, whom a revoke does not stop."""
+    sources = (read_raw(spark, data_dir, name) for name in ("audit_events", "membership_periods", "object_owners"))
+    return ungranted_reads(*sources).groupBy("principal", "object_name").agg(
+        F.count("*").alias("read_count"),
+        F.count_if("by_owner").alias("owner_reads"),
+        F.max("event_time").alias("last_read_at"),
     )

@@ -41,6 +41,7 @@ CATEGORIES = ["elec", "BKS", " toy "]
 PRINCIPALS = ["ada", "bo", "cy", "loader"]
 GROUPS = ["admins", "analysts", "staff", "everyone"]
 TABLES = ["shop.bronze.lines", "shop.bronze.people", "shop.silver.lines", "shop.gold.revenue", "shop.gold.churn"]
+OWNERS = [("shop.gold", "ANALYSTS"), ("shop.bronze.lines", "cy"), ("shop.bronze.lines", "cy"), ("shop", None)]
 
 
 def write_tables(folder: Path, **rows: Sequence[tuple]) -> str:
@@ -84,7 +85,8 @@ def odd_rows(seed: int = 1) -> dict[str, list[tuple]]:
         "taxi_trips": maker.trips(),
         "audit_events": maker.audit_events(),
     }
-    return {name: maker.with_copies(own) for name, own in rows.items()} | {"group_members": maker.memberships()}
+    tables = {name: maker.with_copies(own) for name, own in rows.items()} | {"group_members": maker.memberships()}
+    return tables | {"membership_periods": maker.with_copies(maker.membership_periods()), "object_owners": OWNERS}
 
 
 class OddRows(random.Random):
@@ -237,3 +239,6 @@ class OddRows(random.Random):
         nesting = [("analysts", "staff"), ("staff", "everyone"), ("everyone", "analysts"), ("staff", "staff")]
         to_admins = [("loader", "robots"), ("robots", "operations"), ("operations", "admins")]
         return [*nesting, *to_admins, ("ada", "admins"), ("ada", "staff"), ("bo", "analysts"), ("cy", "Admins")]
+
+    def membership_periods(self) -> list[tuple]:
+        return [(*pair, self.moment(), self.pick([self.moment()], odd_share=0.4)) for pair in self.memberships() * 2]
