@@ -65,16 +65,21 @@ def scd2_add_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_by_category_at_sale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue by the category that each product had on the day it was sold.
 
-    Unlike Gold, these figures stay the same when a product later moves. ``listed`` is false for products
-    that no export listed on that day.
+    Unlike Gold, these figures stay the same when a product later moves. Until the first snapshot, the earlier
+    export ``raw_products`` holds. ``listed`` is false for products that no export listed on that day.
     """
-    silver = open_silver(spark, data_dir)
-    period = F.struct("start_at", "end_at", folded("category_code").alias("category_code"))
+    silver, snapshots = open_silver(spark, data_dir), read_raw(spark, data_dir, "product_snapshots")
+    first_snapshot = snapshots.where("product_id IS NOT NULL").agg(F.min("snapshot_date")).first()[0]
+    opening = silver.assortment().products.withColumn("end_at", F.lit(first_snapshot).cast("date"))
+    later = product_history(snapshots).withColumn("category_code", folded("category_code"))
     # A product has one period per export at most, so its history fits one row.
-    by_product = product_history(read_raw(spark, data_dir, "product_snapshots")).groupBy("product_id")
-    histories = by_product.agg(F.collect_list(period).alias("periods"))
+    by_product = later.select("product_id", "start_at", "end_at", "category_code").unionByName(
+        opening.select("product_id", "end_at", "category_code"), allowMissingColumns=True
+    )
+    period = F.struct("start_at", "end_at", "category_code")
+    histories = by_product.groupBy("product_id").agg(F.collect_list(period).alias("periods"))
     lines = silver.lines("product_id", "order_date", "line_total").where("order_date IS NOT NULL")
-    then = F.expr("get(filter(periods, p -> p.start_at <= order_date AND (order_date < p.end_at) IS NOT FALSE), 0)")
+    then = F.expr("get(filter(periods, p -> (p.start_at <= order_date AND order_date < p.end_at) IS NOT FALSE), 0)")
     placed = lookup(lines, histories, "product_id").withColumn("period", then)
     coded = placed.selectExpr(
         "trunc(order_date, 'month') AS order_month",
