@@ -1,5 +1,7 @@
 """Expected taxi fares: a meter tariff learned from distance and time, corrected per zone."""
 
+import math
+import sys
 from datetime import date
 
 from pyspark.ml.regression import LinearRegression
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 from smeltery.operators.joins import lookup
 from smeltery.operators.regression import fit_linear
 from smeltery.sources.raw import read_raw
-from smeltery.sources.scratch import materialize, materialize_measured
+from smeltery.sources.scratch import materialize
 
 TRAINING_END = date(2026, 1, 18)
 ZONES = ("pickup_zip", "dropoff_zip")
@@ -19,55 +21,66 @@ USABLE = """
     AND greatest(trip_distance, fare_amount) < double('inf')
 """
 
-# Beyond these a reading is a fault of the meter, not a trip.
-MAX_MINUTES = 180
-MAX_MILES = 1000
-# A fare this many times above or below the median for its distance is a slip, such as a shifted point.
-MAX_FARE_RATIO = 4
+# A duration that is this many times too long or too short for its distance is believed by half.
+HALF_BELIEF_RATIO = 8
 # A zone's own correction counts half when the zone has this many trips.
 HALF_TRUST_TRIPS = 20
 
 
 def predict_fares(training: DataFrame, trips: DataFrame) -> DataFrame:
-    """The trips with a ``predicted_fare`` learned from the training trips; 0 if there is nothing to learn from."""
-    examples, found = materialize_measured(_plausible(training), trips=F.count("*"))
-    if not found["trips"]:
+    """The trips with a ``predicted_fare`` learned from all training trips; 0 if there is nothing to learn from.
+
+    No trip is left out. One weighs less the further its fare is from what its distance usually costs, as with
+    a shifted point. Errors grow with the distance, so in the tariff long trips weigh less too.
+    """
+    # With one mile added for the base fare and for getting in, fares and minutes are roughly proportional to this.
+    length = 1 + F.col("trip_distance")
+    rates = (F.percentile_approx(reading / length, 0.5) for reading in (F.col("fare_amount"), _minutes()))
+    usual_fare, usual_minutes = training.agg(*rates).first()
+    if not usual_fare:
         return trips.withColumn("predicted_fare", F.lit(0.0))
 
-    tariff = LinearRegression(labelCol="fare_amount", regParam=1e-3, solver="normal")
-    metered = fit_linear(tariff, examples, _meter_readings())
+    oddness = F.log("fare_amount") - F.log(length) - math.log(usual_fare)
+    examples = training.withColumn("weight", F.exp(-oddness * oddness))
+    tariff = LinearRegression(labelCol="fare_amount", weightCol="weight", regParam=1e-3, solver="normal")
+    scaled = examples.withColumn("weight", F.col("weight") / length / length)
+    metered = fit_linear(tariff, scaled, _meter_readings((usual_minutes or 1.0) * length))
     examples, trips = examples.withColumn("predicted_fare", metered), trips.withColumn("predicted_fare", metered)
     for zone in ZONES:
         corrections = materialize(_zone_corrections(examples, zone))
         examples, trips = _corrected(examples, corrections, zone), _corrected(trips, corrections, zone)
-    return trips.withColumn("predicted_fare", F.greatest("predicted_fare", F.lit(0.0)))
+    finite = F.least("predicted_fare", F.lit(sys.float_info.max))
+    return trips.withColumn("predicted_fare", F.greatest(finite, F.lit(0.0)))
 
 
-def _plausible(trips: DataFrame) -> DataFrame:
-    banded = trips.where(F.col("trip_distance") <= MAX_MILES).withColumn("band", F.floor(2 * F.log2("trip_distance")))
-    medians = banded.groupBy("band").agg(F.percentile_approx("fare_amount", 0.5, 200).alias("median_fare"))
-    ratio = F.col("fare_amount") / F.col("median_fare")
-    near_median = ratio.between(1 / MAX_FARE_RATIO, MAX_FARE_RATIO)
-    return lookup(banded, medians, "band").where(near_median).select(*trips.columns)
+def _minutes() -> Column:
+    """Null for a trip that does not end after it starts."""
+    minutes = F.expr("CAST(dropoff_time - pickup_time AS bigint) / 60")
+    return F.when(minutes > 0, minutes)
 
 
-def _meter_readings() -> list[Column]:
-    """Miles and minutes. A trip without a credible duration gets a base fare and a rate per mile of its own."""
-    miles = F.least("trip_distance", F.lit(MAX_MILES))
-    minutes = F.expr("CAST(dropoff_time - pickup_time AS bigint) / 60")
-    timed = (minutes > 0) & (minutes <= MAX_MINUTES)
-    untimed = F.when(timed, 0.0).otherwise(1.0)
-    return [miles, F.when(timed, minutes).otherwise(0.0), untimed, untimed * miles]
+def _meter_readings(usual_minutes: Column) -> list[Column]:
+    """Miles and minutes. As far as its duration is not believed, a trip gets another base fare and rate per mile."""
+    doubt = F.pow((F.log(_minutes()) - F.log(usual_minutes)) / math.log(HALF_BELIEF_RATIO), 8)
+    belief, miles = F.zeroifnull(F.pow(0.5, doubt)), F.col("trip_distance")
+    return [miles, belief * F.zeroifnull(_minutes()), 1 - belief, (1 - belief) * miles]
 
 
 def _zone_corrections(examples: DataFrame, zone: str) -> DataFrame:
-    """Per zone, the line that best explains the error by the prediction. A flat fare has a slope of -1."""
-    error = F.col("fare_amount") - F.col("predicted_fare")
+    """Per zone, the weighted line that best explains the error by the prediction. A flat fare has a slope of -1."""
+    prediction = F.col("predicted_fare")
+    error, weight = F.col("fare_amount") - prediction, F.col("weight") / F.pow(1 + F.col("trip_distance"), 2)
+
+    def mean(*factors: Column) -> Column:
+        return F.try_divide(F.sum(math.prod(factors, start=weight)), F.sum(weight))
+
+    covariance = mean(error, prediction) - mean(error) * mean(prediction)
+    variance = mean(prediction, prediction) - mean(prediction) * mean(prediction)
     return examples.groupBy(zone).agg(
-        (F.count("*") / (F.count("*") + HALF_TRUST_TRIPS)).alias("trust"),
-        F.avg(error).alias("mean_error"),
-        F.avg("predicted_fare").alias("mean_prediction"),
-        (F.covar_pop(error, "predicted_fare") / (F.var_pop("predicted_fare") + 1)).alias("slope"),
+        (F.sum("weight") / (F.sum("weight") + HALF_TRUST_TRIPS)).alias("trust"),
+        mean(error).alias("mean_error"),
+        mean(prediction).alias("mean_prediction"),
+        F.try_divide(covariance, variance + 1).alias("slope"),
     )
 
 

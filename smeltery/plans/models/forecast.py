@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from smeltery.functions.totals import money_or_zero
@@ -10,19 +10,23 @@ from smeltery.plans.reports.revenue import daily_category_revenue
 from smeltery.sources.scratch import materialize
 
 FORECAST_START = date(2026, 1, 11)
-HISTORY_WEEKS = 10
-RECENT_WEEKS = 4
-MAX_WEEKLY_GROWTH = 0.05
+# The weeks after which a day counts half, in the quick view of the level and in the steady one.
+QUICK_HALF_LIFE = 2
+STEADY_HALF_LIFE = 8
+# The distances, in weeks, over which growth is measured.
+GROWTH_LAGS = (1, 2, 3, 4, 6, 8, 13)
+# Growth counts half if it rests on this many comparisons.
+HALF_TRUST_SLOPES = 50
 
 
 def forecast_daily_revenue(daily: DataFrame, start: date, days: int) -> DataFrame:
     """Actual and forecast revenue per category for ``days`` days from ``start``, learned from earlier days only.
 
-    The forecast averages two views of the same weekday. The mean of the recent weeks follows a change
-    of level quickly. The median of a longer history, with old weeks scaled up by the shop's growth,
-    ignores sales peaks and single huge orders.
+    The forecast averages two views of the same weekday. Both weigh every earlier day, less the older it is.
+    A mean whose weights fade fast follows a change of level quickly. A median whose weights fade slowly,
+    with old weeks scaled up by the shop's growth, ignores sales peaks and single huge orders.
     """
-    span = F.sequence(F.lit(start - timedelta(weeks=HISTORY_WEEKS)), F.lit(start + timedelta(days=days - 1)))
+    span = F.sequence("since", F.lit(start + timedelta(days=days - 1)))
     earlier = daily.where(F.col("order_date") < start)
     categories = earlier.groupBy("category_name").agg(F.min("order_date").alias("since"))
     every_day = (
@@ -36,13 +40,16 @@ def forecast_daily_revenue(daily: DataFrame, start: date, days: int) -> DataFram
             }
         )
     )
-    history = every_day.where("week < 0 AND order_date >= since").withColumn("revenue", F.col("revenue").cast("double"))
-    growth = _weekly_growth(history)
+    history = every_day.where("week < 0").withColumn("revenue", F.col("revenue").cast("double"))
+    # The trend levels off with distance, so that it stays finite over any length of history.
+    horizon = 2 * STEADY_HALF_LIFE
+    trend = F.exp(_weekly_growth(history) * horizon * F.tanh(F.col("week") / horizon))
+    quick = _fading(QUICK_HALF_LIFE)
     weekdays = history.groupBy("category_name", "weekday").agg(
-        F.avg(F.when(F.col("week") >= -RECENT_WEEKS, F.col("revenue"))).alias("recent"),
-        F.median(F.col("revenue") * F.exp(-growth * F.col("week"))).alias("typical"),
+        (F.sum(quick * F.col("revenue")) / F.sum(quick)).alias("recent"),
+        _steady_median(F.col("revenue") / trend).alias("typical"),
     )
-    forecast = (F.col("recent") + F.col("typical") * F.exp(growth * F.col("week"))) / 2
+    forecast = (F.col("recent") + F.col("typical") * trend) / 2
     return (
         every_day.where("week >= 0")
         .join(weekdays, ["category_name", "weekday"], "left")
@@ -59,9 +66,18 @@ def _weekly_growth(history: DataFrame) -> float:
     """The median change of log revenue per week between like weekdays, over all categories."""
     like_days = Window.partitionBy("category_name", "weekday").orderBy("week")
     level = F.log("revenue")
-    slopes = F.array(*((level - F.lag(level, weeks).over(like_days)) / weeks for weeks in range(1, HISTORY_WEEKS)))
-    median = history.select(slopes.alias("slopes")).select(F.explode("slopes").alias("slope")).agg(F.median("slope"))
-    return max(-MAX_WEEKLY_GROWTH, min(MAX_WEEKLY_GROWTH, median.first()[0] or 0.0))
+    slopes = F.array(*((level - F.lag(level, weeks).over(like_days)) / weeks for weeks in GROWTH_LAGS))
+    compared = history.select("week", slopes.alias("slopes")).select("week", F.explode("slopes").alias("slope"))
+    median, count = compared.agg(_steady_median(F.col("slope")), F.count("slope")).first()
+    return (median or 0.0) * count / (count + HALF_TRUST_SLOPES)
+
+
+def _fading(half_life: int) -> Column:
+    return F.pow(2, F.col("week") / half_life)
+
+
+def _steady_median(value: Column) -> Column:
+    return F.percentile(value, 0.5, F.ceil(1e9 * _fading(STEADY_HALF_LIFE)) + 1)
 
 
 def forecast_category_revenue(

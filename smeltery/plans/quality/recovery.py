@@ -3,21 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from smeltery.functions.text import alphanumeric_code, ascii_folded
+from smeltery.functions.number_words import spelled_number
+from smeltery.functions.text import alphanumeric_code
 from smeltery.functions.totals import count_total, money_total
 from smeltery.operators.dedup import top_per_key
 from smeltery.operators.joins import lookup, matching, not_matching
 from smeltery.plans.silver.layer import open_silver
 from smeltery.plans.silver.lines import clean_lines
 
-# The English words for 1 to 12, in order.
-NUMBER_WORDS = ["one", "two", "three", "four", "five", "six", "seven", "eight", "nine", "ten", "eleven", "twelve"]
-
 
 def with_spelled_quantities(raw: DataFrame) -> DataFrame:
-    """The raw or quarantined rows whose quantity is a number word, with digits in its place."""
-    number = F.array_position(F.lit(NUMBER_WORDS), ascii_folded("quantity"))
-    return raw.where(number > 0).withColumn("quantity", number.cast("string"))
+    """The raw or quarantined rows whose quantity is spelled out, with digits in its place."""
+    return raw.withColumn("quantity", spelled_number("quantity").cast("string")).where("quantity IS NOT NULL")
 
 
 def recover_spelled_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
