@@ -45,9 +45,10 @@ def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None
 
 
 def assert_same_rows(actual: pa.Table | DataFrame, expected: pa.Table | DataFrame) -> None:
-    """Same columns and same rows, each in any order. Doubles may differ by rounding; all else is exact."""
+    """Same columns, kinds of types and rows, each in any order. Doubles may differ by rounding; all else is exact."""
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
     assert sorted(actual.column_names) == sorted(expected.column_names)
+    assert _kinds(actual) == _kinds(expected)
     assert actual.num_rows == expected.num_rows
     exact_first = sorted(actual.column_names, key=lambda name: pa.types.is_floating(actual.schema.field(name).type))
     for got, wanted in zip(_sorted_rows(actual, exact_first), _sorted_rows(expected, exact_first), strict=True):
@@ -60,6 +61,17 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, selected.collect()), key=_order)
 
 
+def _kinds(rows: pa.Table) -> dict[str, str]:
+    """The types, less the widths of integers and decimals, which the two engines derive by different rules."""
+
+    def kind(own: pa.DataType) -> str:
+        if pa.types.is_integer(own) or pa.types.is_decimal(own):
+            return f"exact with {getattr(own, 'scale', 0)} decimals"
+        return f"list of {kind(own.value_type)}" if pa.types.is_list(own) else str(own)
+
+    return {column.name: kind(column.type) for column in rows.schema}
+
+
 def _sorted_rows(rows: pa.Table, columns: list[str]) -> list[tuple]:
     return sorted(zip(*(rows[name].to_pylist() for name in columns), strict=True), key=_order)
 
