@@ -16,13 +16,15 @@ INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q ruby s samp small span "
     "strike strong sub sup time tt u var".split()
 )
-UNREAD = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+UNREAD = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 PARAGRAPH = frozenset(
     "address blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre summary ul".split()
 )
 FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 # The open elements that a start tag closes. A paragraph is closed by any element that is not inline.
-CLOSES = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+CLOSES = {tag: group for group in ({"li"}, {"dd", "dt"}, {"td", "th"}) for tag in group} | {"tr": {"td", "th", "tr"}}
 # Words in a class, an id or a role that mark an element as no part of the article.
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary consent "

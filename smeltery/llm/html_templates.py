@@ -25,7 +25,9 @@ from smeltery.operators.joins import lookup
 from smeltery.sources.scratch import materialize
 
 NUMBERS = pa.list_(pa.int64())
-OUTLINE = pa.schema({"host": pa.string(), "tokens": NUMBERS, "counts": pa.map_(pa.int64(), pa.int64()), "blocks": pa.list_(NUMBERS)})
+OUTLINE = pa.schema(
+    {"host": pa.string(), "tokens": NUMBERS, "counts": pa.map_(pa.int64(), pa.int64()), "blocks": pa.list_(NUMBERS)}
+)
 USAGE = ("pages", "containers", "chars", "link_chars")
 FILLING = pa.schema({"host": pa.string(), "slot": pa.int64(), **dict.fromkeys(USAGE, pa.int64())})
 
@@ -54,7 +56,7 @@ def deduce_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.
     # Texts that merely tend to appear together, such as a quoted passage, are no template without markup.
     members = frequent(vectors).groupBy("host", "vector").agg(F.collect_list("token").alias("tokens"))
     members = members.where("exists(tokens, token -> token % 2 = 0)").withColumn("token", F.explode("tokens"))
-    classes = members.groupBy("host").agg(F.map_from_entries(F.collect_list(F.struct("token", "vector"))).alias("classes"))
+    classes = members.groupBy("host").agg(F.expr("map_from_entries(collect_list(struct(token, vector))) AS classes"))
     classes = join_side(classes, "size(classes)")
 
     fillings = outlines.drop("counts").join(classes, "host").mapInArrow(_fillings, from_arrow_schema(FILLING))
@@ -78,7 +80,8 @@ def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
     @F.arrow_udf("string")
     def article(htmls: pa.Array, classes: pa.Array, slots: pa.Array) -> pa.Array:
         rows = ((value.as_py() for value in row) for row in zip(htmls, classes, slots, strict=True))
-        return pa.array([main_text(Page(html or ""), dict(kinds or ()), dict(usage or ())) for html, kinds, usage in rows])
+        texts = [main_text(Page(html or ""), dict(kinds or ()), dict(usage or ())) for html, kinds, usage in rows]
+        return pa.array(texts, pa.string())
 
     hosted = pages.drop("text").select(F.struct("*").alias("page"), url_host(F.col("url")).alias("host"))
     covered = lookup(hosted, join_side(templates, "size(classes) + size(slots)"), "host")
@@ -121,7 +124,8 @@ def main_text(page: Page, classes: Mapping[int, int], slots: Mapping[int, list[i
     blocks = _content(page)
     placed, own_usage = _fill(page.tokens, map(_measures, blocks), classes)
     usage = {**own_usage, **slots}
-    free = [(block, slot) for block, (slot, is_fixed) in zip(blocks, placed, strict=True) if not (is_fixed and slot in slots)]
+    fixed = {slot for slot, is_fixed in placed if is_fixed and slot in slots}
+    free = [(block, slot) for block, (slot, _) in zip(blocks, placed, strict=True) if slot not in fixed]
     # If a host shows one article on all its pages, that article looks like template.
     free = free or [(block, slot) for block, (slot, _) in zip(blocks, placed, strict=True) if block.element.article]
     if not free:
@@ -180,7 +184,8 @@ def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in batch.to_pylist():
             page = Page(row["html"])
             blocks = list(map(_measures, _content(page)))
-            outlines.append({"host": row["host"], "tokens": page.tokens, "counts": Counter(page.tokens), "blocks": blocks})
+            outline = row["host"], page.tokens, Counter(page.tokens), blocks
+            outlines.append(dict(zip(OUTLINE.names, outline, strict=True)))
         yield pa.RecordBatch.from_pylist(outlines, OUTLINE)
 
 

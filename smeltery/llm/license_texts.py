@@ -4,18 +4,38 @@
 NAMES = {
     "Apache": (["Apache License", "Apache License, Version 2.0", "Apache 2.0 license"], ["Apache-2.0"]),
     "MIT": (["MIT License", "MIT licence", "Expat License"], ["MIT"]),
-    "BSD": (["BSD License", "BSD 3-Clause License", "2-clause BSD license", "BSD-style license"], ["BSD-2-Clause", "BSD-3-Clause"]),
+    "BSD": (
+        ["BSD License", "BSD 3-Clause License", "2-clause BSD license", "BSD-style license"],
+        ["BSD-2-Clause", "BSD-3-Clause"],
+    ),
     "ISC": (["ISC License", "ISC licence"], ["ISC"]),
     "GPL": (["GNU General Public License", "GNU GPL", "GPLv2", "GPLv3"], ["GPL-2.0-only", "GPL-3.0-or-later"]),
-    "LGPL": (["GNU Lesser General Public License", "GNU Library General Public License", "GNU LGPL"], ["LGPL-2.1-only", "LGPL-3.0-or-later"]),
+    "LGPL": (
+        ["GNU Lesser General Public License", "GNU Library General Public License", "GNU LGPL"],
+        ["LGPL-2.1-only", "LGPL-3.0-or-later"],
+    ),
     "AGPL": (["GNU Affero General Public License", "GNU AGPL"], ["AGPL-3.0-only", "AGPL-3.0-or-later"]),
     "MPL": (["Mozilla Public License", "MPL 2.0"], ["MPL-2.0"]),
     "EPL": (["Eclipse Public License", "EPL 2.0"], ["EPL-1.0", "EPL-2.0"]),
-    "CC-BY": (["Creative Commons Attribution License", "Creative Commons Attribution 4.0 International License", "CC BY 3.0", "CC BY 4.0"], ["CC-BY-4.0"]),
+    "CC-BY": (
+        [
+            "Creative Commons Attribution License",
+            "Creative Commons Attribution 4.0 International License",
+            "CC BY 3.0",
+            "CC BY 4.0",
+        ],
+        ["CC-BY-4.0"],
+    ),
     "CC-BY-SA": (["Creative Commons Attribution-ShareAlike", "CC BY-SA"], ["CC-BY-SA-3.0", "CC-BY-SA-4.0"]),
     "CC-BY-ND": (["Creative Commons Attribution-NoDerivatives", "CC BY-ND"], ["CC-BY-ND-3.0", "CC-BY-ND-4.0"]),
     "CC-BY-NC": (
-        ["Creative Commons Attribution-NonCommercial", "Creative Commons Attribution-NonCommercial-ShareAlike", "CC BY-NC", "CC BY-NC-SA", "CC BY-NC-ND"],
+        [
+            "Creative Commons Attribution-NonCommercial",
+            "Creative Commons Attribution-NonCommercial-ShareAlike",
+            "CC BY-NC",
+            "CC BY-NC-SA",
+            "CC BY-NC-ND",
+        ],
         ["CC-BY-NC-4.0", "CC-BY-NC-SA-4.0"],
     ),
     "public-domain": (["CC0", "CC0 1.0 Universal Public Domain Dedication", "Unlicense"], ["CC0-1.0", "Unlicense"]),

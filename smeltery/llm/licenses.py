@@ -169,7 +169,8 @@ def _examples(
     examples = [(grams, len(stated)) for grams in (*background, *others * 4)]
     for family, texts in enumerate(stated):
         width = MIN_PART_BIGRAMS + 2
-        parts = [tokens[at : at + width] for tokens in texts if len(tokens) > 1.5 * width for at in range(len(tokens) - width + 1)]
+        long_texts = (tokens for tokens in texts if len(tokens) > 1.5 * width)
+        parts = [tokens[at : at + width] for tokens in long_texts for at in range(len(tokens) - width + 1)]
         for tokens in islice(cycle(texts + parts), max(EXAMPLES_PER_FAMILY, len(texts + parts))):
             around = chance.choice(background) if background and chance.random() < 0.3 else set()
             examples.append((_grams([*tokens, *chance.choice(license_texts.VERSIONS).split()]) | around, family))

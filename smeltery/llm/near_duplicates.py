@@ -40,7 +40,9 @@ class MinMaxHasher:
     bands``: with the defaults 6 in 100,000 at 0.8, and 3 in 10 million at 0.85.
     """
 
-    def __init__(self, shingle_words: int = 5, min_percent: int = 80, bands: int = 32, band_size: int = 6, seed: int = 0):
+    def __init__(
+        self, shingle_words: int = 5, min_percent: int = 80, bands: int = 32, band_size: int = 6, seed: int = 0
+    ):
         if bands * band_size % 2:
             raise ValueError("each permutation gives two values, so bands * band_size must be even")
         self.shingle_words, self.min_percent, self.bands = shingle_words, min_percent, bands

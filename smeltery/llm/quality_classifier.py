@@ -110,9 +110,12 @@ def score_quality(docs: DataFrame, classifier: TextClassifier, labels: DataFrame
     known = labels.groupBy("doc_id").agg(F.max(F.col("quality").cast("double")).alias("label"))
     observed = lookup(judged, known, "doc_id").withColumn("own", F.coalesce("label", _logistic(F.col("log_odds"))))
 
-    paths = observed.groupBy("host", "path").agg(*map(F.expr, ["count(*) n", "sum(own) good", "sum(own * own) squares"]))
+    paths = observed.groupBy("host", "path").agg(
+        F.count("*").alias("n"), F.sum("own").alias("good"), F.expr("sum(own * own) AS squares")
+    )
     paths = materialize(paths.withColumn("n", F.col("n").cast("double")))
-    sites = lookup(paths, paths.groupBy("host").agg(F.sum("n").alias("host_n"), F.sum("good").alias("host_good")), "host")
+    hosts = paths.groupBy("host").agg(F.sum("n").alias("host_n"), F.sum("good").alias("host_good"))
+    sites = lookup(paths, hosts, "host")
     overall, host_weight, path_weight = _hyperparameters(sites)
 
     host_prior = (F.col("host_good") - F.col("own") + host_weight * overall) / (F.col("host_n") - 1 + host_weight)

@@ -76,7 +76,8 @@ def train_toxicity_model(
     counts = examples.select("label", F.explode("terms").alias("term")).groupBy("term")
     counts = counts.agg(F.count("*").alias("total"), F.count_if("label").alias("toxic"))
     candidates = counts.withColumn("evidence", _evidence(size["toxic"] / size["total"]))
-    chosen = candidates.where(F.col("evidence") >= MIN_EVIDENCE).orderBy(F.desc("evidence"), "term").limit(max_terms).toArrow()
+    ranked = candidates.where(F.col("evidence") >= MIN_EVIDENCE).orderBy(F.desc("evidence"), "term")
+    chosen = ranked.limit(max_terms).toArrow()
     names = F.split(F.lit("\n".join(chosen["term"].to_pylist())), "\n")
     held = examples.where("label").select(F.array_intersect("terms", names).alias("terms")).toArrow()["terms"]
     places = pc.index_in(pc.list_flatten(held), chosen["term"]).to_numpy()
@@ -121,7 +122,8 @@ def _evidence(toxic_share: float) -> Column:
     def part(seen: Column, share: float) -> Column:
         return F.when(seen > 0, 2 * seen * F.log(seen / (share * F.col("total")))).otherwise(0.0)
 
-    return F.when(toxic > toxic_share * F.col("total"), part(toxic, toxic_share) + part(clean, 1 - toxic_share)).otherwise(0.0)
+    statistic = part(toxic, toxic_share) + part(clean, 1 - toxic_share)
+    return F.when(toxic > toxic_share * F.col("total"), statistic).otherwise(0.0)
 
 
 def _list_terms(decoder: Deobfuscator, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -48,7 +48,8 @@ def test_odd_rows_are_each_judged_by_their_own_text(frame, odd_docs):
     rows = odd_documents()
     items = [(1, rows[3][1]), (2, rows[-2][1][:99]), (3, rows[5][1][-200:])]
     found = benchmark_overlap(odd_docs, frame(items, BENCHMARK)).collect()
-    assert sorted(map(tuple, found), key=repr) == sorted(((row[0], *searched(row[1], items, 10)) for row in rows), key=repr)
+    expected = [(doc_id, *searched(text, items, 10)) for doc_id, text, *_ in rows]
+    assert sorted(map(tuple, found), key=repr) == sorted(expected, key=repr)
     clean = drop_contaminated(odd_docs, frame(items, BENCHMARK))
     assert tuples(clean) == tuples(odd_docs.where("doc_id IN (1, 2, 3, 6, 7) OR text IS NULL"))
 

@@ -25,7 +25,7 @@ LONE_PAGES = {
     '<article><p>Text<div class="cookie-notice">OK?</div><form>Join<button>Go</button></form></article>': "Text",
     '<div><p>Short</div><section id="comments"><article><p>A much longer remark</article></section>': "Short",
     '<form><div class="has-sidebar"><h1>Title</h1><p>Text</p></div><aside>More and more</aside></form>': "Title\nText",
-    '<article><p>See <a href="/">this</a><ul><li>one<li>two</ul><table><tr><td>a<td>b</table>': "See this\none\ntwo\na\nb",
+    '<article><p>See <a href="/">this</a><ul><li>1<li>2</ul><table><tr><td>a<td>b</table>': "See this\n1\n2\na\nb",
     "<nav>Home</nav><article></article><footer>Only a footer</footer>": "",
     "plain words": "plain words",
     "<div>" * 5000 + "deep": "deep",
@@ -81,10 +81,11 @@ def test_only_ordered_and_nested_classes_are_valid(tokens, valid):
 
 def test_odd_rows_and_copies_of_one_article_keep_their_text(frame):
     long_text = Prose(16).text(200_000)
-    rows = [(n, "http://copies.example.com/", f"<nav>{n}</nav><article><p>Same</p></article>", "Same") for n in range(4)]
+    rows = [(n, "http://copies.example.com/", f"<nav>{n}</nav><article><p>Same</article>", "Same") for n in range(4)]
     rows += [(4, None, "<p>No address", "No address"), (None, "::", None, ""), (6, "", "", "")] * 2
     rows += [(7, "http://copies.example.com/long", f"<p>{long_text}", long_text)]
-    pages = frame([(*row, 1, 2, 3, 4) for row in rows], f"{PAGES}, wanted string, text int, host int, classes int, page int")
+    columns = f"{PAGES}, wanted string, text int, host int, classes int, page int"
+    pages = frame([(*row, 1, 2, 3, 4) for row in rows], columns)
     extracted = extract_main_text(pages, deduce_templates(pages))
     assert tuples(extracted, "page_id", "text", "host") == tuples(pages, "page_id", "wanted", "host")
 

@@ -20,7 +20,8 @@ def segmentations(spelled: bytes) -> list[list[int]]:
 
 @pytest.fixture
 def random_model():
-    return LanguageModel(VOCABULARY, ["aa", "bb"], np.zeros(2), np.random.default_rng(1).random((len(VOCABULARY.pieces), 2)))
+    counts = np.random.default_rng(1).random((len(VOCABULARY.pieces), 2))
+    return LanguageModel(VOCABULARY, ["aa", "bb"], np.zeros(2), counts)
 
 
 def test_forward_algorithm_equals_the_sum_over_all_segmentations(random_model):
@@ -42,7 +43,8 @@ def test_expected_counts_weigh_each_segmentation_by_its_probability(random_model
 
 def test_every_byte_of_a_very_long_word_counts(random_model):
     space, letter = (random_model.log_probabilities[VOCABULARY.pieces.index(piece)] for piece in (b" ", b"z"))
-    assert random_model.log_likelihoods(pa.array(["z" * 200_000]))[0] == pytest.approx(space + 200_000 * letter, rel=1e-4)
+    (found,) = random_model.log_likelihoods(pa.array(["z" * 200_000]))
+    assert found == pytest.approx(space + 200_000 * letter, rel=1e-4)
 
 
 def test_held_out_texts_get_their_language(frame):

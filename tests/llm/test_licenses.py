@@ -30,7 +30,8 @@ def model(spark):
     prose = Prose(11)
     common = "the a of and is this to in under it for with mit".split()
     lines = [" ".join([prose.text(9), *prose.choices(common, k=6)]) for _ in range(300)]
-    return train_license_model(small_frame(spark, list(enumerate([*lines, *["Released under the MIT License"] * 99])), DOCUMENTS))
+    lines += ["Released under the MIT License"] * 99
+    return train_license_model(small_frame(spark, list(enumerate(lines)), DOCUMENTS))
 
 
 def test_unseen_statements_get_their_family_and_look_alikes_stay_unknown(frame, model):
@@ -48,7 +49,8 @@ def test_every_paragraph_of_a_long_text_is_scanned(frame, model):
 
 def test_prediction_without_a_similar_template_is_not_reported(frame, model):
     docs = frame([(1, "We discussed what Mozilla Public means, and MPL 2 too")], DOCUMENTS)
-    assert [scan_licenses(docs, model, min_similarity=least).first().license for least in (0, 0.7)] == ["MPL", "unknown"]
+    assert scan_licenses(docs, model, min_similarity=0).first().license == "MPL"
+    assert scan_licenses(docs, model).first().license == "unknown"
 
 
 def test_odd_rows_each_get_their_own_result(odd_docs, model):
@@ -60,4 +62,5 @@ def test_odd_rows_each_get_their_own_result(odd_docs, model):
 def test_own_templates_can_be_learned_without_any_document(frame, no_docs):
     model = train_license_model(no_docs, [("house", "For use inside Example Ltd only")])
     assert scan_licenses(no_docs, model).isEmpty()
-    assert scan_licenses(frame([(1, "Draft, for use inside Example Ltd only!")], DOCUMENTS), model).first().license == "house"
+    docs = frame([(1, "Draft, for use inside Example Ltd only!")], DOCUMENTS)
+    assert scan_licenses(docs, model).first().license == "house"

@@ -50,7 +50,13 @@ def test_sources_reach_their_targets_and_what_a_capped_one_cannot_take_is_reshar
     sources = taken.groupby("source").agg({"size": "sum", "target": "first", "taken": "sum"})
     per_weight = (sources["size"].sum() - 3 * sources["size"]["rare"]) / 6
     assert sources.target.to_dict() == pytest.approx(
-        {"rare": 3 * sources["size"]["rare"], "books": 3 * per_weight, "none": 2 * per_weight, "web": per_weight, "unweighted": 0}
+        {
+            "rare": 3 * sources["size"]["rare"],
+            "books": 3 * per_weight,
+            "none": 2 * per_weight,
+            "web": per_weight,
+            "unweighted": 0,
+        }
     )
     assert (sources.taken - sources.target).abs().max() <= 1
     uses = (taken.taken / taken["size"]).groupby(taken.source)
@@ -65,7 +71,8 @@ def test_sources_reach_their_targets_and_what_a_capped_one_cannot_take_is_reshar
 
 def test_only_the_seed_decides_the_choice(spark, docs, weights):
     def chosen(rows, seed):
-        return tuples(mix_sources(rows, weights, shard_blocks=100, seed=seed).copies, "row.doc_id", "epoch", "taken", "shard")
+        mix = mix_sources(rows, weights, shard_blocks=100, seed=seed)
+        return tuples(mix.copies, "row.doc_id", "epoch", "taken", "shard")
 
     first = chosen(docs, 0)
     with temporary_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
@@ -81,4 +88,5 @@ def test_odd_rows_are_all_documents_and_a_budget_beyond_the_caps_stops_there(odd
 
 def test_tables_without_words(no_docs, odd_docs, weights):
     assert mix_sources(no_docs, weights).texts().isEmpty()
-    assert tuples(mix_sources(odd_docs.where("doc_id = 1"), weights).documents, "size", "target", "taken") == [(0, 0, 0)]
+    mix = mix_sources(odd_docs.where("doc_id = 1"), weights)
+    assert tuples(mix.documents, "size", "target", "taken") == [(0, 0, 0)]

@@ -40,7 +40,8 @@ def test_groups_equal_a_comparison_of_all_pairs(frame, monkeypatch, length, perc
 
 def test_similarity_exactly_at_the_threshold_links(frame):
     docs = [(doc_id, " ".join(map(str, words))) for doc_id, words in enumerate([range(20), range(17), range(4, 20)])]
-    assert tuples(near_duplicate_groups(frame(docs, DOCUMENTS), MinMaxHasher(1, 85)), "component_id") == [(0,), (0,), (2,)]
+    groups = near_duplicate_groups(frame(docs, DOCUMENTS), MinMaxHasher(1, 85))
+    assert tuples(groups, "component_id") == [(0,), (0,), (2,)]
 
 
 def test_minima_and_maxima_each_estimate_the_similarity_without_bias():

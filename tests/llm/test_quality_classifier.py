@@ -2,7 +2,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from smeltery.llm.quality_classifier import TextClassifier, score_quality, text_features, train_text_classifier, url_levels
+from smeltery.llm.quality_classifier import (
+    TextClassifier,
+    score_quality,
+    text_features,
+    train_text_classifier,
+    url_levels,
+)
 from tests.comparison import tuples
 from tests.llm.texts import DOCUMENTS, LABELS, Prose
 
@@ -43,7 +49,8 @@ def test_own_label_never_enters_a_score(frame):
 
 def test_held_out_junk_is_told_from_prose(frame):
     prose = Prose(13)
-    kinds = [" ".join, " ".join, " ".join, " | ".join, lambda words: "!! ".join(words).upper(), lambda words: f"{words[0]} " * 80]
+    junk = [" | ".join, lambda words: "!! ".join(words).upper(), lambda words: f"{words[0]} " * 80]
+    kinds = [" ".join] * 3 + junk
     rows = [(n, kinds[n % 6](prose.words(prose.randint(40, 200))), "site", "") for n in range(240)]
     docs, labels = frame(rows, SITED), frame([(n, int(n % 6 < 3), None) for n in range(180)], LABELS)
     scored = score_quality(docs, train_text_classifier(docs, labels, max_examples=120), labels)

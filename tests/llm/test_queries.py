@@ -22,7 +22,8 @@ STATEMENTS = {
 
 @pytest.fixture(scope="module")
 def results(request, spark, medium_shop):
-    with started_together(request, dict(inspect.getmembers(queries, inspect.isfunction)), spark, medium_shop) as running:
+    functions = dict(inspect.getmembers(queries, inspect.isfunction))
+    with started_together(request, functions, spark, medium_shop) as running:
         yield running
 
 
@@ -63,7 +64,7 @@ def test_languages_of_held_out_documents(joined):
 
 @pytest.mark.parametrize("name", ["document_licenses"])
 def test_licences_are_those_that_a_search_for_their_names_finds(joined):
-    names = {"GNU General": "GPL", "MIT Lic": "MIT", "Apache": "Apache", "CC BY-NC": "CC-BY-NC", "rights res": "proprietary"}
+    names = {"GNU Gen": "GPL", "MIT Lic": "MIT", "Apache": "Apache", "BY-NC": "CC-BY-NC", "rights res": "proprietary"}
     docs = joined("documents")
     assert docs.families.map(set).tolist() == [{names[name] for name in names if name in text} for text in docs.text]
 

@@ -24,7 +24,8 @@ def test_cuts_equal_those_of_a_search_and_factors_spell_what_was_cut(frame, leng
     for _ in range(60):
         parts = (prose.choice(texts)[prose.randrange(200) :][: prose.choice([19, 20, 21, 70, 150])] for _ in range(3))
         texts.append([word for part in parts for word in (*part, *prose.words(prose.randrange(3)))])
-    texts += [["la"] * 400, ["la"] * 20, ["do", "re", "mi"] * 90, *(prose.choices("ab", [9, 1], k=120) for _ in range(9))]
+    texts += [["la"] * 400, ["la"] * 20, ["do", "re", "mi"] * 90]
+    texts += [prose.choices("ab", [9, 1], k=120) for _ in range(9)]
     docs = list(zip(prose.sample(range(-20, 200), len(texts)), map(" ".join, texts), strict=True))
     cut = remove_repeated_passages(frame(docs, DOCUMENTS).repartition(partitions), length).collect()
     assert {doc.doc_id: doc.text.split() for doc in cut} == with_every_window_remembered(docs, length)

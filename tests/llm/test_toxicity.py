@@ -67,7 +67,8 @@ def test_length_neither_hides_an_insult_nor_makes_a_text_toxic(model):
 
 def test_odd_rows_are_scored_and_clean_ones_stay_whole(model, odd_docs, no_docs):
     assert score_toxicity(odd_docs, model).where("score BETWEEN 0 AND 0.1").count() == odd_docs.count()
-    assert tuples(drop_toxic(odd_docs.replace("", "1d10t", "text"), model)) == tuples(odd_docs.where("NOT doc_id <=> 2"))
+    clean = drop_toxic(odd_docs.replace("", "1d10t", "text"), model)
+    assert tuples(clean) == tuples(odd_docs.where("NOT doc_id <=> 2"))
     assert score_toxicity(no_docs, model).isEmpty()
 
 

@@ -13,7 +13,7 @@ CLASHING = (
     "key row size order slice start block blocks bucket buckets score label count weight root node pivot digest "
     "n_words factors others reference taken shard items kept host page classes slots lang_pred findings own"
 ).split()
-ODD_COLUMNS = f"{DOCUMENTS}, lang string, source string, n_chars bigint, " + ", ".join(f"{name} int" for name in CLASHING)
+ODD_COLUMNS = f"{DOCUMENTS}, lang string, source string, n_chars bigint, {' int, '.join(CLASHING)} int"
 
 
 class Prose(random.Random):
