@@ -94,6 +94,23 @@ def test_table_commands_leave_their_trace_in_the_history(shop, capsys):
     assert bronze.read().count() == loaded.counts["written"]
 
 
+def test_sql_reads_an_earlier_version_under_an_attached_policy(spark, env):
+    for rows in (4, 9):
+        env.table("silver_numbers").replace(spark.range(rows))
+    main(["policy", env.root, "silver_numbers", "id", "filter", "id % 2 = 0"])
+    main(["sql", env.root, "SELECT * FROM silver_numbers", "--as-of", "silver_numbers=0", "--into", "gold_even"])
+    assert env.table("gold_even").read().count() == 2
+
+
+def test_history_prints_every_version_unless_told_otherwise(env, capsys):
+    table = env.table("silver_numbers")
+    for _ in range(60):
+        table.commit(table.latest().successor("APPEND"))
+    for options, printed in ([], 60), (["--last", "3"], 3):
+        main(["history", env.root, table.name, *options])
+        assert capsys.readouterr().out.count("APPEND") == printed
+
+
 def test_query_writes_its_whole_result(spark, small_shop, tmp_path):
     main(["query", small_shop, "unique_customers", "--output", str(tmp_path / "result")])
     assert_matches_sql(spark.read.parquet(str(tmp_path / "result")), sql_spec("unique_customers"), small_shop)
