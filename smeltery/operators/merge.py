@@ -6,7 +6,6 @@ keys are few enough to broadcast, the other rows of those files are copied witho
 
 import dataclasses
 from collections.abc import Callable, Mapping, Sequence
-from contextlib import nullcontext
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 from smeltery.operators.dedup import repeated_keys
 from smeltery.operators.joins import lookup, matching, not_matching
 from smeltery.sizing import fits_broadcast
-from smeltery.sources.scratch import materialized
+from smeltery.sources.scratch import materialize, transient_steps
 from smeltery.sources.table import Table
 from smeltery.sources.versions import Version
 
@@ -67,7 +66,8 @@ def draft_merge(
     columns = base.columns | dict(source.drop(*unstored).dtypes)
     values = [name for name in columns if name not in keys]
     searches = search_files and bool(base.folders)
-    with materialized(source) if searches else nullcontext(source) as source:
+    with transient_steps(table.spark):
+        source = materialize(source) if searches else source
         touched = _files_with_keys(table, base, source, keys) if searches else table.paths(base)
         stored, bystanders = table.read(dataclasses.replace(base, columns=columns), touched) if touched else None, None
         if touched and searches and fits_broadcast(source.select(*keys)):

@@ -3,11 +3,15 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from smeltery.sources.filesystem import FileSystem
 
+# The folders that materialize() has made in the innermost transient_steps() of this thread.
+_transient_folders: ContextVar[list[str]] = ContextVar("transient_folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -33,17 +37,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     Parquet is used instead of ``checkpoint()`` so that later steps get column pruning, filter
     pushdown and a true size to choose their joins by.
     """
-    return _written(rows, scratch_folder(rows.sparkSession, "step"))
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "step")
+    _transient_folders.get([]).append(folder)
+    rows.write.parquet(f"{folder}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """:func:`materialize` for a ``with`` block, after which the space is given back."""
-    folder = scratch_folder(rows.sparkSession, "step")
+def transient_steps(spark: SparkSession) -> Iterator[None]:
+    """Give back the space of all that a ``with`` block materializes. The block must store its result elsewhere."""
+    outer = _transient_folders.set(made := [])
     try:
-        yield _written(rows, folder)
+        yield
     finally:
-        FileSystem(rows.sparkSession, folder).remove(folder)
+        _transient_folders.reset(outer)
+        for folder in made:
+            FileSystem(spark, folder).remove(folder)
 
 
 @contextmanager
@@ -60,8 +70,3 @@ def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFr
     observation = Observation()
     stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
     return stored, observation.get
-
-
-def _written(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows")
-    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

@@ -13,7 +13,7 @@ from smeltery.operators.dedup import keep_greatest
 from smeltery.operators.joins import lookup
 from smeltery.operators.revisions import fold_if_due
 from smeltery.plans.history.customers import ATTRIBUTES, IS_DELETE, customer_versions, latest_changes
-from smeltery.sources.scratch import materialized
+from smeltery.sources.scratch import materialize, transient_steps
 from smeltery.sources.table import Table
 from smeltery.sources.versions import Version
 from smeltery.streaming.batches import process_available
@@ -95,7 +95,8 @@ def catch_up_history(history: Table, initial_customers: DataFrame, log: Table) -
 
     recent = history.read(stored).where(f"revision > 0 OR deleted OR end_seq IS NULL OR end_seq >= {earliest}")
     changes = lookup(log.read(latest).where(F.col("change_seq") >= earliest), news, "customer_id")
-    with materialized(_newest_versions(lookup(recent, news, "customer_id").where("since IS NOT NULL"))) as known:
+    with transient_steps(history.spark):
+        known = materialize(_newest_versions(lookup(recent, news, "customer_id").where("since IS NOT NULL")))
         replayed, former = _replay(known, changes.where("change_seq >= since"))
         revised = replayed.withColumn("holds", F.lit(True)).unionByName(former.withColumn("holds", F.lit(False)))
         history.append(revised.withColumn("revision", F.lit(latest.number)), built_from=inputs)

@@ -1,5 +1,4 @@
 import random
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +13,6 @@ from smeltery.operators.merge import (
     update,
     update_from,
 )
-from smeltery.sources.scratch import shared_folder
 from smeltery.sources.versions import SchemaError
 from tests.comparison import tuples
 
@@ -51,12 +49,16 @@ def test_ambiguous_source_is_refused_as_a_whole(filled, frame, ids):
     assert filled.latest() == before
 
 
-def test_merge_reports_the_rows_that_come_and_go_and_frees_its_copy_of_the_source(spark, filled, frame):
-    seen, scratch = [], set(Path(shared_folder(spark).removeprefix("file:")).iterdir())
-    source = frame([(1, "a"), (2, "new"), (4, "d")], COLUMNS)
+def test_merge_reports_the_rows_that_come_and_go(filled, frame):
+    seen, source = [], frame([(1, "a"), (2, "new"), (4, "d")], COLUMNS)
     merge(filled, source, ["id"], on_changes=lambda signed: seen.extend(tuples(signed)))
     assert seen == [(2, "b", -1), (2, "new", 1), (4, "d", 1)]
-    assert set(Path(shared_folder(spark).removeprefix("file:")).iterdir()) == scratch
+
+
+def test_merge_frees_its_copy_of_the_source(filled, frame, tmp_path, monkeypatch):
+    monkeypatch.setattr("smeltery.sources.scratch.shared_folder", lambda _: str(tmp_path / "shared"))
+    merge(filled, frame([(1, "new")], COLUMNS), ["id"])
+    assert not list((tmp_path / "shared").iterdir())
 
 
 def test_first_load_is_checked_like_any_merge(table, frame):

@@ -119,12 +119,13 @@ def test_compaction_of_uneven_files_is_even_work(spark, table):
 def test_unaffected_rows_are_shuffled_only_if_the_keys_cannot_be_broadcast(spark, tmp_path, change, threshold):
     table = Table(spark, str(tmp_path / "things"), cluster_by=["day"])
     table.replace(spark.range(1000).selectExpr("id", "id % 7 AS day"))
+    counts, arrange = [], table.arrange
     with (
         temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}),
-        mock.patch.object(table, "arrange", wraps=table.arrange) as arrange,
+        mock.patch.object(table, "arrange", lambda rows: counts.append(rows.count()) or arrange(rows)),
     ):
         change(table, spark.range(2).selectExpr("id", "id AS day"), "id")
-    shuffled = sum(call.args[0].count() for call in arrange.call_args_list)
+    shuffled = sum(counts)
     assert shuffled >= 998 if threshold == "-1" else shuffled <= 2
     assert table.read().where("id >= 2").count() == 998
 
