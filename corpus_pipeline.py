@@ -16,7 +16,7 @@ from smeltery.llm.near_duplicates import MinMaxHasher, drop_near_duplicates
 from smeltery.llm.queries import TOXIC_SCORE, cyclic_weights, toxicity_model
 from smeltery.llm.substrings import remove_repeated_passages
 from smeltery.llm.toxicity import drop_toxic
-from smeltery.sources.scratch import materialize
+from smeltery.sources.scratch import scratch_folder, transient_steps
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,9 +58,11 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each is written to the shared folder as Parquet, and read by the next."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    docs, folder = read_table(spark, sf_dir, "documents"), scratch_folder(spark, "corpus")
+    for name, stage in STAGES:
+        with transient_steps(spark):
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs
 
 
