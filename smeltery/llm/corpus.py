@@ -37,7 +37,8 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is not among the rejected."""
-    return not_matching(docs, join_side(rejected.select("doc_id")), "doc_id")
+    ids = rejected.select(F.col("doc_id").cast(docs.schema["doc_id"].dataType))
+    return not_matching(docs, join_side(ids), "doc_id")
 
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:

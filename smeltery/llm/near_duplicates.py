@@ -137,7 +137,7 @@ class MinMaxHasher:
 
 
 def near_duplicate_groups(docs: DataFrame, hasher: MinMaxHasher | None = None) -> DataFrame:
-    """For each document of ``docs`` (``doc_id`` bigint, ``text``), the group that its links connect it to.
+    """For each document of ``docs`` (an integer ``doc_id``, ``text``), the group that its links connect it to.
 
     Returns ``doc_id``, ``n_shingles``, ``component_id`` (the least id in the group) and ``kept`` (whether
     that is its own). A null or empty text is linked with nothing. Rows that share an id are one document,
@@ -150,11 +150,11 @@ def near_duplicate_groups(docs: DataFrame, hasher: MinMaxHasher | None = None) -
 def drop_near_duplicates(docs: DataFrame, hasher: MinMaxHasher | None = None) -> DataFrame:
     """The rows that :func:`near_duplicate_groups` keeps, with all their columns."""
     docs = one_row_per_id(docs)
-    return without(docs, _groups(docs.select("doc_id", "text"), hasher or MinMaxHasher()).where("NOT kept"))
+    return without(docs, _groups(docs, hasher or MinMaxHasher()).where("NOT kept"))
 
 
-def _groups(texts: DataFrame, hasher: MinMaxHasher) -> DataFrame:
-    digest = ("digest_high", "digest_low")
+def _groups(docs: DataFrame, hasher: MinMaxHasher) -> DataFrame:
+    texts, digest = docs.select(F.col("doc_id").cast("long"), "text"), ("digest_high", "digest_low")
     columns = "doc_id long, n_shingles long, n_bytes long, digest_high long, digest_low long, buckets array<long>"
     sketches = materialize(texts.mapInArrow(lambda batches: map(hasher.sketch, bounded(batches)), columns))
     linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")

@@ -38,7 +38,7 @@ Passage = tuple[int, int, list[bytes]]
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
-    """Cut from ``docs`` (``doc_id`` bigint, ``text``) each run of ``min_words`` words that also starts earlier.
+    """Cut from ``docs`` (an integer ``doc_id``, ``text``) each run of ``min_words`` words that also starts earlier.
 
     Words lie between ASCII white space and compare exactly. Earlier means a lesser ``doc_id``, or a lesser
     position in the same text. All is judged on the input, so the first occurrence stays. Returns the rows
@@ -50,8 +50,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     unless they have the name of an added one.
     """
     docs = one_row_per_id(docs).drop("n_words", "n_removed", "factors")
-    others = [name for name in docs.columns if name not in ("doc_id", "text")]
-    packed = docs.select("doc_id", "text", F.struct("doc_id", *(f"`{name}`" for name in others)).alias("others"))
+    others = F.struct("*").dropFields("text").alias("others")
+    packed = docs.select(F.col("doc_id").cast("long"), "text", others)
     identified = packed.where(F.isnotnull("doc_id"))
     # Three steps need the texts by id. As they all read the same columns, Spark shuffles the texts once.
     corpus = identified.repartition(shuffle_tasks(docs.sparkSession), "doc_id")
@@ -74,7 +74,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
         partial(_parse, min_words), untouched.schema.toNullable()
     )
     removed = F.aggregate("factors.length", F.lit(0).cast("long"), lambda so_far, length: so_far + length)
-    own = (F.col("others")[name].alias(name) if name in others else name for name in docs.columns)
+    own = (name if name == "text" else F.col("others")[name].alias(name) for name in docs.columns)
     return parsed.unionByName(untouched).select(*own, "n_words", removed.alias("n_removed"), "factors")
 
 
@@ -110,7 +110,7 @@ def factorize(doc_id: int, tokens: list[bytes], reference: list[Passage], min_wo
 
 def _shared_minimizers(docs: DataFrame, min_words: int) -> DataFrame:
     """Per document, the ``minimizers`` that another document has too."""
-    entries = docs.select("doc_id", "text").mapInArrow(
+    entries = _in_fixed_batches(docs.select("doc_id", "text")).mapInArrow(
         partial(_list_minimizers, min_words), "minimizer long, salt long, doc_id long"
     )
     holders = F.count("*").over(Window.partitionBy("minimizer", "salt"))
@@ -120,7 +120,7 @@ def _shared_minimizers(docs: DataFrame, min_words: int) -> DataFrame:
 
 def _block_requests(corpus: DataFrame, minimizers: DataFrame, min_words: int) -> DataFrame:
     """For each document, blocks (``source_id``, ``block``) with an earlier copy of every window that has one."""
-    entries = corpus.join(minimizers, "doc_id", "left").mapInArrow(
+    entries = _in_fixed_batches(corpus.join(minimizers, "doc_id", "left")).mapInArrow(
         partial(_list_windows, min_words), "key long, doc_id long, known_source long, block int"
     )
     earlier = Window.partitionBy("key").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -139,6 +139,11 @@ def _block_requests(corpus: DataFrame, minimizers: DataFrame, min_words: int) ->
     )
 
 
+def _in_fixed_batches(docs: DataFrame) -> DataFrame:
+    """Index entries depend on which documents share a batch, so a task that is run again must form the same."""
+    return docs.sortWithinPartitions("doc_id")
+
+
 class _Windows:
     """Every window of a batch of documents, in corpus order."""
 
