@@ -56,11 +56,18 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     return not_matching(docs, repeated, "doc_id").unionByName(chosen)
 
 
+def lowest_lots(rows: DataFrame, count: int) -> DataFrame:
+    """At most ``count`` rows, chosen by a hash of ``doc_id``. About twice as many reach the task that chooses."""
+    share = (2 * count + 100) / max(rows.count(), 1)
+    lot = F.xxhash64("doc_id")
+    return rows.where(lot / 2.0**64 + 0.5 <= share).orderBy(lot, "doc_id").limit(count)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_examples: int) -> DataFrame:
     """``doc_id``, ``text`` and a boolean ``label`` for at most ``max_examples`` ids, chosen by a hash.
 
     Null labels and null texts are no examples. An id with both labels counts as positive.
     """
     known = labels.where(F.isnotnull(label)).groupBy("doc_id").agg(F.max(F.col(label).cast("boolean")).alias("label"))
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    chosen = lowest_lots(known, max_examples)
     return docs.where(F.isnotnull("text")).select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
