@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from smeltery.llm.corpus import join_side, keyed
 from smeltery.llm.expressions import ASCII_SEPARATORS, bind, ngrams, starts, words
-from smeltery.operators.joins import lookup, not_matching
+from smeltery.operators.joins import lookup, matching, not_matching
 from smeltery.sources.scratch import materialize
 
 # The words of a k-gram. Fewer give fewer fingerprints, and more hits that fail to extend.
@@ -33,13 +33,10 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 10) -
     text, also if its id is null or repeats. An item without an id hits words but is not listed. Further
     columns are ignored.
     """
-    nothing = F.array()
-    return lookup(keyed(docs), _overlaps(docs, benchmark, window), "key").select(
-        "row.doc_id",
-        F.size(words(F.col("row.text"), ASCII_SEPARATORS)).cast("long").alias("n_words"),
-        F.coalesce("hit_words", nothing).alias("hit_words"),
-        F.coalesce("items", nothing).alias("items"),
-    )
+    n_words = F.size(words(F.col("row.text"), ASCII_SEPARATORS)).cast("long")
+    sizes = keyed(docs).select("key", n_words.alias("n_words"))
+    lists = (F.coalesce(name, F.array()).alias(name) for name in ("hit_words", "items"))
+    return lookup(sizes, _overlaps(docs, benchmark, window), "key").select("key.doc_id", "n_words", *lists)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
@@ -78,7 +75,8 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
         inside = F.filter("spans", lambda span: span["end"] <= F.size(tokens))
         return F.transform(inside, lambda span: F.struct(span.alias("span"), passage(span).alias("passage")))
 
-    extended = texts.join(candidates, "key").select("key", F.inline(bind(_tokens(), passages)))
+    suspects = matching(texts, join_side(candidates.select("key")), "key")
+    extended = lookup(suspects, candidates, "key").select("key", F.inline(bind(_tokens(), passages)))
     owners = windows.groupBy("passage").agg(F.collect_set("item_id").alias("items"))
     confirmed = lookup(extended, owners, "passage").where(F.isnotnull("items"))
     covered = F.array_distinct(F.flatten(F.transform(F.collect_set("span"), _positions)))
