@@ -8,8 +8,9 @@ one path, so the decoder runs where the lattice branches and copies the rest.
 
 import math
 import re
+import string
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -37,13 +38,28 @@ SPACED_WORD_END_COST = 2.0
 
 LETTER = r"[^\W\d_]"
 SPACERS = " \t._*-"
-SPACED_OUT = rf"(?<![\w@$])(?:[\w@$!][{SPACERS}]{{1,3}}){{2,}}[\w@$!](?![\w@$])"
-# A letter that is repeated or touches a digit, or a sign inside a word. Signs at its end are punctuation.
-DISGUISE = rf"({LETTER})(?:\2|[\d@$€]|[!|+(*._\u00ad\u200b-]\w)|[\d@$€!|+]{LETTER}"
-BRANCHING = re.compile(rf"({SPACED_OUT})|(?<!\S)\S*?(?:{DISGUISE})\S*")
-DOUBLED = re.compile(r"(.)(?=\1)")
-# Results are remembered per task until there are this many.
-CACHE_ENTRIES = 200_000
+SPACED_OUT = re.compile(rf"""([\s"'(])((?:[\w@$!][{SPACERS}]{{1,3}}){{2,}}[\w@$!])(?![\w@$])""")
+# Digits and these signs may stand for a letter anywhere in a word. The others are punctuation at its end.
+SIGNS, INNER_SIGNS = "0123456789@$€", "!|+(*._\u00ad\u200b-"
+PUNCTUATION = "".join(sorted(set(string.punctuation) - set(SIGNS)))
+DISGUISE = re.compile(rf"({LETTER})(?:\1|[{SIGNS}]|[{INNER_SIGNS}]+\w)|[{SIGNS}!|+]{LETTER}")
+IS_SIGN, IS_INNER_SIGN = (np.isin(np.arange(2**14), list(map(ord, signs))) for signs in (SIGNS, INNER_SIGNS))
+DOUBLED = re.compile(rf"({LETTER})(?=\1)")
+CACHE_ENTRIES = 300_000
+
+
+class Remembered(dict):
+    """The results of a function by its argument. They are forgotten when there are ``CACHE_ENTRIES``."""
+
+    def __init__(self, function: Callable):
+        super().__init__()
+        self._function = function
+
+    def __missing__(self, argument: str) -> object:
+        if len(self) >= CACHE_ENTRIES:
+            self.clear()
+        self[argument] = result = self._function(argument)
+        return result
 
 
 class CharacterModel:
@@ -58,42 +74,35 @@ class CharacterModel:
             self._totals[gram[:-1]] += count
             self._kinds[gram[:-1]] += 1
         self._common = max(3, 1e-7 * self._totals[""])
-        self._costs: dict[str, float] = {}
 
     def cost(self, gram: str) -> float:
         """The negative log probability of the last character after the others. A space ends a word."""
-        if gram not in self._costs:
-            probability = 1 / 256
-            for skipped in reversed(range(ORDER)):
-                if kinds := self._kinds[context := gram[skipped:-1]]:
-                    probability = (self._counts[gram[skipped:]] + kinds * probability) / (self._totals[context] + kinds)
-            _remember(self._costs, gram, -math.log(probability))
-        return self._costs[gram]
+        probability = 1 / 256
+        for skipped in reversed(range(ORDER)):
+            if kinds := self._kinds[context := gram[skipped:-1]]:
+                probability = (self._counts[gram[skipped:]] + kinds * probability) / (self._totals[context] + kinds)
+        return -math.log(probability)
 
     def is_common(self, gram: str) -> bool:
         return self._counts[gram] >= self._common
 
 
-class Deobfuscator:
-    """Decodes text under a :class:`CharacterModel`."""
+class LatticeDecoder:
+    """Finds the likeliest reading of a short span under a :class:`CharacterModel` and the channel."""
 
     def __init__(self, model: CharacterModel):
         self.model = model
-        self._restored: dict[str, str] = {}
+        self._costs = Remembered(model.cost)
 
-    def restore(self, text: str) -> str:
-        """The whole text in lower case, with each disguised word replaced by its likeliest reading."""
-        return BRANCHING.sub(self._restore_span, text.lower())
-
-    def decode(self, span: str, spaced: bool = False) -> str:
+    def decode(self, span: str, spaced: bool = False, before: str = START) -> str:
         """The cheapest path through a span's lattice. A state is the context that the model needs next."""
-        paths: dict[str, tuple[float, tuple | None]] = {START: (0.0, None)}
+        paths: dict[str, tuple[float, tuple | None]] = {before: (0.0, None)}
         for arcs in self.lattice(span, spaced):
             reached: dict[str, tuple[float, tuple | None]] = {}
             for context, (so_far, trail) in paths.items():
                 for reading, cost in arcs:
                     state = START if reading == " " else (context + reading)[1 - ORDER :]
-                    total = so_far + cost + (self.model.cost(context + reading) if reading else 0.0)
+                    total = so_far + cost + (self._costs[context + reading] if reading else 0.0)
                     if state not in reached or total < reached[state][0]:
                         reached[state] = total, (reading, trail)
             paths = reached
@@ -118,19 +127,41 @@ class Deobfuscator:
             yield arcs
         yield [(" ", 0.0)]
 
-    def _restore_span(self, match: re.Match) -> str:
-        span = match[0]
-        if span not in self._restored:
-            _remember(self._restored, span, span if self._is_ordinary(span) else self.decode(span, bool(match[1])))
-        return self._restored[span]
+    def restore_ending(self, ending: str) -> str:
+        """The end of a word, given with the characters before it that the model needs."""
+        before, span = ending[: len(START)].rpartition(" ")[2].rjust(len(START)), ending[len(START) :]
+        is_disguised = DISGUISE.search(before + span) and not self._is_ordinary(before + span)
+        return self.decode(span, before=before) if is_disguised else span
 
-    def _is_ordinary(self, span: str) -> bool:
-        """Whether a word is only letters, doubled in ways that the language is known to double them."""
-        if not span.rstrip(".,;:!?").isalpha():
-            return False
-        padded = f"{START}{span} "
-        ends = (double.end() + len(START) + after for double in DOUBLED.finditer(span) for after in (1, 2))
-        return all(self.model.is_common(padded[end - ORDER : end]) for end in ends)
+    def _is_ordinary(self, ending: str) -> bool:
+        """Whether it is only letters, doubled in ways that the language is known to double them."""
+        padded = ending + " "
+        ends = (double.end() + after for double in DOUBLED.finditer(ending) for after in (1, 2))
+        grams = (padded[end - ORDER : end] for end in ends)
+        return ending.lstrip().rstrip(PUNCTUATION).isalpha() and all(map(self.model.is_common, grams))
+
+
+class Deobfuscator:
+    """Restores whole texts, and remembers the word endings that it has decoded."""
+
+    def __init__(self, model: CharacterModel):
+        self.spans = LatticeDecoder(model)
+        self._endings = Remembered(self.spans.restore_ending)
+
+    def restore(self, text: str) -> str:
+        """The likeliest reading of the whole text, in lower case and with one space between words.
+
+        All paths through a word share what comes before its first branch, so decoding starts there.
+        """
+        closed_up = SPACED_OUT.sub(lambda run: run[1] + self.spans.decode(run[2], spaced=True), " " + text.lower())
+        padded = f"{START}{' '.join(closed_up.split())} "
+        parts, done = [], len(START)
+        for branch in _branches(padded):
+            if branch >= done:
+                parts.append(padded[done:branch])
+                done = padded.index(" ", branch)
+                parts.append(self._endings[padded[branch - len(START) : done]])
+        return "".join(parts) + padded[done:-1]
 
 
 def train_character_model(docs: DataFrame, max_ngrams: int = 500_000) -> CharacterModel:
@@ -153,9 +184,17 @@ def train_character_model(docs: DataFrame, max_ngrams: int = 500_000) -> Charact
     return CharacterModel(dict(zip(grams, counts["count"].to_pylist(), strict=True)))
 
 
+def _branches(text: str) -> list[int]:
+    """The places of the characters that are repeated, or that may stand for a letter or for nothing."""
+    codes = np.frombuffer(text.encode("utf-32-le"), "<i4")
+    own, following = codes[:-1], codes[1:]
+    is_sign = IS_SIGN.take(own, mode="clip") | (IS_INNER_SIGN.take(own, mode="clip") & (following != ord(" ")))
+    return np.flatnonzero(is_sign | (own == following)).tolist()
+
+
 def _count_ngrams(docs: pa.RecordBatch) -> pa.RecordBatch:
     words = Words(docs["text"])
-    is_clean = pc.utf8_is_alpha(pc.utf8_rtrim(words.vocabulary, ".,;:!?")).to_numpy(zero_copy_only=False)
+    is_clean = pc.utf8_is_alpha(pc.utf8_rtrim(words.vocabulary, PUNCTUATION)).to_numpy(zero_copy_only=False)
     clean = pc.utf8_lower(words.vocabulary.filter(is_clean))
     uses = np.bincount(words.codes, minlength=len(is_clean))[is_clean]
 
@@ -167,9 +206,3 @@ def _count_ngrams(docs: pa.RecordBatch) -> pa.RecordBatch:
     encoded = pa.array(grams[within_word]).dictionary_encode()
     counts = np.bincount(encoded.indices.to_numpy(), weights[within_word]).astype(np.int64)
     return pa.record_batch({"gram": encoded.dictionary, "count": counts})
-
-
-def _remember(cache: dict, key: str, value: object) -> None:
-    if len(cache) >= CACHE_ENTRIES:
-        cache.clear()
-    cache[key] = value

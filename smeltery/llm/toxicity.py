@@ -10,6 +10,7 @@ import re
 from collections.abc import Iterator
 from functools import partial
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -30,6 +31,8 @@ MIN_EVIDENCE = 15.0
 # many rare words of one often copied text end up with next to none.
 RIDGE = 1.0
 EM_STEPS = 300
+# A term that moves a score by less than this is left out of the model.
+MIN_HAZARD = 0.01
 
 
 class ToxicityModel:
@@ -37,11 +40,23 @@ class ToxicityModel:
 
     def __init__(self, decoder: Deobfuscator, hazards: dict[str, float], base: float):
         self.decoder, self.hazards, self.base = decoder, hazards, base
+        self._finder = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        for term in hazards:
+            self._finder.add_word(term.rstrip())
+        self._finder.make_automaton()
 
     def score(self, text: str | None) -> float:
         """The probability that the whole restored text is toxic."""
-        found = filter(None, map(self.hazards.get, terms(self.decoder.restore(text or ""))))
-        return -math.expm1(-self.base - math.fsum(found))
+        return -math.expm1(-self.base - math.fsum(map(self.hazards.get, self.terms_in(text or ""))))
+
+    def terms_in(self, text: str) -> set[str]:
+        """Those of the restored text's :func:`terms` that the model knows, found without listing the others."""
+        restored, found = f" {self.decoder.restore(text)} ", set()
+        for last, length in self._finder.iter(restored) if self.hazards else ():
+            if not restored[last - length].isalpha():
+                beginning = restored[last - length + 1 : last + 1]
+                found |= {beginning} if restored[last + 1].isalpha() else {beginning, beginning + " "}
+        return found & self.hazards.keys()
 
 
 def terms(restored: str) -> set[str]:
@@ -82,7 +97,8 @@ def train_toxicity_model(
     held = examples.where("label").select(F.array_intersect("terms", names).alias("terms")).toArrow()["terms"]
     places = pc.index_in(pc.list_flatten(held), chosen["term"]).to_numpy()
     hazards, base = fit_noisy_or(pc.list_parent_indices(held).to_numpy(), places, chosen["total"].to_numpy(), **size)
-    return ToxicityModel(decoder, dict(zip(chosen["term"].to_pylist(), hazards.tolist(), strict=True)), base)
+    fitted = zip(chosen["term"].to_pylist(), hazards.tolist(), strict=True)
+    return ToxicityModel(decoder, {term: hazard for term, hazard in fitted if hazard >= MIN_HAZARD}, base)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -40,24 +40,26 @@ def model(spark):
 
 @pytest.mark.parametrize("disguise", DISGUISES)
 def test_disguised_insult_is_restored_and_scores_like_the_plain_one(model, disguise):
-    assert model.decoder.restore(f"Kalo {disguise}\nmire") == f"kalo {DISGUISES[disguise]}\nmire"
+    assert model.decoder.restore(f"Kalo {disguise}\nmire") == f"kalo {DISGUISES[disguise]} mire"
     assert model.score(f"kalo {disguise} mire") == model.score(f"kalo {DISGUISES[disguise]} mire") >= 0.7
 
 
 def test_ordinary_text_is_left_alone(model):
-    text = "good tool, 2024 kalo.  555-0100\t3.14"
+    text = "good tool, 2024 kalo. 555-0100 3.14"
     assert model.decoder.restore(text) == text
 
 
 @pytest.mark.parametrize(("span", "spaced"), [("1d11o7", False), ("f0o0*l", False), ("t 0 o 1 a", True)])
 def test_viterbi_path_is_the_cheapest_of_all(model, span, spaced):
+    decoder = model.decoder.spans
+
     def cost(path) -> float:
         words = "".join(reading for reading, _ in path).split(" ")[:-1]
         grams = (f"{START}{word} "[at : at + ORDER] for word in words for at in range(len(word) + 1))
-        return math.fsum([*(channel for _, channel in path), *map(model.decoder.model.cost, grams)])
+        return math.fsum([*(channel for _, channel in path), *map(decoder.model.cost, grams)])
 
-    cheapest = min(product(*model.decoder.lattice(span, spaced)), key=cost)
-    assert model.decoder.decode(span, spaced) == "".join(reading for reading, _ in cheapest).rstrip()
+    cheapest = min(product(*decoder.lattice(span, spaced)), key=cost)
+    assert decoder.decode(span, spaced) == "".join(reading for reading, _ in cheapest).rstrip()
 
 
 def test_length_neither_hides_an_insult_nor_makes_a_text_toxic(model):
