@@ -6,11 +6,12 @@ a multinomial over them. Here it is divided by the length and compared with a th
 """
 
 import string
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.llm.expressions import WHITE_SPACE, bind, listed, ngrams, starts, words
+from smeltery.llm.expressions import WHITE_SPACE, bind, listed, starts, words
 from smeltery.sources.scratch import materialize_measured
 
 # The model has a row per bucket at most, which bounds its broadcast.
@@ -28,14 +29,16 @@ def ngram_log_ratios(docs: DataFrame, is_trusted: Column) -> DataFrame:
     Every row's ``text`` is counted, repeated rows too. A null flag means not trusted. Without trusted
     text all ratios are 0.
     """
-    grams = docs.select(is_trusted.alias("is_trusted"), F.explode(_buckets(F.col("text"))).alias("bucket"))
+    tokens = _with_buckets(docs.select(is_trusted.alias("is_trusted"), "text"))
+    grams = tokens.select("is_trusted", F.explode(F.array("unigram", "bigram")).alias("bucket")).dropna(subset="bucket")
     counts, total = materialize_measured(
         grams.groupBy("bucket").agg(F.count("*").alias("raw"), F.count_if("is_trusted").alias("trusted")),
         raw=F.sum("raw"),
         trusted=F.sum("trusted"),
     )
     expected = F.col("raw") * ((total["trusted"] or 0) / (total["raw"] or 1))
-    return counts.select("bucket", F.log((F.col("trusted") + PSEUDOCOUNT) / (expected + PSEUDOCOUNT)).alias("log_ratio"))
+    ratio = (F.col("trusted") + PSEUDOCOUNT) / (expected + PSEUDOCOUNT)
+    return counts.select("bucket", F.log(ratio).alias("log_ratio"))
 
 
 def apply_quality_rules(
@@ -55,17 +58,17 @@ def apply_quality_rules(
     A null or empty text has counts and a ratio of 0, and fails. Each row gets its own verdict, also if its
     id is null or repeats. Further columns are ignored.
     """
-    weights = log_ratios.select("bucket", F.round(F.col("log_ratio") * 1e6).cast("long").alias("weight"))
+    weights = log_ratios.select("bucket", F.round(F.col("log_ratio") * 1e6).cast("long"))
     rows = docs.select("doc_id", "text", F.xxhash64("text").alias("digest"), text_counts(F.col("text")).alias("counts"))
     key = ["doc_id", "digest", *rows.schema["counts"].dataType.names]
-    grams = rows.select("*", "counts.*").select(*key, F.posexplode_outer(_buckets(F.col("text"))).alias("at", "bucket"))
-    scored = (
-        grams.join(F.broadcast(weights), "bucket", "left")
-        .groupBy(*key)
-        .agg(
-            (F.sum(F.coalesce("weight", F.lit(0))) / F.count("*") / 1e6).alias("log_ratio"),
-            F.count_if(F.coalesce("at", F.lit(0)) == 0).cast("int").alias("copies"),
-        )
+    tokens = _with_buckets(rows.select("*", "counts.*").select(*key, "text"))
+    for gram in ("unigram", "bigram"):
+        tokens = tokens.join(F.broadcast(weights.toDF(gram, f"{gram}_weight")), gram, "left")
+    weight = F.sum(F.zeroifnull("unigram_weight") + F.zeroifnull("bigram_weight"))
+    # A text's tokens are summed before the shuffle. Repeated rows merge there, and each has one last token.
+    scored = tokens.groupBy(*key).agg(
+        (weight / F.greatest(F.count("unigram") + F.count("bigram"), F.lit(1)) / 1e6).alias("log_ratio"),
+        F.count_if(F.isnull("bigram")).cast("int").alias("copies"),
     )
     too_repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
     failed = (F.col("n_words") < min_words) | too_repetitive
@@ -101,28 +104,45 @@ def text_counts(text: Column) -> Column:
 
 
 def _repeated_words(tokens: Column) -> Column:
-    """Sorts the windows, so that equal ones are neighbours, and counts the positions that those cover."""
+    """The number of words in windows that have a twin. Hashes narrow the windows down, and their text decides."""
 
-    def placed(start: Column) -> Column:
-        window = F.concat_ws(" ", *(F.get(tokens, start + step) for step in range(REPEAT_WINDOW)))
-        return F.struct(window.cast("binary").alias("window"), start.alias("start"))
+    def window(start: Column) -> list[Column]:
+        return [F.get(tokens, start + step) for step in range(REPEAT_WINDOW)]
 
-    def covered(ordered: Column) -> Column:
-        def positions(at: Column) -> Column:
-            return F.array(*(F.get(ordered, at + twin)["start"] + n for twin in (0, 1) for n in range(REPEAT_WINDOW)))
+    def start_of(packed: Column) -> Column:
+        return packed.bitwiseAND(2**31 - 1).cast("int")
 
-        twins = F.filter(starts(ordered, 2), lambda at: F.get(ordered, at)["window"] == F.get(ordered, at + 1)["window"])
-        return F.size(F.array_distinct(F.flatten(F.transform(twins, positions))))
+    def spelled(packed: Column) -> Column:
+        return F.struct(F.concat_ws(" ", *window(start_of(packed))).alias("text"), start_of(packed).alias("start"))
 
-    return bind(F.sort_array(F.transform(starts(tokens, REPEAT_WINDOW), placed)), covered)
+    hashed = F.transform(starts(tokens, REPEAT_WINDOW), lambda at: F.shiftleft(F.xxhash64(*window(at)), 32) + at)
+    suspects = F.array_distinct(_twins(hashed, lambda packed: F.shiftright(packed, 32)))
+    repeated = _twins(F.transform(suspects, spelled), lambda suspect: suspect["text"])
+    covered = F.transform(repeated["start"], lambda start: F.sequence(start, start + (REPEAT_WINDOW - 1)))
+    return F.size(F.array_distinct(F.flatten(covered)))
 
 
-def _buckets(text: Column) -> Column:
-    """The bucket of each unigram and bigram. Runs of punctuation are tokens too, and case counts."""
-    marks = listed(string.punctuation)
-    tokens = F.regexp_extract_all(text, F.lit(f"[^{listed(WHITE_SPACE)}{marks}]+|[{marks}]+"), 0)
+def _twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items that share their ``key``, by which they sort first, with another. Some come twice."""
+
+    def neighbours(ordered: Column) -> Column:
+        firsts = F.filter(starts(ordered, 2), lambda at: key(F.get(ordered, at)) == key(F.get(ordered, at + 1)))
+        return F.flatten(F.transform(firsts, lambda at: F.array(F.get(ordered, at), F.get(ordered, at + 1))))
+
+    return bind(F.sort_array(items), neighbours)
 
-    def bucket(*gram: Column) -> Column:
-        return F.hash(*gram).bitwiseAND(BUCKETS - 1)
 
-    return bind(tokens, lambda found: F.concat(F.transform(found, lambda one: bucket(one)), ngrams(found, 2, bucket)))
+def _with_buckets(docs: DataFrame) -> DataFrame:
+    """Per token, instead of ``text``, the buckets of its ``unigram`` and of the ``bigram`` that it begins, if any.
+
+    Runs of punctuation are tokens too, and case counts. A text without tokens gives one row of nulls.
+    """
+    marks = listed(string.punctuation)
+    tokens = F.regexp_extract_all("text", F.lit(f"[^{listed(WHITE_SPACE)}{marks}]+|[{marks}]+"), 0)
+    pairs = F.inline_outer(F.arrays_zip("tokens", F.slice("tokens", 2, F.size("tokens")))).alias("token", "next")
+    buckets = {
+        "unigram": F.when(F.isnotnull("token"), F.hash("token").bitwiseAND(BUCKETS - 1)),
+        "bigram": F.when(F.isnotnull("next"), F.hash("token", "next").bitwiseAND(BUCKETS - 1)),
+    }
+    paired = docs.withColumn("tokens", tokens).select("*", pairs)
+    return paired.withColumns(buckets).drop("text", "tokens", "token", "next")
