@@ -5,20 +5,31 @@ around it, so the same tag plays different roles in a menu and in an article. Ma
 """
 
 import re
-from collections import Counter
-from html.parser import HTMLParser
+from collections import defaultdict
+from html import unescape
 
 import xxhash
 
+# The standard library's parser would take most of the job's time, chiefly on attributes that play no part.
+MARKUP = re.compile(
+    r"""<(?:
+        (script|style|textarea|title)(?=[\s/>]) .*? (?:</\1[^>]*>|\Z)
+        | (/?) ([a-z][^\s/>]*+) ((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+) >?
+        | !-- .*? (?:-->|\Z)
+        | [!?/][^>]*+ >?
+    )""",
+    re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
+)
+ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+TELLING_ATTRIBUTE = re.compile(r"(?:class|id|role|style)\s*=|hidden")
+
 # Groups of HTML elements, by how they bear on text.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q ruby s samp small span "
     "strike strong sub sup time tt u var".split()
 )
-UNREAD = frozenset(
-    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
-)
+UNREAD = frozenset("audio button canvas iframe noscript object select svg template video".split())
 PARAGRAPH = frozenset(
     "address blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre summary ul".split()
 )
@@ -33,7 +44,7 @@ FURNITURE_WORDS = frozenset(
 )
 # Sites put these around a whole page or an article's head too, so they do not count around a headline.
 WRAPPERS = frozenset({"form", "header", "sidebar", "widget"})
-HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # Class names such as "has-comments" or "tag-social" describe an element's content, not its purpose.
 NAME_WORDS = re.compile(r"(?<!\S)(?:has|no|with|tag|category)[-_]\S*|([a-z]+)")
 DIGITS = re.compile(r"\d+")
@@ -59,28 +70,34 @@ class Block:
         self.place, self.text, self.link_chars, self.element = place, text, min(link_chars, len(text)), element
 
 
-class Page(HTMLParser):
+class Page:
     """The ``tokens``, ``elements`` and ``blocks`` of a page, in its order. Missing end tags are supplied."""
 
     def __init__(self, html: str):
-        super().__init__()
         root = Element(0, "", "", None, frozenset(), False)
         self.tokens, self.elements, self.blocks = [root.role], [root], []
-        self._open, self._open_tags = [root], Counter()
+        self._open, self._open_tags = [root], defaultdict(int)
         self._text, self._link_chars, self._in_link = [], 0, False
-        self.feed(html)
-        self.close()
+        parts = iter([*MARKUP.split(html), *[None] * MARKUP.groups])
+        for text, _, is_end, tag, attributes in zip(*[parts] * (1 + MARKUP.groups), strict=True):
+            if text and not self._open[-1].is_unread:
+                self._text.append(unescape(text))
+                self._link_chars += len(text) * self._in_link
+            if is_end:
+                self._end_tag(tag.lower())
+            elif tag:
+                self._start_tag(tag.lower(), attributes.lower())
         while self._open:
             self._close_element()
         for element in self.elements[1:]:
             element.marks |= element.parent.marks
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def _start_tag(self, tag: str, attributes: str) -> None:
         if tag in VOID:
             if tag in ("br", "hr") and not self._open[-1].is_unread:
                 self._end_block()
             return
-        name, marks, is_hidden = ("", frozenset(), False) if tag in ("html", "body") else _read_attributes(tag, attrs)
+        name, marks, is_hidden = _read_attributes(tag, attributes)
         is_within_text = tag in INLINE or tag in UNREAD
         while not is_within_text and (self._open[-1].tag in ("p", "head") or self._open[-1].tag in CLOSES.get(tag, ())):
             self._close_element()
@@ -97,22 +114,15 @@ class Page(HTMLParser):
                 self._unmark_wrappers()
         self._open.append(element)
         self._open_tags[tag] += 1
+        if is_unread and attributes.endswith("/"):
+            self._close_element()
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end_tag(self, tag: str) -> None:
         self._in_link &= tag != "a"
         still_open = self._open_tags[tag] - 1
         while 0 <= still_open < self._open_tags[tag]:
             self._close_element()
 
-    def handle_data(self, data: str) -> None:
-        if not self._open[-1].is_unread:
-            self._text.append(data)
-            self._link_chars += len(data) * self._in_link
-
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Read ``<![...]>`` as a comment, as browsers do, instead of raising an error on unknown ones."""
-        return self.parse_bogus_comment(i, report)
-
     def _unmark_wrappers(self) -> None:
         for element in self._open:
             element.marks -= WRAPPERS if element.article else WRAPPERS - {"header"}
@@ -125,19 +135,21 @@ class Page(HTMLParser):
         self._open_tags[self._open.pop().tag] -= 1
 
     def _end_block(self) -> None:
+        if not self._text:
+            return
         if text := " ".join("".join(self._text).split()):
             self.blocks.append(Block(len(self.tokens), text, self._link_chars, self._open[-1]))
             self.tokens.append(_token(text, self._open[-1].role) | 1)
         self._text, self._link_chars = [], 0
 
 
-def _read_attributes(tag: str, attrs: list[tuple[str, str | None]]) -> tuple[str, frozenset[str], bool]:
+def _read_attributes(tag: str, attributes: str) -> tuple[str, frozenset[str], bool]:
     """A name that stays the same from page to page, the signs of furniture, and whether it is hidden."""
     marks = FURNITURE & {tag}
-    given = {name: value or "" for name, value in attrs if name in ("class", "id", "role", "style", "hidden")}
-    if not given:
+    if tag in ("html", "body") or not TELLING_ATTRIBUTE.search(attributes):
         return "", marks, False
-    names = " ".join(given.get(name, "") for name in ("class", "id", "role")).lower()
+    given = {name: value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes)}
+    names = " ".join([given.get(name, "") for name in ("class", "id", "role")])
     # A heading's id is made from its words.
     if tag not in ("h1", "h2", "h3", "h4", "h5", "h6", "main"):
         marks |= FURNITURE_WORDS.intersection(NAME_WORDS.findall(names))
