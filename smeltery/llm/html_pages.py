@@ -101,7 +101,9 @@ class Page:
         is_within_text = tag in INLINE or tag in UNREAD
         while not is_within_text and (self._open[-1].tag in ("p", "head") or self._open[-1].tag in CLOSES.get(tag, ())):
             self._close_element()
-        is_unread = self._open[-1].is_unread or is_hidden or tag in UNREAD or (tag in INLINE and bool(marks))
+        # In a listing, a span named "comment" is part of the code.
+        is_inset = tag in INLINE and bool(marks) and not self._open_tags["pre"]
+        is_unread = self._open[-1].is_unread or is_hidden or is_inset or tag in UNREAD
         if tag in INLINE and not is_unread:
             self._in_link |= tag == "a"
             return
@@ -111,7 +113,7 @@ class Page:
             self.tokens.append(element.role)
             self.elements.append(element)
             if tag in ("h1", "main"):
-                self._unmark_wrappers()
+                self._unmark_wrappers(tag)
         self._open.append(element)
         self._open_tags[tag] += 1
         if is_unread and attributes.endswith("/"):
@@ -123,9 +125,11 @@ class Page:
         while 0 <= still_open < self._open_tags[tag]:
             self._close_element()
 
-    def _unmark_wrappers(self) -> None:
-        for element in self._open:
-            element.marks -= WRAPPERS if element.article else WRAPPERS - {"header"}
+    def _unmark_wrappers(self, tag: str) -> None:
+        """Neither what is around the main element nor an article with a headline is furniture; a site's header is."""
+        for element in [element for element in self._open if element.marks]:
+            wrappers = WRAPPERS if element.article else WRAPPERS - {"header"}
+            element.marks = frozenset() if tag == "main" or element.tag == "article" else element.marks - wrappers
 
     def _close_element(self) -> None:
         if not self._open[-1].is_unread:

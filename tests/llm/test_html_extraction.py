@@ -27,6 +27,8 @@ LONE_PAGES = {
     '<form><div class="has-sidebar"><h1>Title</h1><p>Text</p></div><aside>More and more</aside></form>': "Title\nText",
     '<article><p>See <a href="/">this</a><ul><li>1<li>2</ul><table><tr><td>a<td>b</table>': "See this\n1\n2\na\nb",
     "<nav>Home</nav><article></article><footer>Only a footer</footer>": "",
+    '<article class="comments-open"><h1>Code</h1><pre>x <span class="comment"># y</span></pre>': "Code\nx # y",
+    '<P title="a > b">Upper<svg><path/><text>no</text></svg> case</P><p>cut <a href="': "Upper case\ncut",
     "plain words": "plain words",
     "<div>" * 5000 + "deep": "deep",
     "": "",
