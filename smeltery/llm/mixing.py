@@ -8,6 +8,7 @@ decided afterwards, by a seeded order of each source's documents.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,6 +23,8 @@ from smeltery.sources.scratch import materialize, materialize_measured
 BLOCKS_PER_SOURCE = 1000
 # Bids are listed and ranked in runs of about this many, so that a large source fills no single task.
 BIDS_PER_RUN = 100_000
+# A source's order is cut into this many slices per task, so that even one that holds everything is spread evenly.
+SLICES_PER_TASK = 8
 
 
 @dataclass(frozen=True)
@@ -54,6 +57,7 @@ def mix_sources(
     block_words: int = 2048,
     shard_blocks: int = 4096,
     seed: int = 0,
+    carried: Sequence[str] = ("*",),
 ) -> Mix:
     """Mix ``docs`` (``doc_id``, ``text``, ``source``) by ``weights`` (``source``, ``weight``).
 
@@ -64,15 +68,15 @@ def mix_sources(
 
     Null is a source like any other. A source without a positive weight gets nothing, and so does a null or
     empty text. Each row is a document, also if its id is null or repeats. Equal quotients go to the lesser
-    source. Further columns are carried along, whatever their names.
+    source. The ``carried`` columns, whatever their names, make up each ``row`` and are shuffled once.
     """
     order = F.xxhash64(F.lit(seed), "doc_id", "text")
     rows = docs.select(
-        F.struct("*").alias("row"),
+        F.struct(*carried).alias("row"),
         _source_key(),
         F.size(words(F.col("text"))).cast("long").alias("size"),
         order.alias("order"),
-        F.shiftright(order, 64 - shuffle_tasks(docs.sparkSession).bit_length()).alias("slice"),
+        F.shiftright(order, 64 - (SLICES_PER_TASK * shuffle_tasks(docs.sparkSession)).bit_length()).alias("slice"),
     )
     slices = materialize(rows.groupBy("key", "slice").agg(F.sum("size").alias("size")))
     given = weights.where("weight > 0").groupBy(_source_key()).agg(F.max("weight").cast("double").alias("weight"))
@@ -149,7 +153,8 @@ def _words_per_weight(sources: DataFrame, budget: float) -> float:
 
 def _apportion(sources: DataFrame, budget: float, level: float, block_words: int, shard_blocks: int) -> DataFrame:
     """Rank the bids by quotient, accept them until the budget is spent, and count them per shard and source."""
-    count, heaviest = sources.agg(F.count("*"), F.max(F.when(F.col("cap") > level * F.col("weight"), F.col("weight")))).first()
+    open_weight = F.when(F.col("cap") > level * F.col("weight"), F.col("weight"))
+    count, heaviest = sources.agg(F.count("*"), F.max(open_weight)).first()
     # Rounding leaves under one block per source to give away, so no bid far beyond the level can win.
     last_turn = level / block_words + (count / heaviest if heaviest else 0.0)
     bids = F.least(F.ceil(F.col("cap") / block_words), F.ceil(last_turn * F.col("weight")))
@@ -165,7 +170,7 @@ def _apportion(sources: DataFrame, budget: float, level: float, block_words: int
         F.struct(turn.alias("turn"), "key").alias("rank"),
         F.least(F.lit(block_words), F.col("cap") - F.col("block") * block_words).alias("words"),
     )
-    runs_per_turn = budget / block_words / BIDS_PER_RUN / (last_turn or 1.0)
+    runs_per_turn = budget / (level or 1.0) / BIDS_PER_RUN
     ranking = SlicedWindow([], "rank", F.floor(F.col("rank.turn") * runs_per_turn))
     ranked = ranking.with_columns(offers, seat=ranking.running_sum(F.lit(1)), spent=ranking.running_sum(F.col("words")))
     return (

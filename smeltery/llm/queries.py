@@ -97,7 +97,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix as many words as the corpus has, under :func:`cyclic_weights` and with three epochs at most."""
     docs = read_table(spark, data_dir, "documents")
-    mixed = mix_sources(docs, cyclic_weights(docs)).documents
+    mixed = mix_sources(docs, cyclic_weights(docs), carried=["doc_id"]).documents
     return mixed.select("row.doc_id", "size", "source_size", "target", "taken")
 
 
