@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.llm import license_texts
-from smeltery.llm.corpus import keyed
+from smeltery.llm.corpus import keyed, lowest_lots
 from smeltery.llm.expressions import ASCII_SEPARATORS, bind, literal_rows, ngrams, words
 from smeltery.operators.joins import lookup
 
@@ -24,6 +24,8 @@ UNKNOWN = "unknown"
 PARAGRAPH_BREAK = "\n"
 # A paragraph may be a part of a template, such as one wrapped line, if it has this many bigrams.
 MIN_PART_BIGRAMS = 8
+# Words in more than this share of ordinary paragraphs get no weight, alone or with each other.
+STOP_WORD_SHARE = 0.01
 # The penalties on the sum of the weights and of their squares, per example.
 LASSO, RIDGE = 1e-4, 1e-5
 DESCENT_STEPS = 150
@@ -40,7 +42,7 @@ class LicenseModel:
     intercepts: list[float]
     """Each family's log odds against the unknown class in a paragraph without any weighted n-gram."""
     weights: dict[str, list[float]]
-    """What each n-gram of the templates adds to those log odds. Most add nothing."""
+    """What each n-gram of the templates adds to those log odds. Many add nothing."""
     cues: list[str]
     """A word of every n-gram that has a weight."""
     templates: list[list[list[str]]]
@@ -52,8 +54,8 @@ def train_license_model(
 ) -> LicenseModel:
     """Learn the families of ``templates``, pairs of a family and a paragraph; by default the built-in ones.
 
-    The unknown class is learned from look-alikes and from at most ``max_background`` paragraphs in the
-    ``text`` of ``docs``, chosen by a hash. Those that resemble a template are left out. ``docs`` may be empty.
+    The unknown class is learned from look-alikes and from at most ``max_background`` paragraphs of ``docs``
+    (``doc_id``, ``text``), chosen by a hash. Those that resemble a template are left out. ``docs`` may be empty.
     """
     given = [*(templates or license_texts.templates()), *((UNKNOWN, text) for text in license_texts.counterexamples())]
     spelled = literal_rows(docs.sparkSession, given, "family string, text string").select("family", _words()).collect()
@@ -68,12 +70,14 @@ def train_license_model(
         if not any(2 * len(grams.intersection(template)) > len(template) for own in bigrams for template in own)
     ]
     examples = _examples(stated, [*map(_grams, others), set()], background, random.Random(seed))
-    weights, intercepts = _fit_calibrated(examples, vocabulary, len(families))
 
     commonness = Counter(gram for grams in background for gram in grams)
-    weighted = (gram.split() for gram, row in zip(vocabulary, weights, strict=True) if row.any())
-    cues = {min(gram, key=lambda word: (commonness[word], -len(word))) for gram in weighted}
-    by_gram = dict(zip(vocabulary, weights.round(4).tolist(), strict=True))
+    rarest = {gram: min(gram.split(), key=lambda word: (commonness[word], -len(word))) for gram in vocabulary}
+    telling = [gram for gram in vocabulary if commonness[rarest[gram]] <= STOP_WORD_SHARE * max_background]
+    weights, intercepts = _fit_calibrated(examples, telling, len(families))
+    fitted = dict(zip(telling, weights.round(4).tolist(), strict=True))
+    by_gram = {gram: fitted.get(gram, [0.0] * len(families)) for gram in vocabulary}
+    cues = {rarest[gram] for gram in telling if any(fitted[gram])}
     return LicenseModel(families, intercepts.round(4).tolist(), by_gram, sorted(cues), bigrams)
 
 
@@ -151,9 +155,10 @@ def _classify(docs: DataFrame, model: LicenseModel) -> DataFrame:
 
 
 def _sample_paragraphs(docs: DataFrame, vocabulary: list[str], count: int) -> list[set[str]]:
-    """The known n-grams of some paragraphs, in an order that depends only on their text."""
-    paragraphs = docs.select(F.explode(F.split("text", PARAGRAPH_BREAK)).alias("text"), F.hash("text").alias("origin"))
-    chosen = paragraphs.select("text", F.xxhash64("text", "origin").alias("lot")).orderBy("lot").limit(count)
+    """The known n-grams of one paragraph from each of some documents."""
+    paragraphs = F.split("text", PARAGRAPH_BREAK)
+    one = F.get(paragraphs, F.pmod(F.hash("doc_id"), F.size(paragraphs)))
+    chosen = lowest_lots(docs.select("doc_id", one.alias("text")), count)
     grams = bind(_words(), lambda tokens: F.concat(tokens, _bigrams(tokens)))
     known = F.array_intersect(F.split(F.lit(",".join(vocabulary)), ","), grams)
     return [set(row[0]) for row in chosen.select(known).collect()]
