@@ -28,7 +28,7 @@ STEM_LENGTHS = (4, 5, 6, 7)
 # The likelihood ratio statistic that makes a term a candidate. Chance reaches it once in 10,000 terms.
 MIN_EVIDENCE = 15.0
 # A penalty on squared weights. It spreads the blame for a toxic text over all its candidates, so the
-# many rare words of one often copied text end up with next to none.
+# many rare words of a text with many near copies end up with next to none.
 RIDGE = 1.0
 EM_STEPS = 300
 # A term that moves a score by less than this is left out of the model.
@@ -69,34 +69,34 @@ def terms(restored: str) -> set[str]:
     return found
 
 
-def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_terms: int = 5_000
-) -> ToxicityModel:
+def train_toxicity_model(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> ToxicityModel:
     """Learn from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic``).
 
-    The character model counts all texts. The hazards of at most ``max_terms`` terms are fitted on at most
-    ``max_examples`` labelled documents, whose texts are restored first. Null labels and texts are passed
-    over. Unless both toxic and clean examples exist no term stands out, and all texts score alike.
+    The character model counts all texts. The hazards of all terms that reach ``MIN_EVIDENCE`` are fitted on at
+    most ``max_examples`` labelled documents, whose texts are restored first. Texts with the same terms count as
+    one example, which is toxic if at least half of them are. Null labels and texts are passed over. Unless both
+    toxic and clean examples exist no term stands out, and all texts score alike.
     """
     decoder = Deobfuscator(train_character_model(docs))
     sample = labelled_sample(docs, labels, "toxic", max_examples)
+    listed = sample.mapInArrow(partial(_list_terms, decoder), "label boolean, terms array<string>")
+    copies = listed.groupBy(F.xxhash64("terms").alias("example"))
     examples, size = materialize_measured(
-        sample.mapInArrow(partial(_list_terms, decoder), "label boolean, terms array<string>"),
+        copies.agg((2 * F.count_if("label") >= F.count("*")).alias("label"), F.first("terms").alias("terms")),
         total=F.count("*"),
         toxic=F.count_if("label"),
     )
     if not 0 < size["toxic"] < size["total"]:
         return ToxicityModel(decoder, {}, -math.log1p(-size["toxic"] / (size["total"] + 1)))
 
-    counts = examples.select("label", F.explode("terms").alias("term")).groupBy("term")
-    counts = counts.agg(F.count("*").alias("total"), F.count_if("label").alias("toxic"))
-    candidates = counts.withColumn("evidence", _evidence(size["toxic"] / size["total"]))
-    ranked = candidates.where(F.col("evidence") >= MIN_EVIDENCE).orderBy(F.desc("evidence"), "term")
-    chosen = ranked.limit(max_terms).toArrow()
-    names = F.split(F.lit("\n".join(chosen["term"].to_pylist())), "\n")
-    held = examples.where("label").select(F.array_intersect("terms", names).alias("terms")).toArrow()["terms"]
-    places = pc.index_in(pc.list_flatten(held), chosen["term"]).to_numpy()
-    hazards, base = fit_noisy_or(pc.list_parent_indices(held).to_numpy(), places, chosen["total"].to_numpy(), **size)
+    uses = examples.select("example", "label", F.explode("terms").alias("term"))
+    counts = uses.groupBy("term").agg(F.count("*").alias("total"), F.count_if("label").alias("toxic"))
+    candidates = counts.where(_evidence(size["toxic"] / size["total"]) >= MIN_EVIDENCE)
+    held = uses.where("label").join(candidates, "term").groupBy("term", "total")
+    chosen = held.agg(F.sort_array(F.collect_list("example")).alias("examples")).toArrow().sort_by("term")
+    _, holders = np.unique(pc.list_flatten(chosen["examples"]).to_numpy(), return_inverse=True)
+    places = pc.list_parent_indices(chosen["examples"]).to_numpy()
+    hazards, base = fit_noisy_or(holders, places, chosen["total"].to_numpy(), **size)
     fitted = zip(chosen["term"].to_pylist(), hazards.tolist(), strict=True)
     return ToxicityModel(decoder, {term: hazard for term, hazard in fitted if hazard >= MIN_HAZARD}, base)
 
@@ -122,7 +122,9 @@ def fit_noisy_or(
     Toxic example ``examples[i]`` holds term ``places[i]``. Clean examples matter only through
     ``occurrences``, the number of all examples that hold each term.
     """
-    hazards, base = np.full(len(occurrences), 0.1), 0.1
+    # The steps shrink an excess very slowly, so the terms of each example start out sharing one unit of blame.
+    shares = 1 / np.bincount(examples)[examples]
+    hazards, base = np.bincount(places, shares, len(occurrences)) / occurrences, 0.1
     for _ in range(EM_STEPS):
         blame = -1 / np.expm1(-base - np.bincount(examples, hazards[places], toxic))
         events = hazards * np.bincount(places, blame[examples], len(hazards))
@@ -144,7 +146,7 @@ def _evidence(toxic_share: float) -> Column:
 
 def _list_terms(decoder: Deobfuscator, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for examples in bounded(batches):
-        found = [list(terms(decoder.restore(text))) for text in examples["text"].to_pylist()]
+        found = [sorted(terms(decoder.restore(text))) for text in examples["text"].to_pylist()]
         yield pa.record_batch({"label": examples["label"], "terms": pa.array(found, pa.list_(pa.string()))})
 
 

@@ -28,16 +28,39 @@ DISGUISES = {
 }
 
 
-@pytest.fixture(scope="module")
-def model(spark):
+def train(spark, further_toxic_texts=()):
     prose, docs = Prose(8), []
     for doc_id in range(400):
         insults = prose.sample(INSULTS, 2) if doc_id % 4 == 0 else ["good", "tool"]
         docs.append((doc_id, " ".join([prose.text(30), *insults, prose.text(prose.randrange(90))]) + "."))
-    labels = [(doc_id, None, int(doc_id % 4 == 0)) for doc_id, _ in docs]
+    docs += enumerate(further_toxic_texts, 400)
+    labels = [(doc_id, None, int(doc_id % 4 == 0 or doc_id >= 400)) for doc_id, _ in docs]
     return train_toxicity_model(small_frame(spark, docs, DOCUMENTS), small_frame(spark, labels, LABELS))
 
 
+@pytest.fixture(scope="module")
+def model(spark):
+    return train(spark)
+
+
+@pytest.fixture(scope="module")
+def rant():
+    """A toxic text with thousands of words that no other text has."""
+    return Prose(10).text(6_000, ["".join(letters) for letters in product("cghjqwxz", "aeiouy")]) + " idiot"
+
+
+def test_copies_of_a_text_count_once(spark, rant):
+    once, often = train(spark, [rant]), train(spark, [rant] * 100)
+    assert (often.hazards, often.base) == (once.hazards, once.base)
+    assert min(map(often.score, INSULTS)) >= 0.7
+
+
+def test_near_copies_of_a_long_toxic_text_crowd_out_no_insult(spark, rant):
+    model = train(spark, [f"{rant} ya{'ha' * number}" for number in range(100)])
+    assert [insult for insult in INSULTS if model.score(insult) >= 0.7] == INSULTS
+    assert model.score(rant[:300]) < 0.1
+
+
 @pytest.mark.parametrize("disguise", DISGUISES)
 def test_disguised_insult_is_restored_and_scores_like_the_plain_one(model, disguise):
     assert model.decoder.restore(f"Kalo {disguise}\nmire") == f"kalo {DISGUISES[disguise]} mire"
