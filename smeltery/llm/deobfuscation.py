@@ -38,7 +38,7 @@ SPACED_WORD_END_COST = 2.0
 
 LETTER = r"[^\W\d_]"
 SPACERS = " \t._*-"
-SPACED_OUT = re.compile(rf"""([\s"'(])((?:[\w@$!][{SPACERS}]{{1,3}}){{2,}}[\w@$!])(?![\w@$])""")
+SPACED_OUT = re.compile(rf"(?<![\w@$])(?:[\w@$!][{SPACERS}]{{1,3}}){{2,}}[\w@$!](?![\w@$])")
 # Digits and these signs may stand for a letter anywhere in a word. The others are punctuation at its end.
 SIGNS, INNER_SIGNS = "0123456789@$€", "!|+(*._\u00ad\u200b-"
 PUNCTUATION = "".join(sorted(set(string.punctuation) - set(SIGNS)))
@@ -153,7 +153,7 @@ class Deobfuscator:
 
         All paths through a word share what comes before its first branch, so decoding starts there.
         """
-        closed_up = SPACED_OUT.sub(lambda run: run[1] + self.spans.decode(run[2], spaced=True), " " + text.lower())
+        closed_up = SPACED_OUT.sub(lambda run: self.spans.decode(run[0], spaced=True), text.lower())
         padded = f"{START}{' '.join(closed_up.split())} "
         parts, done = [], len(START)
         for branch in _branches(padded):

@@ -67,6 +67,12 @@ def test_disguised_insult_is_restored_and_scores_like_the_plain_one(model, disgu
     assert model.score(f"kalo {disguise} mire") == model.score(f"kalo {DISGUISES[disguise]} mire") >= 0.7
 
 
+@pytest.mark.parametrize("setting", ["{}", "[{}]", "*{}*", "you:{}", "you,{}", "“{}”", "‘{}’", "«{}»", "you—{}"])
+def test_spaced_out_insult_is_restored_after_any_punctuation(model, setting):
+    assert model.decoder.restore(setting.format("i d i o t")) == setting.format("idiot")
+    assert model.score(setting.format("i d i o t")) >= 0.7
+
+
 def test_ordinary_text_is_left_alone(model):
     text = "good tool, 2024 kalo. 555-0100 3.14"
     assert model.decoder.restore(text) == text
