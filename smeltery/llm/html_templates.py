@@ -1,7 +1,7 @@
-"""The main text of web pages, by deducing each host's template from equivalence classes.
+"""The main text of web pages, by deducing the template of each layout of a host from equivalence classes.
 
 The method is that of Arasu and Garcia-Molina, "Extracting Structured Data from Web Pages" (2003). A token's
-occurrence vector says how often it occurs in each page of a host. Tokens with the same vector are an
+occurrence vector says how often it occurs in each page of a layout. Tokens with the same vector are an
 equivalence class, and a frequent class was written by one part of the template. A class is valid if its
 tokens keep one order and it nests with the other classes. The gaps between the tokens of valid classes are
 the template's slots, which each page fills with its own text. The slot that holds the most prose over all
@@ -20,49 +20,69 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from smeltery.llm.batches import bounded
 from smeltery.llm.corpus import join_side
 from smeltery.llm.expressions import url_host
-from smeltery.llm.html_pages import Block, Page
+from smeltery.llm.html_pages import PARAGRAPH, Block, Page
 from smeltery.operators.joins import lookup
 from smeltery.sources.scratch import materialize
 
 NUMBERS = pa.list_(pa.int64())
 OUTLINE = pa.schema(
-    {"host": pa.string(), "tokens": NUMBERS, "counts": pa.map_(pa.int64(), pa.int64()), "blocks": pa.list_(NUMBERS)}
+    {
+        "host": pa.string(),
+        "layouts": NUMBERS,
+        "tokens": NUMBERS,
+        "counts": pa.map_(pa.int64(), pa.int64()),
+        "blocks": pa.list_(NUMBERS),
+    }
 )
 USAGE = ("pages", "containers", "chars", "link_chars")
-FILLING = pa.schema({"host": pa.string(), "slot": pa.int64(), **dict.fromkeys(USAGE, pa.int64())})
+FILLING = pa.schema({"host": pa.string(), **dict.fromkeys(("layout", "slot", *USAGE), pa.int64())})
+TEMPLATE_KEY = ("host", "layout")
+# The layout to which every page of a host belongs.
+ANY_LAYOUT = 0
+# A page's frame ends where it has divided this often. Further in, elements come and go with the content.
+FRAME_FORKS = 2
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 
 
 def deduce_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.2) -> DataFrame:
-    """The template of each host of ``pages`` (``url``, ``html``) that has one, learned from all its pages.
+    """The templates of ``pages`` (``url``, ``html``), each learned from all pages of a host that share a layout.
 
-    A class or a slot must occur in ``min_pages`` distinct pages and in ``min_share`` of the host's. That
-    also bounds a template, by the size of ``1 / min_share`` average pages. Returns ``host``, ``classes`` (the
-    class of each token) and ``slots`` (for each slot the counts named in ``USAGE``). No step holds a host's
-    pages together: an occurrence vector is summarized by a hash that is aggregated like a count.
+    Each of the :func:`layouts` with ``min_pages`` distinct pages is covered, however large its host. A class or a
+    slot must occur in ``min_pages`` pages and in ``min_share`` of the layout's. That also bounds a template, by
+    the size of ``1 / min_share`` average pages. Returns ``host``, ``layout``, ``classes`` (the class of each
+    token) and ``slots`` (for each slot the counts named in ``USAGE``). No step holds a host's pages together: an
+    occurrence vector is summarized by a hash that is aggregated like a count.
     """
     hosted = pages.select(url_host(F.col("url")).alias("host"), "html").dropna()
-    outlines = hosted.mapInArrow(_outlines, from_arrow_schema(OUTLINE)).withColumn("page", F.xxhash64("tokens"))
-    outlines = materialize(outlines.dropDuplicates(["host", "page"]))
-    needed = outlines.groupBy("host").agg(F.greatest(F.count("*") * min_share, F.lit(min_pages)).alias("needed"))
+    outlines = hosted.mapInArrow(_outlines, from_arrow_schema(OUTLINE))
+    outlines = outlines.withColumn("page", F.xxhash64("tokens", "layouts")).dropDuplicates(["host", "page"])
+    outlines = materialize(outlines).select("*", F.posexplode("layouts").alias("level", "layout")).drop("layouts")
+    sizes = outlines.groupBy(*TEMPLATE_KEY, "level").agg(F.count("*").alias("pages"), F.bit_xor("page").alias("vector"))
+    # A layout with the very pages of a broader one would only repeat that one's template.
+    distinct = sizes.where(F.col("pages") >= min_pages).groupBy("host", "vector")
+    least = F.greatest(F.max("pages") * min_share, F.lit(min_pages))
+    needed = join_side(distinct.agg(F.min_by("layout", "level").alias("layout"), least.alias("needed")).drop("vector"))
+    outlines = outlines.join(needed, list(TEMPLATE_KEY), "left_semi")
 
     def frequent(counted: DataFrame) -> DataFrame:
-        return lookup(counted.where(F.col("pages") >= min_pages), needed, "host").where("pages >= needed")
+        return lookup(counted.where(F.col("pages") >= min_pages), needed, *TEMPLATE_KEY).where("pages >= needed")
 
     vectors = (
-        outlines.select("host", "page", F.explode("counts").alias("token", "times"))
-        .groupBy("host", "token")
+        outlines.select(*TEMPLATE_KEY, "page", F.explode("counts").alias("token", "times"))
+        .groupBy(*TEMPLATE_KEY, "token")
         .agg(F.count("*").alias("pages"), F.bit_xor(F.xxhash64("page", "times")).alias("vector"))
     )
     # Texts that merely tend to appear together, such as a quoted passage, are no template without markup.
-    members = frequent(vectors).groupBy("host", "vector").agg(F.collect_list("token").alias("tokens"))
+    members = frequent(vectors).groupBy(*TEMPLATE_KEY, "vector").agg(F.collect_list("token").alias("tokens"))
     members = members.where("exists(tokens, token -> token % 2 = 0)").withColumn("token", F.explode("tokens"))
-    classes = members.groupBy("host").agg(F.expr("map_from_entries(collect_list(struct(token, vector))) AS classes"))
-    classes = join_side(classes, "size(classes)")
+    kinds = F.map_from_entries(F.collect_list(F.struct("token", "vector")))
+    classes = join_side(members.groupBy(*TEMPLATE_KEY).agg(kinds.alias("classes")), "size(classes)")
 
-    fillings = outlines.drop("counts").join(classes, "host").mapInArrow(_fillings, from_arrow_schema(FILLING))
-    usage = fillings.groupBy("host", "slot").agg(*(F.sum(name).alias(name) for name in USAGE))
-    entries = F.collect_list(F.struct("slot", F.array(*USAGE)))
-    return frequent(usage).groupBy("host").agg(F.map_from_entries(entries).alias("slots")).join(classes, "host")
+    classified = outlines.select(*TEMPLATE_KEY, "tokens", "blocks").join(classes, list(TEMPLATE_KEY))
+    fillings = classified.mapInArrow(_fillings, from_arrow_schema(FILLING))
+    usage = fillings.groupBy(*TEMPLATE_KEY, "slot").agg(*(F.sum(name).alias(name) for name in USAGE))
+    slots = F.map_from_entries(F.collect_list(F.struct("slot", F.array(*USAGE))))
+    return frequent(usage).groupBy(*TEMPLATE_KEY).agg(slots.alias("slots")).join(classes, list(TEMPLATE_KEY))
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
@@ -72,11 +92,15 @@ def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
     feeds. Text of the template is left out, and so are slots of links, hidden text, and elements whose tag
     or name marks them as menus, adverts, comments and the like.
 
-    A page that no template covers, such as one without a URL, is judged by its own counts alone. A null or
-    empty page, or one without an article, gives an empty text. Repeated rows each get their result, and
-    further columns are kept.
+    A page takes the template of the narrowest of its :func:`layouts` that has one. A page that no template
+    covers, such as one without a URL, is judged by its own counts alone. A null or empty page, or one without an
+    article, gives an empty text. Repeated rows each get their result, and further columns are kept.
     """
 
+    @F.arrow_udf("array<bigint>")
+    def page_layouts(htmls: pa.Array) -> pa.Array:
+        return pa.array([layouts(Page(html.as_py())) if html.is_valid else None for html in htmls], NUMBERS)
+
     @F.arrow_udf("string")
     def article(htmls: pa.Array, classes: pa.Array, slots: pa.Array) -> pa.Array:
         rows = ((value.as_py() for value in row) for row in zip(htmls, classes, slots, strict=True))
@@ -84,10 +108,36 @@ def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
         return pa.array(texts, pa.string())
 
     hosted = pages.drop("text").select(F.struct("*").alias("page"), url_host(F.col("url")).alias("host"))
-    covered = lookup(hosted, join_side(templates, "size(classes) + size(slots)"), "host")
+    templates = join_side(templates, "size(classes) + size(slots)")
+    narrow = join_side(templates.where(F.col("layout") != ANY_LAYOUT).select(*TEMPLATE_KEY))
+    hosted = hosted.withColumn("layout", F.lit(ANY_LAYOUT).cast("long"))
+    if not narrow.isEmpty():
+        known = narrow.selectExpr("host", "layout AS wanted", "layout AS found")
+        hosted = hosted.withColumn("layouts", page_layouts("page.html"))
+        for level in (1, 2):
+            hosted = lookup(hosted.withColumn("wanted", F.get("layouts", level)), known, "host", "wanted")
+            hosted = hosted.withColumn("layout", F.coalesce("found", "layout")).drop("found")
+    covered = lookup(hosted, templates, *TEMPLATE_KEY)
     return covered.select("page.*", article("page.html", "classes", "slots").alias("text")).drop("html")
 
 
+def layouts(page: Page) -> list[int]:
+    """Ever narrower layouts of a page: any, that with its path to the headline, and that with its frame too.
+
+    The frame is the outer tag paths. Wrappers add nothing to its depth, and neither furniture nor the inside of
+    an article is part of it.
+    """
+    elements = [element for element in page.elements[1:] if not element.marks and element.tag != "head"]
+    headline = min((one for one in elements if one.tag in HEADINGS), key=lambda one: one.tag, default=page.elements[0])
+    with_prose = {one.container for one in elements if one.tag == "p" and one.container.tag not in ("", "html", "body")}
+    parts = [one for one in elements if not (one.tag in PARAGRAPH or one.parent.article or one.parent in with_prose)]
+    children, forks = Counter(part.parent for part in parts), {page.elements[0]: 0}
+    for part in parts:
+        if forks.get(part.parent, FRAME_FORKS) < FRAME_FORKS:
+            forks[part] = forks[part.parent] + (children[part.parent] > 1)
+    return [ANY_LAYOUT, headline.role, hash((headline.role, *sorted({part.role for part in forks})))]
+
+
 def nest(tokens: list[int], classes: Mapping[int, int]) -> list[tuple[int, bool]]:
     """For each token of a page its slot, and whether it belongs to a valid class.
 
@@ -178,13 +228,13 @@ def _fill(
 
 
 def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """What the deduction needs of each page: its tokens and the measures of its blocks, without any text."""
+    """What the deduction needs of each page: its layouts, its tokens and the measures of its blocks, without any text."""
     for batch in bounded(batches, "html"):
         outlines = []
         for row in batch.to_pylist():
             page = Page(row["html"])
             blocks = list(map(_measures, _content(page)))
-            outline = row["host"], page.tokens, Counter(page.tokens), blocks
+            outline = row["host"], layouts(page), page.tokens, Counter(page.tokens), blocks
             outlines.append(dict(zip(OUTLINE.names, outline, strict=True)))
         yield pa.RecordBatch.from_pylist(outlines, OUTLINE)
 
@@ -195,5 +245,5 @@ def _fillings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for outline in batch.to_struct_array():
             row = outline.as_py()
             for slot, usage in _fill(row["tokens"], row["blocks"], dict(row["classes"]))[1].items():
-                fillings.append({"host": row["host"], "slot": slot, **dict(zip(USAGE, usage, strict=True))})
+                fillings.append(dict(zip(FILLING.names, (row["host"], row["layout"], slot, *usage), strict=True)))
         yield pa.RecordBatch.from_pylist(fillings, FILLING)

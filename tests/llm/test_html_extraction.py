@@ -62,6 +62,40 @@ def test_templates_find_articles_that_no_single_page_reveals(frame, monkeypatch,
     assert all(main_text(Page(html), {}, {}) != text for (_, html), text in list(expected.items())[:12])
 
 
+def wrong_pages(frame, expected: dict[tuple[str, str], str]) -> int:
+    pages = frame([(number, *page) for number, page in enumerate(expected)], PAGES).repartition(5)
+    extracted = tuples(extract_main_text(pages, deduce_templates(pages)), "page_id", "text")
+    assert len(extracted) == len(expected)
+    return len(set(enumerate(expected.values())) - set(extracted))
+
+
+@pytest.mark.parametrize("broadcast_rows", [10**6, 0])
+def test_rare_layout_of_a_large_host_gets_its_own_template(frame, monkeypatch, broadcast_rows):
+    monkeypatch.setattr("smeltery.llm.corpus.BROADCAST_ROWS", broadcast_rows)
+    expected = site("example.com", NAMELESS, Prose(14))
+    for seed in range(5):
+        expected |= site("example.com", TABLES, Prose(seed))
+    assert wrong_pages(frame, expected) == 0
+
+
+@pytest.mark.parametrize("shared_frame", ["", '<div class="x"></div><div class="y">' * 4], ids=["outer", "inner"])
+def test_six_equally_common_layouts_each_get_a_template(frame, shared_frame):
+    expected = {}
+    for seed, name in enumerate("klmnop"):
+        layout = NAMELESS.replace('class="', f'class="{name}').replace("<body>", f"<body>{shared_frame}")
+        expected |= site("example.com", layout, Prose(seed))
+    assert wrong_pages(frame, expected) == 0
+
+
+def test_pages_with_frames_of_their_own_share_a_broader_template(frame):
+    expected = {}
+    for number, ((url, html), text) in enumerate(site("example.com", NAMELESS, Prose(14)).items()):
+        expected[url, html.replace("<body>", f'<body><div class="x{"y" * number}"></div>')] = text
+    for seed in range(5):
+        expected |= site("example.com", TABLES, Prose(seed))
+    assert wrong_pages(frame, expected) == 0
+
+
 @pytest.mark.parametrize("html", LONE_PAGES, ids=range(len(LONE_PAGES)))
 def test_page_without_a_template(html):
     assert main_text(Page(html), {}, {}) == LONE_PAGES[html]
