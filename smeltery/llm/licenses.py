@@ -24,8 +24,6 @@ UNKNOWN = "unknown"
 PARAGRAPH_BREAK = "\n"
 # A paragraph may be a part of a template, such as one wrapped line, if it has this many bigrams.
 MIN_PART_BIGRAMS = 8
-# Words in more than this share of ordinary paragraphs get no weight, alone or with each other.
-STOP_WORD_SHARE = 0.01
 # The penalties on the sum of the weights and of their squares, per example.
 LASSO, RIDGE = 1e-4, 1e-5
 DESCENT_STEPS = 150
@@ -70,14 +68,12 @@ def train_license_model(
         if not any(2 * len(grams.intersection(template)) > len(template) for own in bigrams for template in own)
     ]
     examples = _examples(stated, [*map(_grams, others), set()], background, random.Random(seed))
+    weights, intercepts = _fit_calibrated(examples, vocabulary, len(families))
+    by_gram = dict(zip(vocabulary, weights.round(4).tolist(), strict=True))
 
     commonness = Counter(gram for grams in background for gram in grams)
-    rarest = {gram: min(gram.split(), key=lambda word: (commonness[word], -len(word))) for gram in vocabulary}
-    telling = [gram for gram in vocabulary if commonness[rarest[gram]] <= STOP_WORD_SHARE * max_background]
-    weights, intercepts = _fit_calibrated(examples, telling, len(families))
-    fitted = dict(zip(telling, weights.round(4).tolist(), strict=True))
-    by_gram = {gram: fitted.get(gram, [0.0] * len(families)) for gram in vocabulary}
-    cues = {rarest[gram] for gram in telling if any(fitted[gram])}
+    weighted = (gram.split() for gram in vocabulary if any(by_gram[gram]))
+    cues = {min(gram, key=lambda word: (commonness[word], -len(word))) for gram in weighted}
     return LicenseModel(families, intercepts.round(4).tolist(), by_gram, sorted(cues), bigrams)
 
 

@@ -39,6 +39,18 @@ def test_unseen_statements_get_their_family_and_look_alikes_stay_unknown(frame,
     assert dict(zip(HELD_OUT, (row[1] for row in tuples(scanned, "doc_id", "license")), strict=True)) == HELD_OUT
 
 
+def test_statements_are_found_where_each_of_their_words_is_common(frame):
+    prose = Prose(13)
+    # Made-up everyday lines with the words of the statements.
+    everyday = ["see the LICENSE file", "Tee mit Milch", "released today", "under it", "all seats reserved", "rights"]
+    lines = [f"{prose.text(9)} {line}" for line in everyday * 50]
+    model = train_license_model(frame(list(enumerate(lines)), DOCUMENTS))
+    expected = {"Released under the MIT License.": "MIT", "All rights reserved.": "proprietary"}
+    expected |= dict.fromkeys(everyday, "unknown")
+    scanned = scan_licenses(frame(list(enumerate(expected)), DOCUMENTS), model)
+    assert tuples(scanned, "doc_id", "license") == list(enumerate(expected.values()))
+
+
 def test_every_paragraph_of_a_long_text_is_scanned(frame, model):
     prose = Prose(12)
     text = "\n".join(["All rights reserved.", *[prose.text(20)] * 999, f"{prose.text(900)} under the ISC License"])
