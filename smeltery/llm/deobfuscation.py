@@ -9,8 +9,9 @@ one path, so the decoder runs where the lattice branches and copies the rest.
 import math
 import re
 import string
-from collections import Counter
-from collections.abc import Callable, Iterator, Mapping
+from array import array
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -62,29 +63,44 @@ class Remembered(dict):
         return result
 
 
+class GramCounts:
+    """The counts of n-grams of one length, in 16 bytes each. They are sorted, so those of a context are neighbours."""
+
+    def __init__(self, grams: np.ndarray, counts: np.ndarray):
+        distinct, places = np.unique(grams, return_inverse=True)
+        sums = np.zeros(len(distinct) + 1, np.int64)
+        np.add.at(sums, places + 1, counts)
+        self._grams, self._sums = array("Q", distinct.tobytes()), array("q", sums.cumsum().tobytes())
+
+    def between(self, first: int, end: int) -> tuple[int, int]:
+        """How many distinct n-grams lie from ``first`` to before ``end``, and how often they occur."""
+        low = bisect_left(self._grams, first)
+        high = bisect_left(self._grams, end, low, min(low + end - first, len(self._grams)))
+        return high - low, self._sums[high] - self._sums[low]
+
+
 class CharacterModel:
     """Character n-grams within words, interpolated with shorter ones by the Witten-Bell rule."""
 
-    def __init__(self, counts: Mapping[str, int]):
-        self._counts, self._totals, self._kinds = Counter(), Counter(), Counter()
-        for gram, count in counts.items():
-            for skipped in range(ORDER):
-                self._counts[gram[skipped:]] += count
-        for gram, count in self._counts.items():
-            self._totals[gram[:-1]] += count
-            self._kinds[gram[:-1]] += 1
-        self._common = max(3, 1e-7 * self._totals[""])
+    def __init__(self, grams: np.ndarray, counts: np.ndarray):
+        masks = {length: np.uint64(2 ** (16 * length) - 1) for length in range(1, ORDER + 1)}
+        self._by_length = {length: GramCounts(grams.view(np.uint64) & mask, counts) for length, mask in masks.items()}
+        self._common = max(3, 1e-7 * int(counts.sum()))
 
     def cost(self, gram: str) -> float:
         """The negative log probability of the last character after the others. A space ends a word."""
-        probability = 1 / 256
-        for skipped in reversed(range(ORDER)):
-            if kinds := self._kinds[context := gram[skipped:-1]]:
-                probability = (self._counts[gram[skipped:]] + kinds * probability) / (self._totals[context] + kinds)
+        probability, number = 1 / 256, _number(gram)
+        for length, counts in self._by_length.items():
+            ending = number % (1 << 16 * length)
+            context = ending >> 16 << 16
+            kinds, total = counts.between(context, context + 2**16)
+            if kinds:
+                probability = (counts.between(ending, ending + 1)[1] + kinds * probability) / (total + kinds)
         return -math.log(probability)
 
     def is_common(self, gram: str) -> bool:
-        return self._counts[gram] >= self._common
+        number = _number(gram)
+        return bool(gram) and self._by_length[len(gram)].between(number, number + 1)[1] >= self._common
 
 
 class LatticeDecoder:
@@ -164,8 +180,8 @@ class Deobfuscator:
         return "".join(parts) + padded[done:-1]
 
 
-def train_character_model(docs: DataFrame, max_ngrams: int = 500_000) -> CharacterModel:
-    """Count the character n-grams in every row's ``text``. The model keeps the ``max_ngrams`` most frequent.
+def train_character_model(docs: DataFrame) -> CharacterModel:
+    """Count the character n-grams in every row's ``text``. The model keeps them all, so it grows with their variety.
 
     Only words of letters count, with any punctuation at their end, so that disguises are not learned as
     language. Without any such word, every character is equally likely.
@@ -175,13 +191,17 @@ def train_character_model(docs: DataFrame, max_ngrams: int = 500_000) -> Charact
         .mapInArrow(lambda batches: map(_count_ngrams, bounded(batches)), "gram long, count long")
         .groupBy("gram")
         .agg(F.sum("count").alias("count"))
-        .orderBy(F.desc("count"), "gram")
-        .limit(max_ngrams)
         .toArrow()
     )
-    codes = counts["gram"].to_numpy().astype(">i8").view(">u2").reshape(-1, ORDER)
-    grams = ("".join(map(chr, row)) for row in codes.tolist())
-    return CharacterModel(dict(zip(grams, counts["count"].to_pylist(), strict=True)))
+    return CharacterModel(counts["gram"].to_numpy(), counts["count"].to_numpy())
+
+
+def _number(gram: str) -> int:
+    """The number under which an n-gram is counted."""
+    number = 0
+    for character in gram:
+        number = number << 16 | ord(character) & 0xFFFF
+    return number
 
 
 def _branches(text: str) -> list[int]:

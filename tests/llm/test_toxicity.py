@@ -3,7 +3,7 @@ from itertools import product
 
 import pytest
 
-from smeltery.llm.deobfuscation import ORDER, START
+from smeltery.llm.deobfuscation import ORDER, START, Deobfuscator, train_character_model
 from smeltery.llm.toxicity import drop_toxic, score_toxicity, train_toxicity_model
 from smeltery.session import small_frame
 from tests.comparison import tuples
@@ -91,6 +91,15 @@ def test_viterbi_path_is_the_cheapest_of_all(model, span, spaced):
     assert decoder.decode(span, spaced) == "".join(reading for reading, _ in cheapest).rstrip()
 
 
+def test_rare_language_is_restored_amid_very_many_commoner_ngrams(frame):
+    # Random ideographs, made up for the test, with about 600,000 distinct n-grams.
+    prose, ideographs = Prose(18), list(map(chr, range(0x4E00, 0x9FA0)))
+    varied = " ".join("".join(prose.choices(ideographs, k=100)) for _ in range(6_000))
+    model = train_character_model(frame(list(enumerate([varied] * 4 + ["idiot"] * 3)), DOCUMENTS))
+    assert Deobfuscator(model).restore("1d10t") == "idiot"
+    assert all(model.is_common(word[-ORDER:]) for word in varied.split())
+
+
 def test_length_neither_hides_an_insult_nor_makes_a_text_toxic(model):
     long_text = Prose(9).text(20_000)
     assert model.score(long_text) < 0.1 and model.score(f"{long_text} l0ser") >= 0.7
