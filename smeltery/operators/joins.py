@@ -1,6 +1,6 @@
 """Joins that hold up when a single key dominates.
 
-Nothing here forces a broadcast. Spark broadcasts the keyed side while its size is below
+No table is forced into a broadcast. Spark broadcasts the keyed side while its size is below
 ``spark.sql.autoBroadcastJoinThreshold``. Beyond that both sides are shuffled, and adaptive execution
 splits the partitions of hot keys over many tasks.
 
@@ -12,10 +12,12 @@ Joining on a hash of the key as well gives both sides a shuffle of their own.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.sizing import shuffle_tasks
+from smeltery.sizing import broadcast_bytes, shuffle_tasks
 
 # The rows of each side in one cell of a fan-out, whose output is therefore about a million rows.
 CELL_ROWS = 1000
+# The size of a row that holds one numbered 64-bit word of a bitmap.
+WORD_BYTES = 24
 
 
 def lookup(rows: DataFrame, dimension: DataFrame, *keys: str) -> DataFrame:
@@ -44,6 +46,23 @@ def not_matching(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
     return _splittable_join(rows, others.select(*keys).distinct(), keys, "left_anti")
 
 
+def sift(rows: DataFrame, others: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:
+    """Part the rows, without a shuffle, into those whose key may occur in ``others`` and those whose key does not.
+
+    The hashes of the keys, whose types must agree, are broadcast as a bitmap that stays within the threshold.
+    More keys only put more rows needlessly into the first part, so an exact join must follow on it. Null is a key.
+    """
+    words = broadcast_bytes(rows.sparkSession) // WORD_BYTES
+    if words < 1:
+        return rows, rows.limit(0)
+    key_hash = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(key_hash, 6), F.lit(words))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), key_hash.bitwiseAND(63).cast("int"))
+    bitmap = F.broadcast(others.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    marked = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(bitmap, marked, "left_semi"), rows.join(bitmap, marked, "left_anti")
+
+
 def fan_out(left: DataFrame, right: DataFrame, key: str, cell_rows: int = CELL_ROWS) -> DataFrame:
     """An inner join for keys that have many rows on both sides.
 

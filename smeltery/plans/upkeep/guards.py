@@ -17,7 +17,7 @@ from smeltery.plans.silver.fact import load_lines, new_fact_table
 from smeltery.plans.silver.lines import LINE_KEY, clean_lines, current_lines
 from smeltery.session import run_together
 from smeltery.sources.raw import read_raw
-from smeltery.sources.scratch import materialize, materialize_measured
+from smeltery.sources.scratch import cached, materialize, materialize_measured
 from smeltery.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -73,17 +73,15 @@ def merge_restart_and_rerun(
     """A recovery drill: what readers see after a first load, a merge that never commits, and repeated merges."""
     raw = read_raw(spark, data_dir, "raw_order_items")
     fact = new_fact_table(spark)
-    _, lines = run_together(
-        spark,
-        lambda: load_lines(fact, raw.where(F.col("landing_date") < backfill_end)),
-        lambda: materialize(current_lines(raw)),
-    )
-    seen = {"first_load": fact.read()}
-    draft_merge(fact, lines, LINE_KEY, search_files=False)
-    seen["stopped_merge"] = fact.read()
-    for run in range(1, reruns + 1):
-        merge(fact, lines, LINE_KEY, search_files=False)
-        seen[f"run_{run}"] = fact.read()
+    # Cached lines stay partitioned by their key, so none of the merges shuffles them again.
+    with cached(current_lines(raw)) as lines:
+        run_together(spark, lambda: load_lines(fact, raw.where(F.col("landing_date") < backfill_end)), lines.count)
+        seen = {"first_load": fact.read()}
+        draft_merge(fact, lines, LINE_KEY, search_files=False)
+        seen["stopped_merge"] = fact.read()
+        for run in range(1, reruns + 1):
+            merge(fact, lines, LINE_KEY, search_files=False)
+            seen[f"run_{run}"] = fact.read()
     return reduce(DataFrame.union, (_control_totals(stage, rows) for stage, rows in seen.items()))
 
 

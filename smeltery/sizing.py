@@ -11,9 +11,14 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The value of ``spark.sql.autoBroadcastJoinThreshold``, which is negative if broadcasts are off."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= broadcast_bytes(rows.sparkSession)
 
 
 def shuffle_tasks(spark: SparkSession) -> int:

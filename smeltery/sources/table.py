@@ -122,14 +122,16 @@ class Table:
         return self.read(version, appended)
 
     def files_holding(self, version: Version, select: Callable[[DataFrame], DataFrame]) -> list[str]:
-        """The files that hold a row kept by ``select``. Only the columns it uses are scanned.
+        """The files that hold a row kept by ``select``. Only the columns it uses are scanned."""
+        return self.files_of(version, select(self.read_traced(version)))
 
-        Rows carry a checksum of their file's name and size, since a path would outweigh them in a join.
-        So a file can be returned needlessly, but never be missed.
-        """
-        checksum = F.expr("crc32(_metadata.file_name) + _metadata.file_size")
-        selected = select(self.read(version).withColumn("_file", checksum))
-        found = {file for (file,) in selected.select("_file").distinct().collect()}
+    def read_traced(self, version: Version) -> DataFrame:
+        """The rows with a checksum of their file's name and size as ``_file``. A path would outweigh them in a join."""
+        return self.read(version).withColumn("_file", F.expr("crc32(_metadata.file_name) + _metadata.file_size"))
+
+    def files_of(self, version: Version, traced: DataFrame) -> list[str]:
+        """The files of some rows of :meth:`read_traced`. A file can be returned needlessly, but never be missed."""
+        found = {file for (file,) in traced.select("_file").distinct().collect()}
         return [file for file, size in self.files(version).items() if crc32(basename(file).encode()) + size in found]
 
     def paths(self, version: Version, other: Version = Version()) -> list[str]:
@@ -219,6 +221,7 @@ class Table:
         count: Mapping[str, Column] | None = None,
         summarize: Mapping[str, Column] | None = None,
         omit: Sequence[str] = (),
+        only: str = "true",
         files_by: str | None = None,
         arranged: bool = False,
     ) -> Version:
@@ -230,17 +233,19 @@ class Table:
         :param count: conditions whose rows are counted during the write.
         :param summarize: aggregates that are taken during the write, as whole numbers or text.
         :param omit: columns that serve those two and are not stored.
+        :param only: SQL for the rows that are stored. The others just serve those two.
         :param files_by: a column whose values never share a file; see :func:`file_group`.
         :param arranged: write the partitions as they are, without :meth:`arrange`.
         """
         if not arranged:
             rows = self.arrange(rows)
-        nulls = {f"null {name}": F.isnull(name) for name in base.required}
-        conditions = {"written": F.lit(True), **nulls, **(count or {})}
+        nulls = {f"null {name}": F.expr(only) & F.isnull(name) for name in base.required}
+        conditions = {"written": F.expr(only), **nulls, **(count or {})}
         figures = {name: F.count_if(test) for name, test in conditions.items()} | dict(summarize or {})
         # Figures taken in the writing stage stay exact when tasks are retried.
         observation = Observation()
-        rows = rows.observe(observation, *(figure.alias(name) for name, figure in figures.items())).drop(*omit)
+        rows = rows.observe(observation, *(figure.alias(name) for name, figure in figures.items()))
+        rows = rows.where(only).drop(*omit)
         folder = self._write_folder(rows, files_by)
         observed = observation.get
         broken = {name: observed[name] for name in nulls if observed[name]}

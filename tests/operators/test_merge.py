@@ -124,3 +124,27 @@ def test_replace_where_keeps_rows_for_which_the_condition_is_null(table, frame):
     table.replace(frame([(1, "a"), (2, "b"), (3, None)], COLUMNS).coalesce(1))
     replace_where(table, F.col("name") == "a", frame([(8, "a"), (9, "a")], COLUMNS))
     assert tuples(table.read()) == [(2, "b"), (3, None), (8, "a"), (9, "a")]
+
+
+def test_covering_merge_rewrites_only_files_that_change_but_counts_every_match(filled, frame):
+    source, before = frame([(1, "a"), (2, "new"), (3, None), (4, "d")], COLUMNS), filled.latest()
+    first, again = (merge(filled, source, ["id"], search_files=False) for _ in range(2))
+    assert len(filled.files(before).keys() & filled.files(first).keys()) == 2
+    assert filled.files(again) == filled.files(first)
+    assert first.counts == {"written": 2, "inserted": 1, "updated": 3, "bad_keys": 0}
+    assert again.counts == {"written": 0, "inserted": 0, "updated": 4, "bad_keys": 0}
+    assert tuples(filled.read()) == tuples(source)
+
+
+@pytest.mark.parametrize("search_files", [False, True])
+def test_repeated_and_null_keys_of_the_table_survive_a_merge(table, frame, search_files):
+    table.declare(frame([], COLUMNS).schema, required=["name"])
+    table.append(frame([(1, "a"), (1, "a"), (1, "b"), (2, "c"), (2, "c"), (None, "d")], COLUMNS).coalesce(1))
+    merged = merge(table, frame([(1, "b")], COLUMNS), ["id"], search_files=search_files)
+    assert tuples(table.read()) == [(None, "d"), (1, "b"), (1, "b"), (1, "b"), (2, "c"), (2, "c")]
+    assert merged.counts["updated"] == 3
+
+
+def test_covering_merge_refuses_a_repeated_key_that_would_change_nothing(filled, frame):
+    with pytest.raises(MergeKeyError):
+        merge(filled, frame([(1, "a"), (1, "a")], COLUMNS), ["id"], search_files=False)
