@@ -1,7 +1,8 @@
 """Row-level changes to stored tables: merge, update, delete and partial replace.
 
 Each finds the files that hold affected rows, rewrites only those, and commits once. While the affected
-keys are few enough to broadcast, the other rows of those files are copied without a shuffle.
+keys are few enough to broadcast, the other rows of those files are copied without a shuffle. A merge
+broadcasts only a bitmap of them, and so spares most rows the shuffle for far more keys.
 """
 
 import dataclasses
@@ -82,6 +83,7 @@ def draft_merge(
             plan = _rewrite_files_with_keys if search_files else _rewrite_files_with_changes
             touched, pairs, bystanders = plan(table, target, source, keys, judge)
         else:
+            source = materialize(source) if on_changes else source
             touched, pairs, bystanders = _Rewrite([], judge(_unmatched(_arriving(source, keys, target))))
         if on_changes:
             signed = pairs.where("_changed").selectExpr(*keys, "stack(2, 1, _new, -1, _old) AS (sign, _row)")
@@ -159,26 +161,32 @@ def _broadcast_if_small(rows: DataFrame) -> tuple[DataFrame, bool]:
     return (F.broadcast(rows), True) if fits_broadcast(rows) else (rows, False)
 
 
-def _files_with_keys(table: Table, base: Version, source: DataFrame, keys: Sequence[str]) -> list[str]:
-    """The source's range of the leading key reaches the scan, which then skips most of a large table."""
+def _contested_keys(table: Table, base: Version, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The source's keys that are repeated or stored, the latter with their ``_file``.
+
+    The source's range of the leading key reaches the scan, which then skips most of a large table.
+    """
     least, greatest = source.agg(F.min(keys[0]).cast("string"), F.max(keys[0]).cast("string")).first()
     kind = base.columns[keys[0]]
     in_range = F.col(keys[0]).between(F.lit(least).cast(kind), F.lit(greatest).cast(kind))
-    return table.files_holding(base, lambda rows: matching(rows.where(in_range), source, *keys))
+    stored = table.read_traced(base).where(in_range).select(*keys, "_file")
+    arriving = source.groupBy(*keys).agg(F.count("*").alias("_copies"))
+    return arriving.join(stored, list(keys), "left").where("_copies > 1 OR _file IS NOT NULL").drop("_copies")
 
 
 def _rewrite_files_with_keys(
     table: Table, base: Version, source: DataFrame, keys: Sequence[str], judge: Step
 ) -> _Rewrite:
-    """For a source that concerns a part of the table."""
+    """For a source that concerns a part of the table. Keys are joined first, whole rows only where keys may meet."""
     source = materialize(source)
-    touched = _files_with_keys(table, base, source, keys)
-    stored, bystanders = table.read(base, touched), None
-    if fits_broadcast(source.select(*keys)):
-        source_keys = F.broadcast(source.select(*keys))
-        stored, bystanders = matching(stored, source_keys, *keys), not_matching(stored, source_keys, *keys)
-    old = stored.select(*keys, _values(base, keys).alias("_old"))
-    return _Rewrite(touched, judge(old.join(_arriving(source, keys, base), list(keys), "full")), bystanders)
+    contested = materialize(_contested_keys(table, base, source, keys))
+    touched = table.files_of(base, contested)
+    stored, bystanders = sift(table.read(base, touched), contested, *keys)
+    rivals, newcomers = sift(source, contested, *keys)
+    values = _values(base, keys)
+    pairs = stored.select(*keys, values.alias("_old")).join(_arriving(rivals, keys, base), list(keys), "full")
+    inserts = _unmatched(newcomers.withColumns({"_new": values, "_copies": F.lit(1)})).select(*pairs.columns)
+    return _Rewrite(touched, judge(pairs.union(inserts)), bystanders)
 
 
 def _rewrite_files_with_changes(

@@ -155,3 +155,20 @@ def test_dimensions_are_broadcast_only_while_they_are_small(spark, small_shop, c
     assert "BroadcastHashJoin" in plan_of(category_summary(spark, small_shop), capsys)
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
         assert "Broadcast" not in plan_of(category_summary(spark, small_shop), capsys)
+
+
+@pytest.mark.parametrize(("step", "most_shuffled"), [(1000, 21_000), (1, 40_000)], ids=["few matches", "full bitmap"])
+def test_large_batch_shuffles_only_the_stored_rows_that_it_may_match(spark, tmp_path, step, most_shuffled):
+    table = Table(spark, str(tmp_path / "things"), cluster_by=["day"])
+    table.replace(spark.range(20_000).selectExpr("id", "id % 7 AS day"))
+    batch = spark.range(0, 20_000, step).union(spark.range(20_000, 40_000)).selectExpr("id", "7L AS day")
+    counts, arrange = [], table.arrange
+    with (
+        temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2k"}),
+        mock.patch.object(table, "arrange", lambda rows: counts.append(rows.count()) or arrange(rows)),
+    ):
+        merged = merge(table, batch, ["id"])
+    assert sum(counts) <= most_shuffled
+    assert (merged.counts["inserted"], merged.counts["updated"]) == (20_000, 20_000 // step)
+    expected = [(key, key % 7 if key < 20_000 and key % step else 7) for key in range(40_000)]
+    assert sorted(table.read().collect()) == expected
