@@ -9,12 +9,17 @@ from pyspark.sql import functions as F
 
 from smeltery.environment import Environment
 from smeltery.operators.joins import matching
-from smeltery.session import run_together
+from smeltery.session import run_together, temporary_settings
 from smeltery.sources.files import csv_writer, read_back_csv
 from smeltery.sources.raw import DIMENSIONS, SCHEMAS, read_raw
 
 log = logging.getLogger(__name__)
 
+# A task keeps the files of this many days open, and sorts its rows only if it meets more.
+OPEN_DAYS = {"spark.sql.maxConcurrentOutputFileWriters": "128"}
+# A CSV file is read by one task.
+LINES_PER_FILE = 1_000_000
+
 
 def import_raw_tables(env: Environment, data_dir: str, all_customers: bool = False) -> None:
     """Land the order lines and all five exports as CSV files.
@@ -32,18 +37,20 @@ def import_raw_tables(env: Environment, data_dir: str, all_customers: bool = Fal
     land_order_lines(env, lines)
 
 
-def land_export(env: Environment, name: str, rows: DataFrame) -> int:
+def land_export(env: Environment, name: str, rows: DataFrame, compression: str = "none") -> int:
     """Write a full export as CSV into its landing folder, which must be new. Returns the number of rows."""
     observation = Observation()
-    csv_writer(rows.observe(observation, F.count("*").alias("rows"))).save(env.landing(name))
+    csv_writer(rows.observe(observation, F.count("*").alias("rows"))).save(env.landing(name), compression=compression)
     return observation.get["rows"]
 
 
-def land_order_lines(env: Environment, rows: DataFrame) -> str:
+def land_order_lines(env: Environment, rows: DataFrame, compression: str = "none") -> str:
     """Add CSV files by landing date, several for a large day. Returns the new folder that holds them."""
     delivery = f"{env.landing('order_items')}/{uuid4().hex}"
     folders = {"month": F.trunc("landing_date", "month"), "day": F.col("landing_date")}
-    csv_writer(rows.hint("rebalance", "landing_date").withColumns(folders)).partitionBy(*folders).save(delivery)
+    with temporary_settings(rows.sparkSession, OPEN_DAYS):
+        by_day = csv_writer(rows.withColumns(folders)).partitionBy(*folders)
+        by_day.save(delivery, compression=compression, maxRecordsPerFile=LINES_PER_FILE)
     return delivery
 
 

@@ -19,14 +19,17 @@ from smeltery.sources.versions import Version
 # What a load notes of each line, and what it records of those notes with its version.
 LINE_NOTES = {
     "raw_rows": "raw_rows",
-    "amount": "IF(_changed, _new.line_total - coalesce(_old.line_total, 0), NULL)",
+    "changed": "_changed",
+    "old_total": "IF(_changed, _old.line_total, NULL)",
     "old_date": "IF(_changed AND _old IS NOT NULL, coalesce(string(_old.order_date), 'null'), NULL)",
-    "new_date": "IF(_changed, coalesce(string(_new.order_date), 'null'), NULL)",
 }
+# Notes are shuffled with their line, so they leave out what the line itself tells.
+AMOUNT = "IF(_outcome.changed, line_total - coalesce(_outcome.old_total, 0), NULL)"
+NEW_DATE = "IF(_outcome.changed, coalesce(string(order_date), 'null'), NULL)"
 LOAD_SUMMARY = {
     "accepted_rows": "coalesce(sum(_outcome.raw_rows), 0)",
-    "revenue_change": "string(coalesce(sum(_outcome.amount), 0))",
-    "changed_dates": "array_join(array_union(collect_set(_outcome.old_date), collect_set(_outcome.new_date)), ' ')",
+    "revenue_change": f"string(coalesce(sum({AMOUNT}), 0))",
+    "changed_dates": f"array_join(array_union(collect_set(_outcome.old_date), collect_set({NEW_DATE})), ' ')",
 }
 
 
