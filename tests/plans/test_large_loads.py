@@ -2,16 +2,25 @@
 
 from datetime import date, timedelta
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
+from smeltery.cli import available_queries
+from smeltery.environment import FACT_TABLE
 from smeltery.plans.bronze.raw_import import land_order_lines
+from smeltery.session import temporary_settings
 from smeltery.sources.raw import read_raw
+from smeltery.sources.table import Table
 from smeltery.streaming.ingest import ingest_order_lines
 from tests.comparison import assert_same_rows
 from tests.tables import PRODUCTS, odd_rows, raw_line, write_tables
 
 LINES = 8000
+QUERIES = available_queries()
+LOADED_IN_STEPS = [
+    "read_version_as_of",
+]
 
 
 @pytest.fixture(scope="module")
@@ -44,3 +53,19 @@ def test_lines_land_compressed_without_a_shuffle_and_are_ingested_unchanged(spar
     assert len(tasks_by_stage(spark, "landing", lambda: land_order_lines(env, lines, "gzip"))) == 1
     assert len(list(Path(env.landing("order_items")).rglob("*.csv.gz"))) == LINES // 100
     assert_same_rows(env.table("bronze_order_items").read(ingest_order_lines(env)).select(*lines.columns), lines)
+
+
+@pytest.mark.parametrize("name", LOADED_IN_STEPS)
+def test_later_loads_do_not_shuffle_the_lines_of_earlier_ones_into_place_again(spark, busy_shop, name):
+    counts, arrange = [], Table.arrange
+
+    def counting_arrange(table, rows):
+        counts.append(rows.count() if table.name == FACT_TABLE else 0)
+        return arrange(table, rows)
+
+    with (
+        temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "512"}),
+        mock.patch.object(Table, "arrange", counting_arrange),
+    ):
+        QUERIES[name](spark, busy_shop)
+    assert LINES <= sum(counts) < 1.1 * LINES
