@@ -11,7 +11,7 @@ from smeltery.operators.merge import merge, update_from
 from smeltery.plans.loads import BACKFILL_END
 from smeltery.plans.silver.assortment import LOOKED_UP, Assortment
 from smeltery.plans.silver.layer import open_silver
-from smeltery.plans.silver.lines import LINE_KEY, PRECEDENCE, clean_lines, report_dropped_lines
+from smeltery.plans.silver.lines import LINE_KEY, PRECEDENCE, clean_lines, deal_by_line, report_dropped_lines
 from smeltery.sources.scratch import materialize_measured
 from smeltery.sources.table import Table
 from smeltery.sources.versions import Version
@@ -43,7 +43,7 @@ def load_lines(fact: Table, raw: DataFrame, assortment: Assortment | None = None
     lines = clean_lines(raw)
     # With the products looked up first, choosing the winners and merging them share one shuffle by key.
     lines = assortment.with_codes(lines) if assortment else lines
-    winners = keep_greatest(lines, LINE_KEY, PRECEDENCE, raw_rows=F.count("*"))
+    winners = keep_greatest(deal_by_line(lines, raw), LINE_KEY, PRECEDENCE, raw_rows=F.count("*"))
     winners = assortment.with_names(winners) if assortment else winners
     # Unless the caller knows better, old and new lines may have been looked up in different dimensions.
     options.setdefault("built_from", {})

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from smeltery.functions.dates import iso_date
 from smeltery.functions.numbers import amount, percent_as_fraction, whole_number
 from smeltery.operators.dedup import keep_greatest
-from smeltery.sizing import spread
+from smeltery.sizing import deal_by_key, spread
 from smeltery.sources.raw import read_raw
 from smeltery.sources.scratch import materialize_measured
 
@@ -89,12 +89,17 @@ def report_dropped_lines(raw: DataFrame, accepted: int) -> LineCounts:
     return counts
 
 
+def deal_by_line(lines: DataFrame, raw: DataFrame) -> DataFrame:
+    """Rows that were cleaned from ``raw``, in tasks small enough to choose each line's winner in memory."""
+    return deal_by_key(lines, raw.dropna(subset=list(LINE_KEY)), *LINE_KEY)
+
+
 def current_lines(raw: DataFrame, needed: Collection[str] = PRECEDENCE) -> DataFrame:
     """The winning clean row of each line, with its key and at least the ``needed`` columns."""
     # Tie-breakers after the last needed column cannot change it, so they are not shuffled.
     deciding = 1 + max((place for place, name in enumerate(PRECEDENCE) if name in needed), default=0)
     clean = clean_lines(raw).drop(*PRECEDENCE[deciding:])
-    return keep_greatest(clean, LINE_KEY, PRECEDENCE[:deciding])
+    return keep_greatest(deal_by_line(clean, raw), LINE_KEY, PRECEDENCE[:deciding])
 
 
 def clean_order_items(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,23 @@
 """Choices that depend on how large an input or the cluster is. None of them changes a result."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Spark reads a file of this size with one or two tasks, however many cores there are.
 FEW_SPLITS_BYTES = 8 * 2**20
 
+# Spark sizes tasks by compressed bytes, but a sort or a hash table takes about this much for each row.
+UNPACKED_ROW_BYTES = 256
+ADVISORY_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+MIN_TASK_ROWS = 1000
+# Files that take this fraction of the advisory size need no thought about memory.
+SMALL_SHARE = 1 / 8
+# The keys that are sampled for each task's worth of rows, and the tasks' worth from which on a key is hot.
+SAMPLED_PER_TASK = 100
+HOT_KEY_TASKS = 3
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate, which goes by file sizes and errs far on the high side after a join."""
@@ -30,9 +43,41 @@ def spread(scan: DataFrame, *keys: str) -> DataFrame:
     """Deal a small scan, such as one daily file, out over all cores before costly work on its rows.
 
     A later step that groups by ``keys`` reuses the shuffle. Larger input is left alone: it has enough
-    splits, and must be reduced before it is shuffled so that a hot key cannot fill one task.
+    splits, and only :func:`deal_by_key` makes sure that a hot key cannot fill one task.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     if scan.isStreaming or estimated_bytes(scan) > FEW_SPLITS_BYTES or 2 * len(scan.inputFiles()) >= cores:
         return scan
     return scan.repartition(cores, *keys)
+
+
+def deal_by_key(rows: DataFrame, scan: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle a large input by key into tasks of a bounded number of rows, ahead of a grouping by that key.
+
+    Where most keys come once, reducing before the shuffle saves nothing and holds a whole split in memory,
+    unpacked. A sample of the keys gives the number of tasks. If it shows a hot key, the rows are left to be
+    reduced first.
+
+    :param scan: the input behind ``rows``, from which the keys are cheap to read.
+    """
+    spark = rows.sparkSession
+    if rows.isStreaming or _is_small(scan):
+        return rows
+    sampled = scan.sample(SAMPLED_PER_TASK / _rows_per_task(spark), seed=0).groupBy(*keys).count()
+    total, hottest = sampled.agg(F.sum("count"), F.max("count")).first()
+    tasks = ceil((total or 0) / SAMPLED_PER_TASK)
+    if tasks <= 1 or hottest > HOT_KEY_TASKS * SAMPLED_PER_TASK:
+        return rows
+    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys)
+
+
+def _bytes_of(spark: SparkSession, setting: str) -> int:
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(setting))
+
+
+def _rows_per_task(spark: SparkSession) -> int:
+    return max(_bytes_of(spark, ADVISORY_BYTES) // UNPACKED_ROW_BYTES, MIN_TASK_ROWS)
+
+
+def _is_small(scan: DataFrame) -> bool:
+    return estimated_bytes(scan) <= SMALL_SHARE * _bytes_of(scan.sparkSession, ADVISORY_BYTES)

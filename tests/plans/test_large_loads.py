@@ -5,11 +5,15 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from smeltery.cli import available_queries
 from smeltery.environment import FACT_TABLE
+from smeltery.operators.dedup import keep_greatest
 from smeltery.plans.bronze.raw_import import land_order_lines
 from smeltery.session import temporary_settings
+from smeltery.sizing import MIN_TASK_ROWS, deal_by_key
 from smeltery.sources.raw import read_raw
 from smeltery.sources.table import Table
 from smeltery.streaming.ingest import ingest_order_lines
@@ -18,10 +22,20 @@ from tests.tables import PRODUCTS, odd_rows, raw_line, write_tables
 
 LINES = 8000
 QUERIES = available_queries()
+LOADED_AT_ONCE = [
+    "gold_daily_category_revenue",
+]
 LOADED_IN_STEPS = [
     "read_version_as_of",
 ]
 
+# Spark's size limits, shrunk so that these few lines fill many tasks.
+SMALL_TASKS = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    "spark.sql.shuffle.partitions": "2",
+}
+
 
 @pytest.fixture(scope="module")
 def busy_shop(spark, tmp_path_factory) -> str:
@@ -37,6 +51,10 @@ def busy_shop(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("busy"), **odd_rows() | {"raw_order_items": lines + corrections})
 
 
+def largest_task(rows: DataFrame) -> int:
+    return max(task["count"] for task in rows.groupBy(F.spark_partition_id()).count().collect())
+
+
 def tasks_by_stage(spark, group: str, job) -> list[int]:
     context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
     context.setLocalProperty("spark.jobGroup.id", group)
@@ -69,3 +87,21 @@ def test_later_loads_do_not_shuffle_the_lines_of_earlier_ones_into_place_again(s
     ):
         QUERIES[name](spark, busy_shop)
     assert LINES <= sum(counts) < 1.1 * LINES
+
+
+@pytest.mark.parametrize("name", LOADED_AT_ONCE)
+def test_winners_are_chosen_in_tasks_of_bounded_size(spark, busy_shop, name):
+    with (
+        temporary_settings(spark, SMALL_TASKS),
+        mock.patch("smeltery.sizing.FEW_SPLITS_BYTES", 0),
+        mock.patch("smeltery.plans.silver.fact.keep_greatest", wraps=keep_greatest) as choice,
+    ):
+        QUERIES[name](spark, busy_shop)
+        assert largest_task(choice.call_args.args[0]) < 1.5 * MIN_TASK_ROWS
+
+
+def test_tasks_multiply_with_the_rows_but_a_hot_key_is_left_to_be_reduced_first(spark):
+    even, hot = spark.range(50_000), spark.range(50_000).selectExpr("IF(id % 3 = 0, 0, id) AS id")
+    with temporary_settings(spark, SMALL_TASKS):
+        assert largest_task(deal_by_key(even, even, "id")) < 1.5 * MIN_TASK_ROWS
+        assert deal_by_key(hot, hot, "id") is hot
