@@ -24,6 +24,7 @@ LINES = 8000
 QUERIES = available_queries()
 LOADED_AT_ONCE = [
     "gold_daily_category_revenue",
+    "silver_refresh",
 ]
 LOADED_IN_STEPS = [
     "read_version_as_of",
