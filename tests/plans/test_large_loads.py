@@ -25,6 +25,7 @@ QUERIES = available_queries()
 LOADED_AT_ONCE = [
     "gold_daily_category_revenue",
     "silver_refresh",
+    "tag_filter_gold",
 ]
 LOADED_IN_STEPS = [
     "read_version_as_of",
