@@ -30,6 +30,7 @@ LOADED_AT_ONCE = [
 LOADED_IN_STEPS = [
     "read_version_as_of",
     "sql_on_past_versions",
+    "expire_old_versions",
 ]
 
 # Spark's size limits, shrunk so that these few lines fill many tasks.
