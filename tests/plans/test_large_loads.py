@@ -31,6 +31,7 @@ LOADED_IN_STEPS = [
     "read_version_as_of",
     "sql_on_past_versions",
     "expire_old_versions",
+    "table_version_history",
 ]
 
 # Spark's size limits, shrunk so that these few lines fill many tasks.
