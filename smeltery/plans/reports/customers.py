@@ -9,6 +9,7 @@ from smeltery.plans.silver.dimensions import conform_customers
 from smeltery.plans.silver.layer import Silver, open_silver
 from smeltery.plans.silver.layer import open_silver
 from smeltery.plans.silver.orders import current_orders
+from smeltery.sizing import in_small_tasks
 
 
 def purchases(silver: Silver, *columns: str) -> DataFrame:
@@ -43,7 +44,7 @@ def customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr("min(struct(-spent, category_name)) FILTER (WHERE category_name IS NOT NULL) AS favourite"),
     )
     regions = conform_customers(silver.dimension("customers")).select("customer_id", "region")
-    return buyers.join(regions, "customer_id", "left").selectExpr(
+    summary = buyers.join(regions, "customer_id", "left").selectExpr(
         "customer_id",
         "region",
         "array_min(dates) AS first_date",
@@ -53,6 +54,7 @@ def customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         "favourite.category_name AS top_category",
         "array_max(transform(dates, (day, place) -> datediff(get(dates, place + 1), day))) AS longest_gap_days",
     )
+    return in_small_tasks(silver.line_scan(), lambda: summary)
 
 
 def weekly_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:

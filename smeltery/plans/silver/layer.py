@@ -28,6 +28,10 @@ class Silver(ABC):
     def lines(self, *columns: str) -> DataFrame:
         """The given columns of the fact table, which has one row per order and item number."""
 
+    @abstractmethod
+    def line_scan(self) -> DataFrame:
+        """The stored rows that :meth:`lines` reads, whose size is cheap to tell."""
+
     def assortment(self) -> Assortment:
         """The dimensions that give a product its brand and category."""
         return Assortment(*map(self.dimension, Assortment._fields))
@@ -48,7 +52,10 @@ class StoredSilver(Silver):
         return self.env.table(f"silver_{name}").read()
 
     def lines(self, *columns: str) -> DataFrame:
-        return self.env.table(FACT_TABLE).read().select(*columns)
+        return self.line_scan().select(*columns)
+
+    def line_scan(self) -> DataFrame:
+        return self.env.table(FACT_TABLE).read()
 
     def assortment_versions(self) -> dict[str, int]:
         """The current version of each table of the assortment."""
@@ -86,6 +93,9 @@ class DerivedSilver(Silver):
         lines = current_lines(self.raw("order_items"), [*columns, "product_id"])
         return self.assortment().enrich(lines, looked_up).select(*columns)
 
+    def line_scan(self) -> DataFrame:
+        return self.raw("order_items")
+
 
 def open_silver(spark: SparkSession, location: str) -> Silver:
     """The stored layer if ``location`` is the root of an environment, else one derived from the raw tables there."""

@@ -1,23 +1,32 @@
 """Choices that depend on how large an input or the cluster is. None of them changes a result."""
 
+from collections.abc import Callable
 from math import ceil
+from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smeltery.session import temporary_settings
+from smeltery.sources.scratch import materialize
+
 # Spark reads a file of this size with one or two tasks, however many cores there are.
 FEW_SPLITS_BYTES = 8 * 2**20
 
 # Spark sizes tasks by compressed bytes, but a sort or a hash table takes about this much for each row.
 UNPACKED_ROW_BYTES = 256
 ADVISORY_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 MIN_TASK_ROWS = 1000
-# Files that take this fraction of the advisory size need no thought about memory.
+# Compressed rows that take this share of the advisory size fit into one task's memory.
 SMALL_SHARE = 1 / 8
 # The keys that are sampled for each task's worth of rows, and the tasks' worth from which on a key is hot.
 SAMPLED_PER_TASK = 100
 HOT_KEY_TASKS = 3
 
+# Threads that changed the same settings at once would restore each other's values.
+_resizing = RLock()
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate, which goes by file sizes and errs far on the high side after a join."""
@@ -71,6 +80,30 @@ def deal_by_key(rows: DataFrame, scan: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys)
 
 
+def in_small_tasks(scan: DataFrame, report: Callable[[], DataFrame]) -> DataFrame:
+    """Compute a report that makes several groups of each row of a large scan.
+
+    Such groups compress so well that a partition of the usual size holds millions. So the report's shuffles
+    get more partitions as the scan grows, and its file splits, coalesced partitions and slices of a hot join
+    key are all smaller. Its plan stays the same.
+    """
+    spark = scan.sparkSession
+    if _is_small(scan):
+        return report()
+    with _resizing:
+        tasks = max(ceil(2 * scan.count() / _rows_per_task(spark)), shuffle_tasks(spark))
+        size = ceil(SMALL_SHARE * _bytes_of(spark, ADVISORY_BYTES))
+        finer = {
+            ADVISORY_BYTES: str(size),
+            SPLIT_BYTES: str(ceil(SMALL_SHARE * _bytes_of(spark, SPLIT_BYTES))),
+            "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(tasks),
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(size),
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        }
+        with temporary_settings(spark, finer):
+            return materialize(report())
+
+
 def _bytes_of(spark: SparkSession, setting: str) -> int:
     return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(setting))
 

@@ -22,6 +22,9 @@ from tests.tables import PRODUCTS, odd_rows, raw_line, write_tables
 
 LINES = 8000
 QUERIES = available_queries()
+MANY_GROUPS_PER_LINE = [
+    "customer_summary",
+]
 LOADED_AT_ONCE = [
     "gold_daily_category_revenue",
     "silver_refresh",
@@ -110,3 +113,14 @@ def test_tasks_multiply_with_the_rows_but_a_hot_key_is_left_to_be_reduced_first(
     with temporary_settings(spark, SMALL_TASKS):
         assert largest_task(deal_by_key(even, even, "id")) < 1.5 * MIN_TASK_ROWS
         assert deal_by_key(hot, hot, "id") is hot
+
+
+@pytest.mark.parametrize("name", MANY_GROUPS_PER_LINE)
+def test_report_takes_more_tasks_than_the_session_sets_and_keeps_its_rows(spark, busy_shop, name):
+    results = []
+    with temporary_settings(spark, SMALL_TASKS), mock.patch("smeltery.sizing.FEW_SPLITS_BYTES", 0):
+        settings = spark.conf.getAll
+        tasks = tasks_by_stage(spark, name, lambda: results.append(QUERIES[name](spark, busy_shop).toArrow()))
+        assert spark.conf.getAll == settings
+    assert max(tasks) >= 2 * LINES / MIN_TASK_ROWS
+    assert_same_rows(results[0], QUERIES[name](spark, busy_shop))
