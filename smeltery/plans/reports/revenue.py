@@ -9,6 +9,7 @@ from smeltery.operators.dedup import top_per_key
 from smeltery.operators.joins import lookup
 from smeltery.operators.subtotals import subtotals
 from smeltery.plans.silver.layer import open_silver
+from smeltery.sizing import in_small_tasks
 
 ROLLUP_LEVELS = {
     "total": [],
@@ -16,6 +17,8 @@ ROLLUP_LEVELS = {
     "category": ["year", "quarter", "category_name"],
     "brand": ["year", "quarter", "category_name", "brand_name"],
 }
+# Four levels with two distinct counts make twelve rows of each line.
+ROLLUP_TASK_SHARE = 1 / 24
 
 
 def category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +41,7 @@ def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subtotals from the grand total down to quarter, category and brand, with exact distinct counts."""
     silver = open_silver(spark, data_dir)
     lines = silver.lines("order_date", "category_name", "brand_name", "order_id", "customer_id", "line_total")
-    return subtotals(
+    rollup = subtotals(
         lookup(lines, silver.dimension("dates").select("order_date", "year", "quarter"), "order_date"),
         ROLLUP_LEVELS,
         F.sum("line_total").alias("revenue"),
@@ -46,6 +49,7 @@ def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("order_id").alias("orders"),
         F.count_distinct("customer_id").alias("customers"),
     )
+    return in_small_tasks(silver.line_scan(), lambda: rollup, ROLLUP_TASK_SHARE)
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:

@@ -80,22 +80,24 @@ def deal_by_key(rows: DataFrame, scan: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys)
 
 
-def in_small_tasks(scan: DataFrame, report: Callable[[], DataFrame]) -> DataFrame:
+def in_small_tasks(scan: DataFrame, report: Callable[[], DataFrame], share: float = SMALL_SHARE) -> DataFrame:
     """Compute a report that makes several groups of each row of a large scan.
 
     Such groups compress so well that a partition of the usual size holds millions. So the report's shuffles
     get more partitions as the scan grows, and its file splits, coalesced partitions and slices of a hot join
     key are all smaller. Its plan stays the same.
+
+    :param share: the part of the session's sizes that a task gets.
     """
     spark = scan.sparkSession
     if _is_small(scan):
         return report()
     with _resizing:
         tasks = max(ceil(2 * scan.count() / _rows_per_task(spark)), shuffle_tasks(spark))
-        size = ceil(SMALL_SHARE * _bytes_of(spark, ADVISORY_BYTES))
+        size = ceil(share * _bytes_of(spark, ADVISORY_BYTES))
         finer = {
             ADVISORY_BYTES: str(size),
-            SPLIT_BYTES: str(ceil(SMALL_SHARE * _bytes_of(spark, SPLIT_BYTES))),
+            SPLIT_BYTES: str(ceil(share * _bytes_of(spark, SPLIT_BYTES))),
             "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(tasks),
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(size),
             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",

@@ -24,6 +24,7 @@ LINES = 8000
 QUERIES = available_queries()
 MANY_GROUPS_PER_LINE = [
     "customer_summary",
+    "revenue_rollup",
 ]
 LOADED_AT_ONCE = [
     "gold_daily_category_revenue",
