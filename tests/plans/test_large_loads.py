@@ -30,6 +30,7 @@ LOADED_AT_ONCE = [
     "gold_daily_category_revenue",
     "silver_refresh",
     "tag_filter_gold",
+    "gold_restate_after_product_change",
 ]
 LOADED_IN_STEPS = [
     "read_version_as_of",
