@@ -95,7 +95,9 @@ def _splittable_join(left: DataFrame, right: DataFrame, keys: tuple[str, ...], h
     if unlike := [key for key in keys if left_types[key] != right_types[key]]:
         raise TypeError(f"the two sides of the join differ in the type of {', '.join(unlike)}")
     key_hash = F.hash(*keys)
-    renamed = {key: f"_right_{key}" for key in (*keys, "_key_hash")}
+    renamed = {key: f"_right_{key}" for key in keys}
     right = right.withColumn("_key_hash", key_hash).withColumnsRenamed(renamed)
-    equal = F.expr(" AND ".join(f"`{own}` = `{other}`" for own, other in renamed.items()))
-    return left.withColumn("_key_hash", key_hash).join(right, equal, how).drop("_key_hash", *renamed.values())
+    # As a column, the hash would travel through the shuffle with every row of the large side.
+    same_hash = key_hash == F.col("_key_hash")
+    equal = F.expr(" AND ".join(f"`{own}` = `{other}`" for own, other in renamed.items())) & same_hash
+    return left.join(right, equal, how).drop("_key_hash", *renamed.values())
