@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from smeltery.functions.dates import iso_date
 from smeltery.plans.silver.layer import open_silver
 from smeltery.plans.silver.lines import LINE_KEY, NUMBERS
+from smeltery.sizing import deal_by_key
 
 BIGINT_TEXT = r"^ *[+-]?\d{1,18} *\z"
 DOUBLE_TEXT = r"^ *[+-]?\d+(\.\d+)? *\z"
@@ -62,7 +63,8 @@ def landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_landing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct raw row once, with how often it was delivered and when first and last."""
     raw = open_silver(spark, data_dir).raw("order_items")
-    return raw.groupBy(*raw.drop("landing_date").columns).agg(
+    content = raw.drop("landing_date").columns
+    return deal_by_key(raw, raw, *content).groupBy(*content).agg(
         F.count("*").alias("copies"),
         F.min("landing_date").alias("first_landed"),
         F.max("landing_date").alias("last_landed"),

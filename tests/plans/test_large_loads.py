@@ -16,8 +16,9 @@ from smeltery.session import temporary_settings
 from smeltery.sizing import MIN_TASK_ROWS, deal_by_key
 from smeltery.sources.raw import read_raw
 from smeltery.sources.table import Table
+from smeltery.sql_specs import sql_spec
 from smeltery.streaming.ingest import ingest_order_lines
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.tables import PRODUCTS, odd_rows, raw_line, write_tables
 
 LINES = 8000
@@ -128,3 +129,10 @@ def test_report_takes_more_tasks_than_the_session_sets_and_keeps_its_rows(spark,
         assert spark.conf.getAll == settings
     assert max(tasks) >= 2 * LINES / MIN_TASK_ROWS
     assert_same_rows(results[0], QUERIES[name](spark, busy_shop))
+
+
+def test_delivered_copies_are_counted_in_tasks_of_bounded_size(spark, busy_shop):
+    with temporary_settings(spark, SMALL_TASKS):
+        rows = QUERIES["distinct_landing_rows"](spark, busy_shop)
+        assert largest_task(rows) < 1.5 * MIN_TASK_ROWS
+        assert_matches_sql(rows, sql_spec("distinct_landing_rows"), busy_shop)
