@@ -12,7 +12,7 @@ from smeltery.operators.joins import lookup
 from smeltery.operators.windows import SlicedWindow
 from smeltery.plans.silver.layer import open_silver
 from smeltery.session import run_together
-from smeltery.sizing import shuffle_tasks
+from smeltery.sizing import in_small_tasks, shuffle_tasks
 from smeltery.sources.scratch import materialize
 
 # Each customer counts as if they had also bought this many products in the whole shop's mix of categories.
@@ -80,4 +80,5 @@ def _places_to_try(owned: DataFrame, per_customer: int) -> DataFrame:
 def recommend_products(spark: SparkSession, data_dir: str, per_customer: int = 5) -> DataFrame:
     """The best few products to suggest to each customer, none of which they have bought."""
     silver = open_silver(spark, data_dir)
-    return recommend(silver.lines("order_id", "customer_id", "product_id"), silver.assortment().products, per_customer)
+    lines, products = silver.lines("order_id", "customer_id", "product_id"), silver.assortment().products
+    return in_small_tasks(silver.line_scan(), lambda: recommend(lines, products, per_customer))

@@ -26,6 +26,7 @@ QUERIES = available_queries()
 MANY_GROUPS_PER_LINE = [
     "customer_summary",
     "revenue_rollup",
+    "recommend_products",
 ]
 LOADED_AT_ONCE = [
     "gold_daily_category_revenue",
