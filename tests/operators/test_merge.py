@@ -148,3 +148,16 @@ def test_repeated_and_null_keys_of_the_table_survive_a_merge(table, frame, searc
 def test_covering_merge_refuses_a_repeated_key_that_would_change_nothing(filled, frame):
     with pytest.raises(MergeKeyError):
         merge(filled, frame([(1, "a"), (1, "a")], COLUMNS), ["id"], search_files=False)
+
+
+def test_first_load_computes_its_source_once_although_it_reports_its_changes(spark, table):
+    computed, seen = spark.sparkContext.accumulator(0), []
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    source = spark.range(10, numPartitions=1).mapInArrow(counted, "id bigint").withColumn("name", F.lit("a"))
+    merge(table, source, ["id"], on_changes=lambda signed: seen.extend(tuples(signed)))
+    assert computed.value == len(seen) == table.read().count() == 10
