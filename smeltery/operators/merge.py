@@ -49,6 +49,7 @@ def draft_merge(
     precedence: Sequence[str] = (),
     allow_new_columns: bool = False,
     search_files: bool = True,
+    key_scan: DataFrame | None = None,
     notes: Mapping[str, str] | None = None,
     unstored: Sequence[str] = (),
     on_changes: Callable[[DataFrame], object] | None = None,
@@ -66,6 +67,8 @@ def draft_merge(
     :param search_files: look for the files that hold source keys, whatever the table's size. Switch it
         off only for a source that is known to cover the table. All stored rows are then compared with
         it, and only the files in which a row changes are rewritten.
+    :param key_scan: stored rows that hold every key of the source, and maybe others. The files are searched
+        with these, so that a costly source is computed straight into the table, without a copy on disk.
     :param notes: SQL over each key's structs ``_old`` and ``_new`` and its flag ``_changed``. The values
         become fields of the column ``_outcome``, for the aggregates of ``summarize``.
     :param unstored: source columns that serve only the notes, in which they have their own names.
@@ -79,7 +82,9 @@ def draft_merge(
     target = dataclasses.replace(base, columns=columns)
     judge = partial(_with_outcome, keys=keys, precedence=precedence, notes=notes or {})
     with transient_steps(table.spark):
-        if base.folders:
+        if base.folders and search_files and key_scan is not None and not on_changes:
+            touched, pairs, bystanders = _rewrite_files_in_one_pass(table, target, source, key_scan, keys, judge)
+        elif base.folders:
             plan = _rewrite_files_with_keys if search_files else _rewrite_files_with_changes
             touched, pairs, bystanders = plan(table, target, source, keys, judge)
         else:
@@ -161,15 +166,27 @@ def _broadcast_if_small(rows: DataFrame) -> tuple[DataFrame, bool]:
     return (F.broadcast(rows), True) if fits_broadcast(rows) else (rows, False)
 
 
+def _within_range(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows whose key lies between the least and the greatest one of ``others``. The filter reaches the scan."""
+    least, greatest = others.agg(F.min(key).cast("string"), F.max(key).cast("string")).first()
+    kind = others.schema[key].dataType
+    return rows.where(F.col(key).between(F.lit(least).cast(kind), F.lit(greatest).cast(kind)))
+
+
+def _stored_keys_among(table: Table, base: Version, scan: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored keys that occur in a scan, with their ``_file``. Most keys that cannot match are never shuffled."""
+    stored = _within_range(table.read_traced(base), scan, keys[0]).select(*keys, "_file")
+    arriving = _within_range(scan, stored, keys[0]).select(*keys)
+    suspects, _ = sift(stored, arriving, *keys)
+    return suspects.join(arriving.distinct(), list(keys), "left_semi")
+
+
 def _contested_keys(table: Table, base: Version, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The source's keys that are repeated or stored, the latter with their ``_file``.
 
     The source's range of the leading key reaches the scan, which then skips most of a large table.
     """
-    least, greatest = source.agg(F.min(keys[0]).cast("string"), F.max(keys[0]).cast("string")).first()
-    kind = base.columns[keys[0]]
-    in_range = F.col(keys[0]).between(F.lit(least).cast(kind), F.lit(greatest).cast(kind))
-    stored = table.read_traced(base).where(in_range).select(*keys, "_file")
+    stored = _within_range(table.read_traced(base), source, keys[0]).select(*keys, "_file")
     arriving = source.groupBy(*keys).agg(F.count("*").alias("_copies"))
     return arriving.join(stored, list(keys), "left").where("_copies > 1 OR _file IS NOT NULL").drop("_copies")
 
@@ -189,6 +206,17 @@ def _rewrite_files_with_keys(
     return _Rewrite(touched, judge(pairs.union(inserts)), bystanders)
 
 
+def _rewrite_files_in_one_pass(
+    table: Table, base: Version, source: DataFrame, key_scan: DataFrame, keys: Sequence[str], judge: Step
+) -> _Rewrite:
+    """For a source whose keys are known beforehand. If it was just grouped by them, the join reuses that shuffle."""
+    contested = materialize(_stored_keys_among(table, base, key_scan, keys))
+    touched = table.files_of(base, contested)
+    suspects, bystanders = sift(table.read(base, touched), contested, *keys)
+    stored = suspects.select(*keys, _values(base, keys).alias("_old"))
+    return _Rewrite(touched, judge(_arriving(source, keys, base).join(stored, list(keys), "full")), bystanders)
+
+
 def _rewrite_files_with_changes(
     table: Table, base: Version, source: DataFrame, keys: Sequence[str], judge: Step
 ) -> _Rewrite:

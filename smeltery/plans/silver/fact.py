@@ -48,7 +48,8 @@ def load_lines(fact: Table, raw: DataFrame, assortment: Assortment | None = None
     # Unless the caller knows better, old and new lines may have been looked up in different dimensions.
     options.setdefault("built_from", {})
     options["summarize"] = {name: F.expr(sql) for name, sql in LOAD_SUMMARY.items()}
-    return merge(fact, winners, LINE_KEY, precedence=PRECEDENCE, notes=LINE_NOTES, unstored=["raw_rows"], **options)
+    options |= {"key_scan": raw, "notes": LINE_NOTES, "unstored": ["raw_rows"]}
+    return merge(fact, winners, LINE_KEY, precedence=PRECEDENCE, **options)
 
 
 def dates_changed_by(load: Version) -> set[date | None]:

@@ -161,3 +161,19 @@ def test_first_load_computes_its_source_once_although_it_reports_its_changes(spa
     source = spark.range(10, numPartitions=1).mapInArrow(counted, "id bigint").withColumn("name", F.lit("a"))
     merge(table, source, ["id"], on_changes=lambda signed: seen.extend(tuples(signed)))
     assert computed.value == len(seen) == table.read().count() == 10
+
+
+@pytest.mark.parametrize(("scanned", "untouched"), [([2, 4], 2), ([2, 2, 3, 4, 9, None], 1)])
+def test_key_scan_may_hold_more_than_the_source(filled, frame, scanned, untouched):
+    before, scan = filled.latest(), frame([(key,) for key in scanned], "id int")
+    merged = merge(filled, frame([(2, "new"), (4, "d")], COLUMNS), ["id"], key_scan=scan)
+    assert tuples(filled.read()) == [(1, "a"), (2, "new"), (3, None), (4, "d")]
+    assert (merged.counts["inserted"], merged.counts["updated"]) == (1, 1)
+    assert len(filled.files(before).keys() & filled.files(merged).keys()) == untouched
+
+
+@pytest.mark.parametrize("ids", [[1, 1], [7, 7], [None]], ids=["matched twice", "inserted twice", "null"])
+def test_ambiguous_source_is_refused_with_a_key_scan_too(filled, frame, ids):
+    source = frame([(key, "x") for key in ids], COLUMNS)
+    with pytest.raises(MergeKeyError):
+        merge(filled, source, ["id"], key_scan=source)

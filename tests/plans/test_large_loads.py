@@ -15,6 +15,7 @@ from smeltery.plans.bronze.raw_import import land_order_lines
 from smeltery.session import temporary_settings
 from smeltery.sizing import MIN_TASK_ROWS, deal_by_key
 from smeltery.sources.raw import read_raw
+from smeltery.sources.scratch import materialize
 from smeltery.sources.table import Table
 from smeltery.sql_specs import sql_spec
 from smeltery.streaming.ingest import ingest_order_lines
@@ -137,3 +138,21 @@ def test_delivered_copies_are_counted_in_tasks_of_bounded_size(spark, busy_shop)
         rows = QUERIES["distinct_landing_rows"](spark, busy_shop)
         assert largest_task(rows) < 1.5 * MIN_TASK_ROWS
         assert_matches_sql(rows, sql_spec("distinct_landing_rows"), busy_shop)
+
+
+def rows_set_aside_by_merges(spark, shop: str, name: str) -> int:
+    """The rows that a query's merges write besides the table."""
+    counts = []
+
+    def counting_materialize(rows):
+        stored = materialize(rows)
+        counts.append(stored.count())
+        return stored
+
+    with mock.patch("smeltery.operators.merge.materialize", counting_materialize):
+        QUERIES[name](spark, shop)
+    return sum(counts)
+
+
+def test_reading_a_past_version_makes_no_copy_of_the_loads(spark, busy_shop):
+    assert 0 < rows_set_aside_by_merges(spark, busy_shop, "read_version_as_of") <= LINES // 100
