@@ -12,10 +12,14 @@ from smeltery.plans.loads import BACKFILL_END
 from smeltery.plans.silver.assortment import LOOKED_UP, Assortment
 from smeltery.plans.silver.layer import open_silver
 from smeltery.plans.silver.lines import LINE_KEY, PRECEDENCE, clean_lines, deal_by_line, report_dropped_lines
+from smeltery.sizing import bounded_tasks
 from smeltery.sources.scratch import materialize_measured
 from smeltery.sources.table import Table
 from smeltery.sources.versions import Version
 
+# Whole lines are sorted for joins and for the write, where they take about four times their shuffled size.
+LINE_TASK_SHARE = 1 / 2
+
 # What a load notes of each line, and what it records of those notes with its version.
 LINE_NOTES = {
     "raw_rows": "raw_rows",
@@ -49,7 +53,8 @@ def load_lines(fact: Table, raw: DataFrame, assortment: Assortment | None = None
     options.setdefault("built_from", {})
     options["summarize"] = {name: F.expr(sql) for name, sql in LOAD_SUMMARY.items()}
     options |= {"key_scan": raw, "notes": LINE_NOTES, "unstored": ["raw_rows"]}
-    return merge(fact, winners, LINE_KEY, precedence=PRECEDENCE, **options)
+    with bounded_tasks(raw, LINE_TASK_SHARE):
+        return merge(fact, winners, LINE_KEY, precedence=PRECEDENCE, **options)
 
 
 def dates_changed_by(load: Version) -> set[date | None]:

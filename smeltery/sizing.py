@@ -1,6 +1,7 @@
 """Choices that depend on how large an input or the cluster is. None of them changes a result."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from math import ceil
 from threading import RLock
 
@@ -83,15 +84,28 @@ def deal_by_key(rows: DataFrame, scan: DataFrame, *keys: str) -> DataFrame:
 def in_small_tasks(scan: DataFrame, report: Callable[[], DataFrame], share: float = SMALL_SHARE) -> DataFrame:
     """Compute a report that makes several groups of each row of a large scan.
 
-    Such groups compress so well that a partition of the usual size holds millions. So the report's shuffles
-    get more partitions as the scan grows, and its file splits, coalesced partitions and slices of a hot join
-    key are all smaller. Its plan stays the same.
+    Such groups compress so well that a partition of the usual size holds millions. So the report runs in
+    :func:`bounded_tasks` of a small ``share``.
+    """
+    if _is_small(scan):
+        return report()
+    with bounded_tasks(scan, share):
+        return materialize(report())
+
 
-    :param share: the part of the session's sizes that a task gets.
+@contextmanager
+def bounded_tasks(scan: DataFrame, share: float = 1) -> Iterator[None]:
+    """Keep the tasks that a ``with`` block runs on a large scan from growing with it. Plans stay the same.
+
+    Shuffles get more partitions as the scan grows, and a hot join key is sliced as soon as it exceeds one
+    task's size. By itself Spark lets it grow to several times that size, whose sort then spills.
+
+    :param share: the part of the session's sizes for file splits and coalesced partitions that a task gets.
     """
     spark = scan.sparkSession
     if _is_small(scan):
-        return report()
+        yield
+        return
     with _resizing:
         tasks = max(ceil(2 * scan.count() / _rows_per_task(spark)), shuffle_tasks(spark))
         size = ceil(share * _bytes_of(spark, ADVISORY_BYTES))
@@ -103,7 +117,7 @@ def in_small_tasks(scan: DataFrame, report: Callable[[], DataFrame], share: floa
             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
         }
         with temporary_settings(spark, finer):
-            return materialize(report())
+            yield
 
 
 def _bytes_of(spark: SparkSession, setting: str) -> int:

@@ -1,5 +1,7 @@
 """What the jobs on order lines shuffle, write and hold in one task once the lines count as many."""
 
+import random
+from contextlib import contextmanager
 from datetime import date, timedelta
 from pathlib import Path
 from unittest import mock
@@ -12,6 +14,7 @@ from smeltery.cli import available_queries
 from smeltery.environment import FACT_TABLE
 from smeltery.operators.dedup import keep_greatest
 from smeltery.plans.bronze.raw_import import land_order_lines
+from smeltery.plans.silver.assortment import Assortment
 from smeltery.session import temporary_settings
 from smeltery.sizing import MIN_TASK_ROWS, deal_by_key
 from smeltery.sources.raw import read_raw
@@ -156,3 +159,49 @@ def rows_set_aside_by_merges(spark, shop: str, name: str) -> int:
 
 def test_reading_a_past_version_makes_no_copy_of_the_loads(spark, busy_shop):
     assert 0 < rows_set_aside_by_merges(spark, busy_shop, "read_version_as_of") <= LINES // 100
+
+
+@pytest.fixture(scope="module")
+def bestseller_shop(spark, tmp_path_factory) -> str:
+    """Made-up orders in many files, half of which are for one product."""
+    chance = random.Random(1)
+    lines = [
+        raw_line(order, product_id=PRODUCTS[order % 2 * (order % 13)], customer_id=chance.randbytes(8).hex())
+        for order in range(LINES)
+    ]
+    whole = write_tables(tmp_path_factory.mktemp("whole"), **odd_rows() | {"raw_order_items": lines})
+    shop = tmp_path_factory.mktemp("bestseller")
+    read_raw(spark, whole, "raw_order_items").repartition(16).write.parquet(str(shop / "raw_order_items.parquet"))
+    for export in Path(whole).iterdir():
+        if not (shop / export.name).exists():
+            (shop / export.name).symlink_to(export)
+    return str(shop)
+
+
+@contextmanager
+def probing_fact_writes(spark, probe):
+    """Small tasks without broadcasts. Yields what ``probe`` makes of each fact write's rows, under its settings."""
+    found, draft = [], Table.draft
+
+    def probing_draft(table, base, operation, rows, **options):
+        if table.name == FACT_TABLE:
+            found.append(probe(rows))
+        return draft(table, base, operation, rows, **options)
+
+    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.files.minPartitionNum": "16"}
+    with (
+        temporary_settings(spark, SMALL_TASKS | large),
+        mock.patch("smeltery.sizing.FEW_SPLITS_BYTES", 0),
+        mock.patch.object(Table, "draft", probing_draft),
+    ):
+        yield found
+
+
+def test_lines_of_a_bestseller_are_looked_up_by_many_tasks(spark, bestseller_shop):
+    coded, with_codes = [], Assortment.with_codes
+    with (
+        mock.patch.object(Assortment, "with_codes", lambda *given: coded.append(with_codes(*given)) or coded[-1]),
+        probing_fact_writes(spark, lambda _: max(map(len, coded[0].rdd.glom().collect()))) as largest,
+    ):
+        QUERIES["silver_refresh"](spark, bestseller_shop)
+    assert largest[0] < 1.5 * MIN_TASK_ROWS
