@@ -17,6 +17,7 @@ from smeltery.plans.silver.fact import dates_changed_by, load_lines
 from smeltery.plans.silver.layer import Silver, open_silver
 from smeltery.plans.silver.lines import LINE_KEY
 from smeltery.session import run_together
+from smeltery.sizing import deal_by_key
 from smeltery.sources.table import SAME_ROWS, Table
 from smeltery.sources.versions import Version
 
@@ -36,6 +37,11 @@ def daily_revenue(lines: DataFrame, dates: DataFrame) -> DataFrame:
     )
 
 
+def _deal_by_order(lines: DataFrame) -> DataFrame:
+    """Counting distinct orders makes a group of nearly every line, which is too much for a whole file split."""
+    return deal_by_key(lines, lines, *GOLD_KEY, "order_id")
+
+
 def refresh_gold(env: Environment, changed_dates_only: bool = False) -> DataFrame:
     """Bring the daily revenue table up to date with Silver, and return it."""
     if changed_dates_only:
@@ -52,7 +58,7 @@ def rebuild_gold(env: Environment, file_per_date: bool = False) -> Version:
     """
     fact, calendar = env.table(FACT_TABLE), env.table("silver_dates")
     lines, dates = fact.latest(), calendar.latest()
-    rows = daily_revenue(fact.read(lines), calendar.read(dates))
+    rows = daily_revenue(_deal_by_order(fact.read(lines)), calendar.read(dates))
     inputs = {fact.name: lines.number, calendar.name: dates.number}
     if file_per_date:
         return env.table(GOLD_TABLE).replace(_spread_dates(rows), built_from=inputs, files_by="order_date")
@@ -76,7 +82,7 @@ def refresh_gold_dates(env: Environment) -> Column:
     days = _changed_dates(fact, old_lines, lines, [*LINE_KEY, *GOLD_KEY, "line_total"])
     affected = _on_dates(days | _changed_dates(calendar, old_dates, dates, CALENDAR_COLUMNS))
 
-    rows = daily_revenue(fact.read(lines).where(affected), calendar.read(dates))
+    rows = daily_revenue(_deal_by_order(fact.read(lines).where(affected)), calendar.read(dates))
     inputs = {fact.name: lines.number, calendar.name: dates.number}
     replace_where(gold, affected, _spread_dates(rows), built_from=inputs, files_by="order_date")
     return affected

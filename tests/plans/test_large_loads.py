@@ -14,6 +14,7 @@ from smeltery.cli import available_queries
 from smeltery.environment import FACT_TABLE
 from smeltery.operators.dedup import keep_greatest
 from smeltery.plans.bronze.raw_import import land_order_lines
+from smeltery.plans.gold.daily_revenue import daily_revenue
 from smeltery.plans.silver.assortment import Assortment
 from smeltery.session import temporary_settings
 from smeltery.sizing import MIN_TASK_ROWS, deal_by_key
@@ -205,3 +206,14 @@ def test_lines_of_a_bestseller_are_looked_up_by_many_tasks(spark, bestseller_sho
     ):
         QUERIES["silver_refresh"](spark, bestseller_shop)
     assert largest[0] < 1.5 * MIN_TASK_ROWS
+
+
+def test_distinct_orders_of_gold_are_counted_in_tasks_of_bounded_size(spark, busy_shop):
+    one_split = {"spark.sql.files.minPartitionNum": "1", "spark.sql.files.openCostInBytes": "1"}
+    with (
+        temporary_settings(spark, SMALL_TASKS | one_split),
+        mock.patch("smeltery.plans.gold.daily_revenue.daily_revenue", wraps=daily_revenue) as totals,
+    ):
+        rows = QUERIES["tag_filter_gold"](spark, busy_shop)
+        assert largest_task(totals.call_args.args[0]) < 1.5 * MIN_TASK_ROWS
+    assert_matches_sql(rows, sql_spec("tag_filter_gold"), busy_shop)
