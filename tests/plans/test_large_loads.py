@@ -217,3 +217,7 @@ def test_distinct_orders_of_gold_are_counted_in_tasks_of_bounded_size(spark, bus
         rows = QUERIES["tag_filter_gold"](spark, busy_shop)
         assert largest_task(totals.call_args.args[0]) < 1.5 * MIN_TASK_ROWS
     assert_matches_sql(rows, sql_spec("tag_filter_gold"), busy_shop)
+
+
+def test_sql_on_past_versions_makes_no_copy_of_the_loads(spark, busy_shop):
+    assert 0 < rows_set_aside_by_merges(spark, busy_shop, "sql_on_past_versions") <= LINES // 100
