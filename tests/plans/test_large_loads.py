@@ -221,3 +221,7 @@ def test_distinct_orders_of_gold_are_counted_in_tasks_of_bounded_size(spark, bus
 
 def test_sql_on_past_versions_makes_no_copy_of_the_loads(spark, busy_shop):
     assert 0 < rows_set_aside_by_merges(spark, busy_shop, "sql_on_past_versions") <= LINES // 100
+
+
+def test_listing_the_history_makes_no_copy_of_the_loads(spark, busy_shop):
+    assert 0 < rows_set_aside_by_merges(spark, busy_shop, "table_version_history") <= LINES // 100
