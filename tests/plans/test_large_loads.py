@@ -225,3 +225,7 @@ def test_sql_on_past_versions_makes_no_copy_of_the_loads(spark, busy_shop):
 
 def test_listing_the_history_makes_no_copy_of_the_loads(spark, busy_shop):
     assert 0 < rows_set_aside_by_merges(spark, busy_shop, "table_version_history") <= LINES // 100
+
+
+def test_expiring_versions_makes_no_copy_of_the_loads(spark, busy_shop):
+    assert 0 < rows_set_aside_by_merges(spark, busy_shop, "expire_old_versions") <= LINES // 100
