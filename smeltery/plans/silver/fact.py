@@ -72,8 +72,9 @@ def restate_lookups(fact: Table, assortment: Assortment, previous: Assortment |
         moved = _moved_products(previous.catalog(), assortment.catalog(), "full")
     else:
         moved = _moved_products(fact.read().select("product_id", *LOOKED_UP).distinct(), assortment.catalog(), "left")
-    moved, found = materialize_measured(moved, products=F.count("*"))
-    return update_from(fact, moved, "product_id", **options) if found["products"] else fact.latest()
+    with bounded_tasks(fact.read(), LINE_TASK_SHARE):
+        moved, found = materialize_measured(moved, products=F.count("*"))
+        return update_from(fact, moved, "product_id", **options) if found["products"] else fact.latest()
 
 
 def _moved_products(before: DataFrame, after: DataFrame, join: str) -> DataFrame:

@@ -229,3 +229,12 @@ def test_listing_the_history_makes_no_copy_of_the_loads(spark, busy_shop):
 
 def test_expiring_versions_makes_no_copy_of_the_loads(spark, busy_shop):
     assert 0 < rows_set_aside_by_merges(spark, busy_shop, "expire_old_versions") <= LINES // 100
+
+
+def test_lines_of_a_bestseller_are_restated_by_many_tasks(spark, bestseller_shop):
+    name = "gold_restate_after_product_change"
+    with probing_fact_writes(spark, lambda rows: max(map(len, rows.rdd.glom().collect()))) as largest:
+        moved = QUERIES[name](spark, bestseller_shop)
+    _, restated = largest
+    assert restated < 1.5 * MIN_TASK_ROWS
+    assert_matches_sql(moved, sql_spec(name), bestseller_shop)
