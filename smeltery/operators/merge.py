@@ -88,8 +88,8 @@ def draft_merge(
             plan = _rewrite_files_with_keys if search_files else _rewrite_files_with_changes
             touched, pairs, bystanders = plan(table, target, source, keys, judge)
         else:
-            source = materialize(source) if on_changes else source
-            touched, pairs, bystanders = _Rewrite([], judge(_unmatched(_arriving(source, keys, target))))
+            arriving = _arriving_from_copy if on_changes else _arriving
+            touched, pairs, bystanders = _Rewrite([], judge(_unmatched(arriving(source, keys, target))))
         if on_changes:
             signed = pairs.where("_changed").selectExpr(*keys, "stack(2, 1, _new, -1, _old) AS (sign, _row)")
             on_changes(signed.where("_row IS NOT NULL").select(*keys, "_row.*", "sign"))
@@ -250,6 +250,16 @@ def _arriving(source: DataFrame, keys: Sequence[str], base: Version) -> DataFram
     return source.groupBy(*keys).agg(F.first(_values(base, keys)).alias("_new"), F.count("*").alias("_copies"), *extras)
 
 
+def _arriving_from_copy(source: DataFrame, keys: Sequence[str], base: Version) -> DataFrame:
+    """:func:`_arriving` for several readers. Keys are counted once, and only rows that may repeat one are shuffled."""
+    source = materialize(source)
+    repeated = materialize(source.groupBy(*keys).agg(F.count("*").alias("_copies")).where("_copies > 1"))
+    suspects, singles = sift(source, repeated, *keys)
+    grouped = _arriving(suspects, keys, base)
+    singles = singles.withColumns({"_new": _values(base, keys), "_copies": F.lit(1)})
+    return grouped.union(singles.select(*grouped.columns))
+
+
 def _unmatched(arriving: DataFrame) -> DataFrame:
     return arriving.selectExpr("*", "IF(false, _new, NULL) AS _old")
 

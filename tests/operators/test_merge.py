@@ -1,4 +1,5 @@
 import random
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from smeltery.operators.merge import (
     update,
     update_from,
 )
+from smeltery.session import temporary_settings
 from smeltery.sources.versions import SchemaError
 from tests.comparison import tuples
 
@@ -177,3 +179,22 @@ def test_ambiguous_source_is_refused_with_a_key_scan_too(filled, frame, ids):
     source = frame([(key, "x") for key in ids], COLUMNS)
     with pytest.raises(MergeKeyError):
         merge(filled, source, ["id"], key_scan=source)
+
+
+def test_first_load_reports_its_changes_without_shuffling_their_rows(spark, table):
+    source, tasks = spark.range(100).withColumn("name", F.lit("a")), []
+
+    def note_tasks(signed):
+        tasks.extend(row.task for row in signed.withColumn("task", F.spark_partition_id()).orderBy("id").collect())
+
+    with temporary_settings(spark, {"spark.sql.files.minPartitionNum": "4"}):
+        merge(table, source.repartitionByRange(4, "id"), ["id"], on_changes=note_tasks)
+    assert len(tasks) == 100
+    assert len(list(groupby(tasks))) == len(set(tasks)) == 4
+
+
+@pytest.mark.parametrize("ids", [[1, 1], [None]], ids=["twice", "null"])
+def test_first_load_that_reports_its_changes_is_checked_too(table, frame, ids):
+    with pytest.raises(MergeKeyError):
+        merge(table, frame([(key, "x") for key in [2, *ids]], COLUMNS), ["id"], on_changes=tuples)
+    assert not table.latest().exists
