@@ -28,6 +28,15 @@ class MergeKeyError(ValueError):
     """The source of a merge holds a key twice, or a key with a null in it."""
 
 
+class Recipe(NamedTuple):
+    """How the rows to merge are made from any part of a scan. Both steps may drop rows, but change no key."""
+
+    grouped: Step
+    """Gives at most one row for each key."""
+    single: Step
+    """Gives the same rows without a shuffle, for a part in which no key is repeated."""
+
+
 class _Rewrite(NamedTuple):
     """The files that a merge replaces, the judged pairs that it arranges, and the rows that bypass the shuffle."""
 
@@ -50,6 +59,7 @@ def draft_merge(
     allow_new_columns: bool = False,
     search_files: bool = True,
     key_scan: DataFrame | None = None,
+    recipe: Recipe | None = None,
     notes: Mapping[str, str] | None = None,
     unstored: Sequence[str] = (),
     on_changes: Callable[[DataFrame], object] | None = None,
@@ -69,6 +79,8 @@ def draft_merge(
         it, and only the files in which a row changes are rewritten.
     :param key_scan: stored rows that hold every key of the source, and maybe others. The files are searched
         with these, so that a costly source is computed straight into the table, without a copy on disk.
+    :param recipe: makes the rows to merge from the source, which is then a scan with keys that are cheap to
+        read. Rows whose key is neither repeated nor stored are inserted without a shuffle by key.
     :param notes: SQL over each key's structs ``_old`` and ``_new`` and its flag ``_changed``. The values
         become fields of the column ``_outcome``, for the aggregates of ``summarize``.
     :param unstored: source columns that serve only the notes, in which they have their own names.
@@ -77,12 +89,17 @@ def draft_merge(
     :param options: those of :meth:`Table.draft`, such as ``progress`` and ``summarize``.
     """
     base = table.latest()
+    in_parts = recipe is not None and search_files and not on_changes
+    if recipe:
+        key_scan, source = source, (recipe.single if in_parts else recipe.grouped)(source)
     base.check_fit(source.drop(*unstored), allow_new_columns)
     columns = base.columns | dict(source.drop(*unstored).dtypes)
     target = dataclasses.replace(base, columns=columns)
     judge = partial(_with_outcome, keys=keys, precedence=precedence, notes=notes or {})
     with transient_steps(table.spark):
-        if base.folders and search_files and key_scan is not None and not on_changes:
+        if in_parts:
+            touched, pairs, bystanders = _rewrite_files_in_parts(table, target, key_scan, recipe, keys, judge)
+        elif base.folders and search_files and key_scan is not None and not on_changes:
             touched, pairs, bystanders = _rewrite_files_in_one_pass(table, target, source, key_scan, keys, judge)
         elif base.folders:
             plan = _rewrite_files_with_keys if search_files else _rewrite_files_with_changes
@@ -173,20 +190,24 @@ def _within_range(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     return rows.where(F.col(key).between(F.lit(least).cast(kind), F.lit(greatest).cast(kind)))
 
 
-def _stored_keys_among(table: Table, base: Version, scan: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored keys that occur in a scan, with their ``_file``. Most keys that cannot match are never shuffled."""
+def _keys_that_may_meet(
+    table: Table, base: Version, scan: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The stored keys with their ``_file``, and those of a scan. Most keys that cannot match are left out."""
     stored = _within_range(table.read_traced(base), scan, keys[0]).select(*keys, "_file")
     arriving = _within_range(scan, stored, keys[0]).select(*keys)
     suspects, _ = sift(stored, arriving, *keys)
-    return suspects.join(arriving.distinct(), list(keys), "left_semi")
+    return suspects, arriving
 
 
-def _contested_keys(table: Table, base: Version, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The source's keys that are repeated or stored, the latter with their ``_file``.
+def _stored_keys_among(table: Table, base: Version, scan: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored keys that occur in a scan, with their ``_file``. Most keys that cannot match are never shuffled."""
+    suspects, arriving = _keys_that_may_meet(table, base, scan, keys)
+    return suspects.join(arriving.distinct(), list(keys), "left_semi")
 
-    The source's range of the leading key reaches the scan, which then skips most of a large table.
-    """
-    stored = _within_range(table.read_traced(base), source, keys[0]).select(*keys, "_file")
+
+def _contested_keys(source: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The source's keys that are repeated or stored, the latter with their ``_file``."""
     arriving = source.groupBy(*keys).agg(F.count("*").alias("_copies"))
     return arriving.join(stored, list(keys), "left").where("_copies > 1 OR _file IS NOT NULL").drop("_copies")
 
@@ -196,14 +217,34 @@ def _rewrite_files_with_keys(
 ) -> _Rewrite:
     """For a source that concerns a part of the table. Keys are joined first, whole rows only where keys may meet."""
     source = materialize(source)
-    contested = materialize(_contested_keys(table, base, source, keys))
+    # The source's range of the leading key reaches the scan, which then skips most of a large table.
+    in_range = _within_range(table.read_traced(base), source, keys[0]).select(*keys, "_file")
+    contested = materialize(_contested_keys(source, in_range, keys))
     touched = table.files_of(base, contested)
     stored, bystanders = sift(table.read(base, touched), contested, *keys)
     rivals, newcomers = sift(source, contested, *keys)
     values = _values(base, keys)
     pairs = stored.select(*keys, values.alias("_old")).join(_arriving(rivals, keys, base), list(keys), "full")
-    inserts = _unmatched(newcomers.withColumns({"_new": values, "_copies": F.lit(1)})).select(*pairs.columns)
-    return _Rewrite(touched, judge(pairs.union(inserts)), bystanders)
+    return _Rewrite(touched, judge(_with_inserts(pairs, newcomers, values)), bystanders)
+
+
+def _rewrite_files_in_parts(
+    table: Table, base: Version, scan: DataFrame, recipe: Recipe, keys: Sequence[str], judge: Step
+) -> _Rewrite:
+    """For a source that is made from a scan. The scan is parted first, so the recipe works on each row once."""
+    values = _values(base, keys)
+    if not base.folders:
+        rivals, newcomers = sift(scan, materialize(repeated_keys(scan, keys)), *keys)
+        pairs = _unmatched(_arriving(recipe.grouped(rivals), keys, base))
+        return _Rewrite([], judge(_with_inserts(pairs, recipe.single(newcomers), values)))
+    suspects, _ = _keys_that_may_meet(table, base, scan, keys)
+    contested = materialize(_contested_keys(scan, suspects, keys))
+    touched = table.files_of(base, contested)
+    stored, bystanders = sift(table.read(base, touched), contested, *keys)
+    rivals, newcomers = sift(scan, contested, *keys)
+    arriving = _arriving(recipe.grouped(rivals), keys, base)
+    pairs = arriving.join(stored.select(*keys, values.alias("_old")), list(keys), "full")
+    return _Rewrite(touched, judge(_with_inserts(pairs, recipe.single(newcomers), values)), bystanders)
 
 
 def _rewrite_files_in_one_pass(
@@ -264,6 +305,11 @@ def _unmatched(arriving: DataFrame) -> DataFrame:
     return arriving.selectExpr("*", "IF(false, _new, NULL) AS _old")
 
 
+def _with_inserts(pairs: DataFrame, newcomers: DataFrame, values: Column) -> DataFrame:
+    """The pairs and one more for each of some rows whose keys are neither repeated nor stored."""
+    return pairs.union(_unmatched(newcomers.withColumns({"_new": values, "_copies": F.lit(1)})).select(*pairs.columns))
+
+
 def _with_outcome(
     pairs: DataFrame, keys: Sequence[str], precedence: Sequence[str], notes: Mapping[str, str]
 ) -> DataFrame:

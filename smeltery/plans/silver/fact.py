@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from smeltery.environment import FACT_TABLE, Environment
 from smeltery.operators.dedup import keep_greatest
-from smeltery.operators.merge import merge, update_from
+from smeltery.operators.merge import Recipe, merge, update_from
 from smeltery.plans.loads import BACKFILL_END
 from smeltery.plans.silver.assortment import LOOKED_UP, Assortment
 from smeltery.plans.silver.layer import open_silver
@@ -44,17 +44,31 @@ def load_lines(fact: Table, raw: DataFrame, assortment: Assortment | None = None
     in any order. Brand and category are added if an assortment is given. ``options`` go to the merge.
     The version's summary is that of ``LOAD_SUMMARY``.
     """
-    lines = clean_lines(raw)
-    # With the products looked up first, choosing the winners and merging them share one shuffle by key.
-    lines = assortment.with_codes(lines) if assortment else lines
-    winners = keep_greatest(deal_by_line(lines, raw), LINE_KEY, PRECEDENCE, raw_rows=F.count("*"))
-    winners = assortment.with_names(winners) if assortment else winners
+    if assortment:
+        # A faulty dimension can repeat any line, so all of them are grouped and checked after the lookups.
+        source, options["key_scan"] = _winners(raw, assortment), raw
+    else:
+        source, options["recipe"] = raw, Recipe(_winners, _unrivalled)
     # Unless the caller knows better, old and new lines may have been looked up in different dimensions.
     options.setdefault("built_from", {})
     options["summarize"] = {name: F.expr(sql) for name, sql in LOAD_SUMMARY.items()}
-    options |= {"key_scan": raw, "notes": LINE_NOTES, "unstored": ["raw_rows"]}
+    options |= {"notes": LINE_NOTES, "unstored": ["raw_rows"]}
     with bounded_tasks(raw, LINE_TASK_SHARE):
-        return merge(fact, winners, LINE_KEY, precedence=PRECEDENCE, **options)
+        return merge(fact, source, LINE_KEY, precedence=PRECEDENCE, **options)
+
+
+def _winners(raw: DataFrame, assortment: Assortment | None = None) -> DataFrame:
+    """The winning clean row of each line, with the number of accepted ``raw_rows`` that it stands for."""
+    lines = clean_lines(raw)
+    # With the products looked up first, choosing the winners and merging them share one shuffle by key.
+    lines = assortment.with_codes(lines) if assortment else lines
+    winners = keep_greatest(deal_by_line(lines, raw), LINE_KEY, PRECEDENCE, raw_rows=F.count("*"))
+    return assortment.with_names(winners) if assortment else winners
+
+
+def _unrivalled(raw: DataFrame) -> DataFrame:
+    """:func:`_winners` for raw rows of which no two are for the same line."""
+    return clean_lines(raw).withColumn("raw_rows", F.lit(1).cast("bigint"))
 
 
 def dates_changed_by(load: Version) -> set[date | None]:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from smeltery.operators.merge import (
     MergeKeyError,
+    Recipe,
     delete_matching,
     draft_merge,
     merge,
@@ -198,3 +199,27 @@ def test_first_load_that_reports_its_changes_is_checked_too(table, frame, ids):
     with pytest.raises(MergeKeyError):
         merge(table, frame([(key, "x") for key in [2, *ids]], COLUMNS), ["id"], on_changes=tuples)
     assert not table.latest().exists
+
+
+def named(rows):
+    return rows.where("name IS NOT NULL")
+
+
+GREATEST_NAME = Recipe(lambda rows: named(rows).groupBy("id").agg(F.max("name").alias("name")), named)
+
+
+@pytest.mark.parametrize(("threshold", "search_files"), [("10m", True), ("24", True), ("-1", True), ("10m", False)])
+def test_recipe_merges_repeated_stored_and_new_keys(spark, table, frame, threshold, search_files):
+    first = [(1, "a"), (2, "a"), (2, "b"), (3, "c"), (9, None), (None, None)]
+    second = [(1, "new"), (2, "x"), (2, "y"), (3, None), (4, "d"), (5, "e"), (5, "f"), (6, "g"), (6, None)]
+    options = {"recipe": GREATEST_NAME, "search_files": search_files}
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        versions = [merge(table, frame(rows, COLUMNS), ["id"], **options) for rows in (first, second)]
+    assert tuples(table.read(versions[0])) == [(1, "a"), (2, "b"), (3, "c")]
+    assert tuples(table.read()) == [(1, "new"), (2, "y"), (3, "c"), (4, "d"), (5, "f"), (6, "g")]
+    assert [(version.counts["inserted"], version.counts["updated"]) for version in versions] == [(3, 0), (3, 2)]
+
+
+def test_null_key_is_refused_with_a_recipe_too(filled, frame):
+    with pytest.raises(MergeKeyError):
+        merge(filled, frame([(None, "x")], COLUMNS), ["id"], recipe=GREATEST_NAME)

@@ -238,3 +238,16 @@ def test_lines_of_a_bestseller_are_restated_by_many_tasks(spark, bestseller_shop
     _, restated = largest
     assert restated < 1.5 * MIN_TASK_ROWS
     assert_matches_sql(moved, sql_spec(name), bestseller_shop)
+
+
+def test_loads_group_only_the_lines_that_are_repeated_or_stored(spark, busy_shop):
+    grouped = []
+
+    def counting_choice(rows, *order, **aggregates):
+        grouped.append(rows.count())
+        return keep_greatest(rows, *order, **aggregates)
+
+    with mock.patch("smeltery.plans.silver.fact.keep_greatest", counting_choice):
+        sales = QUERIES["sql_on_past_versions"](spark, busy_shop)
+    assert LINES // 100 <= sum(grouped) <= 2 * LINES // 100
+    assert_matches_sql(sales, sql_spec("sql_on_past_versions"), busy_shop)
