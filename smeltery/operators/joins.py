@@ -9,7 +9,9 @@ aggregated by the key would reuse its partitioning instead, and the hot key woul
 Joining on a hash of the key as well gives both sides a shuffle of their own.
 """
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.sizing import broadcast_bytes, shuffle_tasks
@@ -18,6 +20,8 @@ from smeltery.sizing import broadcast_bytes, shuffle_tasks
 CELL_ROWS = 1000
 # The size of a row that holds one numbered 64-bit word of a bitmap.
 WORD_BYTES = 24
+# The bits that a key sets in its word. With only one, the share of false matches grows in step with the keys.
+BITS_PER_KEY = 3
 
 
 def lookup(rows: DataFrame, dimension: DataFrame, *keys: str) -> DataFrame:
@@ -56,10 +60,11 @@ def sift(rows: DataFrame, others: DataFrame, *keys: str) -> tuple[DataFrame, Dat
     if words < 1:
         return rows, rows.limit(0)
     key_hash = F.xxhash64(*keys)
-    word = F.pmod(F.shiftright(key_hash, 6), F.lit(words))
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), key_hash.bitwiseAND(63).cast("int"))
-    bitmap = F.broadcast(others.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
-    marked = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    word = F.pmod(F.shiftright(key_hash, 6 * BITS_PER_KEY), F.lit(words))
+    places = (F.shiftright(key_hash, 6 * number).bitwiseAND(63).cast("int") for number in range(BITS_PER_KEY))
+    bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places))
+    bitmap = F.broadcast(others.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    marked = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
     return rows.join(bitmap, marked, "left_semi"), rows.join(bitmap, marked, "left_anti")
 
 

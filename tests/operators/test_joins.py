@@ -1,6 +1,7 @@
 import pytest
 
-from smeltery.operators.joins import fan_out, lookup, lookup_all, matching, not_matching
+from smeltery.operators.joins import fan_out, lookup, lookup_all, matching, not_matching, sift
+from smeltery.session import temporary_settings
 from tests.comparison import assert_same_rows, tuples
 
 
@@ -42,3 +43,12 @@ def test_rows_can_be_joined_to_their_own_totals(rows):
 def test_keys_of_different_types_are_refused(spark, rows):
     with pytest.raises(TypeError, match="id"):
         lookup(rows, spark.range(3), "id")
+
+
+def test_crowded_bitmap_misses_no_key_and_lets_few_others_through(spark):
+    rows, wanted = spark.range(60_000), spark.range(0, 60_000, 10)
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "24000"}):
+        suspects, others = ([row.id for row in part.collect()] for part in sift(rows, wanted, "id"))
+    assert sorted(suspects + others) == list(range(60_000))
+    assert all(key % 10 for key in others)
+    assert sum(key % 10 > 0 for key in suspects) < 0.03 * 54_000
