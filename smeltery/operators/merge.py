@@ -193,10 +193,13 @@ def _within_range(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
 def _keys_that_may_meet(
     table: Table, base: Version, scan: DataFrame, keys: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
-    """The stored keys with their ``_file``, and those of a scan. Most keys that cannot match are left out."""
+    """The stored keys with their ``_file``, and those of a scan. Most keys that cannot match are left out.
+
+    Only the leading key decides, so that all the lines of an order take the room of one in the bitmap.
+    """
     stored = _within_range(table.read_traced(base), scan, keys[0]).select(*keys, "_file")
     arriving = _within_range(scan, stored, keys[0]).select(*keys)
-    suspects, _ = sift(stored, arriving, *keys)
+    suspects, _ = sift(stored, arriving, keys[0])
     return suspects, arriving
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from smeltery.cli import available_queries
 from smeltery.environment import FACT_TABLE
 from smeltery.operators.dedup import keep_greatest
+from smeltery.operators.joins import sift
 from smeltery.plans.bronze.raw_import import land_order_lines
 from smeltery.plans.gold.daily_revenue import daily_revenue
 from smeltery.plans.silver.assortment import Assortment
@@ -251,3 +252,27 @@ def test_loads_group_only_the_lines_that_are_repeated_or_stored(spark, busy_shop
         sales = QUERIES["sql_on_past_versions"](spark, busy_shop)
     assert LINES // 100 <= sum(grouped) <= 2 * LINES // 100
     assert_matches_sql(sales, sql_spec("sql_on_past_versions"), busy_shop)
+
+
+def test_file_search_spares_most_stored_keys_when_lines_outnumber_the_bits(spark, tmp_path):
+    """Made-up orders of twenty lines, whose ids do not rise with their day."""
+    lines = [
+        raw_line(order, item, landing_date=date(2025, 11, 1 + 20 * (order % 2)))
+        for order in range(200)
+        for item in range(20)
+    ]
+    shop, searched = write_tables(tmp_path, raw_order_items=lines), []
+
+    def counting_sift(rows, others, *keys):
+        parts = sift(rows, others, *keys)
+        if "_file" in rows.columns:
+            searched.append(parts[0].count())
+        return parts
+
+    with (
+        temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "512"}),
+        mock.patch("smeltery.operators.merge.sift", counting_sift),
+    ):
+        versions = QUERIES["expire_old_versions"](spark, shop)
+    assert max(searched) < len(lines) // 20
+    assert [version.line_items for version in versions.where("kept").collect()] == [len(lines)] * 2
