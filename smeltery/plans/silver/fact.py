@@ -44,7 +44,10 @@ def load_lines(fact: Table, raw: DataFrame, assortment: Assortment | None = None
     in any order. Brand and category are added if an assortment is given. ``options`` go to the merge.
     The version's summary is that of ``LOAD_SUMMARY``.
     """
-    if assortment:
+    if not raw.inputFiles():
+        # Only files give their keys cheaply, so other input is left to the merge to compute once.
+        source = _winners(raw, assortment)
+    elif assortment:
         # A faulty dimension can repeat any line, so all of them are grouped and checked after the lookups.
         source, options["key_scan"] = _winners(raw, assortment), raw
     else:
